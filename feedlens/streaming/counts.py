@@ -1,0 +1,89 @@
+"""Stateful aggregations over streams of the logs.
+
+Whether a row is too late is decided by its own ``ingested_at``, never by the watermark. For a stream
+in arrival order the watermarks below therefore drop nothing, and where batches are cut doesn't
+matter. Distinct users are exact: each is a state key of its own, not a member of a growing set.
+"""
+
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from feedlens.functions.metrics import action_counts, ctr, totals
+from feedlens.functions.times import event_slot, shifted, slot_end, utc_date
+from feedlens.operators.frames import stacked
+from feedlens.periods import DAY, SLOT
+
+GRACE = timedelta(minutes=15)
+CORRECTION_DAYS = 1
+
+
+def _interval(length: timedelta) -> str:
+    return f"{int(length.total_seconds())} seconds"
+
+
+def _not_early() -> Column:
+    """A row from the future would push the watermark ahead and close slots too soon."""
+    return F.col("ingested_at") >= F.col("time")
+
+
+def on_time(grace: timedelta = GRACE) -> Column:
+    """Whether a row arrived less than ``grace`` after the end of its slot."""
+    return _not_early() & (F.col("ingested_at") < shifted(slot_end("time"), grace))
+
+
+def _closed_slots(log: DataFrame, users: str, counts: list[Column], grace: timedelta) -> DataFrame:
+    per_user = (
+        log.where(on_time(grace))
+        .withWatermark("time", _interval(grace))
+        .groupBy(F.window("time", _interval(SLOT)), "user_id")
+        .agg(*counts)
+    )
+    measures = per_user.drop("window", "user_id").columns
+    return (
+        per_user.groupBy("window")
+        .agg(F.count("*").alias(users), *totals(*measures))
+        .select(F.col("window.start").alias("slot"), users, *measures)
+    )
+
+
+def closed_feed_slots(feed: DataFrame, grace: timedelta = GRACE) -> DataFrame:
+    """Each slot's counts of on-time rows, once an event ``grace`` past its end has been counted."""
+    return _closed_slots(feed, "feed_users", action_counts(), grace)
+
+
+def closed_message_slots(messages: DataFrame, grace: timedelta = GRACE) -> DataFrame:
+    """As :func:`closed_feed_slots`, for senders and messages."""
+    return _closed_slots(messages, "message_users", [F.count("*").alias("messages")], grace)
+
+
+def corrected_message_slots(messages: DataFrame) -> DataFrame:
+    """In update mode, a slot's counts whenever they change, until the end of the next day."""
+    days_late = F.datediff(utc_date("ingested_at"), utc_date("time"))
+    is_late = (F.col("ingested_at") >= slot_end("time")).alias("is_late")
+    counted = (
+        messages.where(_not_early() & (days_late <= CORRECTION_DAYS))
+        .select(event_slot(), "user_id", is_late)
+        .withWatermark("slot", _interval((CORRECTION_DAYS + 1) * DAY))
+    )
+    new_senders = counted.select("slot", "user_id").dropDuplicates()
+    return (
+        stacked(counted.drop("user_id"), new_senders)
+        .groupBy("slot")
+        .agg(
+            F.count("user_id").alias("message_users"),
+            F.count("is_late").alias("messages"),
+            F.count_if("is_late").alias("late_messages"),
+        )
+    )
+
+
+def running_units(feed: DataFrame) -> DataFrame:
+    """In update mode, an experiment unit whenever it changes. The state is one row per unit."""
+    return (
+        feed.where(F.col("exp_group").isNotNull())
+        .groupBy("exp_group", "user_id")
+        .agg(*action_counts(), F.min("time").alias("first_time"), F.max("time").alias("last_time"))
+        .select("exp_group", "user_id", "views", "likes", ctr().alias("ctr"), "first_time", "last_time")
+    )
