@@ -5,7 +5,7 @@ in arrival order the watermarks below therefore drop nothing, and where batches
 matter. Distinct users are exact: each is a state key of its own, not a member of a growing set.
 """
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,15 @@ def _interval(length: timedelta) -> str:
     return f"{int(length.total_seconds())} seconds"
 
 
+def _watermarked(rows: DataFrame, moment: str, delay: timedelta) -> DataFrame:
+    """Adds the watermark column ``clock``.
+
+    A watermark starts at 1970, so earlier times, from unset clocks, are moved just past it.
+    """
+    clock = F.greatest(moment, F.lit(datetime(1970, 1, 1, 0, 0, 1, tzinfo=UTC)))
+    return rows.withColumn("clock", clock).withWatermark("clock", _interval(delay))
+
+
 def _not_early() -> Column:
     """A row from the future would push the watermark ahead and close slots too soon."""
     return F.col("ingested_at") >= F.col("time")
@@ -35,17 +44,13 @@ def on_time(grace: timedelta = GRACE) -> Column:
 
 def _closed_slots(log: DataFrame, users: str, counts: list[Column], grace: timedelta) -> DataFrame:
     per_user = (
-        log.where(on_time(grace))
-        .withWatermark("time", _interval(grace))
-        .groupBy(F.window("time", _interval(SLOT)), "user_id")
+        _watermarked(log.where(on_time(grace)), "time", grace)
+        .groupBy(F.window("clock", _interval(SLOT)), event_slot(), "user_id")
         .agg(*counts)
     )
-    measures = per_user.drop("window", "user_id").columns
-    return (
-        per_user.groupBy("window")
-        .agg(F.count("*").alias(users), *totals(*measures))
-        .select(F.col("window.start").alias("slot"), users, *measures)
-    )
+    measures = per_user.drop("window", "slot", "user_id").columns
+    per_slot = per_user.groupBy("window", "slot").agg(F.count("*").alias(users), *totals(*measures))
+    return per_slot.drop("window")
 
 
 def closed_feed_slots(feed: DataFrame, grace: timedelta = GRACE) -> DataFrame:
@@ -62,20 +67,20 @@ def corrected_message_slots(messages: DataFrame) -> DataFrame:
     """In update mode, a slot's counts whenever they change, until the end of the next day."""
     days_late = F.datediff(utc_date("ingested_at"), utc_date("time"))
     is_late = (F.col("ingested_at") >= slot_end("time")).alias("is_late")
-    counted = (
-        messages.where(_not_early() & (days_late <= CORRECTION_DAYS))
-        .select(event_slot(), "user_id", is_late)
-        .withWatermark("slot", _interval((CORRECTION_DAYS + 1) * DAY))
+    counted = messages.where(_not_early() & (days_late <= CORRECTION_DAYS))
+    counted = _watermarked(
+        counted.select(event_slot(), "user_id", is_late), "slot", (CORRECTION_DAYS + 1) * DAY
     )
-    new_senders = counted.select("slot", "user_id").dropDuplicates()
+    new_senders = counted.drop("is_late").dropDuplicates()
     return (
         stacked(counted.drop("user_id"), new_senders)
-        .groupBy("slot")
+        .groupBy("clock", "slot")
         .agg(
             F.count("user_id").alias("message_users"),
             F.count("is_late").alias("messages"),
             F.count_if("is_late").alias("late_messages"),
         )
+        .drop("clock")
     )
 
 
