@@ -42,6 +42,9 @@ class Period:
         if self.start and self.end and self.start >= self.end:
             raise ValueError(f"a period must start before it ends, got {self.start} to {self.end}")
 
+    def __str__(self) -> str:
+        return f"{self.first_day or 'any'}..{self.last_day or 'any'}"
+
     @classmethod
     def of_days(cls, first: date, last: date) -> Period:
         """Whole days from ``first`` through ``last``."""

@@ -93,7 +93,7 @@ class Table:
             return
         stored_days = {day for day in period.days() if self._folder(day).exists()}
         if period != Period.of_days(period.first_day, period.last_day):
-            raise ValueError(f"only whole days can be replaced, got {period}")
+            raise ValueError(f"only whole days can be replaced, got {period!r}")
         if not stored_days:
             self.replace_partitions(rows)
             return
