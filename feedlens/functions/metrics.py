@@ -37,6 +37,11 @@ def totals(*names: str) -> list[Column]:
     return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names]
 
 
+def total_where(name: str, condition: Column) -> Column:
+    """Aggregates a column's sum over the rows that meet a condition; 0 if none does."""
+    return F.sum(F.when(condition, F.col(name)).otherwise(0))
+
+
 def ctr(likes: ColumnOrName = "likes", views: ColumnOrName = "views") -> Column:
     """Click-through rate. It can exceed 1, since views get lost on the way to the log."""
     return F.try_divide(likes, views)

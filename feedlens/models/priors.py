@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from feedlens.functions.distributions import log_gamma
+from feedlens.functions.metrics import ctr
 from feedlens.lineage import cached, materialize
 from feedlens.operators.frames import literal_rows
 from feedlens.operators.joins import lookup
@@ -48,7 +49,7 @@ def fit_smoothing_strength(units: DataFrame) -> DataFrame:
     )
     groups = histograms.groupBy("exp_group").agg(
         F.sum(F.when(of_views, users)).alias("users"),
-        (F.sum(F.when(of_likes, users * count)) / F.sum(F.when(of_views, users * count))).alias("g"),
+        ctr(*(F.sum(F.when(term, users * count)) for term in (of_likes, of_views))).alias("g"),
     )
     mass = F.col("alpha") * F.when(of_views, 1.0).when(of_likes, g).otherwise(1 - g)
     term = F.when(of_views, -users).otherwise(users) * (log_gamma(count + mass) - log_gamma(mass))
@@ -84,6 +85,9 @@ class _Component(NamedTuple):
         constant = math.log(self.weight) if self.weight else -math.inf
         return [constant, math.log(self.rate), math.log1p(-self.rate)]
 
+    def log_odds_terms(self, other: "_Component") -> list[float]:
+        return [a - b for a, b in zip(self.log_density_terms(), other.log_density_terms())]
+
     def refitted(self, users: int, sums: Row) -> "_Component":
         rate = sums.likes / sums.views if sums.views else self.rate
         return _Component(sums.members / users, min(max(rate, _RATE_MARGIN), 1 - _RATE_MARGIN))
@@ -113,10 +117,7 @@ def fit_binomial_mixture(units: DataFrame, iterations: int = EM_ITERATIONS) -> D
         users = dict(cells.groupBy("exp_group").sum("count").collect())
         mixtures = {group: [_Component(0.5, rate) for rate in STARTING_RATES] for group in users}
         for _ in range(iterations if users else 0):
-            contrasts = {
-                group: [a - b for a, b in zip(first.log_density_terms(), second.log_density_terms())]
-                for group, (first, second) in mixtures.items()
-            }
+            contrasts = {group: low.log_odds_terms(high) for group, (low, high) in mixtures.items()}
             # As a single literal, the parameters leave the generated code unchanged and cached.
             by_group = F.from_json(F.lit(json.dumps(contrasts)), "map<string,array<double>>")
             scored = cells.withColumn("terms", by_group[F.col("exp_group").cast("string")])

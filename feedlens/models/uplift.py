@@ -29,7 +29,8 @@ def uplift_population(
     before = Period(end=period.start)
     users = user_table(feed, {"earlier": before, "test": period}, known=before)
     only_group = F.when(F.min("exp_group") == F.max("exp_group"), F.min("exp_group"))
-    tested = feed.where(period.contains("time")).groupBy("user_id").agg(only_group.alias("exp_group"))
+    during_test = feed.where(period.contains("time"))
+    tested = during_test.groupBy("user_id").agg(only_group.alias("exp_group"))
     uniform = F.xxhash64(F.lit(seed), "user_id") / 2.0**64 + 0.5
     weight = reliability("earlier_views")
     return users.join(two_arms(tested, groups), "user_id", "left").withColumns(

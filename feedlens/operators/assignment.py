@@ -1,10 +1,12 @@
 """Which experiment group a user was in, and when.
 
-One account can hold a large share of the log, so nothing here sorts a whole user in one task:
-histories are ordered minute by minute, and the minutes are then chained.
+Nearly every user stays in one group, and a single row says so. Only the histories of *movers* are
+put in order. One of them can hold a large share of the log, so that is done minute by minute, and
+the minutes are then chained.
 """
 
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,27 +18,38 @@ from feedlens.operators.joins import lookup
 from feedlens.operators.ordering import running
 
 _BLOCK = timedelta(minutes=1)
+_SIGHTING = ("user_id", "time", "exp_group")
+_ENDS = ("sender", "receiver")
 
 
-def group_sightings(feed: DataFrame) -> DataFrame:
-    """Distinct (user, time, group) rows, thinned out but keeping every change of group.
+class _Histories(NamedTuple):
+    """Each stayer's first sighting, the ids of the movers, and the movers' sightings."""
 
-    A day on which a user stays in one group, as nearly all do, is represented by its first event.
-    """
-    columns = ["user_id", "time", "exp_group"]
-    events = feed.where(F.col("exp_group").isNotNull()).select(*columns, event_date())
-    days = materialize(
-        events.groupBy("user_id", "event_date").agg(
-            F.min("time").alias("time"),
-            F.min("exp_group").alias("exp_group"),
-            (F.min("exp_group") < F.max("exp_group")).alias("is_mixed"),
-        )
-    )
-    mixed_days = lookup(days.where("is_mixed").select("user_id", "event_date"))
-    return stacked(
-        days.where(~F.col("is_mixed")).select(*columns),
-        events.join(mixed_days, ["user_id", "event_date"], "semi").select(*columns).distinct(),
+    stayers: DataFrame
+    movers: DataFrame
+    moves: DataFrame
+
+
+def _span(rows: DataFrame, *key: str) -> DataFrame:
+    """Per key, the first ``time``, and the range of groups from ``exp_group`` to ``top_group``."""
+    least = [F.min(name).alias(name) for name in ("time", "exp_group")]
+    return materialize(rows.groupBy(*key).agg(*least, F.max("top_group").alias("top_group")))
+
+
+def _histories(feed: DataFrame) -> _Histories:
+    """A day that a mover spends in one group is represented by its first event alone."""
+    events = feed.where(F.col("exp_group").isNotNull()).select(*_SIGHTING, event_date())
+    days = _span(events.withColumn("top_group", F.col("exp_group")), "user_id", "event_date")
+    users = _span(days, "user_id")
+
+    is_mixed = F.col("exp_group") < F.col("top_group")
+    movers = lookup(users.where(is_mixed).select("user_id"))
+    mixed_days = lookup(days.where(is_mixed).select("user_id", "event_date"))
+    moves = stacked(
+        days.where(~is_mixed).join(movers, "user_id", "semi").select(*_SIGHTING),
+        events.join(mixed_days, ["user_id", "event_date"], "semi").select(*_SIGHTING).distinct(),
     )
+    return _Histories(users.where(~is_mixed).select(*_SIGHTING), movers, moves)
 
 
 def _with_earlier_group(timeline: DataFrame) -> DataFrame:
@@ -57,44 +70,52 @@ def _with_earlier_group(timeline: DataFrame) -> DataFrame:
 
 def crossover_users(feed: DataFrame) -> DataFrame:
     """The users seen in several groups, with how often and since when they switch."""
-    sightings = materialize(group_sightings(feed))
-    several_groups = F.min("exp_group") < F.max("exp_group")
-    users = sightings.groupBy("user_id").agg(several_groups.alias("crosses")).where("crosses")
     switched = F.col("exp_group") != F.col("earlier_group")
-    position = F.struct("time", "exp_group")
     return (
-        _with_earlier_group(sightings.join(lookup(users), "user_id", "semi"))
-        .groupBy("user_id")
+        _with_earlier_group(_histories(feed).moves)
+        .groupBy("user_id", "exp_group")
         .agg(
-            F.count_distinct("exp_group").alias("group_count"),
-            F.min_by("exp_group", position).alias("first_group"),
-            F.max_by("exp_group", position).alias("last_group"),
+            F.min("time").alias("entered"),
+            F.max("time").alias("left"),
             F.count_if(switched).alias("switches"),
             F.min(F.when(switched, F.col("time"))).alias("first_switch"),
         )
+        .groupBy("user_id")
+        .agg(
+            F.count("*").alias("group_count"),
+            F.min_by("exp_group", F.struct("entered", "exp_group")).alias("first_group"),
+            F.max_by("exp_group", F.struct("left", "exp_group")).alias("last_group"),
+            F.sum("switches").alias("switches"),
+            F.min("first_switch").alias("first_switch"),
+        )
     )
 
 
 def messages_with_groups(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """``messages`` per time, sender and receiver, with the group that each was last seen in."""
-    key, ends = ["time", "sender", "receiver"], ("sender", "receiver")
-    both_ends = F.array(*(F.struct(F.lit(e).alias("end"), F.col(e).alias("user_id")) for e in ends))
+    """Each delivered message with the groups that its sender and receiver were last seen in."""
+    histories = _histories(feed)
+    rows = messages.where(F.col("receiver_id").isNotNull()).select(
+        "time", F.col("user_id").alias("sender"), F.col("receiver_id").alias("receiver")
+    )
     questions = (
-        messages.where(F.col("receiver_id").isNotNull())
-        .groupBy("time", F.col("user_id").alias("sender"), F.col("receiver_id").alias("receiver"))
-        .agg(F.count("*").alias("messages"))
-        .select("*", F.inline(both_ends))
+        rows.select(F.explode(F.array(*_ENDS)).alias("user_id"), "time")
+        .join(histories.movers, "user_id", "semi")
+        .distinct()
     )
-    groups = [
-        F.max(F.when(F.col("end") == end, F.col("earlier_group"))).alias(f"{end}_group")
-        for end in ends
-    ]
-    return (
-        _with_earlier_group(stacked(questions, group_sightings(feed)))
-        .where(F.col("end").isNotNull())
-        .groupBy(*key, "messages")
-        .agg(*groups)
+    answers = lookup(
+        _with_earlier_group(stacked(questions, histories.moves))
+        .where(F.col("exp_group").isNull())
+        .drop("exp_group")
     )
+    stayers = lookup(histories.stayers)
+    group = F.nvl("moved_to", F.when(F.col("since") <= F.col("time"), F.col("stays_in")))
+    for end in _ENDS:
+        rows = (
+            rows.join(stayers.toDF(end, "since", "stays_in"), end, "left")
+            .join(answers.toDF(end, "time", "moved_to"), [end, "time"], "left")
+            .select(*rows.columns, group.alias(f"{end}_group"))
+        )
+    return rows
 
 
 def message_spillover(feed: DataFrame, messages: DataFrame) -> DataFrame:
@@ -102,8 +123,8 @@ def message_spillover(feed: DataFrame, messages: DataFrame) -> DataFrame:
     route = ["sender_group", "receiver_group"]
     return (
         messages_with_groups(feed, messages)
-        .groupBy(*route, "sender", "receiver")
-        .agg(F.sum("messages").alias("messages"))
+        .groupBy(*route, *_ENDS)
+        .agg(F.count("*").alias("messages"))
         .groupBy(*route)
         .agg(
             F.sum("messages").alias("messages"),

@@ -118,9 +118,8 @@ def last_points(series: DataFrame, by: Sequence[str] = BY_METRIC, count: int = 1
 
 def with_alert_text(verdicts: DataFrame) -> DataFrame:
     """Adds the message ``text`` of each alert; it is null on other rows."""
-    title = F.format_string(
-        "Alert: %s in %s, %s %s UTC", "direction", "metric", utc_date("slot").cast("string"), time_label("slot")
-    )
+    when = utc_date("slot").cast("string"), time_label("slot")
+    title = F.format_string("Alert: %s in %s, %s %s UTC", "direction", "metric", *when)
     figures = {
         "Value": two_decimals("value"),
         "Against the previous slot": percentage("ratio"),
@@ -150,6 +149,8 @@ def alert_counts(
         )
 
     margin = F.col("a") * (F.col("q75") - F.col("q25"))
+    down = F.try_divide(F.col("q25") - margin, "bounds")
+    up = F.try_divide(F.col("q75") + margin, "bounds")
     return (
         _with_history(series, by, lengths[-1])
         .withColumns({f"ordered_{length}": _sorted_history(length) for length in lengths})
@@ -159,7 +160,7 @@ def alert_counts(
         .groupBy(*by, "a", "n")
         .agg(
             F.count("q25").alias("judged"),
-            F.count_if(F.col("value") > F.try_divide(F.col("q75") + margin, "bounds")).alias("spikes"),
-            F.count_if(F.col("value") < F.try_divide(F.col("q25") - margin, "bounds")).alias("drops"),
+            F.count_if(F.col("value") > up).alias("spikes"),
+            F.count_if(F.col("value") < down).alias("drops"),
         )
     )

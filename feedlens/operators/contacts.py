@@ -1,11 +1,19 @@
 """The graph of users who write to each other."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.lineage import materialize
+from feedlens.lineage import materialize, materialize_and_measure
 from feedlens.operators.joins import lookup
 
+# With Arrow batches of the default size, a task holds half a million edges at a time.
+_BATCHES_PER_CHUNK = 50
+
 
 def mutual_contacts(messages: DataFrame) -> DataFrame:
     """One edge (``low``, ``high``) per two users who have each written to the other."""
@@ -19,22 +27,40 @@ def mutual_contacts(messages: DataFrame) -> DataFrame:
     )
 
 
-def _edge(one: str, other: str) -> list:
+def _edge(one: str, other: str) -> list[Column]:
     return [F.least(one, other).alias("low"), F.greatest(one, other).alias("high")]
 
 
-def _neighbours(edges: DataFrame) -> DataFrame:
-    ends = [("low", "high"), ("high", "low")]
-    directions = [F.struct(F.col(a).alias("node"), F.col(b).alias("neighbour")) for a, b in ends]
-    return edges.select(F.inline(F.array(*directions)))
+def _leaders(edges: DataFrame, salt: int) -> DataFrame:
+    """Each node's ``label``: the node of least rank that any one chunk of edges connects it to.
 
+    A rank is a salted hash. XXH64 maps 64-bit integers one to one, so ranks never tie.
+    """
 
-def _leaders(edges: DataFrame, salt: int) -> DataFrame:
-    """Each node's ``label``: whichever of itself and its neighbours has the least salted hash."""
-    node_hash, neighbour_hash = (F.xxhash64(F.lit(salt), name) for name in ("node", "neighbour"))
-    better = F.when(neighbour_hash < node_hash, F.col("neighbour")).otherwise(F.col("node"))
-    leader = F.min_by(better, F.least(node_hash, neighbour_hash))
-    return _neighbours(edges).groupBy("node").agg(leader.alias("label"))
+    def least_connected(ends: np.ndarray, count: int) -> np.ndarray:
+        """Hook the greater root of every edge to the lesser, flatten the trees, and repeat."""
+        root = np.arange(count)
+        while (root[ends[0]] != root[ends[1]]).any():
+            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+            while (root[root] != root).any():
+                root = root[root]
+        return root
+
+    def leaders_per_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
+            low, high, *end_ranks = (c.to_numpy() for c in pa.Table.from_batches(chunk).columns)
+            ranks, seen_at, ends = np.unique(end_ranks, return_index=True, return_inverse=True)
+            nodes = np.concatenate([low, high])[seen_at]
+            root = least_connected(ends.reshape(2, -1), len(nodes))
+            yield pa.record_batch([nodes, nodes[root], ranks[root]], ["node", "label", "rank"])
+
+    ranks = [F.xxhash64(F.lit(salt), end).alias(f"{end}_rank") for end in ("low", "high")]
+    return (
+        edges.select("low", "high", *ranks)
+        .mapInArrow(leaders_per_chunk, "node long, label long, rank long")
+        .groupBy("node")
+        .agg(F.min_by("label", "rank").alias("label"))
+    )
 
 
 def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -45,17 +71,19 @@ def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """A ``label`` per ``node`` of materialized edges, shared by exactly the connected nodes.
 
-    Nodes repeatedly merge into a pseudo-random leader among their neighbours (Bögeholz et al.,
-    2020). Each pass shrinks the graph by a constant factor, so even a long chain takes only
-    logarithmically many, and no node's neighbours are ever gathered in one place.
+    Nodes repeatedly merge into a pseudo-random leader near them (Bögeholz et al., 2020). Each pass
+    shrinks the graph by a constant factor at least, so even a long chain takes only logarithmically
+    many, and no node's neighbours need to be gathered in one place.
     """
     passes = []
-    while not passes or not edges.isEmpty():
+    while True:
         leaders = lookup(_leaders(edges, salt=len(passes)))
         passes.append(leaders)
         merged = _relabelled(_relabelled(edges, "low", leaders), "high", leaders)
-        between = merged.where(F.col("low") != F.col("high"))
-        edges = materialize(between.select(*_edge("low", "high")).distinct())
+        between = merged.where(F.col("low") != F.col("high")).select(*_edge("low", "high"))
+        edges, remaining = materialize_and_measure(between.distinct(), edges=F.count("*"))
+        if not remaining["edges"]:
+            break
     labels = passes.pop()
     while passes:
         labels = lookup(_relabelled(passes.pop(), "label", labels))
@@ -65,7 +93,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def clusters(edges: DataFrame) -> DataFrame:
     """Per user with an edge: their ``contacts``, and the least id and size of their cluster."""
     edges = materialize(edges)
-    degrees = _neighbours(edges).groupBy("node").agg(F.count("*").alias("contacts"))
+    ends = edges.select(F.explode(F.array("low", "high")).alias("node"))
+    degrees = ends.groupBy("node").agg(F.count("*").alias("contacts"))
     members = materialize(degrees.join(connected_components(edges), "node"))
     summaries = members.groupBy("label").agg(
         F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size")

@@ -31,7 +31,7 @@ def histogram(
         raise ValueError("a histogram needs a column that names the chart, and at least one bin")
     values = values.where(F.col("value").isNotNull())
     if bins:
-        ranges = values.groupBy(*by).agg(F.min("value").alias("least"), F.max("value").alias("most"))
+        ranges = values.groupBy(*by).agg(F.min("value"), F.max("value")).toDF(*by, "least", "most")
     else:
         ranges = exact_quantiles(values, by, least=0, q25=0.25, q75=0.75, most=1)
 

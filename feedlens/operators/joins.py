@@ -2,31 +2,36 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.lineage import materialize
+from feedlens.lineage import materialize_and_measure
+from feedlens.operators.frames import stacked
 
 BROADCAST_LIMIT_SETTING = "spark.feedlens.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether flat rows, text included, are within the session's broadcast limit. Runs a job."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    texts = [F.nvl(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string"]
-    row_bytes = sum(texts, F.lit(8 * (len(rows.columns) + 1)))
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+def _total_bytes(rows: DataFrame) -> Column:
+    """Aggregates the size in memory of flat rows, text included."""
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    fixed_part = F.lit(8 * (len(rows.columns) + 1))
+    return F.zeroifnull(F.sum(sum((F.zeroifnull(F.octet_length(t)) for t in texts), fixed_part)))
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
 
 
 def lookup(rows: DataFrame) -> DataFrame:
-    """Prepare the side of a join that has one row per key.
+    """Prepare the side of a join that has few rows per key.
 
     It is computed once and broadcast if it proves small. Otherwise it is merge-joined, and since
     it is then a plain scan, adaptive execution can split the other side's hot keys.
     """
-    rows = materialize(rows)
-    return F.broadcast(rows) if fits_broadcast(rows) else rows.hint("merge")
+    rows, measures = materialize_and_measure(rows, size=_total_bytes(rows))
+    fits = measures["size"] <= _broadcast_limit(rows.sparkSession)
+    return F.broadcast(rows) if fits else rows.hint("merge")
 
 
 def filter_join(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
@@ -35,12 +40,25 @@ def filter_join(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str
     return rows.join(keys, [F.col(name).eqNullSafe(F.col(f"other_{name}")) for name in key], how)
 
 
-def unknown_rows(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key doesn't occur in ``known``. Rows are read more than once.
+def unknown_keys(keys: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct rows of ``keys`` that ``known`` lacks, nulls being equal. Reads keys repeatedly.
 
-    When rows are few, ``known`` is filtered by them as it is scanned and so is never shuffled.
+    One aggregation over both sides finds them, and collapses copies before the shuffle. When the
+    keys prove few, their hashes filter ``known`` as it is scanned, so hardly any of it is shuffled.
     """
-    known, wanted = known.select(*key), rows.select(*key)
-    if fits_broadcast(wanted):
-        known = filter_join(known, F.broadcast(wanted), key, "semi")
-    return filter_join(rows, known.distinct(), key, "anti")
+    known, fingerprint = known.select(*keys.columns), F.xxhash64(*keys.columns)
+    wanted = keys.select(fingerprint.alias("fingerprint"))
+    if wanted.agg(_total_bytes(wanted)).first()[0] <= _broadcast_limit(keys.sparkSession):
+        known = known.join(F.broadcast(wanted), fingerprint == F.col("fingerprint"), "semi")
+    return (
+        stacked(keys, known.withColumn("is_known", F.lit(True)))
+        .groupBy(*keys.columns)
+        .agg(F.count("is_known").alias("known_copies"))
+        .where(F.col("known_copies") == 0)
+        .drop("known_copies")
+    )
+
+
+def unknown_rows(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key doesn't occur in ``known``. Reads rows repeatedly."""
+    return filter_join(rows, unknown_keys(rows.select(*key), known), key, "semi")

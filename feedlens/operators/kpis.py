@@ -118,8 +118,8 @@ def figures_by_stage(events: DataFrame, stages: Mapping[str, timedelta | None])
 
     A stage without a time sees every row.
     """
-    is_message = F.col("is_message")
-    kinds = {"feed_rows": ~is_message, "views": is_view(), "likes": is_like(), "messages": is_message}
+    sent = F.col("is_message")
+    kinds = {"feed_rows": ~sent, "views": is_view(), "likes": is_like(), "messages": sent}
     per_user, per_day = [], []
     for number, (stage, wait) in enumerate(stages.items()):
         seen = F.lit(True)
@@ -181,5 +181,6 @@ def heavy_users(log: DataFrame, column: str, percent: float) -> DataFrame:
     return (
         counts.agg(F.collect_list(F.struct("*")).alias("counts"), F.sum("row_count").alias("total"))
         .select(F.inline("counts"), "total")
-        .where(F.col("user_id").isNotNull() & (100 * F.col("row_count") >= percent * F.col("total")))
+        .where(F.col("user_id").isNotNull())
+        .where(100 * F.col("row_count") >= percent * F.col("total"))
     )

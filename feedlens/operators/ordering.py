@@ -74,15 +74,13 @@ def cumulative_counts(values: DataFrame, by: Sequence[str], **counts: Column) ->
 
     Ties are collapsed first, so it doesn't matter how many rows share a value.
     """
-    distinct = (
+    distinct = materialize(
         values.where(F.col("value").isNotNull())
         .groupBy(*by, "value")
         .agg(*(count.alias(name) for name, count in counts.items()))
     )
     columns = {name: name for name in counts}
-    return running(
-        materialize(distinct), F.sum, columns, by=by, order=["value"], block=magnitude_block("value")
-    )
+    return running(distinct, F.sum, columns, by=by, order=["value"], block=magnitude_block("value"))
 
 
 def exact_quantiles(values: DataFrame, by: Sequence[str], **quantiles: float) -> DataFrame:

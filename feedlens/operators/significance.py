@@ -33,9 +33,8 @@ def _with_welch(moments: DataFrame) -> DataFrame:
     n_a, n_b = F.col("n_a"), F.col("n_b")
     error_a, error_b = F.try_divide("var_a", n_a), F.try_divide("var_b", n_b)
     t = F.try_divide(F.col("mean_a") - F.col("mean_b"), F.sqrt(error_a + error_b))
-    dof = F.try_divide(
-        (error_a + error_b) ** 2, F.try_divide(error_a**2, n_a - 1) + F.try_divide(error_b**2, n_b - 1)
-    )
+    uncertainty = F.try_divide(error_a**2, n_a - 1) + F.try_divide(error_b**2, n_b - 1)
+    dof = F.try_divide((error_a + error_b) ** 2, uncertainty)
     return (
         moments.withColumns({f"mean_{arm}": without_noise(f"mean_{arm}") for arm in ARMS})
         .withColumns({"t": without_noise(t), "dof": dof})
@@ -48,8 +47,8 @@ def welch_test(
 ) -> DataFrame:
     """The two-sided t-test with unequal variances, of arm a minus arm b.
 
-    Gives each arm's ``n``, ``mean`` and ``var``, then ``t``, ``dof`` and ``p_value``; these are null
-    if an arm has under two values or both are constant. ``also`` adds aggregates to the same pass.
+    Gives each arm's ``n``, ``mean`` and ``var``, then ``t``, ``dof`` and ``p_value``, which are
+    null if an arm has under two values or both are constant. ``also`` adds further aggregates.
     """
     moments = [m for arm in ARMS for m in _moments(F.when(in_arm(arm), F.col(value)), f"_{arm}")]
     return _with_welch(rows.groupBy(*by).agg(*moments, *also))
@@ -123,11 +122,10 @@ def with_q_values(tests: DataFrame, by: Sequence[str]) -> DataFrame:
     """Adds Benjamini and Hochberg's ``q_value`` within each family of tests named by ``by``."""
     tests = materialize(tests)
     p, scaled = F.col("value"), F.col("scaled")
+    rank = F.col("tests_before") + F.col("tests")
     ranked = cumulative_counts(
         tests.select(*by, F.col("p_value").alias("value")), by, tests=F.count("*")
-    ).select(
-        *by, p, (p * F.col("tests_overall") / (F.col("tests_before") + F.col("tests"))).alias("scaled")
-    )
+    ).select(*by, p, (p * F.col("tests_overall") / rank).alias("scaled"))
     adjusted = running(
         materialize(ranked), F.min, {"least": scaled}, by=by, order=[-p], block=magnitude_block(-p)
     ).select(*by, p.alias("p_value"), F.least(scaled, "least_before").alias("q_value"))

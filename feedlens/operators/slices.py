@@ -9,11 +9,13 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.metrics import action_counts, totals
+from feedlens.functions.metrics import action_counts, total_where, totals
 from feedlens.functions.times import event_date
 from feedlens.lineage import materialize
 from feedlens.operators.frames import by_dimension, stacked
+from feedlens.operators.kpis import both_logs
 from feedlens.operators.profiles import PROFILE
+from feedlens.operators.rollups import people_by_subset
 from feedlens.operators.user_days import USER_DAY, is_receiver, is_sender, two_sided
 from feedlens.sources.schemas import FEED_MEASURES, MEASURES, SLICES
 
@@ -81,10 +83,6 @@ def message_losses(feed: DataFrame, message_days: DataFrame) -> DataFrame:
     """Per day, what the load's both-directions rule and the report's feed-only rule leave out."""
     feed_users = feed.select(event_date(), "user_id").distinct().withColumn("in_feed", F.lit(True))
     sender, receiver, no_feed = is_sender(), is_receiver(), F.col("in_feed").isNull()
-
-    def total(name: str, where) -> F.Column:
-        return F.sum(F.when(where, F.col(name)).otherwise(0))
-
     return (
         message_days.join(feed_users, list(USER_DAY), "left")
         .groupBy("event_date")
@@ -93,43 +91,31 @@ def message_losses(feed: DataFrame, message_days: DataFrame) -> DataFrame:
             F.count_if(sender & receiver).alias("users_both"),
             F.count_if(~receiver).alias("users_sent_only"),
             F.count_if(~sender).alias("users_received_only"),
-            total("messages_sent", ~receiver).alias("sent_lost"),
-            total("messages_received", ~sender).alias("received_lost"),
+            total_where("messages_sent", ~receiver).alias("sent_lost"),
+            total_where("messages_received", ~sender).alias("received_lost"),
             F.count_if(sender & no_feed).alias("senders_without_feed"),
-            total("message_rows", no_feed).alias("messages_without_feed"),
+            total_where("message_rows", no_feed).alias("messages_without_feed"),
         )
     )
 
 
 def people_cube(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Per day and every combination of OS, gender and age: distinct people and event counts."""
-    cell = [event_date(), *PROFILE]
-    roles = F.array(
-        F.struct(F.col("user_id").alias("person"), F.lit(True).alias("acts")),
-        F.struct(F.col("receiver_id").alias("person"), F.lit(False).alias("acts")),
-    )
-    people = stacked(
-        feed.groupBy(*cell, F.col("user_id").alias("person")).agg(
-            *action_counts(), F.count("*").alias("feed_rows")
-        ),
-        messages.select(*cell, F.inline(roles))
-        .where(F.col("person").isNotNull())
-        .groupBy("event_date", *PROFILE, "person")
-        .agg(F.count_if("acts").alias("messages"), F.count_if(~F.col("acts")).alias("received")),
+    acts, counts = F.col("acts"), [*FEED_MEASURES, "messages"]
+    receipts = messages.withColumn("user_id", F.col("receiver_id")).dropna(subset="user_id")
+    people = (
+        stacked(both_logs(feed, messages), receipts)
+        .groupBy(event_date(), F.isnotnull("is_message").alias("acts"), "user_id", *PROFILE)
+        .agg(*action_counts(), F.count_if("is_message").alias("messages"))
     )
-    always = ["event_date", "person"]
     subsets = [c for size in range(len(PROFILE) + 1) for c in combinations(PROFILE, size)]
-    in_subset = [(F.grouping(name) == 0).alias(f"by_{name}") for name in PROFILE]
-    names = F.concat_ws(",", *(F.when(F.col(f"by_{name}"), name) for name in PROFILE))
+    dimensions = F.when(F.col("subset") == "", "all").otherwise(F.col("subset"))
     return (
-        people.groupingSets([[*always, *subset] for subset in subsets], *always, *PROFILE)
-        .agg(*in_subset, *totals(*FEED_MEASURES, "feed_rows", "messages", "received"))
-        .groupBy("event_date", *(f"by_{name}" for name in PROFILE), *PROFILE)
+        people_by_subset(people, ["event_date", "acts"], subsets, counts)
+        .groupBy("event_date", dimensions.alias("dimensions"), *PROFILE)
         .agg(
-            F.count_if(F.col("feed_rows") + F.col("messages") > 0).alias("users"),
-            *totals(*FEED_MEASURES, "messages"),
-            F.count_if(F.col("received") > 0).alias("receivers"),
+            total_where("people", acts).alias("users"),
+            *totals(*counts),
+            total_where("people", ~acts).alias("receivers"),
         )
-        .withColumn("dimensions", F.when(names == "", "all").otherwise(names))
-        .select("event_date", "dimensions", *PROFILE, "users", *FEED_MEASURES, "messages", "receivers")
     )

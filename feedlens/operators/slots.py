@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions import times
-from feedlens.functions.metrics import action_counts, totals
+from feedlens.functions.metrics import action_counts
 from feedlens.functions.times import event_slot
-from feedlens.operators.frames import by_dimension, by_metric, completed, stacked
+from feedlens.operators.frames import by_metric, completed, stacked
+from feedlens.operators.rollups import people_by_subset
 from feedlens.periods import SLOT, Period, slot_of
 from feedlens.sources.schemas import FEED_MEASURES
 
@@ -51,15 +52,14 @@ def monitored_series(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
 def segment_series(feed: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """The feed's three series for every known value of each dimension."""
-    segment = ["dimension", "dimension_value", "slot"]
     users = feed.groupBy(event_slot(), "user_id", *dimensions).agg(*action_counts())
     slots = (
-        by_dimension(users, dimensions)
+        people_by_subset(users, ["slot"], [[name] for name in dimensions], FEED_MEASURES)
+        .withColumnsRenamed({"subset": "dimension", "people": "feed_users"})
+        .withColumn("dimension_value", F.coalesce(*(F.col(d).cast("string") for d in dimensions)))
         .where(F.col("dimension_value").isNotNull())
-        .groupBy(*segment)
-        .agg(F.count_distinct("user_id").alias("feed_users"), *totals(*FEED_MEASURES))
     )
-    return by_metric(slots, segment, FEED_METRICS)
+    return by_metric(slots, ["dimension", "dimension_value", "slot"], FEED_METRICS)
 
 
 def gap_filled(series: DataFrame, period: Period) -> DataFrame:

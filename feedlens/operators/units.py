@@ -71,9 +71,14 @@ def arms_of(comparisons: DataFrame) -> DataFrame:
     return comparisons.select("*", F.inline(F.array(*arms)))
 
 
+def last_day() -> Column:
+    """The last day of a registered experiment; one that is still running has no end."""
+    return F.nvl("end_date", F.lit(date.max))
+
+
 def registered_period(experiments: DataFrame) -> Period:
     """The time that covers all experiments, so that the rest of the log needn't be read."""
-    end = F.greatest("start_date", F.nvl("end_date", F.lit(date.max)))
+    end = F.greatest("start_date", last_day())
     first, last = experiments.agg(F.min("start_date"), F.max(end)).first()
     if first is None:
         return ALL_TIME
@@ -85,12 +90,11 @@ def experiment_units(feed: DataFrame, experiments: DataFrame) -> DataFrame:
 
     The log is scanned once and reduced to user-days, however many experiments overlap.
     """
-    day = F.col("event_date")
     user_days = feed.groupBy("exp_group", "user_id", event_date()).agg(*action_counts())
     arms = arms_of(experiments).select(*EXPERIMENT, "arm", "exp_group", "start_date", "end_date")
     return (
         user_days.join(lookup(arms), "exp_group")
-        .where(day.between(F.col("start_date"), F.nvl("end_date", day)))
+        .where(F.col("event_date").between(F.col("start_date"), last_day()))
         .groupBy(*EXPERIMENT, "arm", "user_id")
         .agg(*totals(*FEED_MEASURES))
         .withColumn("ctr", ctr())
@@ -161,14 +165,14 @@ def segment_units(feed: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     )
 
 
-def cumulative_units(feed: DataFrame, last_day: date) -> DataFrame:
-    """Every unit's counts so far, for each ``through_date`` from its first day to ``last_day``."""
+def cumulative_units(feed: DataFrame, until: date) -> DataFrame:
+    """Every unit's counts so far, for each ``through_date`` from its first day up to ``until``."""
     history = Window.partitionBy("exp_group", "user_id").orderBy("event_date")
-    holds_until = F.nvl(F.date_sub(F.lead("event_date").over(history), 1), F.lit(last_day))
+    holds_until = F.nvl(F.date_sub(F.lead("event_date").over(history), 1), F.lit(until))
     return (
         feed.groupBy("exp_group", "user_id", event_date())
         .agg(*action_counts())
-        .where(F.col("event_date") <= last_day)
+        .where(F.col("event_date") <= until)
         .withColumns({name: F.sum(name).over(history) for name in FEED_MEASURES})
         .withColumns({"ctr": ctr(), "holds_until": holds_until})
         .withColumn("through_date", F.explode(F.sequence("event_date", "holds_until")))

@@ -1,11 +1,13 @@
 """What each user did on each day, in the feed and in the messenger."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.metrics import action_counts, is_like, is_view, totals
 from feedlens.functions.times import event_date
-from feedlens.lineage import materialize
+from feedlens.lineage import materialize_and_measure
 from feedlens.operators.frames import stacked
 from feedlens.operators.joins import lookup
 from feedlens.operators.profiles import PROFILE, greatest_attributes, sender_profiles
@@ -107,26 +109,27 @@ def message_user_days(messages: DataFrame) -> DataFrame:
 
 
 def message_user_periods(messages: DataFrame, periods: DataFrame) -> DataFrame:
-    """The message measures per user and row of ``periods``, which has an id and two dates.
+    """Messages sent and received, and people written to, per user and distinct row of ``periods``.
 
-    ``start_date`` and ``end_date`` are included, and a null end is open.
+    A period runs from ``start_date`` through ``end_date``, neither of which may be null.
     """
-    days = materialize(
-        message_activity(messages).groupBy(*USER_DAY, "contact_id").agg(*_per_contact())
+    written_to = F.when(F.col("is_sent"), F.col("contact_id")).alias("contact_id")
+    days, logged = materialize_and_measure(
+        message_activity(messages).groupBy(*USER_DAY, written_to).agg(*_per_contact()),
+        first=F.min("event_date"),
+        last=F.max("event_date"),
     )
-    logged = days.agg(F.min("event_date"), F.max("event_date")).first()
-    first = F.greatest("start_date", F.lit(logged[0]))
-    last = F.least("end_date", F.lit(logged[1])) if logged[1] else first
-    calendar = periods.withColumn(
-        "event_date", F.explode(F.when(first <= last, F.sequence(first, last)))
-    ).drop("start_date", "end_date")
-    key = [*calendar.drop("event_date").columns, "user_id"]
+    period = ["start_date", "end_date"]
+    first = F.greatest("start_date", F.lit(logged["first"] or date.max))
+    last = F.least("end_date", F.lit(logged["last"] or date.min))
+    every_day = F.explode(F.when(first <= last, F.sequence(first, last))).alias("event_date")
     return (
-        days.join(lookup(calendar), "event_date")
-        .groupBy(*key, "contact_id")
+        days.join(lookup(periods.select(*period).distinct().select("*", every_day)), "event_date")
+        .groupBy(*period, "user_id", "contact_id")
         .agg(*totals("sent", "received"))
-        .groupBy(*key)
+        .groupBy(*period, "user_id")
         .agg(*_over_contacts())
+        .drop("users_received", "message_rows")
     )
 
 

@@ -8,6 +8,7 @@ from feedlens.functions.hashing import BUCKETS
 from feedlens.functions.metrics import pooled_ctr
 from feedlens.lineage import materialize
 from feedlens.operators.frames import by_metric, completed, literal_rows
+from feedlens.operators.joins import lookup
 from feedlens.operators.significance import (
     WELCH_COLUMNS,
     mann_whitney_test,
@@ -22,6 +23,7 @@ from feedlens.operators.units import (
     bucket_totals,
     cumulative_units,
     in_arm,
+    last_day,
     pre_period_adjusted_units,
     registered_period,
     segment_units,
@@ -41,7 +43,9 @@ SCORECARD_METRICS = ("views", "likes", "ctr", "smoothed", "linearized")
 GUARDRAIL_METRICS = ("messages_sent", "users_sent", "messages_received")
 
 
-def _for_every(experiments: DataFrame, tests: DataFrame, metrics: tuple[str, ...] = ()) -> DataFrame:
+def _for_every(
+    experiments: DataFrame, tests: DataFrame, metrics: tuple[str, ...] = ()
+) -> DataFrame:
     """A row for each experiment and metric, also where there was nothing to test."""
     keys = experiments.select(*EXPERIMENT)
     if metrics:
@@ -114,13 +118,13 @@ def experiment_scorecard(
 def messaging_guardrail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each feed experiment changed how much its users write and receive."""
     experiments = read_table(spark, data_dir, "experiments")
-    messaging = message_user_periods(
-        read_messages(spark, data_dir, registered_period(experiments)),
-        experiments.select(*EXPERIMENT, "start_date", "end_date"),
-    )
+    periods = lookup(experiments.select(*EXPERIMENT, "start_date", last_day().alias("end_date")))
+    messages = read_messages(spark, data_dir, registered_period(experiments))
+    messaging = message_user_periods(messages, periods)
     units = (
         read_experiment_units(spark, data_dir, experiments)
-        .join(messaging, [*EXPERIMENT, "user_id"], "left")
+        .join(periods, list(EXPERIMENT))
+        .join(messaging, ["user_id", "start_date", "end_date"], "left")
         .fillna(0, list(GUARDRAIL_METRICS))
     )
     return _welch_per_metric(experiments, units, GUARDRAIL_METRICS)

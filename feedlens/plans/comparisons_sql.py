@@ -98,8 +98,10 @@ observed AS (SELECT through_date, {_ARM}, user_id, {COUNTS}, {_CTR} AS value
              FROM dates LEFT JOIN (SELECT * FROM feed WHERE {AB_WEEK} AND exp_group IN (1, 2))
              ON event_date <= through_date GROUP BY ALL)
 SELECT through_date, {WELCH_COLUMNS},
-       (SELECT {POOLED} FROM observed WHERE through_date = w.through_date AND arm = 'a') AS pooled_a,
-       (SELECT {POOLED} FROM observed WHERE through_date = w.through_date AND arm = 'b') AS pooled_b
+       (SELECT {POOLED} FROM observed WHERE through_date = w.through_date AND arm = 'a')
+           AS pooled_a,
+       (SELECT {POOLED} FROM observed WHERE through_date = w.through_date AND arm = 'b')
+           AS pooled_b
 FROM {welch("observed", "through_date")} w"""
 
 _ADJUSTED = by_metric("fitted", raw="y", adjusted="coalesce(y - theta * (x - m), y)")

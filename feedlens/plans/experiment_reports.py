@@ -36,13 +36,18 @@ from feedlens.plans.defaults import AA_GROUPS, AA_WEEK, AB_GROUPS, AB_PAIRS, AB_
 from feedlens.plans.inputs import read_arm_units
 from feedlens.sinks.tables import OutputFolder
 from feedlens.sources.tables import read_feed
+from feedlens.threads import concurrently
+
+_GROUP = ("exp_group", "arm")
+_PER_USER = ("ctr", "smoothed")
+_TESTED = (*_PER_USER, "bucket")
 
 
 def _users(units: DataFrame) -> DataFrame:
     return units.agg(*(F.count_if(in_arm(arm)).alias(f"users_{arm}") for arm in ARMS))
 
 
-def _per_metric(rows: DataFrame, metrics: list[str], **columns: str) -> DataFrame:
+def _per_metric(rows: DataFrame, metrics: tuple[str, ...], **columns: str) -> DataFrame:
     """Moves each metric's figures into columns named ``<metric>_<keyword>``."""
     return rows.select(
         *(
@@ -53,6 +58,22 @@ def _per_metric(rows: DataFrame, metrics: list[str], **columns: str) -> DataFram
     )
 
 
+def _as_metric(rows: DataFrame, column: str, metric: str) -> DataFrame:
+    return rows.withColumnRenamed(column, "value").withColumn("metric", F.lit(metric))
+
+
+def _save_report(
+    folder: OutputFolder, name: str, summary: DataFrame, charts: DataFrame, chart_key: list[str]
+) -> DataFrame:
+    """Write the summary and each chart's histogram per group; returns the summary as stored."""
+    stored, _ = concurrently(
+        summary.sparkSession,
+        lambda: folder.save(f"{name}_summary", summary),
+        lambda: folder.save(f"{name}_histograms", histogram(charts, chart_key, ["exp_group"])),
+    )
+    return stored
+
+
 def aa_report(
     spark: SparkSession,
     data_dir: str,
@@ -73,22 +94,25 @@ def aa_report(
     folder = OutputFolder(spark, output)
     units = read_arm_units(spark, data_dir, period, groups)
     sizes = arm_sizes(viewers(units), [], sample_size)
-    tests = subsample_tests(viewers(units), "ctr", [], sizes, replicates, seed)
-    tests = folder.save("aa_p_values", tests)
 
+    def save_tests() -> DataFrame:
+        tests = subsample_tests(viewers(units), "ctr", [], sizes, replicates, seed)
+        return folder.save("aa_p_values", tests)
+
+    tests, pairs = concurrently(
+        spark, save_tests, lambda: sampled_superiority(units, "ctr", [], PAIR_DRAWS, seed)
+    )
     charts = stacked(
         by_metric(units, ["exp_group"], ["ctr"]), by_metric(tests, ["replicate"], ["p_value"])
     )
-    folder.save("aa_histograms", histogram(charts, ["metric"], ["exp_group"]))
-
     summary = side_by_side(
         _users(units),
         welch_test(units, "ctr").select("t", "p_value"),
-        sampled_superiority(units, "ctr", [], PAIR_DRAWS, seed).toDF("a_greater_pct"),
+        pairs.toDF("a_greater_pct"),
         sizes.select("sample_size"),
         rejection_rate(tests),
     )
-    return folder.save("aa_summary", summary)
+    return _save_report(folder, "aa", summary, charts, ["metric"])
 
 
 def ab_report(
@@ -106,33 +130,33 @@ def ab_report(
     Per-user CTR is skewed and noisy, so one t-test can miss an effect that the other methods agree
     on. Writes ``ab_summary``, which also holds the t statistics, and ``ab_histograms``.
     """
-    folder, group = OutputFolder(spark, output), ["exp_group", "arm"]
     units = read_arm_units(spark, data_dir, period, groups)
-    per_user = by_metric(with_group_metrics(units), [*group, "user_id"], ["ctr", "smoothed"])
-    buckets = materialize(bucket_totals(units, group).select(*group, F.col("bucket_ctr").alias("bucket")))
-    values = stacked(per_user, by_metric(buckets, group, ["bucket"]))
-    rates = materialize(bootstrap_ctr(units, group, replicates, seed))
-    differences = arm_difference(rates, "ctr", ["replicate"])
-
-    charts = stacked(
-        values,
-        by_metric(rates.withColumnRenamed("ctr", "bootstrap"), group, ["bootstrap"]),
-        by_metric(differences, ["replicate"], ["difference"]),
+    per_user, buckets, rates = concurrently(
+        spark,
+        lambda: by_metric(with_group_metrics(units), [*_GROUP, "user_id"], _PER_USER),
+        lambda: materialize(bucket_totals(units, _GROUP)),
+        lambda: materialize(bootstrap_ctr(units, _GROUP, replicates, seed)),
+    )
+    pairs, ranks = concurrently(
+        spark,
+        lambda: sampled_superiority(per_user, "value", ["metric"], PAIR_DRAWS, seed),
+        lambda: mann_whitney_test(buckets, "bucket_ctr"),
     )
-    folder.save("ab_histograms", histogram(charts, ["metric"], ["exp_group"]))
+    values = stacked(per_user, _as_metric(buckets, "bucket_ctr", "bucket"))
+    tests = welch_test(values, "value", ["metric"])
+    differences = arm_difference(rates, "ctr", ["replicate"])
+    differences = _as_metric(differences, "difference", "bootstrap_difference")
 
-    tested = ["ctr", "smoothed", "bucket"]
-    pairs = sampled_superiority(per_user, "value", ["metric"], PAIR_DRAWS, seed)
+    charts = stacked(values, _as_metric(rates, "ctr", "bootstrap"), differences)
     summary = side_by_side(
         _users(units),
-        _per_metric(welch_test(values, "value", ["metric"]), tested, welch_t="t", welch_p="p_value"),
-        mann_whitney_test(buckets, "bucket").select("u", "p_value").toDF("bucket_u", "bucket_u_p"),
-        _per_metric(pairs, ["ctr", "smoothed"], greater_pct="greater_pct"),
-        differences.agg(
-            F.avg("difference").alias("bootstrap_mean"), F.stddev("difference").alias("bootstrap_sd")
-        ),
+        _per_metric(tests, _TESTED, welch_t="t", welch_p="p_value"),
+        ranks.select("u", "p_value").toDF("bucket_u", "bucket_u_p"),
+        _per_metric(pairs, _PER_USER, greater_pct="greater_pct"),
+        differences.agg(F.avg("value"), F.stddev("value")).toDF("bootstrap_mean", "bootstrap_sd"),
     )
-    return folder.save("ab_summary", summary).drop(*(f"{metric}_welch_t" for metric in tested))
+    stored = _save_report(OutputFolder(spark, output), "ab", summary, charts, ["metric"])
+    return stored.drop(*(f"{metric}_welch_t" for metric in _TESTED))
 
 
 def linearized_report(
@@ -146,8 +170,8 @@ def linearized_report(
     """T-tests on linearized likes for pairs of groups, under two baselines.
 
     Read the ``control`` rows. Under ``own``, each arm is measured against its own CTR and so always
-    averages 0; those rows show what that shortcut would have reported. Writes ``linearized_tests``
-    and ``linearized_histograms``.
+    averages 0; those rows show what that shortcut would have reported. Writes
+    ``linearized_summary`` and ``linearized_histograms``.
     """
     folder, key = OutputFolder(spark, output), [*PAIR, "baseline"]
     comparisons = group_pairs(spark, pairs)
@@ -161,8 +185,6 @@ def linearized_report(
         list(baselines.values()),
     ).withColumnRenamed("metric", "baseline")
 
-    folder.save("linearized_histograms", histogram(values, key, ["exp_group"]))
-
     tests = welch_test(values, "value", key).select(*key, *WELCH_COLUMNS)
     expected = comparisons.withColumn("baseline", F.explode(F.lit(list(baselines.values()))))
-    return folder.save("linearized_tests", completed(tests, expected, n_a=0, n_b=0))
+    return _save_report(folder, "linearized", completed(tests, expected, n_a=0, n_b=0), values, key)

@@ -1,13 +1,13 @@
 """Getting events in: validating the logs, and turning fetched text into typed rows."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedlens.functions.times import event_date
-from feedlens.lineage import cached, materialize
+from feedlens.lineage import materialize
 from feedlens.operators.frames import spread, stacked
-from feedlens.operators.joins import unknown_rows
+from feedlens.operators.joins import lookup, unknown_rows
 from feedlens.operators.validation import OK, feed_verdict, message_verdict
 from feedlens.periods import ALL_TIME, Period
 from feedlens.sinks.tables import OutputFolder
@@ -20,11 +20,14 @@ from feedlens.sources.extracts import (
 )
 from feedlens.sources.schemas import EVENT_KEY, FEED_EVENT, MESSAGE_EVENT
 from feedlens.sources.tables import check_stored_schema, read_feed, read_table
+from feedlens.threads import concurrently
 
 _LINE = ("extract_id", "line_no")
 
 
-def scan_feed_actions(spark: SparkSession, data_dir: str, *, period: Period = ALL_TIME) -> DataFrame:
+def scan_feed_actions(
+    spark: SparkSession, data_dir: str, *, period: Period = ALL_TIME
+) -> DataFrame:
     """The feed log's rows, after checking that its files have the declared columns and types."""
     check_stored_schema(spark, data_dir, "feed_actions")
     return read_table(spark, data_dir, "feed_actions", period)
@@ -49,8 +52,8 @@ def _load_log(
     quarantine = folder.table(f"{name}_quarantine", bad.schema, "event_date")
     clean.replace_days(good, period)
     quarantine.replace_days(bad, period)
-    days = None if period == ALL_TIME else period.days()
-    return stacked(clean.read(days).withColumn("verdict", F.lit(OK)), quarantine.read(days))
+    stored_good = clean.read_days(period).withColumn("verdict", F.lit(OK))
+    return stacked(stored_good, quarantine.read_days(period))
 
 
 def feed_log_load(
@@ -97,13 +100,18 @@ def _ingest(extracts: DataFrame, schema: StructType, folder: OutputFolder, name:
     """
     loaded = folder.table(f"{name}_loaded", extracts.select("extract_id").schema)
     if loaded.has_data():
-        extracts = extracts.join(loaded.read(), "extract_id", "anti")
+        new_ids = extracts.select("extract_id").join(loaded.read(), "extract_id", "anti")
+        extracts = extracts.join(lookup(new_ids), "extract_id", "semi")
     parsed = materialize(parse_extracts(spread(extracts), schema))
     accepted = accepted_lines(parsed).select(*_LINE, *schema.names, event_date())
     rejected = rejected_lines(parsed)
     rows = folder.table(f"{name}_rows", accepted.schema, "event_date")
-    rows.append_new(accepted, _LINE)
-    folder.table(f"{name}_quarantine", rejected.schema).append_new(rejected, _LINE)
+    quarantine = folder.table(f"{name}_quarantine", rejected.schema)
+    concurrently(
+        extracts.sparkSession,
+        lambda: rows.append_new(accepted, _LINE),
+        lambda: quarantine.append_new(rejected, _LINE),
+    )
     loaded.append(extracts)
     return rows.read().drop("event_date")
 
@@ -135,10 +143,22 @@ def extract_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed extract's column types as inferred from its text, to expose drift between fetches."""
+    """The column types that each feed extract's text implies, to expose drift between fetches."""
     return infer_column_types(spread(read_table(spark, data_dir, "feed_extracts")))
 
 
+def _missing_events(lines: DataFrame, log: DataFrame) -> DataFrame:
+    """Each event that the log lacks, from its first line. Copies are cut before the shuffle."""
+    copy_number = F.row_number().over(Window.partitionBy(*EVENT_KEY).orderBy(*_LINE))
+    return (
+        unknown_rows(lines, log, EVENT_KEY)
+        .withColumn("copy_number", copy_number)
+        .where(F.col("copy_number") == 1)
+        .withColumnRenamed("fetched_at", "ingested_at")
+        .drop("copy_number", "line_no")
+    )
+
+
 def feed_extract_merge(
     spark: SparkSession, data_dir: str, *, period: Period = ALL_TIME, output: str | None = None
 ) -> DataFrame:
@@ -153,24 +173,15 @@ def feed_extract_merge(
     parsed = materialize(parse_extracts(extracts, FEED_EVENT))
     folder.save("merged_feed_quarantine", rejected_lines(parsed))
 
-    lines = accepted_lines(parsed).where(period.contains("time"))
-    details = lines.drop(*EVENT_KEY, *_LINE).columns
-    events = (
-        lines.groupBy(*EVENT_KEY)
-        .agg(F.min(F.struct(*_LINE, *details)).alias("first_line"))
-        .select(*EVENT_KEY, "first_line.*")
-        .withColumnRenamed("fetched_at", "ingested_at")
-        .drop("line_no")
-    )
-    with cached(events):
-        added = unknown_rows(events, log, EVENT_KEY).select("*", event_date())
-        # The log is in order of time already, so only the added rows need grouping by day.
-        rows = stacked(log.select("*", event_date()), added.hint("rebalance", "event_date"))
-        merged = folder.table("merged_feed", rows.schema, "event_date", clustered=True)
-        merged.replace_days(rows, period)
+    added = _missing_events(accepted_lines(parsed).where(period.contains("time")), log)
+    # The log is in order of time already, so only the added rows need grouping by day.
+    added = added.select("*", event_date()).hint("rebalance", "event_date")
+    rows = stacked(log.select("*", event_date()), added)
+    merged = folder.table("merged_feed", rows.schema, "event_date", clustered=True)
+    merged.replace_days(rows, period)
 
     return (
-        merged.read(None if period == ALL_TIME else period.days())
+        merged.read_days(period)
         .groupBy("event_date")
         .agg(
             F.count_if(F.col("extract_id").isNull()).alias("rows_before"),

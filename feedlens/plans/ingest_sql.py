@@ -68,7 +68,9 @@ def _accepted(table: str, **own_types: str) -> str:
       AND {" AND ".join(f"(raw_{name} IS NULL) = ({name} IS NULL)" for name in types)}"""
 
 
-FEED_EXTRACT_INGEST = _accepted("feed_extracts", post_id="BIGINT", action="VARCHAR", exp_group="INT")
+FEED_EXTRACT_INGEST = _accepted(
+    "feed_extracts", post_id="BIGINT", action="VARCHAR", exp_group="INT"
+)
 
 MESSAGE_EXTRACT_INGEST = _accepted("message_extracts", receiver_id="BIGINT")
 
@@ -81,7 +83,8 @@ SELECT '{log}' AS log, extract_id, coalesce(filled, 0) AS data_lines,
             WHEN NOT list_has_all(string_split(string_split_regex(body, '\r?\n')[1], chr(9)),
                                   ['time', 'user_id']) THEN 'no_header'
             WHEN NOT ends_with(body, chr(10)) THEN 'cut_off'
-            WHEN ragged > 0 THEN 'ragged' WHEN filled IS NULL THEN 'no_rows' ELSE 'ok' END AS status,
+            WHEN ragged > 0 THEN 'ragged' WHEN filled IS NULL THEN 'no_rows'
+            ELSE 'ok' END AS status,
        CASE WHEN body <> ''
             THEN nullif(min(extract_id) OVER (PARTITION BY body), extract_id) END AS repeat_of
 FROM {table} LEFT JOIN (

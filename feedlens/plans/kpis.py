@@ -13,6 +13,7 @@ from feedlens.plans.defaults import RUN_DATE
 from feedlens.plans.inputs import read_events
 from feedlens.sinks.tables import OutputFolder
 from feedlens.sources.tables import read_feed, read_logs, read_messages
+from feedlens.threads import concurrently
 
 # How long after the end of a day each stage reads it.
 STAGES = {"load": timedelta(0), "report": timedelta(hours=11), "final": None}
@@ -92,16 +93,12 @@ def approx_active_users(
 
 
 def approx_heavy_users(spark: SparkSession, data_dir: str, *, percent: float = 1.0) -> DataFrame:
-    """The few accounts with a large share of all events, which distort pooled figures and alerts."""
+    """The few accounts with so large a share of events that they distort figures and alerts."""
     feed, messages = read_logs(spark, data_dir)
-    roles = {
-        "feed": (feed, "user_id"),
-        "sender": (messages, "user_id"),
-        "receiver": (messages, "receiver_id"),
+    searches = {
+        "feed": lambda: kpis.heavy_users(feed, "user_id", percent),
+        "sender": lambda: kpis.heavy_users(messages, "user_id", percent),
+        "receiver": lambda: kpis.heavy_users(messages, "receiver_id", percent),
     }
-    return stacked(
-        *(
-            kpis.heavy_users(log, column, percent).select(F.lit(role).alias("role"), "*")
-            for role, (log, column) in roles.items()
-        )
-    )
+    found = zip(searches, concurrently(spark, *searches.values()))
+    return stacked(*(users.select(F.lit(role).alias("role"), "*") for role, users in found))

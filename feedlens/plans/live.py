@@ -1,7 +1,7 @@
 """Streaming jobs. Each reads the files that land in a log's folder and returns its stored table.
 
-By default a job processes what has arrived and ends. With ``every``, such as ``"1 minute"``, it keeps
-running. Started again on the same ``output``, it resumes without losing or doubling rows.
+By default a job processes what has arrived and ends. With ``every``, such as ``"1 minute"``, it
+keeps running. Started again on the same ``output``, it resumes without losing or doubling rows.
 """
 
 from datetime import datetime
@@ -70,7 +70,7 @@ def stream_alerts(
             streams.append_to("monitored_message_slots", messages),
         ]
         streams.for_each_batch("verdicts", as_series(*map(streams.follow, closed)), store.merge)
-    return store.verdicts.read()
+    return store.verdicts.read().drop("day")
 
 
 def stream_user_ctr(

@@ -1,4 +1,4 @@
-"""What the jobs of :mod:`feedlens.plans.live` have stored once they have caught up, in DuckDB SQL."""
+"""What the jobs of :mod:`feedlens.plans.live` have stored after catching up, in DuckDB SQL."""
 
 from feedlens.plans.monitoring_sql import SLOT_LABELS
 from feedlens.plans.shared_sql import COUNTS, COUNTS_AND_CTR, LOGS, bands, series

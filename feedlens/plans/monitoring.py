@@ -145,9 +145,9 @@ def monitor_replay(
 
 def outage_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which a log was silent, which the band rule alone never reports."""
+    gaps = slots.silent_periods(read_events(spark, data_dir, PLAUSIBLE_TIME), ["is_message"])
     log = F.when(F.col("is_message"), "messages").otherwise("feed")
-    events = read_events(spark, data_dir, PLAUSIBLE_TIME)
-    return slots.silent_periods(events.withColumn("log", log), ["log"])
+    return gaps.select(log.alias("log"), "*").drop("is_message")
 
 
 def segment_alerts(

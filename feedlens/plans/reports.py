@@ -1,6 +1,8 @@
 """The daily reports, published as text to an outbox and as tables for their charts."""
 
+from collections.abc import Callable
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from feedlens.periods import Period, midnight
 from feedlens.plans.defaults import REPORT_CHANNEL, RUN_DATE
 from feedlens.plans.slices import daily_slices
 from feedlens.sinks.outbox import publish, save_daily_chart
-from feedlens.sinks.steps import StepLog
+from feedlens.sinks.steps import Step, StepLog
 from feedlens.sinks.tables import OutputFolder
 from feedlens.sources.tables import read_feed, read_logs, read_table
 
@@ -147,10 +149,13 @@ def daily_run_resume(
     Returns the date's finished steps, with the attempts that each took and the rows it gave.
     """
     folder = OutputFolder(spark, output)
-    common = {"run_date": run_date, "output": folder.location.path}
+
+    def step(job: Callable[..., DataFrame], **options: str) -> Step:
+        return partial(job, spark, data_dir, run_date=run_date, output=folder.path, **options)
+
     steps = {
-        "daily_slices": lambda: daily_slices(spark, data_dir, **common),
-        f"feed_report to {channel}": lambda: feed_report(spark, data_dir, channel=channel, **common),
-        f"app_report to {channel}": lambda: app_report(spark, data_dir, channel=channel, **common),
+        "daily_slices": step(daily_slices),
+        f"feed_report to {channel}": step(feed_report, channel=channel),
+        f"app_report to {channel}": step(app_report, channel=channel),
     }
     return StepLog(folder, run_date).finish(steps, retries, timedelta(seconds=retry_seconds))

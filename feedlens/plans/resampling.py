@@ -120,8 +120,9 @@ def bootstrap_difference(
     units = materialize(read_experiment_units(spark, data_dir, experiments))
     arm, difference = [*EXPERIMENT, "arm"], F.col("difference")
     observed = arm_difference(group_totals(units, arm), "pooled_ctr", EXPERIMENT)
+    rates = bootstrap_ctr(units, arm, replicates, seed)
     intervals = (
-        arm_difference(bootstrap_ctr(units, arm, replicates, seed), "ctr", [*EXPERIMENT, "replicate"])
+        arm_difference(rates, "ctr", [*EXPERIMENT, "replicate"])
         .groupBy(*EXPERIMENT)
         .agg(
             F.percentile(difference, level / 2).alias("ci_low"),

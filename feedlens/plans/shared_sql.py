@@ -120,7 +120,7 @@ def by_metric(table: str, *names: str, **formulas: str) -> str:
 
 
 def _upper_tail(log_density: str, start: str) -> str:
-    """DuckDB has no distribution functions, so a density in ``$x`` is integrated (exp-sinh rule)."""
+    """Integrate a density in ``$x`` by the exp-sinh rule; DuckDB has no distribution functions."""
     stretch = "(pi() / 2 * sinh(node / 64))"
     height = log_density.replace("$x", f"({start} + exp({stretch}))")
     area = f"exp({height} + {stretch}) * pi() / 2 * cosh(node / 64) / 64"

@@ -47,7 +47,7 @@ def daily_slices(
         table.append(rows)
     else:
         table.replace_days(rows, yesterday)
-    return table.read(yesterday.days())
+    return table.read_days(yesterday)
 
 
 def dimension_slice(spark: SparkSession, data_dir: str, *, period: Period = ALL_TIME) -> DataFrame:
@@ -82,7 +82,8 @@ def slices_upsert(
     The table starts as a copy of ``slice_history``. No other day is rewritten.
     """
     table, period = _slice_table(spark, output), Period.days_before(run_date, days)
-    table.seed(read_table(spark, data_dir, "slice_history").where(~period.contains_day("event_date")))
+    history = read_table(spark, data_dir, "slice_history")
+    table.seed(history.where(~period.contains_day("event_date")))
     table.replace_days(known_slices(dimension_slice(spark, data_dir, period=period)), period)
     return table.read()
 

@@ -47,7 +47,8 @@ SLICE_LOSS_AUDIT = f"""
 WITH {LOGS},
 marked AS (
     SELECT *,
-        EXISTS (FROM sent WHERE event_date = m.event_date AND receiver_id = m.user_id) AS is_answered,
+        EXISTS (FROM sent WHERE event_date = m.event_date AND receiver_id = m.user_id)
+            AS is_answered,
         EXISTS (FROM sent WHERE event_date = m.event_date AND user_id = m.receiver_id) AS to_sender,
         EXISTS (FROM feed WHERE event_date = m.event_date AND user_id = m.user_id) AS from_reader
     FROM sent m)

@@ -6,15 +6,13 @@ from collections.abc import Callable, Mapping
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DateType, IntegerType, LongType, StringType
 
 from feedlens.operators.frames import literal_rows
 from feedlens.sinks.tables import OutputFolder
-from feedlens.sources.schemas import schema_of
 
 Step = Callable[[], DataFrame]
 
-_FINISHED = schema_of(run_date=DateType(), step=StringType(), attempts=IntegerType(), rows=LongType())
+_FINISHED = "run_date date, step string, attempts int, rows long"
 _log = logging.getLogger(__name__)
 
 

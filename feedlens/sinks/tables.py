@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -51,15 +51,19 @@ class Table:
         reader = spark.read.schema(self.schema).option("basePath", self.location.path)
         return reader.parquet(*paths).select(*self.schema.names)
 
+    def read_days(self, period: Period) -> DataFrame:
+        """The rows of a period's days, from a table that is split by day."""
+        return self.read(None if period == ALL_TIME else period.days())
+
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions that rows fall into."""
         return sorted(row[0] for row in rows.select(self.partition_by[0]).distinct().collect())
 
     def overwrite(self, rows: DataFrame) -> None:
-        self._write(rows, "overwrite", partitionOverwriteMode="static")
+        self._write(self._arranged(rows), "overwrite", partitionOverwriteMode="static")
 
     def append(self, rows: DataFrame) -> None:
-        self._write(rows, "append")
+        self._write(self._arranged(rows), "append")
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key isn't stored yet, and never change a stored one."""
@@ -72,9 +76,13 @@ class Table:
                 if new_rows.count():
                     self.append(new_rows)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Swap in, each as a whole folder, the partitions that have rows; leave the others."""
+    def replace_partitions(self, rows: DataFrame) -> list:
+        """Swap in, each as a whole folder, the partitions that have rows, and list them."""
+        written = Observation()
+        partitions = F.collect_set(self.partition_by[0]).alias("partitions")
+        rows = self._arranged(rows).observe(written, partitions)
         self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
+        return sorted(written.get["partitions"])
 
     def seed(self, rows: DataFrame) -> None:
         """Once in the table's life, fill the partitions that it doesn't have from rows."""
@@ -91,18 +99,13 @@ class Table:
         if period == ALL_TIME:
             self.overwrite(rows)
             return
-        stored_days = {day for day in period.days() if self._folder(day).exists()}
+        days = set(period.days())
         if period != Period.of_days(period.first_day, period.last_day):
             raise ValueError(f"only whole days can be replaced, got {period!r}")
-        if not stored_days:
-            self.replace_partitions(rows)
-            return
-        with cached(rows):
-            self.replace_partitions(rows)
-            emptied = stored_days - set(self.partitions_of(rows))
-        nothing = self.read([]).drop(*self.partition_by)
-        for day in emptied:
-            Table(self._folder(day), nothing.schema).overwrite(nothing)
+        for folder in map(self._folder, days - set(self.replace_partitions(rows))):
+            if folder.exists():
+                nothing = self.read([]).drop(*self.partition_by)
+                Table(folder, nothing.schema).overwrite(nothing)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
@@ -113,11 +116,11 @@ class Table:
         staged beside the table before any partition is swapped, and a swap that was interrupted is
         finished from the staged rows by the next merge, so stored rows are never the only copy.
         """
-        staged = replace(self, location=self._beside("staged"), clustered=True)
+        staged = replace(self, location=self._beside("staged"))
         swap_due = self._beside("swap_due")
 
         def swap() -> None:
-            self._write(staged.read(), "overwrite", shuffle=False, partitionOverwriteMode="dynamic")
+            replace(self, clustered=True).replace_partitions(staged.read())
             swap_due.write_text("")
 
         if swap_due.size():
@@ -129,8 +132,7 @@ class Table:
             partitions = self.partitions_of(changes)
             if not partitions:
                 return
-            merged = combine(self.read(partitions), changes)
-            staged.overwrite(merged.hint("rebalance", *self.partition_by))
+            staged.overwrite(combine(self.read(partitions), changes))
         swap_due.write_text("the staged partitions are complete")
         swap()
 
@@ -148,13 +150,17 @@ class Table:
     def _beside(self, suffix: str) -> Location:
         return Location(self.location.spark, f"{self.location.path}.{suffix}")
 
-    def _write(self, rows: DataFrame, mode: str, shuffle: bool = True, **options: str) -> None:
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Rows in the table's columns, grouped so that each partition gets few, large files."""
         check_schema(rows.schema, self.schema, self.location.path)
         rows = rows.select(*self.schema.names)
-        if self.partition_by and shuffle and not self.clustered:
-            # Unlike repartition, this splits a large partition over many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
-        writer: DataFrameWriter = rows.write.mode(mode).options(**options)
+        if self.clustered or not self.partition_by:
+            return rows
+        # Unlike repartition, this splits a large partition over many tasks.
+        return rows.hint("rebalance", *self.partition_by)
+
+    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
+        writer = rows.write.mode(mode).options(**options)
         writer.parquet(self.location.path, partitionBy=list(self.partition_by) or None)
 
 
@@ -165,7 +171,8 @@ class OutputFolder:
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None):
-        self.location = Location(spark, str(path or f"{shared_folder(spark)}/{uuid.uuid4()}"))
+        self.path = str(path or f"{shared_folder(spark)}/{uuid.uuid4()}")
+        self.location = Location(spark, self.path)
 
     def apart_from(self, data_dir: str) -> OutputFolder:
         """Guards jobs whose tables are named like their inputs against writing over those."""
@@ -174,9 +181,10 @@ class OutputFolder:
         return self
 
     def table(
-        self, name: str, schema: StructType, *partition_by: str, clustered: bool = False
+        self, name: str, schema: StructType | str, *partition_by: str, clustered: bool = False
     ) -> Table:
         """The table of that name, created empty if it is absent."""
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         table = Table(self.location / name, schema, partition_by, clustered)
         table.location.make_folder()
         return table

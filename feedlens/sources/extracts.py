@@ -19,8 +19,8 @@ HEADER_ALIASES = {"receiver_id": ("reciever_id",)}
 
 def _with_lines(extracts: DataFrame) -> DataFrame:
     """Adds ``header``, the fields of line 1, and ``lines``, all later lines."""
-    lines = F.col("lines")
-    return extracts.withColumn("lines", F.split("body", "\r?\n")).withColumns(
+    lines, text = F.col("lines"), F.replace("body", F.lit("\r\n"), F.lit("\n"))
+    return extracts.withColumn("lines", F.split(text, "\n")).withColumns(
         {"header": F.split(lines[0], "\t"), "lines": F.slice(lines, 2, F.array_size(lines))}
     )
 
@@ -30,8 +30,9 @@ def _data_lines(extracts: DataFrame, *per_extract: Column | str) -> DataFrame:
     headed = _with_lines(extracts).select(
         "extract_id", *per_extract, F.array_size("header").alias("width"), "lines"
     )
+    # For an inner explode, Spark adds a filter on the lines that splits every body several times.
     return (
-        headed.select(*headed.columns[:-1], F.posexplode("lines").alias("offset", "line"))
+        headed.select(*headed.columns[:-1], F.posexplode_outer("lines").alias("offset", "line"))
         .where(F.col("line") != "")
         .withColumns({"line_no": F.col("offset") + 2, "fields": F.split("line", "\t")})
         .withColumn("is_ragged", F.array_size("fields") != F.col("width"))
@@ -49,6 +50,7 @@ def parse_extracts(extracts: DataFrame, schema: StructType) -> DataFrame:
     """Every data line with its typed values and the ``reason`` to reject it, null if it is good.
 
     Columns are matched by name, in any order. Unknown ones are ignored and absent ones are null.
+    A rejected line also keeps its text, as ``line``.
     """
     positions = F.array(*(_header_position(name) for name in schema.names)).alias("positions")
     raw = [F.try_element_at("fields", F.col("positions")[i]) for i in range(len(schema))]
@@ -59,8 +61,11 @@ def parse_extracts(extracts: DataFrame, schema: StructType) -> DataFrame:
         field.name: tsv.parse_field(F.col(f"raw_{field.name}"), field.dataType, tsv.EXTRACT_ESCAPES)
         for field in schema
     }
-    return lines.withColumns(values).select(
-        "extract_id", "fetched_at", "line_no", "line", _reason(schema).alias("reason"), *values
+    return (
+        lines.withColumns(values)
+        .withColumn("reason", _reason(schema))
+        .withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+        .select("extract_id", "fetched_at", "line_no", "line", "reason", *values)
     )
 
 

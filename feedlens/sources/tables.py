@@ -1,7 +1,6 @@
 """The input tables: ``<data_dir>/<name>.parquet``, each a Parquet file or a folder of them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedlens.periods import ALL_TIME, Period
 from feedlens.sources.files import Location

@@ -1,6 +1,6 @@
 """Stateful aggregations over streams of the logs.
 
-Whether a row is too late is decided by its own ``ingested_at``, never by the watermark. For a stream
+Whether a row is too late is decided by its own ``ingested_at``, not by the watermark. For a stream
 in arrival order the watermarks below therefore drop nothing, and where batches are cut doesn't
 matter. Distinct users are exact: each is a state key of its own, not a member of a growing set.
 """
@@ -90,5 +90,6 @@ def running_units(feed: DataFrame) -> DataFrame:
         feed.where(F.col("exp_group").isNotNull())
         .groupBy("exp_group", "user_id")
         .agg(*action_counts(), F.min("time").alias("first_time"), F.max("time").alias("last_time"))
-        .select("exp_group", "user_id", "views", "likes", ctr().alias("ctr"), "first_time", "last_time")
+        .withColumn("ctr", ctr())
+        .select("exp_group", "user_id", "views", "likes", "ctr", "first_time", "last_time")
     )

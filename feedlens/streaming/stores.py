@@ -6,13 +6,13 @@ once.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from feedlens.functions.metrics import action_counts, ctr
-from feedlens.functions.times import event_date
+from feedlens.functions.times import event_date, utc_date
 from feedlens.lineage import cached
-from feedlens.operators.bands import BY_METRIC, BandRule, judged, last_points, with_alert_text
+from feedlens.operators.bands import BandRule, judged, last_points, with_alert_text
 from feedlens.operators.frames import stacked
+from feedlens.operators.joins import unknown_keys
 from feedlens.operators.user_days import contact_days, delivered_user_days
 from feedlens.sinks.outbox import publish_alerts
 from feedlens.sinks.tables import OutputFolder
@@ -22,7 +22,8 @@ _CONTACT_DAYS = """event_date date, user_id long, contact_id long, views long, l
     feed_rows long, sent long, received long, delivery int"""
 _EVENTS = "time timestamp, user_id long, post_id long, action string, event_date date"
 _DAYS = "event_date date, dau long, events long, views long, likes long, ctr double"
-_VERDICTS = "metric string, slot timestamp, value double, down double, up double, is_alert boolean"
+_POINTS = "metric string, slot timestamp, value double"
+_VERDICTS = f"{_POINTS}, down double, up double, is_alert boolean, day date"
 
 
 class UserDayStore:
@@ -33,8 +34,7 @@ class UserDayStore:
     """
 
     def __init__(self, folder: OutputFolder, name: str = "user_days"):
-        schema = StructType.fromDDL(_CONTACT_DAYS)
-        self._contacts = folder.table(f"{name}_contacts", schema, "event_date", "delivery")
+        self._contacts = folder.table(f"{name}_contacts", _CONTACT_DAYS, "event_date", "delivery")
         self._merged = folder.location / f"{name}_deliveries"
         schema = delivered_user_days(self._contacts.read([])).schema
         self.user_days = folder.table(name, schema, "event_date")
@@ -49,9 +49,8 @@ class UserDayStore:
         """
         if self.is_merged(delivery):
             return
-        with cached(contact_days(activity)) as counts:
-            days = self._contacts.partitions_of(counts)
-            self._contacts.replace_partitions(counts.withColumn("delivery", F.lit(delivery)))
+        counts = contact_days(activity).withColumn("delivery", F.lit(delivery))
+        days = self._contacts.replace_partitions(counts)
         self.user_days.replace_partitions(delivered_user_days(self._contacts.read(days)))
         record = self._merged / f"{delivery}.{'final' if is_final else 'so_far'}"
         record.write_text("\n".join(map(str, days)))
@@ -61,34 +60,42 @@ class FeedFigureStore:
     """Daily feed figures over distinct events, however long after an event its copy arrives."""
 
     def __init__(self, folder: OutputFolder):
-        self._events = folder.table("distinct_events", StructType.fromDDL(_EVENTS), "event_date")
-        self.days = folder.table("feed_kpis", StructType.fromDDL(_DAYS), "event_date", clustered=True)
+        self._events = folder.table("distinct_events", _EVENTS, "event_date")
+        self.days = folder.table("feed_kpis", _DAYS, "event_date", clustered=True)
 
     def merge(self, feed: DataFrame, batch: int) -> None:
-        with cached(feed.select(*EVENT_KEY).distinct().select("*", event_date())) as events:
-            days = self._events.partitions_of(events)
-            self._events.append_new(events, EVENT_KEY)
-        figures = (
-            self._events.read(days)
-            .groupBy("event_date")
-            .agg(F.count_distinct("user_id").alias("dau"), F.count("*").alias("events"), *action_counts())
-        )
+        """Store the events that are new, and recount the days of all the batch's events."""
+        keys = feed.select(*EVENT_KEY)
+        if self._events.has_data():
+            days = self._events.partitions_of(keys.select(event_date()))
+            new_events = unknown_keys(keys, self._events.read(days))
+            self._events.append(new_events.select("*", event_date()))
+        else:
+            days = self._events.replace_partitions(keys.distinct().select("*", event_date()))
+        dau, events = F.count_distinct("user_id").alias("dau"), F.count("*").alias("events")
+        figures = self._events.read(days).groupBy("event_date").agg(dau, events, *action_counts())
         self.days.replace_partitions(figures.withColumn("ctr", ctr()))
 
 
 class VerdictStore:
-    """One verdict per metric and closed slot. The stored ones are the baseline of the next."""
+    """One verdict per metric and closed slot, judged against the slots before it.
+
+    Each batch hands the few points that the next one needs on in a baseline, so its cost doesn't
+    grow with the history. Two baselines take turns: a batch that is run again still finds its own.
+    """
 
     def __init__(self, folder: OutputFolder, channel: str, rule: BandRule):
         self._folder, self._channel, self._rule = folder, channel, rule
-        self.verdicts = folder.table("verdicts", StructType.fromDDL(_VERDICTS))
+        self._baselines = folder.table("verdict_baselines", f"{_POINTS}, turn int", "turn")
+        self.verdicts = folder.table("verdicts", _VERDICTS, "day")
 
     def merge(self, points: DataFrame, batch: int) -> None:
         """Judge newly closed points, which are later than all earlier batches' of their metric."""
-        key = [*BY_METRIC, "slot"]
-        earlier = self.verdicts.read().select(*points.columns).join(points, key, "anti")
-        baseline = last_points(earlier, count=self._rule.memory)
+        baseline = self._baselines.read([batch % 2]).drop("turn")
         series = stacked(baseline, points.withColumn("is_new", F.lit(True)))
-        with cached(judged(series, rule=self._rule).where("is_new")) as verdicts:
+        with cached(judged(series, rule=self._rule)) as series:
+            verdicts = series.where("is_new").withColumn("day", utc_date("slot"))
             publish_alerts(self._folder, with_alert_text(verdicts), self._channel)
-            self.verdicts.append_new(verdicts, key)
+            self.verdicts.append_new(verdicts, ["metric", "slot"])
+            latest = last_points(series, count=self._rule.memory)
+            self._baselines.replace_partitions(latest.withColumn("turn", F.lit((batch + 1) % 2)))

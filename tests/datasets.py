@@ -22,10 +22,12 @@ _ODD_VALUES = {
 }
 _ODD_ACTIONS = ["share", "View", "view ", "", None]
 _ODD_USERS = [0, -7, 2**63 - 1, -(2**63), 5_000_000_001]
+_OLD_LABELS = ["25", "25.0", "-1.0", "25.00", ".0", "25.0\n", "1.0.0"]
 _BAD_FIELDS = [
     *("", " 1", "+1", "1.0", "1e3", "-", "١٢", "2147483648", "9223372036854775808", "\\N", "007"),
     *("2022-02-30 10:00:00", "2022-06-10 24:00:00", "2022-06-10 10:00:60", "2022-6-1 10:00:00"),
-    *("0000-01-01 00:00:00", "2022-06-10T10:00:00", "2022-06-10", "x\\qy\\r", "\\\\n\\\\\\t", "5\r"),
+    *("0000-01-01 00:00:00", "2022-06-10T10:00:00", "2022-06-10"),
+    *("x\\qy\\r", "\\\\n\\\\\\t", "5\r"),
 ]
 
 
@@ -38,7 +40,9 @@ def like(user_id: int, time: datetime = YESTERDAY_NOON, **changes) -> dict:
     return view(user_id, time, action="like", **changes)
 
 
-def message(user_id: int, receiver_id: int | None, time: datetime = YESTERDAY_NOON, **changes) -> dict:
+def message(
+    user_id: int, receiver_id: int | None, time: datetime = YESTERDAY_NOON, **changes
+) -> dict:
     row = {"time": time, "user_id": user_id, "receiver_id": receiver_id}
     return {**row, **PERSON, "ingested_at": time, **changes}
 
@@ -95,7 +99,8 @@ class _Dice(random.Random):
         moves = self.random() < (0.5 if row["user_id"] == 1001 else 0.02)
         action = self.choices(["view", "like", self.choice(_ODD_ACTIONS)], [70, 25, 5])[0]
         group = self.choice([0, 1, 2, 3, 9, None]) if moves else row["user_id"] % 4
-        return {**row, "post_id": self.choice([1, 1, 2, 3, None]), "action": action, "exp_group": group}
+        post = self.choice([1, 1, 2, 3, None])
+        return {**row, "post_id": post, "action": action, "exp_group": group}
 
     def message_event(self) -> dict:
         row = self.event()
@@ -117,7 +122,8 @@ class _Dice(random.Random):
             fields = [_written(row.get(name)) for name in header]
             if self.random() < 0.3:
                 fields[self.randrange(len(fields))] = self.choice(_BAD_FIELDS)
-            lines.append(self.choices([fields, fields[1:], [*fields, ""], [], header], [20, 1, 1, 1, 1])[0])
+            forms = [fields, fields[1:], [*fields, ""], [], header]
+            lines.append(self.choices(forms, [20, 1, 1, 1, 1])[0])
         end = self.choice(["\n", "\r\n"])
         text = "".join("\t".join(fields) + end for fields in lines)
         return self.choices([text, text[:-1], text[:-9], end + text], [12, 2, 1, 1])[0]
@@ -143,7 +149,7 @@ class _Dice(random.Random):
             "event_date": date(2022, 6, 28) + timedelta(days=self.randrange(6)),
             **{name: self.choice([5, 5, 5, 6]) for name in MEASURES},
             "dimension": self.choice(["os", "gender", "age", "Age"]),
-            "dimension_value": self.choice(["25", "25.0", "-1.0", "25.00", ".0", "25.0\n", "1.0.0"]),
+            "dimension_value": self.choice(_OLD_LABELS),
         }
 
 
