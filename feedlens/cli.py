@@ -1,12 +1,13 @@
 """The command line: ``python -m feedlens JOB --data DIR [options]``.
 
-A job's options are its keyword arguments, so the two can't drift apart.
+A job's options are its keyword arguments, so the two can't drift apart. Scheduled runs get two
+conveniences: the run date and time come from the clock, and ``--output`` can't be forgotten.
 """
 
 import argparse
 import inspect
 from collections.abc import Callable, Mapping, Sequence
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from typing import NamedTuple
 
 from feedlens.operators.bands import BandRule
@@ -73,21 +74,24 @@ _SYNTAX = {
 
 
 def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
-    for option in inspect.signature(job).parameters.values():
+    now = datetime.now(UTC)
+    from_clock = {"run_time": now, "run_date": now.date()}
+    for name, option in inspect.signature(job).parameters.items():
         if option.kind is not option.KEYWORD_ONLY:
             continue
-        flag = "--" + option.name.replace("_", "-")
+        flag = "--" + name.replace("_", "-")
         if option.annotation is bool:
-            parser.add_argument(flag, action="store_true", default=argparse.SUPPRESS)
+            parser.add_argument(flag, action="store_true")
             continue
-        syntax = _SYNTAX[option.annotation]
+        syntax, default = _SYNTAX[option.annotation], from_clock.get(name, option.default)
         parser.add_argument(
             flag,
             type=syntax,
             metavar=syntax.form,
             nargs="+" if option.annotation == _SQL_PARAMETERS else None,
-            default=argparse.SUPPRESS,
-            help=None if option.default is None else f"default: {option.default}",
+            required=name == "output",
+            default=default,
+            help=None if default is None else "default: %(default)s",
         )
 
 
@@ -96,7 +100,8 @@ def build_parser() -> argparse.ArgumentParser:
     jobs = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
         about = inspect.getdoc(job).replace("``", "")
-        command = jobs.add_parser(name, help=about.split("\n")[0], description=about)
+        summary = about.split("\n")[0].replace("%", "%%")
+        command = jobs.add_parser(name, help=summary, description=about)
         command.add_argument("--data", required=True, metavar="DIR", help="the input tables")
         command.add_argument("--master", metavar="URL", help="if not started by spark-submit")
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
@@ -108,7 +113,7 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, data, master, show, save = map(options.pop, ("job", "data", "master", "show", "save"))
-    if "parameters" in options:
+    if options.get("parameters"):
         options["parameters"] = dict(options["parameters"])
     spark = build_session(f"feedlens {job}", master)
     result = JOBS[job](spark, data, **options)

@@ -5,6 +5,7 @@ expressions in a column before aggregating them.
 """
 
 import math
+from statistics import NormalDist
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,6 +39,10 @@ def normal_two_sided_p(z: ColumnOrName) -> Column:
     return F.when(z <= 0, 1.0).otherwise(_special("Erf.erfc", z / math.sqrt(2)))
 
 
+def normal_quantile(share: float) -> float:
+    return NormalDist().inv_cdf(share)
+
+
 def chi_square_p(chi2: ColumnOrName, dof: ColumnOrName) -> Column:
     """The chi-square upper tail; null without degrees of freedom."""
     dof = as_column(dof)
@@ -48,6 +53,6 @@ def log_gamma(x: Column) -> Column:
     return _special("Gamma.logGamma", x)
 
 
-def rejects(p_value: ColumnOrName, level: float = SIGNIFICANCE_LEVEL) -> Column:
+def rejects(p_value: ColumnOrName, level: Column | float = SIGNIFICANCE_LEVEL) -> Column:
     """Whether a test finds a difference. An undefined test doesn't."""
     return F.coalesce(as_column(p_value) <= level, F.lit(False))

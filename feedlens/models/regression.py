@@ -1,6 +1,8 @@
 """Per-user features and the linear model that the personal models share."""
 
+import math
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.ml import Transformer
 from pyspark.ml.feature import FeatureHasher, SQLTransformer
@@ -12,6 +14,7 @@ from feedlens.functions.metrics import action_counts_in, totals
 from feedlens.operators.profiles import greatest_attributes
 from feedlens.periods import Period
 from feedlens.sources.schemas import ATTRIBUTES, FEED_MEASURES
+from feedlens.threads import concurrently
 
 TRAITS = ("gender", "age_band", "os", "country", "source")
 
@@ -20,6 +23,7 @@ _PLAUSIBLE_AGES = (10, 99)
 # Hashing keeps the model's size fixed however many countries or campaign tags there are.
 _HASHED_FEATURES = 256
 _VIEWS_FOR_HALF_WEIGHT = 20
+_CANDIDATE_PRIOR_WEIGHTS = (250.0, 25.0, 2.5)
 
 
 def user_table(
@@ -68,17 +72,37 @@ def fit_ridge(
     categories. With nothing to learn from, the model predicts a constant.
     """
     examples = rows.select("features", label.alias("label"), weight.alias("weight")).dropna()
-    total, least, most = examples.agg(F.sum("weight"), F.min("label"), F.max("label")).first()
+    moments = [F.sum(F.col("weight") * F.col("label") ** power) for power in range(3)]
+    summary = examples.agg(F.min("label"), F.max("label"), *moments).first()
+    least, most, total, label_sum, square_sum = summary
     if least == most:
         return SQLTransformer(statement=f"SELECT *, {least or 0.0}D AS {prediction} FROM __THIS__")
+    # Spark divides the penalty by the label's standard deviation, which is undone here.
+    deviation = math.sqrt(abs(square_sum / total - (label_sum / total) ** 2))
     return LinearRegression(
         weightCol="weight",
         predictionCol=prediction,
         solver="normal",
         standardization=False,
-        regParam=prior_weight / total,
+        regParam=deviation * prior_weight / total,
         # A trace of L1 selects the solver that accepts the hasher's unused columns.
         elasticNetParam=1e-6,
         maxIter=500,
         tol=1e-12,
     ).fit(examples)
+
+
+def fit_tuned_ridge(rows: DataFrame, label: Column, weight: Column, prediction: str) -> Transformer:
+    """:func:`fit_ridge` with the prior weight that best predicts a third of users from the rest.
+
+    Strong effects then keep their size, while noise is pulled to 0.
+    """
+    is_trial = F.pmod(F.xxhash64("user_id"), 3) == 0
+    fit = partial(fit_ridge, rows.where(~is_trial), label, weight)
+    candidates = {f"candidate_{n}": prior for n, prior in enumerate(_CANDIDATE_PRIOR_WEIGHTS)}
+    trial = rows.where(is_trial)
+    for model in concurrently(rows.sparkSession, *(partial(fit, *c) for c in candidates.items())):
+        trial = model.transform(trial)
+    errors = trial.agg(*(F.sum(weight * (label - F.col(c)) ** 2).alias(c) for c in candidates))
+    errors = errors.fillna(0).first().asDict()
+    return fit_ridge(rows, label, weight, prediction, candidates[min(errors, key=errors.get)])

@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.metrics import ctr
-from feedlens.models.regression import feature_hasher, fit_ridge, reliability, user_table
+from feedlens.models.regression import (
+    feature_hasher,
+    fit_ridge,
+    fit_tuned_ridge,
+    reliability,
+    user_table,
+)
 from feedlens.operators.significance import welch_test
 from feedlens.operators.units import in_arm, two_arms
 from feedlens.periods import Period
@@ -53,13 +59,8 @@ def fit_uplift(users: DataFrame) -> PipelineModel:
 
     exposure = treated - (training.agg(F.avg(treated)).first()[0] or 0.0)
     surplus = F.try_divide(F.col("outcome") - F.col("expected"), exposure)
-    effect = fit_ridge(
-        expectation.transform(training),
-        surplus,
-        weight * exposure**2,
-        "predicted_uplift",
-        prior_weight=25,
-    )
+    residuals = expectation.transform(training)
+    effect = fit_tuned_ridge(residuals, surplus, weight * exposure**2, "predicted_uplift")
     return PipelineModel([hasher, effect])
 
 

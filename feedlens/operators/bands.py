@@ -1,19 +1,25 @@
-"""The alert rule: a point is unusual if it leaves the interquartile band of the points before it.
-
-A series is the rows that share ``by``, in the order of their ``slot``, each with a ``value``.
-Windows count points, not time, so they reach across gaps.
-"""
+"""The alert rule: a point is unusual if it leaves the interquartile band of the points before."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.text import message_text, percentage, two_decimals
 from feedlens.functions.times import time_label, utc_date
+from feedlens.operators.series import (
+    BY_METRIC,
+    in_order,
+    moving_mean,
+    quantile_of,
+    sorted_history,
+    with_history,
+    with_previous,
+    with_rolling_quantiles,
+)
 
-BY_METRIC = ("metric",)
+_QUARTILES = {"q25": 0.25, "q75": 0.75}
 
 
 @dataclass(frozen=True)
@@ -39,56 +45,25 @@ class BandRule:
 DEFAULT_RULE = BandRule()
 
 
-def _in_order(by: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*by).orderBy("slot")
-
-
-def _with_history(series: DataFrame, by: Sequence[str], length: int) -> DataFrame:
-    """Adds ``history``: the previous values, latest first, padded with nulls."""
-    earlier = [F.lag("value", back).over(_in_order(by)) for back in range(1, length + 1)]
-    return series.withColumn("history", F.array(*earlier))
-
-
-def _sorted_history(length: int) -> Column:
-    is_full = F.col("history")[length - 1].isNotNull()
-    return F.when(is_full, F.sort_array(F.slice("history", 1, length)))
-
-
-def _quartiles(ordered: Column, length: int) -> list[Column]:
-    """The lower and upper quartile of a sorted array, linearly interpolated."""
-
-    def at(rank: float) -> Column:
-        below, above = ordered[int(rank)], ordered[min(int(rank) + 1, length - 1)]
-        return below + (above - below) * (rank % 1)
-
-    return [at((length - 1) * share) for share in (0.25, 0.75)]
-
-
 def with_bands(
     series: DataFrame,
     by: Sequence[str] = BY_METRIC,
     rule: BandRule = DEFAULT_RULE,
     centered: bool = False,
 ) -> DataFrame:
-    """Adds the ``previous`` value, ``q25``, ``q75``, ``iqr`` and the band from ``down`` to ``up``.
+    """Adds ``q25``, ``q75``, ``iqr`` and the band from ``down`` to ``up``.
 
     By default a band uses nothing later than its own point, so later data never changes it. A
     ``centered`` band is smoothed over both sides, for charts; the two agree on the last point.
     """
-    q25, q75 = _quartiles(F.col("ordered"), rule.length)
-    nearby = _in_order(by).rowsBetween(-(rule.length // 2), (rule.length - 1) // 2 * centered)
     margin = rule.width * F.col("iqr")
+    bounds = {"down": F.col("q25") - margin, "up": F.col("q75") + margin}
     return (
-        _with_history(series, by, rule.length)
-        .withColumns({"previous": F.col("history")[0], "ordered": _sorted_history(rule.length)})
-        .withColumns({"q25": q25, "q75": q75, "iqr": q75 - q25})
+        with_rolling_quantiles(series, by, rule.length, **_QUARTILES)
+        .withColumn("iqr", F.col("q75") - F.col("q25"))
         .withColumns(
-            {
-                "down": F.avg(F.col("q25") - margin).over(nearby),
-                "up": F.avg(F.col("q75") + margin).over(nearby),
-            }
+            {side: moving_mean(bound, by, rule.length, centered) for side, bound in bounds.items()}
         )
-        .drop("history", "ordered")
     )
 
 
@@ -98,22 +73,8 @@ def judged(
     """Every point with its band, ``is_alert``, ``direction``, and ``ratio`` to the point before."""
     value = F.col("value")
     direction = F.when(value < F.col("down"), "drop").when(value > F.col("up"), "spike")
-    ratio = F.try_divide(value, F.col("previous"))
-    return with_bands(series, by, rule).withColumns(
-        {
-            "is_alert": direction.isNotNull(),
-            "direction": direction,
-            "ratio": ratio,
-            "change": ratio - 1,
-        }
-    )
-
-
-def last_points(series: DataFrame, by: Sequence[str] = BY_METRIC, count: int = 1) -> DataFrame:
-    """The latest points of each series."""
-    newest_first = Window.partitionBy(*by).orderBy(F.desc("slot"))
-    ranked = series.withColumn("recency", F.row_number().over(newest_first))
-    return ranked.where(F.col("recency") <= count).drop("recency")
+    banded = with_bands(with_previous(series, by), by, rule)
+    return banded.withColumns({"is_alert": direction.isNotNull(), "direction": direction})
 
 
 def with_alert_text(verdicts: DataFrame) -> DataFrame:
@@ -139,8 +100,8 @@ def alert_counts(
     lengths = sorted(set(lengths))
 
     def window_sums(length: int) -> Column:
-        q25, q75 = _quartiles(F.col(f"ordered_{length}"), length)
-        recent = _in_order(by).rowsBetween(-(length // 2), 0)
+        q25, q75 = (quantile_of(F.col(f"ordered_{length}"), length, q) for q in _QUARTILES.values())
+        recent = in_order(by).rowsBetween(-(length // 2), 0)
         return F.struct(
             F.lit(length).alias("n"),
             F.count(q25).over(recent).alias("bounds"),
@@ -152,8 +113,8 @@ def alert_counts(
     down = F.try_divide(F.col("q25") - margin, "bounds")
     up = F.try_divide(F.col("q75") + margin, "bounds")
     return (
-        _with_history(series, by, lengths[-1])
-        .withColumns({f"ordered_{length}": _sorted_history(length) for length in lengths})
+        with_history(series, by, lengths[-1])
+        .withColumns({f"ordered_{length}": sorted_history(length) for length in lengths})
         .withColumn("rules", F.array(*map(window_sums, lengths)))
         .select(*by, "value", F.inline("rules"))
         .withColumn("a", F.explode(F.lit(sorted(set(widths)))))

@@ -31,6 +31,12 @@ def both_logs(feed: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
+def named_by_log(rows: DataFrame) -> DataFrame:
+    """Puts the name of the ``log`` in front, in place of ``is_message``."""
+    log = F.when(F.col("is_message"), "messages").otherwise("feed")
+    return rows.select(log.alias("log"), "*").drop("is_message")
+
+
 def daily_feed_figures(feed: DataFrame) -> DataFrame:
     """Active users, views, likes and pooled CTR of each day with events."""
     dau = F.count_distinct("user_id").alias("dau")

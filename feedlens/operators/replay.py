@@ -18,9 +18,10 @@ from feedlens.functions.times import (
     steps_since_epoch,
     utc_date,
 )
-from feedlens.operators.bands import BandRule, judged, last_points
+from feedlens.operators.bands import BandRule, judged
 from feedlens.operators.frames import by_metric, completed
 from feedlens.operators.joins import lookup
+from feedlens.operators.series import last_points
 from feedlens.operators.slots import MESSAGE_METRICS, METRICS
 from feedlens.periods import ALL_TIME, DAY, SLOT, Period
 

@@ -9,12 +9,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.functions.distributions import chi_square_p, normal_two_sided_p, student_two_sided_p
-from feedlens.functions.metrics import without_noise
+from feedlens.functions.distributions import (
+    chi_square_p,
+    normal_quantile,
+    normal_two_sided_p,
+    student_two_sided_p,
+)
+from feedlens.functions.metrics import total_where, without_noise
 from feedlens.lineage import materialize
 from feedlens.operators.joins import lookup
 from feedlens.operators.ordering import cumulative_counts, magnitude_block, running
-from feedlens.operators.units import ARMS, in_arm
+from feedlens.operators.units import ARMS, in_arm, with_arm_metrics
 
 WELCH_COLUMNS = ("n_a", "n_b", "mean_a", "mean_b", "t", "p_value")
 
@@ -71,6 +76,54 @@ def welch_test_between_groups(rows: DataFrame, value: str) -> DataFrame:
     return _with_welch(pairs.select(*sides))
 
 
+def pooled_ctr_test(units: DataFrame, by: Sequence[str], level: float) -> DataFrame:
+    """The z-test and interval for arm b's pooled CTR minus arm a's, by the delta method.
+
+    A user's views aren't independent, so the variance comes from users' linearized likes (Deng et
+    al., 2018). It is what the bootstrap converges to for large arms. Units are read twice.
+    """
+
+    def squared_error(arm: str) -> Column:
+        n, _, variance = _moments(F.when(in_arm(arm), without_noise("linearized_own")))
+        return F.try_divide(n * variance, total_where("views", in_arm(arm)) ** 2)
+
+    difference, error = F.col("ctr_b") - F.col("ctr_a"), F.col("standard_error")
+    margin = normal_quantile(1 - level / 2) * error
+    return (
+        with_arm_metrics(units, by)
+        .groupBy(*by)
+        .agg(
+            *(F.count_if(in_arm(arm)).alias(f"n_{arm}") for arm in ARMS),
+            *(F.max(f"ctr_{arm}").alias(f"ctr_{arm}") for arm in ARMS),
+            F.sqrt(squared_error("a") + squared_error("b")).alias("standard_error"),
+        )
+        .withColumns(
+            {
+                "difference": difference,
+                "ci_low": difference - margin,
+                "ci_high": difference + margin,
+                "p_value": normal_two_sided_p(F.try_divide(F.abs(difference), error)),
+            }
+        )
+    )
+
+
+def with_detectable_effect(tests: DataFrame, level: float, power: float) -> DataFrame:
+    """Adds to Welch tests the least difference of means that they would find with that power."""
+    error = F.sqrt(F.try_divide("var_a", "n_a") + F.try_divide("var_b", "n_b"))
+    effect = (normal_quantile(1 - level / 2) + normal_quantile(power)) * error
+    return tests.withColumns({"effect": effect, "relative_effect": F.try_divide(effect, "mean_a")})
+
+
+def look_level(look: Column, looks: int, level: float) -> Column:
+    """The p-value that the ``look``-th of several looks at one test must reach.
+
+    The levels add up to ``level``, which bounds the error however the looks depend on each other.
+    They follow a cubic spending function (Kim and DeMets, 1987), which saves most for the end.
+    """
+    return level * (look**3 - (look - 1) ** 3) / looks**3
+
+
 def _pair_counts(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """How many cross-arm pairs have a greater or an equal value in a, without forming the pairs."""
     counts = cumulative_counts(

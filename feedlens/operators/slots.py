@@ -1,17 +1,16 @@
-"""Quarter-hour series of the monitored metrics.
-
-A series has at most 96 points a day however large the logs are, so one task can order it.
-"""
+"""Quarter-hour series of the monitored metrics."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions import times
-from feedlens.functions.metrics import action_counts
+from feedlens.functions.metrics import action_counts, total_where
 from feedlens.functions.times import event_slot
 from feedlens.operators.frames import by_metric, completed, stacked
+from feedlens.operators.joins import lookup
 from feedlens.operators.rollups import people_by_subset
 from feedlens.periods import SLOT, Period, slot_of
 from feedlens.sources.schemas import FEED_MEASURES
@@ -89,3 +88,52 @@ def silent_periods(events: DataFrame, by: Sequence[str]) -> DataFrame:
         .where(F.col("missing_slots") > 0)
         .select(*by, "gap_start", "gap_end", "missing_slots", "rows_before", "rows_after")
     )
+
+
+def completeness(events: DataFrame, by: Sequence[str], minutes: Sequence[int]) -> DataFrame:
+    """Per ``wait_minutes``, the rows that ``arrived`` sooner after their slot's end, of all."""
+    delay = F.unix_micros("ingested_at") - F.unix_micros(times.slot_end("time"))
+    waits = [
+        F.struct(
+            F.lit(wait).alias("wait_minutes"),
+            F.count_if(delay < timedelta(minutes=wait) // timedelta.resolution).alias("arrived"),
+        )
+        for wait in sorted(set(minutes))
+    ]
+    return (
+        events.groupBy(*by)
+        .agg(F.array(*waits).alias("waits"), F.count("*").alias("total"))
+        .select(*by, F.inline("waits"), "total")
+        .withColumn("share", F.col("arrived") / F.col("total"))
+    )
+
+
+def segment_contributions(
+    feed: DataFrame, steps: DataFrame, dimensions: Sequence[str]
+) -> DataFrame:
+    """Each segment's ``share`` in steps of the feed's series, from the rows of those slots alone.
+
+    A step leads from ``previous`` at ``previous_slot`` to ``value`` at ``slot`` of a ``metric``.
+    """
+    ends = lookup(
+        steps.select(
+            "metric",
+            F.explode(F.array("previous_slot", "slot")).alias("slot"),
+            F.col("slot").alias("step"),
+            (F.col("value") - F.col("previous")).alias("step_size"),
+        )
+    )
+    around_steps = feed.join(ends, times.slot_start("time") == F.col("slot"), "semi")
+    is_after = F.col("slot") == F.col("step")
+    before, after = total_where("value", ~is_after), total_where("value", is_after)
+    return (
+        segment_series(around_steps, dimensions)
+        .join(ends, ["metric", "slot"])
+        .groupBy("metric", "step", "dimension", "dimension_value")
+        .agg(
+            before.alias("previous"),
+            after.alias("value"),
+            F.try_divide(after - before, F.max("step_size")).alias("share"),
+        )
+        .withColumnRenamed("step", "slot")
+    )

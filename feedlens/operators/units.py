@@ -101,7 +101,7 @@ def experiment_units(feed: DataFrame, experiments: DataFrame) -> DataFrame:
     )
 
 
-def group_totals(units: DataFrame, by: Sequence[str]) -> DataFrame:
+def group_figures(units: DataFrame, by: Sequence[str]) -> DataFrame:
     """Sizes and totals per group, with its pooled CTR and the mean of its users' CTRs."""
     return units.groupBy(*by).agg(
         F.count("*").alias("users"),

@@ -11,6 +11,7 @@ from feedlens.lineage import materialize_and_measure
 from feedlens.operators.frames import stacked
 from feedlens.operators.joins import lookup
 from feedlens.operators.profiles import PROFILE, greatest_attributes, sender_profiles
+from feedlens.periods import date_literal
 from feedlens.sources.schemas import FEED_MEASURES, MEASURES, MESSAGE_MEASURES
 
 USER_DAY = ("event_date", "user_id")
@@ -99,6 +100,24 @@ def feed_user_days(feed: DataFrame) -> DataFrame:
     return feed.groupBy(event_date(), "user_id", *PROFILE).agg(*action_counts())
 
 
+def sender_days(messages: DataFrame) -> DataFrame:
+    """Per day and sender, the messages that have a receiver, and the distinct receivers."""
+    return messages.groupBy(event_date(), "user_id").agg(
+        F.count("receiver_id").alias("messages_sent"),
+        F.count_distinct("receiver_id").alias("users_sent"),
+    )
+
+
+def receiver_days(messages: DataFrame) -> DataFrame:
+    """Per day and receiver, as ``user_id``, the messages and their distinct senders."""
+    return (
+        messages.where(F.col("receiver_id").isNotNull())
+        .groupBy(event_date(), "receiver_id")
+        .agg(F.count("*"), F.count_distinct("user_id"))
+        .toDF(*USER_DAY, "messages_received", "users_received")
+    )
+
+
 def message_user_days(messages: DataFrame) -> DataFrame:
     """The message measures of everyone who sent or received, from one scan and without a join.
 
@@ -120,8 +139,8 @@ def message_user_periods(messages: DataFrame, periods: DataFrame) -> DataFrame:
         last=F.max("event_date"),
     )
     period = ["start_date", "end_date"]
-    first = F.greatest("start_date", F.lit(logged["first"] or date.max))
-    last = F.least("end_date", F.lit(logged["last"] or date.min))
+    first = F.greatest("start_date", date_literal(logged["first"] or date.max))
+    last = F.least("end_date", date_literal(logged["last"] or date.min))
     every_day = F.explode(F.when(first <= last, F.sequence(first, last))).alias("event_date")
     return (
         days.join(lookup(periods.select(*period).distinct().select("*", every_day)), "event_date")

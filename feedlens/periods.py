@@ -22,6 +22,11 @@ def as_utc(moment: datetime) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def date_literal(day: date) -> Column:
+    """A date as a column. Unlike ``lit``, this also takes the years before 1000."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def slot_of(moment: datetime) -> datetime:
     """The start of the quarter-hour that holds a moment."""
     moment = as_utc(moment)
@@ -69,6 +74,13 @@ class Period:
     def last_day(self) -> date | None:
         return self.end and (self.end - timedelta.resolution).date()
 
+    @property
+    def is_whole_days(self) -> bool:
+        return all(side.time() == time.min for side in (self.start, self.end) if side)
+
+    def touches(self, day: date) -> bool:
+        return (self.first_day or date.min) <= day <= (self.last_day or date.max)
+
     def days(self) -> list[date]:
         """Every day that the period touches."""
         if not (self.start and self.end):
@@ -86,7 +98,8 @@ class Period:
 
     def contains_day(self, column: str) -> Column:
         """Whether a date column holds one of the days that the period touches."""
-        return F.col(column).between(self.first_day or date.min, self.last_day or date.max)
+        first, last = self.first_day or date.min, self.last_day or date.max
+        return F.col(column).between(date_literal(first), date_literal(last))
 
 
 ALL_TIME = Period()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from feedlens.plans import (
     comparisons,
+    drilldown,
     exchange,
     experiment_metrics,
     experiment_reports,
@@ -19,6 +20,7 @@ from feedlens.plans import (
     resampling,
     slices,
     split_checks,
+    traffic,
     user_facts,
 )
 
@@ -34,9 +36,11 @@ MODULES = (
     resampling,
     split_checks,
     experiment_reports,
+    traffic,
     monitoring,
     live,
     modelling,
+    drilldown,
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {

@@ -11,10 +11,13 @@ from feedlens.operators.frames import by_metric, completed, literal_rows
 from feedlens.operators.joins import lookup
 from feedlens.operators.significance import (
     WELCH_COLUMNS,
+    look_level,
     mann_whitney_test,
+    pooled_ctr_test,
     superiority,
     welch_test,
     welch_test_between_groups,
+    with_detectable_effect,
     with_q_values,
 )
 from feedlens.operators.units import (
@@ -33,7 +36,7 @@ from feedlens.operators.units import (
 )
 from feedlens.operators.user_days import message_user_periods
 from feedlens.periods import Period
-from feedlens.plans.defaults import AA_WEEK, AB_GROUPS, AB_WEEK
+from feedlens.plans.defaults import AA_GROUPS, AA_WEEK, AB_GROUPS, AB_WEEK
 from feedlens.plans.inputs import read_experiment_units
 from feedlens.sinks.tables import OutputFolder
 from feedlens.sources.schemas import ATTRIBUTES
@@ -87,6 +90,15 @@ def bucket_tests(spark: SparkSession, data_dir: str, *, buckets: int = BUCKETS)
     return _for_every(experiments, means.join(ranks, list(EXPERIMENT), "left"))
 
 
+def delta_method_test(
+    spark: SparkSession, data_dir: str, *, level: float = SIGNIFICANCE_LEVEL
+) -> DataFrame:
+    """Every experiment's difference in pooled CTR with an interval, without any resampling."""
+    experiments = read_table(spark, data_dir, "experiments")
+    units = materialize(read_experiment_units(spark, data_dir, experiments))
+    return _for_every(experiments, pooled_ctr_test(units, EXPERIMENT, level))
+
+
 def prob_superiority(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per experiment, the exact chance that a control user has a higher CTR than a treated one."""
     experiments, metrics = read_table(spark, data_dir, "experiments"), ("ctr", "smoothed")
@@ -160,6 +172,47 @@ def ab_cumulative_by_day(
     return rows.select("through_date", *WELCH_COLUMNS, "pooled_a", "pooled_b")
 
 
+def ab_early_stopping(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period = AB_WEEK,
+    groups: tuple[int, int] = AB_GROUPS,
+    level: float = SIGNIFICANCE_LEVEL,
+) -> DataFrame:
+    """After which days of its planned period the CTR test may be stopped and called.
+
+    Stopping at the first p-value under ``level`` would err several times as often as that says.
+    """
+    days = ab_cumulative_by_day(spark, data_dir, period=period, groups=groups)
+    look = F.datediff("through_date", F.lit(period.first_day)) + 1
+    threshold = look_level(look, len(period.days()), level)
+    return days.select(
+        "through_date",
+        (F.col("mean_b") - F.col("mean_a")).alias("difference"),
+        "p_value",
+        threshold.alias("threshold"),
+        rejects("p_value", threshold).alias("may_stop"),
+    )
+
+
+def minimum_detectable_effect(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period = AA_WEEK,
+    groups: tuple[int, int] = AA_GROUPS,
+    level: float = SIGNIFICANCE_LEVEL,
+    power: float = 0.8,
+) -> DataFrame:
+    """From untreated groups, how small an effect a test of each number of days would detect."""
+    units = two_arms(cumulative_units(read_feed(spark, data_dir, period), period.last_day), groups)
+    units = units.withColumn("days", F.datediff("through_date", F.lit(period.first_day)) + 1)
+    values = by_metric(units, ["days", "arm"], ["views", "likes", "ctr"])
+    tests = with_detectable_effect(welch_test(values, "value", ["metric", "days"]), level, power)
+    return tests.select("metric", "days", "n_a", "n_b", "mean_a", "effect", "relative_effect")
+
+
 def ab_pre_period_adjusted(
     spark: SparkSession,
     data_dir: str,

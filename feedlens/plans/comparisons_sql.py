@@ -14,6 +14,7 @@ from feedlens.plans.shared_sql import (
     WELCH_COLUMNS,
     by_dimension,
     by_metric,
+    chi_square_p,
     rank_test,
     welch,
 )
@@ -45,6 +46,24 @@ SELECT experiment_id, means.n_a, means.n_b, t, means.p_value AS t_p, u, ranks.p_
 FROM {welch("rates", "experiment_id")} means
 JOIN {rank_test("rates", "experiment_id")} ranks USING (experiment_id)"""
 
+# The 97.5% and 80% quantiles of the standard normal distribution.
+_Z_LEVEL, _Z_POWER = 1.959963984540054, 0.8416212335729144
+
+DELTA_METHOD_TEST = f"""
+WITH {EXPERIMENT_UNITS},
+spread AS (SELECT experiment_id, arm, count(user_id) AS n, {POOLED} AS rate,
+                  (var_samp(likes) - 2 * rate * covar_samp(likes, views)
+                   + rate ^ 2 * var_samp(views)) / (n * avg(views) ^ 2) AS squared_error
+           FROM arms LEFT JOIN units USING (experiment_id, arm) GROUP BY experiment_id, arm),
+compared AS (SELECT experiment_id, a.n AS n_a, b.n AS n_b, a.rate AS ctr_a, b.rate AS ctr_b,
+                    sqrt(a.squared_error + b.squared_error) AS standard_error,
+                    b.rate - a.rate AS difference
+             FROM spread a JOIN spread b USING (experiment_id) WHERE a.arm = 'a' AND b.arm = 'b')
+SELECT *, difference - {_Z_LEVEL} * standard_error AS ci_low,
+       difference + {_Z_LEVEL} * standard_error AS ci_high,
+       {chi_square_p("(difference / nullif(standard_error, 0)) ^ 2", "1")} AS p_value
+FROM compared"""
+
 PROB_SUPERIORITY = f"""
 WITH {EXPERIMENT_UNITS},
 members AS (SELECT * FROM experiments LEFT JOIN units USING (experiment_id))
@@ -104,6 +123,23 @@ SELECT through_date, {WELCH_COLUMNS},
            AS pooled_b
 FROM {welch("observed", "through_date")} w"""
 
+AB_EARLY_STOPPING = f"""
+SELECT through_date, mean_b - mean_a AS difference, p_value,
+       [1, 7, 19, 37, 61, 91, 127][through_date - DATE '2022-06-12'] / 343 / 20 AS threshold,
+       coalesce(p_value <= threshold, false) AS may_stop
+FROM ({AB_CUMULATIVE_BY_DAY})"""
+
+MINIMUM_DETECTABLE_EFFECT = f"""
+WITH {LOGS},
+observed AS (SELECT range::INT AS days, ['a', 'b'][exp_group - 1] AS arm, user_id, {COUNTS},
+                    {_CTR} AS ctr
+             FROM range(1, 8) JOIN feed ON event_date - DATE '2022-06-06' < range
+             WHERE {AA_WEEK} AND exp_group IN (2, 3) GROUP BY ALL)
+SELECT metric, days, n_a, n_b, mean_a,
+       {_Z_LEVEL + _Z_POWER} * sqrt(var_a / n_a + var_b / n_b) AS effect,
+       effect / nullif(mean_a, 0) AS relative_effect
+FROM {welch(by_metric("observed", "views", "likes", "ctr"), "metric, days")}"""
+
 _ADJUSTED = by_metric("fitted", raw="y", adjusted="coalesce(y - theta * (x - m), y)")
 
 AB_PRE_PERIOD_ADJUSTED = f"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions import metrics
-from feedlens.functions.hashing import BUCKETS
+from feedlens.functions.hashing import BUCKETS, hash_bucket
 from feedlens.functions.metrics import SMOOTHING_VIEWS, action_counts, ctr, without_noise
 from feedlens.functions.times import event_date
 from feedlens.lineage import materialize
@@ -14,15 +14,16 @@ from feedlens.operators.units import (
     EXPERIMENT,
     arms_of,
     bucket_totals,
-    group_totals,
+    group_figures,
     unit_table,
     viewers,
     with_group_metrics,
 )
-from feedlens.periods import Period
+from feedlens.periods import ALL_TIME, Period
 from feedlens.plans.defaults import AB_GROUPS, AB_PAIRS, AB_WEEK
 from feedlens.plans.inputs import read_arm_units, read_experiment_units
 from feedlens.sinks.tables import OutputFolder
+from feedlens.sources.schemas import FEED_MEASURES
 from feedlens.sources.tables import read_feed, read_table
 
 _UNIT = ("exp_group", "user_id", "views", "likes")
@@ -37,20 +38,38 @@ def user_ctr(
     return OutputFolder(spark, output).save("units", units)
 
 
+def group_sizes(spark: SparkSession, data_dir: str, *, period: Period = AB_WEEK) -> DataFrame:
+    """The number of users in each group. The null group counts users with unassigned events."""
+    users = F.count_distinct("user_id").alias("users")
+    return read_feed(spark, data_dir, period).groupBy("exp_group").agg(users)
+
+
 def pooled_ctr(spark: SparkSession, data_dir: str, *, period: Period = AB_WEEK) -> DataFrame:
     """Size, totals, pooled CTR and mean CTR of every group, registered in an experiment or not."""
-    return group_totals(unit_table(read_feed(spark, data_dir, period)), ["exp_group"])
+    return group_figures(unit_table(read_feed(spark, data_dir, period)), ["exp_group"])
 
 
 def group_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, totals, pooled CTR and mean CTR of both arms of every registered experiment."""
     experiments = read_table(spark, data_dir, "experiments")
     arm = [*EXPERIMENT, "arm"]
-    totals = group_totals(read_experiment_units(spark, data_dir, experiments), arm)
+    totals = group_figures(read_experiment_units(spark, data_dir, experiments), arm)
     arms = arms_of(experiments).select(*arm, "exp_group")
     return completed(totals, arms, users=0, viewers=0, views=0, likes=0)
 
 
+def group_totals(spark: SparkSession, data_dir: str, *, period: Period = AB_WEEK) -> DataFrame:
+    """Each unit beside its group's totals and CTR, and what that CTR would be without the unit.
+
+    A large gap between the two marks an account that decides a pooled comparison on its own.
+    """
+    units = materialize(unit_table(read_feed(spark, data_dir, period)))
+    others = ctr(F.col("group_likes") - F.col("likes"), F.col("group_views") - F.col("views"))
+    return with_group_metrics(units).select(
+        *_UNIT, "group_views", "group_likes", "group_ctr", others.alias("ctr_of_others")
+    )
+
+
 def smoothed_ctr(
     spark: SparkSession,
     data_dir: str,
@@ -95,6 +114,19 @@ def linearized_likes(
     )
 
 
+def user_buckets(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period = ALL_TIME,
+    buckets: int = BUCKETS,
+    id_bytes: int = 8,
+) -> DataFrame:
+    """Every feed user's hash bucket, to reconcile bucketed results with another system's."""
+    users = read_feed(spark, data_dir, period).select("user_id").distinct()
+    return users.withColumn("bucket", hash_bucket("user_id", buckets, id_bytes))
+
+
 def bucket_ctr(
     spark: SparkSession, data_dir: str, *, period: Period = AB_WEEK, buckets: int = BUCKETS
 ) -> DataFrame:
@@ -117,8 +149,21 @@ def metric_histograms(
     return histogram(values, ["metric"], ["exp_group"], bins).withColumnRenamed("count", "users")
 
 
+def activity_histograms(
+    spark: SparkSession, data_dir: str, *, period: Period = AB_WEEK, bins: int | None = None
+) -> DataFrame:
+    """Histograms of how much users view and like, in bins that all groups share."""
+    units = materialize(unit_table(read_feed(spark, data_dir, period)))
+    values = by_metric(units, ["exp_group"], FEED_MEASURES)
+    return histogram(values, ["metric"], ["exp_group"], bins).withColumnRenamed("count", "users")
+
+
 def approx_ctr_quantiles(
-    spark: SparkSession, data_dir: str, *, percents: tuple[int, ...] = (10, 25, 50, 75, 90, 99)
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period = ALL_TIME,
+    percents: tuple[int, ...] = (10, 25, 50, 75, 90, 99),
 ) -> DataFrame:
     """Quantiles of users' daily CTR per group, to show when a distribution changes shape.
 
@@ -126,7 +171,7 @@ def approx_ctr_quantiles(
     """
     shares = [percent / 100 for percent in percents]
     user_days = (
-        read_feed(spark, data_dir)
+        read_feed(spark, data_dir, period)
         .where(F.col("exp_group").isNotNull())
         .groupBy(event_date("day"), "exp_group", "user_id")
         .agg(*action_counts())

@@ -1,8 +1,10 @@
 """The results of :mod:`feedlens.plans.experiment_metrics` in DuckDB SQL."""
 
 from feedlens.plans.shared_sql import (
+    AB_WEEK,
     BUCKETS,
     EXPERIMENT_UNITS,
+    LOGS,
     POOLED,
     UNITS,
     by_metric,
@@ -15,6 +17,10 @@ _SUMMARY = f"""count(user_id) AS users, count(ctr) AS viewers, {sums("views", "l
 
 USER_CTR = f"WITH {UNITS} SELECT exp_group, user_id, views, likes, ctr FROM units"
 
+GROUP_SIZES = f"""
+WITH {LOGS}
+SELECT exp_group, count(DISTINCT user_id) AS users FROM feed WHERE {AB_WEEK} GROUP BY ALL"""
+
 POOLED_CTR = f"WITH {UNITS} SELECT exp_group, {_SUMMARY} FROM units GROUP BY ALL"
 
 GROUP_SUMMARY = f"""
@@ -22,6 +28,12 @@ WITH {EXPERIMENT_UNITS}
 SELECT experiment_id, arm, exp_group, {_SUMMARY}
 FROM arms LEFT JOIN units USING (experiment_id, arm) GROUP BY ALL"""
 
+GROUP_TOTALS = f"""
+WITH {UNITS}
+SELECT exp_group, user_id, views, likes, group_views, group_likes, g AS group_ctr,
+       (group_likes - likes) / nullif(group_views - views, 0) AS ctr_of_others
+FROM units"""
+
 SMOOTHED_CTR = f"""
 WITH {UNITS}
 SELECT exp_group, user_id, views, likes, g AS group_ctr,
@@ -36,18 +48,18 @@ SELECT u.exp_group, user_id, views, likes, u.group_views, u.group_likes,
 FROM units u LEFT JOIN group_rates control ON control.exp_group =
     CASE WHEN u.exp_group IN (0, 3) THEN 0 WHEN u.exp_group IN (1, 2) THEN 1 END"""
 
+USER_BUCKETS = f"WITH {LOGS}, units AS (FROM feed), {BUCKETS} SELECT * FROM buckets"
+
 BUCKET_CTR = f"""
 WITH {UNITS}, {BUCKETS}
 SELECT exp_group, bucket, count(*) AS users, {sums("views", "likes")}, {POOLED} AS bucket_ctr
 FROM units JOIN buckets USING (user_id) GROUP BY ALL"""
 
-_THREE_METRICS = by_metric(
-    "units", "ctr", smoothed="(likes + 5 * g) / (views + 5)", linearized="likes - g * views"
-)
 
-METRIC_HISTOGRAMS = f"""
+def _histograms(values: str, groups: str) -> str:
+    return f"""
 WITH {UNITS},
-observed AS (SELECT * FROM {_THREE_METRICS} WHERE exp_group IN (1, 2) AND value IS NOT NULL),
+observed AS (SELECT * FROM {values} WHERE {groups} AND value IS NOT NULL),
 ranges AS (SELECT metric, count(*) AS n, min(value) AS low, max(value) - min(value) AS r,
                   quantile_cont(value, 0.75) - quantile_cont(value, 0.25) AS iqr
            FROM observed GROUP BY ALL),
@@ -59,3 +71,12 @@ binned AS (SELECT *, least(floor(k * (value - low) / nullif(r, 0)) + 1, k)::BIGI
 SELECT metric, exp_group, bin, any_value({denoised("low + (bin - 1) * r / k")}) AS low,
        any_value({denoised("low + bin * r / k")}) AS high, count(*) AS users
 FROM binned GROUP BY ALL"""
+
+
+_THREE_METRICS = by_metric(
+    "units", "ctr", smoothed="(likes + 5 * g) / (views + 5)", linearized="likes - g * views"
+)
+
+METRIC_HISTOGRAMS = _histograms(_THREE_METRICS, "exp_group IN (1, 2)")
+
+ACTIVITY_HISTOGRAMS = _histograms(by_metric("units", "views", "likes"), "true")

@@ -36,6 +36,21 @@ def stream_feed_slots(
     return table.read()
 
 
+def stream_closed_message_slots(
+    spark: SparkSession, data_dir: str, *, every: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Append the messenger's counts for each quarter-hour once, never to be corrected.
+
+    Rows that arrive too late for that, or before their own time, go to ``message_rows_set_aside``.
+    """
+    messages = stream_table(spark, data_dir, "message_actions")
+    closed = with_labels(counts.closed_message_slots(messages))
+    with Streams(OutputFolder(spark, output), every) as streams:
+        table = streams.append_to("closed_message_slots", closed)
+        streams.append_to("message_rows_set_aside", messages.where(~counts.on_time()))
+    return table.read()
+
+
 def stream_message_slots(
     spark: SparkSession, data_dir: str, *, every: str | None = None, output: str | None = None
 ) -> DataFrame:

@@ -1,7 +1,6 @@
 """What the jobs of :mod:`feedlens.plans.live` have stored after catching up, in DuckDB SQL."""
 
-from feedlens.plans.monitoring_sql import SLOT_LABELS
-from feedlens.plans.shared_sql import COUNTS, COUNTS_AND_CTR, LOGS, bands, series
+from feedlens.plans.shared_sql import COUNTS, COUNTS_AND_CTR, LOGS, SLOT_LABELS, bands, series
 from feedlens.plans.user_facts_sql import USER_DAYS
 
 
@@ -16,6 +15,11 @@ WITH {LOGS}
 SELECT {SLOT_LABELS}, count(DISTINCT user_id) AS feed_users, {COUNTS}
 FROM {_in_closed_slots("feed")} GROUP BY ALL"""
 
+STREAM_CLOSED_MESSAGE_SLOTS = f"""
+WITH {LOGS}
+SELECT {SLOT_LABELS}, count(DISTINCT user_id) AS message_users, count(*) AS messages
+FROM {_in_closed_slots("sent")} GROUP BY ALL"""
+
 STREAM_MESSAGE_SLOTS = f"""
 WITH {LOGS}
 SELECT slot, count(DISTINCT user_id) AS message_users, count(*) AS messages,

@@ -18,7 +18,7 @@ from feedlens.sources.tables import read_feed, read_logs
 
 def _saved(model: PipelineModel, folder: OutputFolder, name: str) -> PipelineModel:
     """Store a model and load it again, so that scores come from what later jobs will find."""
-    path = (folder.location / name).path
+    path = folder.claim(name)
     model.write().overwrite().save(path)
     return PipelineModel.load(path)
 

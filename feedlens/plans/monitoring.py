@@ -10,23 +10,23 @@ from feedlens.functions.times import event_date
 from feedlens.lineage import materialize
 from feedlens.operators import slots
 from feedlens.operators.bands import (
-    BY_METRIC,
     DEFAULT_RULE,
     BandRule,
     alert_counts,
     judged,
-    last_points,
     with_alert_text,
     with_bands,
 )
+from feedlens.operators.frames import by_metric
 from feedlens.operators.replay import monitor_readings, period_read, verdicts_as_seen
-from feedlens.operators.validation import PLAUSIBLE_TIME
-from feedlens.periods import ALL_TIME, Period, slot_of
+from feedlens.operators.series import BY_METRIC, in_order, last_points
+from feedlens.periods import ALL_TIME, Period
 from feedlens.plans.defaults import ALERT_CHANNEL, RUN_TIME
 from feedlens.plans.inputs import read_events
-from feedlens.sinks.outbox import publish_alerts
+from feedlens.plans.traffic import metric_series
+from feedlens.sinks.outbox import outbox, publish_alerts
 from feedlens.sinks.tables import OutputFolder
-from feedlens.sources.tables import read_feed, read_logs, read_messages, read_table
+from feedlens.sources.tables import read_feed, read_table
 
 SEGMENT_DIMENSIONS = ("os", "country", "source")
 
@@ -37,32 +37,6 @@ def _recent_series(spark: SparkSession, data_dir: str, run_time: datetime) -> Da
     return metric_series(spark, data_dir, period=Period.closed_slots_since_yesterday(run_time))
 
 
-def _save_series(folder: OutputFolder, name: str, counts: DataFrame) -> DataFrame:
-    return folder.save(name, slots.with_labels(counts).orderBy("slot"))
-
-
-def feed_slots(
-    spark: SparkSession, data_dir: str, *, run_time: datetime = RUN_TIME, output: str | None = None
-) -> DataFrame:
-    """Store the feed's users, views and likes for every closed quarter-hour, in order of time."""
-    counts = slots.count_feed_slots(read_feed(spark, data_dir, Period(end=slot_of(run_time))))
-    return _save_series(OutputFolder(spark, output), "feed_slots", counts)
-
-
-def message_slots(
-    spark: SparkSession, data_dir: str, *, run_time: datetime = RUN_TIME, output: str | None = None
-) -> DataFrame:
-    """Store the senders and messages of every closed quarter-hour, in order of time."""
-    messages = read_messages(spark, data_dir, Period(end=slot_of(run_time)))
-    counts = slots.count_message_slots(messages)
-    return _save_series(OutputFolder(spark, output), "message_slots", counts)
-
-
-def metric_series(spark: SparkSession, data_dir: str, *, period: Period = ALL_TIME) -> DataFrame:
-    """The five monitored metrics as one long table of quarter-hour points."""
-    return slots.monitored_series(*read_logs(spark, data_dir, period))
-
-
 def monitor(
     spark: SparkSession,
     data_dir: str,
@@ -88,6 +62,48 @@ def monitor(
     return verdicts.select(*_POINT, "is_alert", "ratio", "text")
 
 
+def detect_anomaly(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_time: datetime = RUN_TIME,
+    rule: BandRule = DEFAULT_RULE,
+) -> DataFrame:
+    """A dry run of ``monitor``: its verdicts with the figures behind them, publishing nothing."""
+    verdicts = last_points(judged(_recent_series(spark, data_dir, run_time), rule=rule))
+    return verdicts.select(*_POINT, "q25", "q75", "previous", "is_alert", "direction")
+
+
+def alert_rows(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_time: datetime = RUN_TIME,
+    rule: BandRule = DEFAULT_RULE,
+) -> DataFrame:
+    """The alerts on all closed slots since yesterday, with their messages."""
+    period = Period.closed_slots_since_yesterday(run_time)
+    return alert_history(spark, data_dir, period=period, rule=rule)
+
+
+def publish_missed_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_time: datetime = RUN_TIME,
+    rule: BandRule = DEFAULT_RULE,
+    channel: str = ALERT_CHANNEL,
+    output: str | None = None,
+) -> DataFrame:
+    """Publish the alerts since yesterday that the outbox lacks, and return the outbox.
+
+    ``monitor`` judges only the last slot, so a run that was skipped leaves its slot unjudged.
+    """
+    folder = OutputFolder(spark, output)
+    publish_alerts(folder, alert_rows(spark, data_dir, run_time=run_time, rule=rule), channel)
+    return outbox(folder).read()
+
+
 def iqr_bands(
     spark: SparkSession,
     data_dir: str,
@@ -115,11 +131,24 @@ def monitor_gap_filled(
 
 
 def alert_history(
-    spark: SparkSession, data_dir: str, *, rule: BandRule = DEFAULT_RULE
+    spark: SparkSession, data_dir: str, *, period: Period = ALL_TIME, rule: BandRule = DEFAULT_RULE
 ) -> DataFrame:
     """Backtest the alert rule: every slot that it would have flagged, without looking ahead."""
-    alerts = with_alert_text(judged(metric_series(spark, data_dir), rule=rule).where("is_alert"))
-    return alerts.select(*_POINT, "direction", "ratio", "change", "text")
+    alerts = judged(metric_series(spark, data_dir, period=period), rule=rule).where("is_alert")
+    return with_alert_text(alerts).select(*_POINT, "direction", "ratio", "change", "text")
+
+
+def alert_breakdown(
+    spark: SparkSession, data_dir: str, *, period: Period = ALL_TIME, rule: BandRule = DEFAULT_RULE
+) -> DataFrame:
+    """For every feed alert, how much of the jump came from each OS, country and source."""
+    feed = read_feed(spark, data_dir, period)
+    alerts = (
+        judged(by_metric(slots.count_feed_slots(feed), ["slot"], slots.FEED_METRICS), rule=rule)
+        .withColumn("previous_slot", F.lag("slot").over(in_order(BY_METRIC)))
+        .where("is_alert")
+    )
+    return slots.segment_contributions(feed, alerts, SEGMENT_DIMENSIONS)
 
 
 def alert_threshold_sweep(
@@ -143,28 +172,21 @@ def monitor_replay(
     return verdicts_as_seen(events, readings, rule).select("run_id", *_POINT, "is_alert")
 
 
-def outage_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods in which a log was silent, which the band rule alone never reports."""
-    gaps = slots.silent_periods(read_events(spark, data_dir, PLAUSIBLE_TIME), ["is_message"])
-    log = F.when(F.col("is_message"), "messages").otherwise("feed")
-    return gaps.select(log.alias("log"), "*").drop("is_message")
-
-
 def segment_alerts(
-    spark: SparkSession, data_dir: str, *, rule: BandRule = DEFAULT_RULE
+    spark: SparkSession, data_dir: str, *, period: Period = ALL_TIME, rule: BandRule = DEFAULT_RULE
 ) -> DataFrame:
     """Alerts on the feed series of every OS, country and source, for incidents that totals hide."""
     segment = ["dimension", "dimension_value"]
-    series = slots.segment_series(read_feed(spark, data_dir), SEGMENT_DIMENSIONS)
+    series = slots.segment_series(read_feed(spark, data_dir, period), SEGMENT_DIMENSIONS)
     return judged(series, [*segment, "metric"], rule).where("is_alert").select(*segment, *_POINT)
 
 
 def user_activity_alerts(
-    spark: SparkSession, data_dir: str, *, rule: BandRule = DEFAULT_RULE
+    spark: SparkSession, data_dir: str, *, period: Period = ALL_TIME, rule: BandRule = DEFAULT_RULE
 ) -> DataFrame:
     """The days on which a user's views jumped or collapsed against their own active days."""
     series = (
-        read_feed(spark, data_dir)
+        read_feed(spark, data_dir, period)
         .groupBy("user_id", event_date("slot"))
         .agg(F.count_if(is_view()).alias("value"))
     )

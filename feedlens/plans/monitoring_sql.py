@@ -1,6 +1,7 @@
 """The results of :mod:`feedlens.plans.monitoring` in DuckDB SQL."""
 
 from feedlens.plans.shared_sql import (
+    CLOSED,
     COUNTS,
     LOGS,
     RUNS,
@@ -13,10 +14,9 @@ from feedlens.plans.shared_sql import (
     two_decimals,
 )
 
-_CLOSED = "slot < TIMESTAMP '2022-07-03 18:00:00'"
 _POINTS = f"""{LOGS},
 points AS {series("feed", "sent")},
-recent AS (SELECT * FROM points WHERE slot >= TIMESTAMP '2022-07-02 00:00:00' AND {_CLOSED})"""
+recent AS (SELECT * FROM points WHERE slot >= TIMESTAMP '2022-07-02 00:00:00' AND {CLOSED})"""
 _TEXT = message(
     "printf('Alert: %s in %s, %s UTC', direction, metric, strftime(slot, '%Y-%m-%d %H:%M'))",
     {
@@ -26,25 +26,25 @@ _TEXT = message(
     },
 )
 
-SLOT_LABELS = "slot, event_date AS day, strftime(slot, '%H:%M') AS hm"
-
-FEED_SLOTS = f"""
-WITH {LOGS}
-SELECT {SLOT_LABELS}, count(DISTINCT user_id) AS feed_users, {COUNTS}
-FROM feed WHERE {_CLOSED} GROUP BY ALL"""
-
-MESSAGE_SLOTS = f"""
-WITH {LOGS}
-SELECT {SLOT_LABELS}, count(DISTINCT user_id) AS message_users, count(*) AS messages
-FROM sent WHERE {_CLOSED} GROUP BY ALL"""
-
-METRIC_SERIES = f"WITH {_POINTS} SELECT * FROM points"
-
 MONITOR = f"""
 WITH {_POINTS}
 SELECT metric, slot, value, down, up, is_alert, ratio, CASE WHEN is_alert THEN {_TEXT} END AS text
 FROM {bands("recent", "metric")} QUALIFY slot = max(slot) OVER (PARTITION BY metric)"""
 
+DETECT_ANOMALY = f"""
+WITH {_POINTS}
+SELECT metric, slot, value, down, up, q25, q75, previous, is_alert, direction
+FROM {bands("recent", "metric")} QUALIFY slot = max(slot) OVER (PARTITION BY metric)"""
+
+ALERT_ROWS = f"""
+WITH {_POINTS}
+SELECT metric, slot, value, down, up, direction, ratio, ratio - 1 AS change, {_TEXT} AS text
+FROM {bands("recent", "metric")} WHERE is_alert"""
+
+PUBLISH_MISSED_ALERTS = f"""
+SELECT 'team_alerts' AS channel, 'alert' AS kind, metric AS key, slot AS as_of, text
+FROM ({ALERT_ROWS})"""
+
 IQR_BANDS = f"""
 WITH {_POINTS}
 SELECT metric, slot, value, q25, q75, iqr, down, up FROM {bands("recent", "metric", ahead=3)}"""
@@ -88,24 +88,28 @@ points AS {series(_seen("feed"), _seen("sent"), "run_id, slot")}
 SELECT run_id, metric, slot, value, down, up, is_alert FROM {bands("points", "run_id, metric")}
 QUALIFY slot = max(slot) OVER (PARTITION BY run_id, metric)"""
 
-OUTAGE_PERIODS = f"""
-WITH {LOGS},
-busy AS (SELECT log, slot, count(*) AS seen FROM both_logs
-         WHERE event_date > DATE '1970-01-01' GROUP BY ALL)
-SELECT log, slot + INTERVAL 15 MINUTE AS gap_start, lead(slot) OVER in_order AS gap_end,
-       date_diff('minute', gap_start, gap_end) // 15 AS missing_slots,
-       seen AS rows_before, lead(seen) OVER in_order AS rows_after
-FROM busy WINDOW in_order AS (PARTITION BY log ORDER BY slot) QUALIFY missing_slots > 0"""
-
-SEGMENT_ALERTS = f"""
-WITH {LOGS},
+_SEGMENT_POINTS = f"""{LOGS},
 counted AS (SELECT dimension, dimension_value, slot, count(DISTINCT user_id) AS feed_users, {COUNTS}
             FROM {by_dimension("feed", "os", "country", "source")}
             WHERE dimension_value IS NOT NULL GROUP BY ALL),
-points AS {by_metric("counted", "feed_users", "views", "likes")}
+points AS {by_metric("counted", "feed_users", "views", "likes")}"""
+
+SEGMENT_ALERTS = f"""
+WITH {_SEGMENT_POINTS}
 SELECT dimension, dimension_value, metric, slot, value, down, up
 FROM {bands("points", "dimension, dimension_value, metric")} WHERE is_alert"""
 
+ALERT_BREAKDOWN = f"""
+WITH {_SEGMENT_POINTS},
+verdicts AS (SELECT *, lag(slot) OVER (PARTITION BY metric ORDER BY slot) AS previous_slot
+             FROM {bands(series("feed", "sent"), "metric")})
+SELECT * EXCLUDE (jump), (value - previous) / nullif(jump, 0) AS share
+FROM (SELECT v.metric, v.slot, dimension, dimension_value, v.value - v.previous AS jump,
+             coalesce(sum(p.value) FILTER (p.slot < v.slot), 0) AS previous,
+             coalesce(sum(p.value) FILTER (p.slot = v.slot), 0) AS value
+      FROM verdicts v JOIN points p ON p.metric = v.metric AND p.slot IN (v.slot, previous_slot)
+      WHERE is_alert GROUP BY ALL)"""
+
 USER_ACTIVITY_ALERTS = f"""
 WITH {LOGS},
 points AS (SELECT user_id, event_date AS slot, {VIEWS} AS value FROM feed GROUP BY ALL)

@@ -19,7 +19,7 @@ from feedlens.operators.resampling import (
     subsample_arms,
     subsample_tests,
 )
-from feedlens.operators.units import EXPERIMENT, group_totals, two_arms, unit_table, viewers
+from feedlens.operators.units import EXPERIMENT, group_figures, two_arms, unit_table, viewers
 from feedlens.periods import Period
 from feedlens.plans.defaults import AA_GROUPS, AA_WEEK, AB_GROUPS, AB_WEEK, SEED
 from feedlens.plans.inputs import read_arm_units, read_experiment_units
@@ -119,7 +119,7 @@ def bootstrap_difference(
     experiments = read_table(spark, data_dir, "experiments")
     units = materialize(read_experiment_units(spark, data_dir, experiments))
     arm, difference = [*EXPERIMENT, "arm"], F.col("difference")
-    observed = arm_difference(group_totals(units, arm), "pooled_ctr", EXPERIMENT)
+    observed = arm_difference(group_figures(units, arm), "pooled_ctr", EXPERIMENT)
     rates = bootstrap_ctr(units, arm, replicates, seed)
     intervals = (
         arm_difference(rates, "ctr", [*EXPERIMENT, "replicate"])

@@ -6,6 +6,8 @@ avoid it, so that the two share no shortcuts.
 
 AA_WEEK = "event_date BETWEEN DATE '2022-06-06' AND DATE '2022-06-12'"
 AB_WEEK = "event_date BETWEEN DATE '2022-06-13' AND DATE '2022-06-19'"
+CLOSED = "slot < TIMESTAMP '2022-07-03 18:00:00'"
+SLOT_LABELS = "slot, event_date AS day, strftime(slot, '%H:%M') AS hm"
 
 VIEWS = "count(*) FILTER (action = 'view')"
 LIKES = "count(*) FILTER (action = 'like')"

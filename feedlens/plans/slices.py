@@ -13,9 +13,10 @@ from feedlens.operators.slices import (
     repaired_slices,
     slices_of,
 )
-from feedlens.operators.user_days import feed_user_days, message_user_days, single_user_days
+from feedlens.operators.user_days import feed_user_days, message_user_days
 from feedlens.periods import ALL_TIME, Period
 from feedlens.plans.defaults import RUN_DATE
+from feedlens.plans.user_facts import user_day_facts
 from feedlens.sinks.tables import OutputFolder, Table
 from feedlens.sources.schemas import SLICES
 from feedlens.sources.tables import read_logs, read_messages, read_table
@@ -39,9 +40,7 @@ def daily_slices(
     counts once per combination. A retry replaces the day; with ``append`` it would add it again.
     """
     yesterday = Period.days_before(run_date, 1)
-    feed, messages = read_logs(spark, data_dir, yesterday)
-    profiles = sender_profiles(read_messages(spark, data_dir))
-    rows = paired_slices(feed_user_days(feed), message_user_days(messages), profiles)
+    rows = union_slices(spark, data_dir, period=yesterday)
     table = _slice_table(spark, output)
     if append:
         table.append(rows)
@@ -50,22 +49,34 @@ def daily_slices(
     return table.read_days(yesterday)
 
 
+def union_slices(spark: SparkSession, data_dir: str, *, period: Period = ALL_TIME) -> DataFrame:
+    """The OS, gender and age slices of any days by the daily load's rules, without storing them."""
+    feed, messages = read_logs(spark, data_dir, period)
+    profiles = sender_profiles(read_messages(spark, data_dir))
+    return paired_slices(feed_user_days(feed), message_user_days(messages), profiles)
+
+
 def dimension_slice(spark: SparkSession, data_dir: str, *, period: Period = ALL_TIME) -> DataFrame:
     """Slices that lose and repeat nobody, without storing them.
 
     Everyone who acted or received a message counts once, under a null label if need be, so that the
     three dimensions have equal totals.
     """
-    days = single_user_days(*read_logs(spark, data_dir, period), read_messages(spark, data_dir))
-    return slices_of(days)
+    return slices_of(user_day_facts(spark, data_dir, period=period))
 
 
 def slices_backfill(
     spark: SparkSession, data_dir: str, *, period: Period = ALL_TIME, output: str | None = None
 ) -> DataFrame:
-    """Rebuild every logged day of the ``slices`` table in one pass, counting each user once."""
-    table = _slice_table(spark, output)
-    table.replace_partitions(dimension_slice(spark, data_dir, period=period))
+    """Rebuild the ``slices`` table in one pass, counting each user once.
+
+    Without a period, the days that occur in the logs are replaced and older ones are kept.
+    """
+    table, rows = _slice_table(spark, output), dimension_slice(spark, data_dir, period=period)
+    if period == ALL_TIME:
+        table.replace_partitions(rows)
+    else:
+        table.replace_days(rows, period)
     return table.read()
 
 

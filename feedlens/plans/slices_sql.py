@@ -1,30 +1,21 @@
 """The results of :mod:`feedlens.plans.slices` in DuckDB SQL."""
 
 from feedlens.plans.shared_sql import COUNTS, LOGS, by_dimension, sums
-from feedlens.plans.user_facts_sql import MERGED_USER_DAY, USER_DAYS
+from feedlens.plans.user_facts_sql import MERGED_USER_DAY, USER_DAY_FACTS
 from feedlens.sources.schemas import MEASURES
 
 _MEASURES = ", ".join(MEASURES)
 _SLICES = f"""
 SELECT event_date, {sums(*MEASURES)}, dimension, dimension_value
 FROM {by_dimension("described", "os", "gender", "age")}"""
-_GREATEST = "max(os) AS os, max(gender) AS gender, max(age) AS age"
 _RELOADED = "event_date BETWEEN DATE '2022-06-30' AND DATE '2022-07-02'"
 
-DAILY_SLICES = f"""
-WITH described AS ({MERGED_USER_DAY})
-{_SLICES} WHERE event_date = DATE '2022-07-02' AND dimension_value IS NOT NULL GROUP BY ALL"""
+UNION_SLICES = f"""
+WITH described AS ({MERGED_USER_DAY}) {_SLICES} WHERE dimension_value IS NOT NULL GROUP BY ALL"""
 
-DIMENSION_SLICE = f"""
-WITH {USER_DAYS},
-described AS (
-    SELECT user_days.*, coalesce(f.os, m.os) AS os, coalesce(f.gender, m.gender) AS gender,
-           coalesce(f.age, m.age) AS age
-    FROM user_days
-    LEFT JOIN (SELECT event_date, user_id, {_GREATEST} FROM feed GROUP BY event_date, user_id) f
-    USING (event_date, user_id)
-    LEFT JOIN (SELECT user_id, {_GREATEST} FROM sent GROUP BY user_id) m USING (user_id))
-{_SLICES} GROUP BY ALL"""
+DAILY_SLICES = f"SELECT * FROM ({UNION_SLICES}) WHERE event_date = DATE '2022-07-02'"
+
+DIMENSION_SLICE = f"WITH described AS ({USER_DAY_FACTS}) {_SLICES} GROUP BY ALL"
 
 SLICES_BACKFILL = DIMENSION_SLICE
 

@@ -32,6 +32,18 @@ def feed_user_day(spark: SparkSession, data_dir: str, *, period: Period = ALL_TI
     return user_days.feed_user_days(read_feed(spark, data_dir, period))
 
 
+def messages_sent(spark: SparkSession, data_dir: str, *, period: Period = ALL_TIME) -> DataFrame:
+    """How many messages each user sent per day, and to how many people."""
+    return user_days.sender_days(read_messages(spark, data_dir, period))
+
+
+def messages_received(
+    spark: SparkSession, data_dir: str, *, period: Period = ALL_TIME
+) -> DataFrame:
+    """How many messages each user received per day, and from how many people."""
+    return user_days.receiver_days(read_messages(spark, data_dir, period))
+
+
 def message_user_day(spark: SparkSession, data_dir: str, *, period: Period = ALL_TIME) -> DataFrame:
     """Messages and distinct contacts, sent and received, per day for everyone on either side."""
     days = user_days.message_user_days(read_messages(spark, data_dir, period))
@@ -69,6 +81,15 @@ def merged_user_day(
     return rows.select(*USER_DAY, "gender", "os", "age", *MEASURES)
 
 
+def user_day_facts(spark: SparkSession, data_dir: str, *, period: Period = ALL_TIME) -> DataFrame:
+    """Feed and messages merged into exactly one row per day and user who acted or was written to.
+
+    Unlike ``merged_user_day``, it neither drops one-sided users nor repeats anybody.
+    """
+    logs = read_logs(spark, data_dir, period)
+    return user_days.single_user_days(*logs, all_messages=read_messages(spark, data_dir))
+
+
 def user_day_late_refresh(
     spark: SparkSession,
     data_dir: str,

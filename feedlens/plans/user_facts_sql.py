@@ -22,6 +22,10 @@ user_days AS (SELECT event_date, user_id, {_or_zero(*MEASURES)}
 FEED_USER_DAY = f"""
 WITH {LOGS} SELECT event_date, user_id, os, gender, age, {COUNTS} FROM feed GROUP BY ALL"""
 
+MESSAGES_SENT = f"WITH {USER_DAYS} SELECT * FROM outgoing"
+
+MESSAGES_RECEIVED = f"WITH {USER_DAYS} SELECT * FROM incoming"
+
 MESSAGE_USER_DAY = f"""
 WITH {USER_DAYS}
 SELECT event_date, user_id, {_or_zero(*MESSAGE_MEASURES)}
@@ -41,6 +45,17 @@ SELECT event_date, user_id, coalesce(f.gender, m.gender) AS gender, coalesce(f.o
        coalesce(f.age, m.age) AS age, {_or_zero(*MEASURES)}
 FROM ({FEED_USER_DAY}) f FULL JOIN ({ATTACH_PROFILES}) m USING (event_date, user_id)"""
 
+_GREATEST = "max(os) AS os, max(gender) AS gender, max(age) AS age"
+
+USER_DAY_FACTS = f"""
+WITH {USER_DAYS}
+SELECT event_date, user_id, coalesce(f.os, m.os) AS os, coalesce(f.gender, m.gender) AS gender,
+       coalesce(f.age, m.age) AS age, {", ".join(MEASURES)}
+FROM user_days
+LEFT JOIN (SELECT event_date, user_id, {_GREATEST} FROM feed GROUP BY event_date, user_id) f
+USING (event_date, user_id)
+LEFT JOIN (SELECT user_id, {_GREATEST} FROM sent GROUP BY user_id) m USING (user_id)"""
+
 USER_DAY_LATE_REFRESH = f"""
 WITH {USER_DAYS},
 touches AS (SELECT event_date, unnest([user_id, receiver_id]) AS user_id,

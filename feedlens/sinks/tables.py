@@ -1,7 +1,7 @@
 """Parquet output tables and the folder that holds those of one job.
 
 A table has one writer at a time. Every write but :meth:`Table.append` is idempotent, so a job that
-was stopped is simply run again.
+was stopped is simply run again. A table is replaced as a whole only if this library created it.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -53,13 +54,14 @@ class Table:
 
     def read_days(self, period: Period) -> DataFrame:
         """The rows of a period's days, from a table that is split by day."""
-        return self.read(None if period == ALL_TIME else period.days())
+        return self.read(None if period == ALL_TIME else self._days_in(period))
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions that rows fall into."""
         return sorted(row[0] for row in rows.select(self.partition_by[0]).distinct().collect())
 
     def overwrite(self, rows: DataFrame) -> None:
+        self.location.claim()
         self._write(self._arranged(rows), "overwrite", partitionOverwriteMode="static")
 
     def append(self, rows: DataFrame) -> None:
@@ -86,7 +88,7 @@ class Table:
 
     def seed(self, rows: DataFrame) -> None:
         """Once in the table's life, fill the partitions that it doesn't have from rows."""
-        seeded = self._beside("seeded")
+        seeded = self.location.note("seeded")
         if seeded.exists():
             return
         if self.has_data():
@@ -96,16 +98,11 @@ class Table:
 
     def replace_days(self, rows: DataFrame, period: Period) -> None:
         """Make rows the only content of a period's days, including days that have none now."""
-        if period == ALL_TIME:
-            self.overwrite(rows)
-            return
-        days = set(period.days())
-        if period != Period.of_days(period.first_day, period.last_day):
+        if not period.is_whole_days:
             raise ValueError(f"only whole days can be replaced, got {period!r}")
-        for folder in map(self._folder, days - set(self.replace_partitions(rows))):
-            if folder.exists():
-                nothing = self.read([]).drop(*self.partition_by)
-                Table(folder, nothing.schema).overwrite(nothing)
+        for day in set(self._days_in(period)) - set(self.replace_partitions(rows)):
+            nothing = self.read([]).drop(*self.partition_by)
+            Table(self._folder(day), nothing.schema)._write(nothing, "overwrite")
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
@@ -116,8 +113,8 @@ class Table:
         staged beside the table before any partition is swapped, and a swap that was interrupted is
         finished from the staged rows by the next merge, so stored rows are never the only copy.
         """
-        staged = replace(self, location=self._beside("staged"))
-        swap_due = self._beside("swap_due")
+        staged = replace(self, location=self.location.note("staged"))
+        swap_due = self.location.note("swap_due")
 
         def swap() -> None:
             replace(self, clustered=True).replace_partitions(staged.read())
@@ -126,7 +123,7 @@ class Table:
         if swap_due.size():
             swap()
         if not self.has_data():
-            self.overwrite(changes)
+            self.replace_partitions(changes)
             return
         with cached(changes):
             partitions = self.partitions_of(changes)
@@ -144,12 +141,14 @@ class Table:
 
         self.merge(changes, latest)
 
+    def _days_in(self, period: Period) -> list[date]:
+        names = self.location.names(f"{self.partition_by[0]}=*")
+        days = (date.fromisoformat(name.partition("=")[2]) for name in names)
+        return [day for day in days if period.touches(day)]
+
     def _folder(self, partition) -> Location:
         return self.location / f"{self.partition_by[0]}={partition}"
 
-    def _beside(self, suffix: str) -> Location:
-        return Location(self.location.spark, f"{self.location.path}.{suffix}")
-
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Rows in the table's columns, grouped so that each partition gets few, large files."""
         check_schema(rows.schema, self.schema, self.location.path)
@@ -176,17 +175,25 @@ class OutputFolder:
 
     def apart_from(self, data_dir: str) -> OutputFolder:
         """Guards jobs whose tables are named like their inputs against writing over those."""
-        if self.location.qualified() == Location(self.location.spark, str(data_dir)).qualified():
+        if self.location.is_same_folder(Location(self.location.spark, str(data_dir))):
             raise ValueError(f"the output folder must not be the input folder {data_dir}")
         return self
 
+    def claim(self, name: str) -> str:
+        """The path of a subfolder that is safe to overwrite with something other than a table."""
+        location = self.location / name
+        location.claim()
+        return location.path
+
     def table(
         self, name: str, schema: StructType | str, *partition_by: str, clustered: bool = False
     ) -> Table:
         """The table of that name, created empty if it is absent."""
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         table = Table(self.location / name, schema, partition_by, clustered)
-        table.location.make_folder()
+        if not table.location.exists():
+            table.location.claim()
+            table.location.make_folder()
         return table
 
     def save(self, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:

@@ -10,7 +10,7 @@ from feedlens.sources.tsv import DIALECT
 
 def write_tsv(folder: OutputFolder, name: str, rows: DataFrame) -> str:
     """Replace an export with UTF-8 files that each start with a header; returns their folder."""
-    path = (folder.location / name).path
+    path = folder.claim(name)
     fields = [format_field(F.col(f.name), f.dataType).alias(f.name) for f in rows.schema]
     options = {**DIALECT, "lineSep": "\n", "emptyValue": "", "extension": "tsv"}
     rows.select(*fields).write.mode("overwrite").options(**options).csv(path)

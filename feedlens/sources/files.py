@@ -21,10 +21,11 @@ class Location:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
-    def qualified(self) -> str:
-        """The absolute URI, which is the same for different spellings of a path."""
-        system, path = self._resolve()
-        return system.makeQualified(path).toString()
+    def is_same_folder(self, other: Location) -> bool:
+        """Whether two paths differ only in spelling."""
+        # Hadoop keeps the final slash of a path that ends in dots, but not those in the middle.
+        resolved = ((folder / "entry")._resolve() for folder in (self, other))
+        return len({system.makeQualified(path).toString() for system, path in resolved}) == 1
 
     def exists(self) -> bool:
         system, path = self._resolve()
@@ -34,11 +35,30 @@ class Location:
         system, path = self._resolve()
         return system.isFile(path)
 
+    def names(self, pattern: str) -> list[str]:
+        """The entries of this folder that match a glob pattern."""
+        system, path = (self / pattern)._resolve()
+        return [entry.getPath().getName() for entry in system.globStatus(path) or ()]
+
     def has(self, pattern: str) -> bool:
         """Whether any entry of this folder matches a glob pattern."""
         system, path = (self / pattern)._resolve()
         return bool(system.globStatus(path))
 
+    def note(self, subject: str) -> Location:
+        """Where the library keeps a record about this folder, out of its readers' sight."""
+        parent, slash, name = self.path.rstrip("/").rpartition("/")
+        return Location(self.spark, f"{parent}{slash}_notes/{name}.{subject}")
+
+    def claim(self) -> None:
+        """Call before replacing a whole folder. Fails if it holds files that aren't our own."""
+        own = self.note("own")
+        if own.exists():
+            return
+        if self.is_file() or self.has("*"):
+            raise FileExistsError(f"{self.path} wasn't written by feedlens and won't be replaced")
+        own.write_text("")
+
     def make_folder(self) -> None:
         system, path = self._resolve()
         system.mkdirs(path)

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from feedlens.functions.metrics import action_counts, ctr
 from feedlens.functions.times import event_date, utc_date
 from feedlens.lineage import cached
-from feedlens.operators.bands import BandRule, judged, last_points, with_alert_text
+from feedlens.operators.bands import BandRule, judged, with_alert_text
 from feedlens.operators.frames import stacked
 from feedlens.operators.joins import unknown_keys
+from feedlens.operators.series import last_points
 from feedlens.operators.user_days import contact_days, delivered_user_days
 from feedlens.sinks.outbox import publish_alerts
 from feedlens.sinks.tables import OutputFolder

@@ -11,6 +11,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from feedlens.sources.schemas import FEED_EVENT, MEASURES, MESSAGE_EVENT, TABLES
 
 YESTERDAY_NOON = datetime(2022, 7, 2, 12)
+AA_NOON = datetime(2022, 6, 8, 12)
+AB_NOON = datetime(2022, 6, 15, 12)
 PERSON = {"gender": 0, "age": 20, "os": "iOS", "country": "Velmora", "source": "ads"}
 
 _ODD_VALUES = {
@@ -40,6 +42,12 @@ def like(user_id: int, time: datetime = YESTERDAY_NOON, **changes) -> dict:
     return view(user_id, time, action="like", **changes)
 
 
+def browsing(
+    user_id: int, views: int, likes: int, time: datetime = YESTERDAY_NOON, **changes
+) -> list[dict]:
+    return [view(user_id, time, **changes)] * views + [like(user_id, time, **changes)] * likes
+
+
 def message(
     user_id: int, receiver_id: int | None, time: datetime = YESTERDAY_NOON, **changes
 ) -> dict:
@@ -52,11 +60,13 @@ def extract(extract_id: int, body: str | None, fetched_at: datetime = YESTERDAY_
 
 
 def deliver(data_dir: str | Path, name: str, rows: list[dict]) -> None:
-    """Add one file to a table's folder."""
+    """Add one file to a table's folder. It is hidden until complete, as streams require."""
     folder = Path(data_dir) / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     table = pa.Table.from_pylist(rows, to_arrow_schema(TABLES[name]))
-    pq.write_table(table, folder / f"delivery-{len(list(folder.iterdir())):03}.parquet")
+    target = folder / f"delivery-{len(list(folder.iterdir())):03}.parquet"
+    pq.write_table(table, folder / "_incoming")
+    (folder / "_incoming").rename(target)
 
 
 def write_tables(data_dir: str | Path, **tables: list[dict]) -> str:

@@ -2,12 +2,17 @@
 
 import importlib
 import importlib.util
+import io
 import math
-from contextlib import contextmanager
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import pandas as pd
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.plans.catalog import JOBS
@@ -33,6 +38,11 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def query(data_dir: str, sql: str) -> pd.DataFrame:
+    with duck(data_dir) as connection:
+        return connection.sql(sql).df()
+
+
 def records(frame: DataFrame) -> list[dict]:
     """Rows as dictionaries, with timestamps in naive UTC whatever the machine's zone."""
     return [
@@ -41,6 +51,15 @@ def records(frame: DataFrame) -> list[dict]:
     ]
 
 
+def single(frame: DataFrame) -> dict:
+    (row,) = records(frame)
+    return row
+
+
+def table_of(frame: DataFrame) -> pd.DataFrame:
+    return pd.DataFrame(records(frame), columns=frame.columns)
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """Rows as tuples in a fixed order."""
     frame = frame.select(*columns) if columns else frame
@@ -75,21 +94,43 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
         assert_same(rows_of(frame), result.fetchall())
 
 
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
+def stored_tables(folder: Path) -> dict[str, list[tuple]]:
+    """The rows of each table in an output folder, apart from staging areas, by table name."""
+    tables = {}
+    with duckdb.connect() as connection:
+        for table in folder.iterdir():
+            files = [str(path) for path in table.rglob("part-*.parquet")]
+            if files and table.name != "_notes":
+                tables[table.name] = connection.read_parquet(files).fetchall()
+    return tables
+
+
 def data_files(folder: str | Path) -> set[str]:
     """Spark gives every file a new name, so an unchanged name means an untouched file."""
     return {str(path.relative_to(folder)) for path in Path(folder).rglob("part-*")}
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]):
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
+def for_selected_jobs(
+    request: pytest.FixtureRequest, run: Callable[[str], object]
+) -> dict[str, Future]:
+    """Inside a fixture: the outcome of ``run`` for the ``job`` of each test that asks for it.
+
+    On small tables a job mostly waits for its own planning, so several run at a time.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    jobs = dict.fromkeys(test.callspec.params["job"] for test in tests)
+    with ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(run, job) for job in jobs}

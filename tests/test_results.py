@@ -4,7 +4,7 @@ import pytest
 
 from feedlens.operators.joins import BROADCAST_LIMIT_SETTING
 from feedlens.plans.catalog import JOBS
-from tests.support import assert_matches_sql, settings, sql_of
+from tests.support import assert_matches_sql, for_selected_jobs, session_with, sql_of
 
 EXACT_JOBS = [name for name in JOBS if sql_of(name)]
 
@@ -16,12 +16,37 @@ UNFRIENDLY_SESSION = {
 }
 
 
+def _comparisons(request, spark, data_dir):
+    return for_selected_jobs(
+        request, lambda job: assert_matches_sql(JOBS[job](spark, data_dir), sql_of(job), data_dir)
+    )
+
+
+@pytest.fixture(scope="module")
+def on_sample(request, spark, sample_dir):
+    return _comparisons(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def on_awkward(request, spark, awkward_dir):
+    return _comparisons(request, session_with(spark, UNFRIENDLY_SESSION), awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty(request, spark, empty_dir):
+    return _comparisons(request, spark, empty_dir)
+
+
+@pytest.mark.parametrize("job", EXACT_JOBS)
+def test_on_sample_tables(on_sample, job):
+    on_sample[job].result()
+
+
 @pytest.mark.parametrize("job", EXACT_JOBS)
-def test_on_sample_tables(spark, sample_dir, job):
-    assert_matches_sql(JOBS[job](spark, sample_dir), sql_of(job), sample_dir)
+def test_on_awkward_tables_in_an_unfriendly_session(on_awkward, job):
+    on_awkward[job].result()
 
 
 @pytest.mark.parametrize("job", EXACT_JOBS)
-def test_on_awkward_tables_in_an_unfriendly_session(spark, awkward_dir, job):
-    with settings(spark, UNFRIENDLY_SESSION):
-        assert_matches_sql(JOBS[job](spark, awkward_dir), sql_of(job), awkward_dir)
+def test_on_empty_tables(on_empty, job):
+    on_empty[job].result()
