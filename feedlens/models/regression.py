@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.metrics import action_counts_in, totals
-from feedlens.operators.profiles import greatest_attributes
 from feedlens.periods import Period
 from feedlens.sources.schemas import ATTRIBUTES, FEED_MEASURES
 from feedlens.threads import concurrently
@@ -26,25 +25,27 @@ _VIEWS_FOR_HALF_WEIGHT = 20
 _CANDIDATE_PRIOR_WEIGHTS = (250.0, 25.0, 2.5)
 
 
-def user_table(
-    feed: DataFrame, periods: Mapping[str, Period], known: Period, by: Sequence[str] = ()
-) -> DataFrame:
+def user_table(feed: DataFrame, periods: Mapping[str, Period], known: Period) -> DataFrame:
     """Per user: ``<name>_views`` and ``<name>_likes`` for each period, and their ``TRAITS``.
 
-    Traits come from events in ``known``, and from the others only where it has no value.
+    Traits come from events in ``known``. Only a user who has none takes them from the others.
     """
     counts = [count for name, span in periods.items() for count in action_counts_in(span, name)]
     names = [f"{name}_{measure}" for name in periods for measure in FEED_MEASURES]
-    preferred = [F.max(F.when(F.col("is_known"), F.col(name))).alias(name) for name in ATTRIBUTES]
+    attributes = [
+        F.when(F.bool_or("is_known"), F.max(F.when(F.col("is_known"), F.col(name))))
+        .otherwise(F.max(name))
+        .alias(name)
+        for name in ATTRIBUTES
+    ]
     age = F.when(F.col("age").between(*_PLAUSIBLE_AGES), F.col("age"))
     return (
-        feed.groupBy("user_id", *by, *ATTRIBUTES, known.contains("time").alias("is_known"))
+        feed.groupBy("user_id", *ATTRIBUTES, known.contains("time").alias("is_known"))
         .agg(*counts)
-        .groupBy("user_id", *by)
-        .agg(*totals(*names), *preferred, *greatest_attributes(ATTRIBUTES, "any_"))
-        .withColumns({name: F.nvl(name, f"any_{name}") for name in ATTRIBUTES})
+        .groupBy("user_id")
+        .agg(*totals(*names), *attributes)
         .withColumn("age_band", F.floor(age / _AGE_BAND_YEARS))
-        .select("user_id", *by, *names, *TRAITS)
+        .select("user_id", *names, *TRAITS)
     )
 
 

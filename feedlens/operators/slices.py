@@ -16,7 +16,14 @@ from feedlens.operators.frames import by_dimension, stacked
 from feedlens.operators.kpis import both_logs
 from feedlens.operators.profiles import PROFILE
 from feedlens.operators.rollups import people_by_subset
-from feedlens.operators.user_days import USER_DAY, is_receiver, is_sender, two_sided
+from feedlens.operators.user_days import (
+    USER_DAY,
+    feed_user_days,
+    is_receiver,
+    is_sender,
+    message_user_days,
+    two_sided,
+)
 from feedlens.sources.schemas import FEED_MEASURES, MEASURES, SLICES
 
 SLICE_KEY = ("event_date", "dimension", "dimension_value")
@@ -35,16 +42,16 @@ def known_slices(slices: DataFrame) -> DataFrame:
     return slices.where(F.col("dimension_value").isNotNull())
 
 
-def paired_slices(feed_days: DataFrame, message_days: DataFrame, profiles: DataFrame) -> DataFrame:
+def paired_slices(feed: DataFrame, messages: DataFrame, profiles: DataFrame) -> DataFrame:
     """The known slices of :func:`~feedlens.operators.user_days.paired_user_days`, unpaired.
 
     Pairing would multiply a shared account's many attribute sets with each other. Instead a feed
     row is weighted by the number of its partners, and only what it doesn't know is looked up.
     """
-    messaging = two_sided(message_days)
     profiles = materialize(profiles)
     partners = profiles.groupBy("user_id").agg(F.count("*").alias("partners"))
-    rows = feed_days.join(messaging.join(partners, "user_id"), list(USER_DAY), "full")
+    messaging = two_sided(message_user_days(messages)).join(partners, "user_id")
+    rows = feed_user_days(feed).join(messaging, list(USER_DAY), "full")
     labelled = by_dimension(materialize(rows), PROFILE)
 
     weight = F.nvl("partners", F.lit(1))

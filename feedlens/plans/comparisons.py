@@ -130,12 +130,12 @@ def experiment_scorecard(
 def messaging_guardrail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each feed experiment changed how much its users write and receive."""
     experiments = read_table(spark, data_dir, "experiments")
-    periods = lookup(experiments.select(*EXPERIMENT, "start_date", last_day().alias("end_date")))
+    periods = experiments.select(*EXPERIMENT, "start_date", last_day().alias("end_date"))
     messages = read_messages(spark, data_dir, registered_period(experiments))
     messaging = message_user_periods(messages, periods)
     units = (
         read_experiment_units(spark, data_dir, experiments)
-        .join(periods, list(EXPERIMENT))
+        .join(lookup(periods), list(EXPERIMENT))
         .join(messaging, ["user_id", "start_date", "end_date"], "left")
         .fillna(0, list(GUARDRAIL_METRICS))
     )

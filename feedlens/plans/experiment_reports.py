@@ -134,15 +134,15 @@ def ab_report(
     per_user, buckets, rates = concurrently(
         spark,
         lambda: by_metric(with_group_metrics(units), [*_GROUP, "user_id"], _PER_USER),
-        lambda: materialize(bucket_totals(units, _GROUP)),
+        lambda: materialize(_as_metric(bucket_totals(units, _GROUP), "bucket_ctr", "bucket")),
         lambda: materialize(bootstrap_ctr(units, _GROUP, replicates, seed)),
     )
     pairs, ranks = concurrently(
         spark,
         lambda: sampled_superiority(per_user, "value", ["metric"], PAIR_DRAWS, seed),
-        lambda: mann_whitney_test(buckets, "bucket_ctr"),
+        lambda: mann_whitney_test(buckets, "value", ["metric"]),
     )
-    values = stacked(per_user, _as_metric(buckets, "bucket_ctr", "bucket"))
+    values = stacked(per_user, buckets)
     tests = welch_test(values, "value", ["metric"])
     differences = arm_difference(rates, "ctr", ["replicate"])
     differences = _as_metric(differences, "difference", "bootstrap_difference")

@@ -2,6 +2,9 @@
 
 By default a job processes what has arrived and ends. With ``every``, such as ``"1 minute"``, it
 keeps running. Started again on the same ``output``, it resumes without losing or doubling rows.
+
+``files_per_batch`` keeps the state small while a job catches up with a long log. Files are taken in
+the order of their modification times, which must then be the order in which their rows arrived.
 """
 
 from datetime import datetime
@@ -16,20 +19,25 @@ from feedlens.periods import Period
 from feedlens.plans.defaults import AB_WEEK, ALERT_CHANNEL
 from feedlens.sinks.tables import OutputFolder
 from feedlens.sources.schemas import EVENT_KEY, MEASURES
-from feedlens.sources.tables import stream_table
+from feedlens.sources.tables import stream_feed, stream_messages
 from feedlens.streaming import counts
 from feedlens.streaming.runner import Streams
 from feedlens.streaming.stores import FeedFigureStore, UserDayStore, VerdictStore
 
 
 def stream_feed_slots(
-    spark: SparkSession, data_dir: str, *, every: str | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    every: str | None = None,
+    files_per_batch: int | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Append the feed's counts for each quarter-hour once, a quarter-hour after it has ended.
 
     Rows that arrive later than that, or before their own time, go to ``feed_rows_set_aside``.
     """
-    feed = stream_table(spark, data_dir, "feed_actions")
+    feed = stream_feed(spark, data_dir, files_per_batch)
     with Streams(OutputFolder(spark, output), every) as streams:
         table = streams.append_to("closed_feed_slots", with_labels(counts.closed_feed_slots(feed)))
         streams.append_to("feed_rows_set_aside", feed.where(~counts.on_time()))
@@ -37,13 +45,18 @@ def stream_feed_slots(
 
 
 def stream_closed_message_slots(
-    spark: SparkSession, data_dir: str, *, every: str | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    every: str | None = None,
+    files_per_batch: int | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Append the messenger's counts for each quarter-hour once, never to be corrected.
 
     Rows that arrive too late for that, or before their own time, go to ``message_rows_set_aside``.
     """
-    messages = stream_table(spark, data_dir, "message_actions")
+    messages = stream_messages(spark, data_dir, files_per_batch)
     closed = with_labels(counts.closed_message_slots(messages))
     with Streams(OutputFolder(spark, output), every) as streams:
         table = streams.append_to("closed_message_slots", closed)
@@ -52,10 +65,15 @@ def stream_closed_message_slots(
 
 
 def stream_message_slots(
-    spark: SparkSession, data_dir: str, *, every: str | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    every: str | None = None,
+    files_per_batch: int | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Keep quarter-hour message counts that late rows correct until the end of the next day."""
-    updates = counts.corrected_message_slots(stream_table(spark, data_dir, "message_actions"))
+    updates = counts.corrected_message_slots(stream_messages(spark, data_dir, files_per_batch))
     updates = updates.withColumn("day", utc_date("slot"))
     with Streams(OutputFolder(spark, output), every) as streams:
         table = streams.upsert_into("live_message_slots", updates, ["day", "slot"])
@@ -69,6 +87,7 @@ def stream_alerts(
     rule: BandRule = DEFAULT_RULE,
     channel: str = ALERT_CHANNEL,
     every: str | None = None,
+    files_per_batch: int | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Judge every quarter-hour of both logs as it closes, and publish each alert exactly once.
@@ -77,8 +96,8 @@ def stream_alerts(
     """
     folder = OutputFolder(spark, output)
     store = VerdictStore(folder, channel, rule)
-    feed = counts.closed_feed_slots(stream_table(spark, data_dir, "feed_actions"))
-    messages = counts.closed_message_slots(stream_table(spark, data_dir, "message_actions"))
+    feed = counts.closed_feed_slots(stream_feed(spark, data_dir, files_per_batch))
+    messages = counts.closed_message_slots(stream_messages(spark, data_dir, files_per_batch))
     with Streams(folder, every) as streams:
         closed = [
             streams.append_to("monitored_feed_slots", feed),
@@ -94,10 +113,11 @@ def stream_user_ctr(
     *,
     since: datetime = AB_WEEK.start,
     every: str | None = None,
+    files_per_batch: int | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Keep a running experiment's unit table current, so that it can be tested at any moment."""
-    feed = stream_table(spark, data_dir, "feed_actions").where(Period(since).contains("time"))
+    feed = stream_feed(spark, data_dir, files_per_batch).where(Period(since).contains("time"))
     updates = counts.running_units(feed)
     with Streams(OutputFolder(spark, output), every) as streams:
         table = streams.upsert_into("live_units", updates, ["exp_group", "user_id"])
@@ -105,24 +125,34 @@ def stream_user_ctr(
 
 
 def stream_feed_kpis(
-    spark: SparkSession, data_dir: str, *, every: str | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    every: str | None = None,
+    files_per_batch: int | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Keep the daily feed figures current from a stream that may deliver an event many times."""
     folder = OutputFolder(spark, output)
     store = FeedFigureStore(folder)
-    feed = stream_table(spark, data_dir, "feed_actions").select(*EVENT_KEY)
+    feed = stream_feed(spark, data_dir, files_per_batch).select(*EVENT_KEY)
     with Streams(folder, every) as streams:
         streams.for_each_batch("feed_kpis", feed, store.merge)
     return store.days.read()
 
 
 def stream_user_day(
-    spark: SparkSession, data_dir: str, *, every: str | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    every: str | None = None,
+    files_per_batch: int | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Keep a user-day table current from both streams, whichever shows a user first."""
     folder = OutputFolder(spark, output)
     store = UserDayStore(folder, "live_user_days")
-    logs = [stream_table(spark, data_dir, name) for name in ("feed_actions", "message_actions")]
+    logs = [stream(spark, data_dir, files_per_batch) for stream in (stream_feed, stream_messages)]
     with Streams(folder, every) as streams:
         streams.for_each_batch("live_user_days", activity(*logs), store.merge)
     return store.user_days.read().select(*USER_DAY, *MEASURES, audience().alias("audience"))

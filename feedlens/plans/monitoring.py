@@ -2,12 +2,12 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.metrics import is_view
 from feedlens.functions.times import event_date
-from feedlens.lineage import materialize
+from feedlens.lineage import materialize, materialize_and_measure
 from feedlens.operators import slots
 from feedlens.operators.bands import (
     DEFAULT_RULE,
@@ -20,7 +20,7 @@ from feedlens.operators.bands import (
 from feedlens.operators.frames import by_metric
 from feedlens.operators.replay import monitor_readings, period_read, verdicts_as_seen
 from feedlens.operators.series import BY_METRIC, in_order, last_points
-from feedlens.periods import ALL_TIME, Period
+from feedlens.periods import ALL_TIME, SLOT, Period
 from feedlens.plans.defaults import ALERT_CHANNEL, RUN_TIME
 from feedlens.plans.inputs import read_events
 from feedlens.plans.traffic import metric_series
@@ -33,8 +33,22 @@ SEGMENT_DIMENSIONS = ("os", "country", "source")
 _POINT = ("metric", "slot", "value", "down", "up")
 
 
-def _recent_series(spark: SparkSession, data_dir: str, run_time: datetime) -> DataFrame:
-    return metric_series(spark, data_dir, period=Period.closed_slots_since_yesterday(run_time))
+def _series_to_judge(
+    spark: SparkSession, data_dir: str, run_time: datetime, rule: BandRule
+) -> DataFrame:
+    """The series since yesterday, or just the last hours if those settle that all is well.
+
+    A verdict rests on a few points, so most runs read a small part of what a chart would need.
+    """
+    whole, needed = Period.closed_slots_since_yesterday(run_time), rule.memory + 1
+    last_hours = Period(max(whole.start, whole.end - needed * SLOT), whole.end)
+    series, found = materialize_and_measure(
+        metric_series(spark, data_dir, period=last_hours), points=F.count("*")
+    )
+    has_no_gap = found["points"] == needed * len(slots.METRICS)
+    if has_no_gap and last_points(judged(series, rule=rule)).where("is_alert").isEmpty():
+        return series
+    return materialize(metric_series(spark, data_dir, period=whole))
 
 
 def monitor(
@@ -52,13 +66,18 @@ def monitor(
     finds the same last slot publishes it again.
     """
     folder = OutputFolder(spark, output)
-    series = materialize(_recent_series(spark, data_dir, run_time))
-    verdicts = materialize(with_alert_text(last_points(judged(series, rule=rule))))
-
-    alerts = verdicts.where("is_alert").select("metric", F.col("slot").alias("alert_slot"))
-    charts = with_bands(series, rule=rule, centered=True).select(*_POINT).join(alerts, "metric")
-    folder.table("alert_charts", charts.schema).append_new(charts, ["metric", "alert_slot", "slot"])
-    publish_alerts(folder, verdicts, channel)
+    series = _series_to_judge(spark, data_dir, run_time, rule)
+    verdicts, found = materialize_and_measure(
+        with_alert_text(last_points(judged(series, rule=rule))),
+        alerted=F.collect_set(F.when(F.col("is_alert"), F.col("metric"))),
+    )
+    if found["alerted"]:
+        alerted = series.where(F.col("metric").isin(found["alerted"]))
+        alert_slot = F.max("slot").over(Window.partitionBy("metric")).alias("alert_slot")
+        charts = with_bands(alerted, rule=rule, centered=True).select(*_POINT, alert_slot)
+        table = folder.table("alert_charts", charts.schema)
+        table.append_new(charts, ["metric", "alert_slot", "slot"])
+        publish_alerts(folder, verdicts, channel)
     return verdicts.select(*_POINT, "is_alert", "ratio", "text")
 
 
@@ -70,7 +89,7 @@ def detect_anomaly(
     rule: BandRule = DEFAULT_RULE,
 ) -> DataFrame:
     """A dry run of ``monitor``: its verdicts with the figures behind them, publishing nothing."""
-    verdicts = last_points(judged(_recent_series(spark, data_dir, run_time), rule=rule))
+    verdicts = last_points(judged(_series_to_judge(spark, data_dir, run_time, rule), rule=rule))
     return verdicts.select(*_POINT, "q25", "q75", "previous", "is_alert", "direction")
 
 
@@ -112,7 +131,8 @@ def iqr_bands(
     rule: BandRule = DEFAULT_RULE,
 ) -> DataFrame:
     """The series since yesterday with their quartiles and centred bands, as alert charts show."""
-    bands = with_bands(_recent_series(spark, data_dir, run_time), rule=rule, centered=True)
+    series = metric_series(spark, data_dir, period=Period.closed_slots_since_yesterday(run_time))
+    bands = with_bands(series, rule=rule, centered=True)
     return bands.select("metric", "slot", "value", "q25", "q75", "iqr", "down", "up")
 
 

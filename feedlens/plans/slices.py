@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.operators.profiles import sender_profiles
+from feedlens.operators.profiles import PROFILE, sender_profiles
 from feedlens.operators.slices import (
     known_slices,
     message_losses,
@@ -13,17 +13,26 @@ from feedlens.operators.slices import (
     repaired_slices,
     slices_of,
 )
-from feedlens.operators.user_days import feed_user_days, message_user_days
+from feedlens.operators.user_days import message_user_days
 from feedlens.periods import ALL_TIME, Period
 from feedlens.plans.defaults import RUN_DATE
 from feedlens.plans.user_facts import user_day_facts
 from feedlens.sinks.tables import OutputFolder, Table
 from feedlens.sources.schemas import SLICES
-from feedlens.sources.tables import read_logs, read_messages, read_table
+from feedlens.sources.tables import read_logs, read_messages, read_table, stream_messages
+from feedlens.streaming.runner import Streams
+from feedlens.streaming.stores import ProfileStore
 
 
-def _slice_table(spark: SparkSession, output: str | None, name: str = "slices") -> Table:
-    return OutputFolder(spark, output).table(name, SLICES, "event_date")
+def _slice_table(folder: OutputFolder, name: str = "slices") -> Table:
+    return folder.table(name, SLICES, "event_date")
+
+
+def _remembered_profiles(spark: SparkSession, data_dir: str, folder: OutputFolder) -> DataFrame:
+    store, messages = ProfileStore(folder), stream_messages(spark, data_dir)
+    with Streams(folder) as streams:
+        streams.for_each_batch("sender_profiles", messages.select("user_id", *PROFILE), store.merge)
+    return store.profiles.read()
 
 
 def daily_slices(
@@ -32,16 +41,24 @@ def daily_slices(
     *,
     run_date: date = RUN_DATE,
     append: bool = False,
+    remember_profiles: bool = False,
     output: str | None = None,
 ) -> DataFrame:
     """Load yesterday's slices into the ``slices`` table, and return that day as stored.
 
     Messages count only for users who both sent and received, and a user with several attribute sets
     counts once per combination. A retry replaces the day; with ``append`` it would add it again.
+
+    Senders' attribute sets come from the whole message log. If that log only ever gains files,
+    ``remember_profiles`` keeps them in a table and reads just the files that are new to it.
     """
-    yesterday = Period.days_before(run_date, 1)
-    rows = union_slices(spark, data_dir, period=yesterday)
-    table = _slice_table(spark, output)
+    folder, yesterday = OutputFolder(spark, output), Period.days_before(run_date, 1)
+    if remember_profiles:
+        profiles = _remembered_profiles(spark, data_dir, folder)
+    else:
+        profiles = sender_profiles(read_messages(spark, data_dir))
+    rows = paired_slices(*read_logs(spark, data_dir, yesterday), profiles)
+    table = _slice_table(folder)
     if append:
         table.append(rows)
     else:
@@ -51,9 +68,8 @@ def daily_slices(
 
 def union_slices(spark: SparkSession, data_dir: str, *, period: Period = ALL_TIME) -> DataFrame:
     """The OS, gender and age slices of any days by the daily load's rules, without storing them."""
-    feed, messages = read_logs(spark, data_dir, period)
     profiles = sender_profiles(read_messages(spark, data_dir))
-    return paired_slices(feed_user_days(feed), message_user_days(messages), profiles)
+    return paired_slices(*read_logs(spark, data_dir, period), profiles)
 
 
 def dimension_slice(spark: SparkSession, data_dir: str, *, period: Period = ALL_TIME) -> DataFrame:
@@ -72,7 +88,8 @@ def slices_backfill(
 
     Without a period, the days that occur in the logs are replaced and older ones are kept.
     """
-    table, rows = _slice_table(spark, output), dimension_slice(spark, data_dir, period=period)
+    table = _slice_table(OutputFolder(spark, output))
+    rows = dimension_slice(spark, data_dir, period=period)
     if period == ALL_TIME:
         table.replace_partitions(rows)
     else:
@@ -92,7 +109,7 @@ def slices_upsert(
 
     The table starts as a copy of ``slice_history``. No other day is rewritten.
     """
-    table, period = _slice_table(spark, output), Period.days_before(run_date, days)
+    table, period = _slice_table(OutputFolder(spark, output)), Period.days_before(run_date, days)
     history = read_table(spark, data_dir, "slice_history")
     table.seed(history.where(~period.contains_day("event_date")))
     table.replace_days(known_slices(dimension_slice(spark, data_dir, period=period)), period)
@@ -104,7 +121,7 @@ def slice_history_repair(
 ) -> DataFrame:
     """Write ``slice_history`` without the days that retries doubled, and say what was merged."""
     repaired = repaired_slices(read_table(spark, data_dir, "slice_history"))
-    _slice_table(spark, output, "repaired_slices").overwrite(repaired)
+    _slice_table(OutputFolder(spark, output), "repaired_slices").overwrite(repaired)
     return repaired
 
 

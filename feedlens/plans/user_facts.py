@@ -1,7 +1,6 @@
 """Tables with a row per user and day, and what is known about each user."""
 
 from datetime import date
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,9 +9,10 @@ from feedlens.functions.hashing import hash_bucket
 from feedlens.operators import user_days
 from feedlens.operators.profiles import conflicts, latest_profiles, merged_profiles, sender_profiles
 from feedlens.operators.user_days import USER_DAY
-from feedlens.periods import ALL_TIME, Period, midnight
+from feedlens.periods import ALL_TIME, Period
 from feedlens.plans.defaults import DELIVERY_DAYS
 from feedlens.plans.inputs import read_events
+from feedlens.sinks.deliveries import take_in_deliveries
 from feedlens.sinks.tables import OutputFolder
 from feedlens.sources.schemas import ATTRIBUTES, MEASURES, MESSAGE_MEASURES
 from feedlens.sources.tables import read_feed, read_logs, read_messages
@@ -21,12 +21,6 @@ from feedlens.streaming.stores import UserDayStore
 _PROFILE_SHARDS = 8
 
 
-def _deliveries(first_days: tuple[date, ...]) -> list[Period]:
-    """The spans of arrival time before, between and after the given days."""
-    cuts = [None, *map(midnight, sorted(set(first_days))), None]
-    return [Period(start, end) for start, end in pairwise(cuts)]
-
-
 def feed_user_day(spark: SparkSession, data_dir: str, *, period: Period = ALL_TIME) -> DataFrame:
     """Views and likes per day, user and attribute set: the feed side of the daily load."""
     return user_days.feed_user_days(read_feed(spark, data_dir, period))
@@ -99,14 +93,16 @@ def user_day_late_refresh(
 ) -> DataFrame:
     """Merge deliveries of late and new rows into the user-day table, rewriting only their days.
 
-    A new delivery begins with the rows that arrived on each of ``delivery_days``. Those that are
-    recorded as merged are skipped. The last is still growing, so every run takes it in afresh.
+    A new delivery begins with the rows that arrived on each of ``delivery_days``. Merged ones are
+    remembered, so a daily run names just its own date and reads just the rows since the last cut.
     """
-    store = UserDayStore(OutputFolder(spark, output))
-    logs = read_logs(spark, data_dir)
-    for number, arrival in enumerate(_deliveries(delivery_days)):
-        rows = user_days.activity(*(log.where(arrival.contains("ingested_at")) for log in logs))
-        store.merge(rows, number, is_final=arrival.end is not None)
+    store, logs = UserDayStore(OutputFolder(spark, output)), read_logs(spark, data_dir)
+
+    def merge(arrival: Period, number: int) -> None:
+        delivered = (log.where(arrival.contains("ingested_at")) for log in logs)
+        store.merge(user_days.activity(*delivered), number)
+
+    take_in_deliveries(store.user_days, delivery_days, merge)
     return store.user_days.read().select(*USER_DAY, *MEASURES, "first_delivery", "last_delivery")
 
 
@@ -119,20 +115,20 @@ def user_profile_upsert(
 ) -> DataFrame:
     """Keep one current profile per user, which late or repeated rows never set back.
 
-    A new delivery begins with the rows that arrived on each of ``delivery_days``.
+    Rows are taken in by deliveries, as in ``user_day_late_refresh``.
     """
     events = read_events(spark, data_dir)
 
     def sharded(profiles: DataFrame) -> DataFrame:
         return profiles.withColumn("shard", hash_bucket("user_id", _PROFILE_SHARDS))
 
-    deliveries = [
-        sharded(latest_profiles(events.where(arrival.contains("ingested_at"))))
-        for arrival in _deliveries(delivery_days)
-    ]
-    table = OutputFolder(spark, output).table("profiles", deliveries[0].schema, "shard")
-    for delivery in deliveries:
-        table.merge(delivery, lambda stored, new: sharded(merged_profiles(stored, new)))
+    def merge(arrival: Period, number: int) -> None:
+        delivered = sharded(latest_profiles(events.where(arrival.contains("ingested_at"))))
+        table.merge(delivered, lambda stored, new: sharded(merged_profiles(stored, new)))
+
+    schema = sharded(latest_profiles(events)).schema
+    table = OutputFolder(spark, output).table("profiles", schema, "shard")
+    take_in_deliveries(table, delivery_days, merge)
     return table.read().select("user_id", *ATTRIBUTES, "first_seen", "last_seen")
 
 

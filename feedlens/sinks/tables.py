@@ -96,13 +96,22 @@ class Table:
         self.replace_partitions(rows)
         seeded.write_text("")
 
-    def replace_days(self, rows: DataFrame, period: Period) -> None:
-        """Make rows the only content of a period's days, including days that have none now."""
+    def replace_days(self, rows: DataFrame, period: Period, **within: int) -> list[date]:
+        """Make rows the only content of a period's days, and list the days that this changes.
+
+        Stored days that have no rows now are emptied. In a table that is split further, ``within``
+        names the part of each day that is meant.
+        """
         if not period.is_whole_days:
             raise ValueError(f"only whole days can be replaced, got {period!r}")
-        for day in set(self._days_in(period)) - set(self.replace_partitions(rows)):
+        part = "".join(f"/{name}={value}" for name, value in within.items())
+        stored = set(self._days_in(period, part))
+        labels = {name: F.lit(value) for name, value in within.items()}
+        written = set(self.replace_partitions(rows.withColumns(labels)))
+        for day in stored - written:
             nothing = self.read([]).drop(*self.partition_by)
-            Table(self._folder(day), nothing.schema)._write(nothing, "overwrite")
+            nothing.write.mode("overwrite").parquet(self._folder(day).path + part)
+        return sorted(stored | written)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
@@ -141,8 +150,8 @@ class Table:
 
         self.merge(changes, latest)
 
-    def _days_in(self, period: Period) -> list[date]:
-        names = self.location.names(f"{self.partition_by[0]}=*")
+    def _days_in(self, period: Period, part: str = "") -> list[date]:
+        names = self.location.names(f"{self.partition_by[0]}=*{part}")
         days = (date.fromisoformat(name.partition("=")[2]) for name in names)
         return [day for day in days if period.touches(day)]
 

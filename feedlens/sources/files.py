@@ -36,9 +36,10 @@ class Location:
         return system.isFile(path)
 
     def names(self, pattern: str) -> list[str]:
-        """The entries of this folder that match a glob pattern."""
+        """The entries of this folder at which the matches of a glob pattern begin."""
         system, path = (self / pattern)._resolve()
-        return [entry.getPath().getName() for entry in system.globStatus(path) or ()]
+        matches = [match.getPath().toString() for match in system.globStatus(path) or ()]
+        return sorted({match.split("/")[-1 - pattern.count("/")] for match in matches})
 
     def has(self, pattern: str) -> bool:
         """Whether any entry of this folder matches a glob pattern."""

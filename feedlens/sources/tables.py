@@ -50,10 +50,9 @@ def check_stored_schema(spark: SparkSession, data_dir: str, name: str) -> None:
     check_schema(spark.read.option("mergeSchema", True).parquet(path).schema, TABLES[name], path)
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+def _stream_log(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None
 ) -> DataFrame:
-    """Read a log as a stream of the files that land in its folder, oldest first."""
     location = _location(spark, data_dir, name)
     reader = spark.readStream.schema(TABLES[name]).option("recursiveFileLookup", True)
     if files_per_batch:
@@ -61,3 +60,17 @@ def stream_table(
     # A file stream accepts a single file only when it is spelled as a pattern.
     single_file = _location(spark, data_dir, f"{{{name}}}")
     return reader.parquet(single_file.path if location.is_file() else location.path)
+
+
+def stream_feed(
+    spark: SparkSession, data_dir: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The feed log as a stream of the files that land in its folder, oldest first."""
+    return _stream_log(spark, data_dir, "feed_actions", files_per_batch)
+
+
+def stream_messages(
+    spark: SparkSession, data_dir: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The message log as a stream of the files that land in its folder, oldest first."""
+    return _stream_log(spark, data_dir, "message_actions", files_per_batch)

@@ -13,8 +13,10 @@ from feedlens.lineage import cached
 from feedlens.operators.bands import BandRule, judged, with_alert_text
 from feedlens.operators.frames import stacked
 from feedlens.operators.joins import unknown_keys
+from feedlens.operators.profiles import sender_profiles
 from feedlens.operators.series import last_points
 from feedlens.operators.user_days import contact_days, delivered_user_days
+from feedlens.periods import ALL_TIME
 from feedlens.sinks.outbox import publish_alerts
 from feedlens.sinks.tables import OutputFolder
 from feedlens.sources.schemas import EVENT_KEY
@@ -23,6 +25,7 @@ _CONTACT_DAYS = """event_date date, user_id long, contact_id long, views long, l
     feed_rows long, sent long, received long, delivery int"""
 _EVENTS = "time timestamp, user_id long, post_id long, action string, event_date date"
 _DAYS = "event_date date, dau long, events long, views long, likes long, ctr double"
+_PROFILES = "user_id long, os string, gender int, age int"
 _POINTS = "metric string, slot timestamp, value double"
 _VERDICTS = f"{_POINTS}, down double, up double, is_alert boolean, day date"
 
@@ -36,25 +39,13 @@ class UserDayStore:
 
     def __init__(self, folder: OutputFolder, name: str = "user_days"):
         self._contacts = folder.table(f"{name}_contacts", _CONTACT_DAYS, "event_date", "delivery")
-        self._merged = folder.location / f"{name}_deliveries"
         schema = delivered_user_days(self._contacts.read([])).schema
         self.user_days = folder.table(name, schema, "event_date")
 
-    def is_merged(self, delivery: int) -> bool:
-        return (self._merged / f"{delivery}.final").exists()
-
-    def merge(self, activity: DataFrame, delivery: int, is_final: bool = True) -> None:
-        """Take in rows in the layout of :func:`~feedlens.operators.user_days.activity`.
-
-        A delivery that isn't final may come again with more rows. Each is recorded with its days.
-        """
-        if self.is_merged(delivery):
-            return
-        counts = contact_days(activity).withColumn("delivery", F.lit(delivery))
-        days = self._contacts.replace_partitions(counts)
+    def merge(self, activity: DataFrame, delivery: int) -> None:
+        """Take in rows in the layout of :func:`~feedlens.operators.user_days.activity`."""
+        days = self._contacts.replace_days(contact_days(activity), ALL_TIME, delivery=delivery)
         self.user_days.replace_partitions(delivered_user_days(self._contacts.read(days)))
-        record = self._merged / f"{delivery}.{'final' if is_final else 'so_far'}"
-        record.write_text("\n".join(map(str, days)))
 
 
 class FeedFigureStore:
@@ -78,6 +69,16 @@ class FeedFigureStore:
         self.days.replace_partitions(figures.withColumn("ctr", ctr()))
 
 
+class ProfileStore:
+    """Every attribute set that each user has sent with."""
+
+    def __init__(self, folder: OutputFolder):
+        self.profiles = folder.table("sender_profiles", _PROFILES)
+
+    def merge(self, messages: DataFrame, batch: int) -> None:
+        self.profiles.append_new(sender_profiles(messages), self.profiles.schema.names)
+
+
 class VerdictStore:
     """One verdict per metric and closed slot, judged against the slots before it.
 

@@ -7,8 +7,8 @@ from feedlens.operators.frames import literal_rows
 from feedlens.operators.series import last_points
 from feedlens.periods import SLOT
 from feedlens.plans import monitoring
-from tests.datasets import browsing, write_tables
-from tests.support import assert_same, rows_of, single
+from tests.datasets import browsing, message, view, write_tables
+from tests.support import assert_matches_sql, assert_same, rows_of, single, sql_of
 
 CALM = [10, 12, 11, 13, 12, 14, 11, 12, 15, 13, 12]
 START = datetime(2022, 7, 3, 15)
@@ -77,6 +77,15 @@ def test_an_alert_is_published_once_with_its_chart(spark, tmp_path, output):
     assert [value for _, value in chart] == [*CALM, 40]
 
 
+@pytest.mark.parametrize("silent_slot", [None, 5])
+def test_reading_only_the_last_hours_never_changes_a_verdict(spark, tmp_path, silent_slot):
+    ages = [age for age in range(30) if age != silent_slot]
+    times = [SPIKE - age * SLOT for age in ages for _ in range(age * age % 23 + 1)]
+    feed, messages = [view(1, time) for time in times], [message(1, 2, time) for time in times]
+    data = write_tables(tmp_path, feed_actions=feed, message_actions=messages)
+    assert_matches_sql(monitoring.detect_anomaly(spark, data), sql_of("detect_anomaly"), data)
+
+
 def test_catching_up_publishes_only_what_the_monitor_missed(spark, tmp_path, output):
     data = traffic(tmp_path, browsing(1, 40, 0, SPIKE) + browsing(1, 90, 0, SPIKE + SLOT))
     options = {"run_time": SPIKE + 2 * SLOT, "output": output}

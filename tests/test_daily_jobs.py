@@ -61,6 +61,15 @@ def test_a_reload_mends_a_doubled_day_and_touches_no_other(spark, day_dir, outpu
     assert earlier_day and earlier_day < data_files(output)
 
 
+def test_remembered_profiles_give_the_same_slices(spark, day_dir, output):
+    slices.daily_slices(spark, day_dir, remember_profiles=True, output=output)
+    when_younger = message(1, 2, datetime(2020, 1, 1), age=18)
+    deliver(day_dir, "message_actions", [message(1, 2), when_younger])
+    remembered = slices.daily_slices(spark, day_dir, remember_profiles=True, output=output)
+    assert rows_of(remembered, *SLICE) == rows_of(slices.daily_slices(spark, day_dir), *SLICE)
+    assert rows_of(remembered, *SLICE) != LOADED
+
+
 def test_a_backfill_empties_days_that_have_lost_their_events(spark, day_dir, empty_dir, output):
     slices.daily_slices(spark, day_dir, output=output)
     period = Period.of_days(date(2022, 7, 1), YESTERDAY)

@@ -82,6 +82,14 @@ def test_a_slot_closes_exactly_when_its_grace_ends(spark, tmp_path, output):
     assert rows_of(spark.read.parquet(f"{output}/feed_rows_set_aside"), "user_id") == [(2,), (3,)]
 
 
+def test_a_backlog_can_be_taken_one_file_at_a_time(spark, tmp_path, output):
+    data = write_tables(tmp_path, feed_actions=[view(1), view(2)])
+    deliver(data, "feed_actions", [view(2), view(3)])
+    days = live.stream_feed_kpis(spark, data, files_per_batch=1, output=output)
+    assert rows_of(days, "dau", "events") == [(3, 3)]
+    assert Path(output, "progress/feed_kpis/commits/1").exists()
+
+
 def test_a_late_row_rewrites_only_its_own_day(spark, tmp_path, output):
     long_ago = NOON - timedelta(days=400)
     data = write_tables(tmp_path, feed_actions=[view(1, long_ago), view(1, NOON)])

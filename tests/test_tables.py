@@ -9,7 +9,7 @@ from feedlens.periods import Period
 from feedlens.plans import ingest, user_facts
 from feedlens.sinks.tables import OutputFolder, Table
 from feedlens.sources.schemas import SchemaMismatch
-from tests.datasets import deliver, message, write_tables
+from tests.datasets import deliver, message, view, write_tables
 from tests.support import data_files, rows_of
 
 SCHEMA = "day date, name string, value int"
@@ -99,3 +99,10 @@ def test_the_open_delivery_is_taken_in_again_as_it_grows(spark, tmp_path, output
         deliver(data, "message_actions", [message(1, 2, sent, ingested_at=arrival)])
         stored = user_facts.user_day_late_refresh(spark, data, **options).where("user_id = 1")
     assert rows_of(stored, "messages_sent", "users_sent", "last_delivery") == [(3, 1, 1)]
+
+
+def test_a_later_run_can_cut_the_open_delivery_in_two(spark, tmp_path, output):
+    data = write_tables(tmp_path, feed_actions=[view(1, datetime(2022, 7, d)) for d in (1, 2, 3)])
+    for days in ([date(2022, 7, 2)], [date(2022, 7, 3), date.max]):
+        stored = user_facts.user_day_late_refresh(spark, data, delivery_days=days, output=output)
+    assert rows_of(stored, "first_delivery", "views") == [(0, 1), (1, 1), (2, 1)]
