@@ -1,4 +1,4 @@
-"""User buckets that other systems can reproduce."""
+"""Hashes and bits: user buckets that other systems can reproduce, and members of bit sets."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,3 +25,8 @@ def hash_bucket(user_id: ColumnOrName, buckets: int = BUCKETS, id_bytes: int = 8
     signed = F.xxhash64(F.lit(_HASHES_TO_ZERO), low_bytes.cast(_ID_TYPES[id_bytes]))
     wrap = F.when(signed < 0, 2**64 % buckets).otherwise(0)
     return F.pmod(F.pmod(signed, buckets) + wrap, buckets).cast("int")
+
+
+def single_bit(position: Column) -> Column:
+    """The 64-bit integer in which only the bit at ``position`` modulo 64 is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), position.bitwiseAND(63).cast("int"))

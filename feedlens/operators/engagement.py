@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from feedlens.functions.metrics import ctr, is_like, is_view, round_ratio
 from feedlens.functions.times import event_date, month_start
 
-USER_DAY = ("day", "user_id")
+USER_DAY = ("user_id", "day")
 SEGMENT = ("os", "gender", "country", "source")
 FIGURES = (
     "dau",

@@ -5,12 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.functions.hashing import single_bit
 from feedlens.lineage import materialize_and_measure
 from feedlens.operators.frames import stacked
 
 BROADCAST_LIMIT_SETTING = "spark.feedlens.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
+_BYTES_PER_WORD = 24
+# A fuller bitmap would let over 40% of strangers through.
+_KEYS_PER_WORD = 32
+
 
 def _total_bytes(rows: DataFrame) -> Column:
     """Aggregates the size in memory of flat rows, text included."""
@@ -40,16 +45,28 @@ def filter_join(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str
     return rows.join(keys, [F.col(name).eqNullSafe(F.col(f"other_{name}")) for name in key], how)
 
 
+def _screened(known: DataFrame, keys: DataFrame) -> DataFrame:
+    """``known`` without most rows that match no key, if a bitmap within the limit can tell that.
+
+    Each key sets two bits of one word, by its hash. A row whose bits aren't both set is no match.
+    """
+    words = _broadcast_limit(keys.sparkSession) // _BYTES_PER_WORD
+    if words < 1 or keys.count() > words * _KEYS_PER_WORD:
+        return known
+    hashed = F.xxhash64(*keys.columns)
+    word = F.shiftrightunsigned(hashed, 12) % words
+    bits = single_bit(hashed).bitwiseOR(single_bit(F.shiftright(hashed, 6)))
+    bitmap = keys.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+    may_match = (word == F.col("word")) & (F.col("bits").bitwiseAND(bits) == bits)
+    return known.join(F.broadcast(bitmap), may_match, "semi")
+
+
 def unknown_keys(keys: DataFrame, known: DataFrame) -> DataFrame:
     """The distinct rows of ``keys`` that ``known`` lacks, nulls being equal. Reads keys repeatedly.
 
-    One aggregation over both sides finds them, and collapses copies before the shuffle. When the
-    keys prove few, their hashes filter ``known`` as it is scanned, so hardly any of it is shuffled.
+    One aggregation over both sides finds them, and collapses copies before the shuffle.
     """
-    known, fingerprint = known.select(*keys.columns), F.xxhash64(*keys.columns)
-    wanted = keys.select(fingerprint.alias("fingerprint"))
-    if wanted.agg(_total_bytes(wanted)).first()[0] <= _broadcast_limit(keys.sparkSession):
-        known = known.join(F.broadcast(wanted), fingerprint == F.col("fingerprint"), "semi")
+    known = _screened(known.select(*keys.columns), keys)
     return (
         stacked(keys, known.withColumn("is_known", F.lit(True)))
         .groupBy(*keys.columns)

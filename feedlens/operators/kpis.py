@@ -10,6 +10,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlens.functions.hashing import single_bit
 from feedlens.functions.metrics import action_counts, ctr, is_like, is_view, totals
 from feedlens.functions.times import day_start, event_date, month_start, shifted, utc_date
 from feedlens.operators.engagement import segment_conditions
@@ -105,11 +106,10 @@ def monthly_figures(events: DataFrame, by: Sequence[str]) -> DataFrame:
     A user's active days are kept as the bits of one integer, which saves a shuffle of user-days.
     """
     day = utc_date("time")
-    day_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.dayofmonth(day))
     return (
         events.groupBy(month_start(day).alias("month"), *by, "user_id")
         .agg(
-            F.bit_count(F.bit_or(day_bit)).alias("user_days"),
+            F.bit_count(F.bit_or(single_bit(F.dayofmonth(day)))).alias("user_days"),
             *action_counts(),
             F.count_if("is_message").alias("messages"),
         )

@@ -48,7 +48,7 @@ def running(
     earlier = (Window.unboundedPreceding, -1)
     group = Window.partitionBy(*by)
     earlier_blocks = group.orderBy("_block").rowsBetween(*earlier)
-    earlier_in_block = Window.partitionBy(*by, "_block").orderBy(*order).rowsBetween(*earlier)
+    earlier_in_block = Window.partitionBy("_block", *by).orderBy(*order).rowsBetween(*earlier)
 
     blocked = rows.withColumn("_block", block)
     carried = (
@@ -66,7 +66,7 @@ def running(
         f"{name}_before": combine(f"{name}_before", aggregate(column).over(earlier_in_block))
         for name, column in columns.items()
     }
-    return blocked.join(carried, [*by, "_block"]).withColumns(before).drop("_block")
+    return blocked.join(carried, ["_block", *by]).withColumns(before).drop("_block")
 
 
 def cumulative_counts(values: DataFrame, by: Sequence[str], **counts: Column) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.functions.metrics import totals
 from feedlens.functions.times import event_date
 from feedlens.lineage import materialize
 from feedlens.operators.frames import by_dimension, stacked
@@ -19,9 +20,19 @@ def sender_profiles(messages: DataFrame) -> DataFrame:
     return messages.select("user_id", *PROFILE).distinct()
 
 
-def greatest_attributes(names: Sequence[str], prefix: str = "") -> list[Column]:
-    """Aggregates that settle on one known value per attribute, whatever the order of the rows."""
-    return [F.max(name).alias(f"{prefix}{name}") for name in names]
+def greatest_attributes(
+    rows: DataFrame, key: Sequence[str], attributes: Sequence[str], counts: Sequence[Column] = ()
+) -> DataFrame:
+    """Per key, the greatest known value of each attribute, and any counts over the rows.
+
+    Spark finds the greatest text by sorting, so rows with equal texts are first merged by hashing.
+    """
+    texts = [name for name, kind in rows.select(*attributes).dtypes if kind == "string"]
+    greatest = {name: F.max(name).alias(name) for name in attributes}
+    numbers = [aggregate for name, aggregate in greatest.items() if name not in texts]
+    merged = rows.groupBy(*key, *texts).agg(*numbers, *counts)
+    count_names = merged.drop(*key, *attributes).columns
+    return merged.groupBy(*key).agg(*greatest.values(), *totals(*count_names))
 
 
 def latest_profiles(events: DataFrame) -> DataFrame:

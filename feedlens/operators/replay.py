@@ -67,7 +67,7 @@ def counts_as_seen(
     ``visible_at``. ``counts`` names the conditions to count. Keys with nothing seen get no row.
     """
     key = ["day", *by]
-    is_new = F.col("seen_from") == F.min("seen_from").over(Window.partitionBy(*key, "user_id"))
+    is_new = F.col("seen_from") == F.min("seen_from").over(Window.partitionBy("user_id", *key))
     so_far = Window.partitionBy(*key).orderBy("seen_from")
     versions = (
         _with_first_reading(events, readings)

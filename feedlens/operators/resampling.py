@@ -3,21 +3,25 @@
 Every random number follows from the seed and from the keys of the row that needs it. Results are
 therefore the same however the input is ordered or split, and a retried task repeats itself.
 Units are read more than once, so they should be materialized.
+
+The functions that run inside tasks are nested ones, which Spark ships along with the task, so
+executors need NumPy and pandas but no copy of this library.
 """
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from feedlens.functions.distributions import SIGNIFICANCE_LEVEL, rejects
-from feedlens.functions.metrics import ctr
+from feedlens.functions.metrics import ctr, totals
 from feedlens.operators.joins import lookup
 from feedlens.operators.ordering import numbered
-from feedlens.operators.significance import welch_test
+from feedlens.operators.significance import welch_test_of_parts
 from feedlens.operators.units import ARMS, in_arm
 
 PAIR_DRAWS = 10_000
@@ -25,6 +29,11 @@ SUBSAMPLE_SIZE = 500
 SUBSAMPLE_TESTS = 10_000
 BOOTSTRAP_REPLICATES = 2_000
 
+_UNITS_PER_BLOCK = 200_000
+_REPLICATES_PER_RUN = 250
+
+_Frames = Iterator[pd.DataFrame]
+
 
 def _repeated(rows: DataFrame, name: str, times: int) -> DataFrame:
     if times < 1:
@@ -37,15 +46,18 @@ def _on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
 
-def _with_arrays(rows: DataFrame, keep: Sequence[str], *names: str) -> StructType:
-    arrays = [StructField(name, ArrayType(LongType())) for name in names]
-    return StructType([*(rows.schema[name] for name in keep), *arrays])
+def _row_seed(seed: int, *keys: str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 1)
+
+
+def _schema(rows: DataFrame, kept: Sequence[str], added: str) -> StructType:
+    return StructType([*(rows.schema[name] for name in kept), *StructType.fromDDL(added)])
 
 
 def draw_with_replacement(units: DataFrame, by: Sequence[str], draws: int, seed: int) -> DataFrame:
     """``draws`` independent, uniform picks from each population, numbered by ``draw``."""
     populations = units.groupBy(*by).agg(F.count("*").alias("population"))
-    index = F.pmod(F.xxhash64(F.lit(seed), *by, "draw"), F.col("population"))
+    index = _row_seed(seed, *by, "draw") % F.col("population")
     picks = _repeated(populations, "draw", draws).select(*by, "draw", index.alias("index"))
     return numbered(units, by, "user_id").join(lookup(picks), [*by, "index"]).drop("index")
 
@@ -61,22 +73,18 @@ def draw_without_replacement(
     """
     keep = [*by, "replicate"]
 
-    def draw_indexes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows_per_output = 256
-        for batch in batches:
-            for start in range(0, batch.num_rows, rows_per_output):
-                part = batch.slice(start, rows_per_output)
-                wanted = (part[name].to_pylist() for name in ("seed", "population", "sample_size"))
-                indexes = [
-                    np.random.default_rng(row_seed % 2**64).choice(population, size, replace=False)
-                    for row_seed, population, size in zip(*wanted)
-                ]
-                yield part.select(keep).append_column("indexes", pa.array(indexes))
+    def draw_indexes(frames: _Frames) -> _Frames:
+        for frame in frames:
+            indexes = [
+                np.random.default_rng(start).choice(population, size, replace=False)
+                for start, population, size in zip(frame.seed, frame.population, frame.sample_size)
+            ]
+            yield frame[keep].assign(indexes=indexes)
 
     orders = _repeated(quotas.where(F.col("sample_size") > 0), "replicate", replicates)
-    orders = _on_all_cores(orders.withColumn("seed", F.xxhash64(F.lit(seed), *keep)))
     return (
-        orders.mapInArrow(draw_indexes, _with_arrays(orders, keep, "indexes"))
+        _on_all_cores(orders.withColumn("seed", _row_seed(seed, *keep)))
+        .mapInPandas(draw_indexes, _schema(orders, keep, "indexes array<long>"))
         .select(*keep, F.posexplode("indexes").alias("position", "index"))
         .withColumn("position", F.col("position") + 1)
         .join(lookup(numbered(units, by, "user_id")), [*by, "index"])
@@ -91,22 +99,77 @@ def arm_sizes(units: DataFrame, by: Sequence[str], sample_size: int = SUBSAMPLE_
     return sizes.withColumn("sample_size", size.cast("int"))
 
 
+def _arm_quotas(sizes: DataFrame, by: Sequence[str]) -> DataFrame:
+    populations = [F.col(f"n_{arm}").alias(arm) for arm in ARMS]
+    return sizes.unpivot([*by, "sample_size"], populations, "arm", "population")
+
+
 def subsample_arms(
     units: DataFrame, by: Sequence[str], sizes: DataFrame, replicates: int, seed: int
 ) -> DataFrame:
     """Repeated subsamples of both arms of each comparison, as large as :func:`arm_sizes` says."""
-    populations = [F.col(f"n_{arm}").alias(arm) for arm in ARMS]
-    quotas = sizes.unpivot([*by, "sample_size"], populations, "arm", "population")
-    return draw_without_replacement(units, [*by, "arm"], quotas, replicates, seed)
+    return draw_without_replacement(units, [*by, "arm"], _arm_quotas(sizes, by), replicates, seed)
+
+
+def _value_blocks(units: DataFrame, value: str, by: Sequence[str], quotas: DataFrame) -> DataFrame:
+    """Each population cut into ``blocks`` arrays of ``numbers``, of bounded length, by user hash.
+
+    ``offset`` is the index in the whole population at which a block starts.
+    """
+    key = [*by, "block"]
+    quotas = quotas.withColumn("blocks", F.ceil(F.col("population") / _UNITS_PER_BLOCK))
+    blocked = units.join(lookup(quotas), list(by))
+    blocked = blocked.withColumn("block", F.pmod(F.xxhash64("user_id"), "blocks"))
+    offset = F.sum("count").over(Window.partitionBy(*by).orderBy("block")) - F.col("count")
+    layout = blocked.groupBy(*quotas.columns, "block").count().withColumn("offset", offset)
+    numbers = F.sort_array(F.collect_list(F.col(value).cast("double"))).alias("numbers")
+    return blocked.groupBy(*key).agg(numbers).join(layout, key)
+
+
+def subsample_summaries(
+    units: DataFrame, value: str, by: Sequence[str], quotas: DataFrame, replicates: int, seed: int
+) -> DataFrame:
+    """Subsamples like those of :func:`draw_without_replacement`, of a value that is never null.
+
+    The drawn rows are never listed. Every block of a population makes the same draw of indexes for
+    a replicate, and gives one summary row for the part of the sample that falls into it.
+    """
+    figures = "replicate int, count long, mean double, var double, min double, max double"
+
+    def summaries(block: dict, first: int) -> pd.DataFrame:
+        generator, numbers = np.random.default_rng([block["seed"], first]), block["numbers"]
+        run = range(first, min(first + _REPLICATES_PER_RUN, replicates + 1))
+        draw = partial(generator.choice, block["population"], block["sample_size"], replace=False)
+        indexes = np.array([draw(shuffle=False) for _ in run]) - block["offset"]
+        is_here = (indexes >= 0) & (indexes < len(numbers))
+        parts = pd.Series(numbers[indexes[is_here]]).groupby(first + is_here.nonzero()[0])
+        summary = parts.agg(["count", "mean", "var", "min", "max"]).reset_index(names="replicate")
+        return summary.assign(**{name: block[name] for name in by})
+
+    def summarize(frames: _Frames) -> _Frames:
+        runs = range(1, replicates + 1, _REPLICATES_PER_RUN)
+        for frame in frames:
+            for block in frame.to_dict("records"):
+                for first in runs[block["copy"] - 1 :: block["copies"]]:
+                    yield summaries(block, first)
+
+    # While there are fewer blocks than cores, copies of a block share out the replicates.
+    copies = F.ceil(units.sparkSession.sparkContext.defaultParallelism / F.col("blocks"))
+    blocks = (
+        _value_blocks(units, value, by, quotas)
+        .withColumns({"seed": _row_seed(seed, *by), "copies": copies})
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    )
+    return _on_all_cores(blocks).mapInPandas(summarize, _schema(units, by, figures))
 
 
 def subsample_tests(
     units: DataFrame, value: str, by: Sequence[str], sizes: DataFrame, replicates: int, seed: int
 ) -> DataFrame:
     """Welch's test on each replicate's subsamples; no rows where those are too small to test."""
-    values = units.select(*by, "arm", "user_id", value)
-    samples = subsample_arms(values, by, sizes.where(F.col("sample_size") >= 2), replicates, seed)
-    return welch_test(samples, value, [*by, "replicate"])
+    quotas = _arm_quotas(sizes.where(F.col("sample_size") >= 2), by)
+    parts = subsample_summaries(units, value, [*by, "arm"], quotas, replicates, seed)
+    return welch_test_of_parts(parts, [*by, "replicate"])
 
 
 def rejection_rate(
@@ -140,32 +203,28 @@ def bootstrap_ctr(units: DataFrame, by: Sequence[str], replicates: int, seed: in
     Poisson(k) draw. Drawing that instead gives exactly the same distribution, at a cost that grows
     with the number of distinct counts rather than with the number of users.
     """
-    by = list(by)
-
-    def weighted_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums, sample_rows = {}, {}
-            for row, cell in enumerate(batch.to_pylist()):
-                group = tuple(cell[name] for name in by)
-                generator = np.random.default_rng(cell["seed"] % 2**64)
-                weights = generator.poisson(cell["units"], replicates)
-                sums[group] = sums.get(group, 0) + np.outer([cell["views"], cell["likes"]], weights)
-                sample_rows[group] = row
-            for group, (views, likes) in sums.items():
-                keys = batch.select(by).slice(sample_rows[group], 1)
-                yield keys.append_column("views", pa.array([views])).append_column(
-                    "likes", pa.array([likes])
-                )
-
-    cells = _on_all_cores(
+    sums = ("weighted_views", "weighted_likes")
+
+    def weighted_sums(frames: _Frames) -> _Frames:
+        for frame in frames:
+            for group, cells in frame.groupby(list(by)):
+                weighted = np.zeros((2, replicates), np.int64)
+                for cell in cells.itertuples():
+                    weights = np.random.default_rng(cell.seed).poisson(cell.units, replicates)
+                    weighted += np.outer([cell.views, cell.likes], weights)
+                columns = zip([*by, *sums], [*group, *weighted])
+                yield pd.DataFrame(dict(columns, replicate=range(1, replicates + 1)))
+
+    cells = (
         units.groupBy(*by, "views", "likes")
         .agg(F.count("*").alias("units"))
-        .withColumn("seed", F.xxhash64(F.lit(seed), *by, "views", "likes"))
+        .withColumn("seed", _row_seed(seed, *by, "views", "likes"))
     )
+    schema = _schema(units, by, "weighted_views long, weighted_likes long, replicate int")
     return (
-        cells.mapInArrow(weighted_sums, _with_arrays(cells, by, "views", "likes"))
-        .select(*by, F.posexplode(F.arrays_zip("views", "likes")).alias("offset", "sums"))
-        .groupBy(*by, (F.col("offset") + 1).alias("replicate"))
-        .agg(*(F.sum(f"sums.{name}").alias(f"weighted_{name}") for name in ("views", "likes")))
+        _on_all_cores(cells)
+        .mapInPandas(weighted_sums, schema)
+        .groupBy(*by, "replicate")
+        .agg(*totals(*sums))
         .withColumn("ctr", ctr("weighted_likes", "weighted_views"))
     )

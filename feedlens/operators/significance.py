@@ -4,7 +4,7 @@ Two-sample tests take rows with an ``arm`` and a value, skip null values and giv
 comparison named by ``by``. A result that is undefined is null.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,6 +59,29 @@ def welch_test(
     return _with_welch(rows.groupBy(*by).agg(*moments, *also))
 
 
+def welch_test_of_parts(parts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Welch's test on samples that are known only by summaries of their parts.
+
+    A part has the ``count``, ``mean``, sample variance ``var``, ``min`` and ``max`` of its values.
+    """
+
+    def merged(arm: str) -> list[Column]:
+        def of_arm(aggregate: Callable[[Column], Column], value: Column) -> Column:
+            return aggregate(F.when(in_arm(arm), value))
+
+        n, first, second = (of_arm(F.sum, F.col("count") * F.col("mean") ** k) for k in range(3))
+        within_parts = of_arm(F.sum, (F.col("count") - 1) * F.zeroifnull("var"))
+        between_parts = F.greatest(second - first**2 / n, F.lit(0.0))
+        varies = (of_arm(F.min, F.col("min")) < of_arm(F.max, F.col("max"))).cast("double")
+        return [
+            n.cast("long").alias(f"n_{arm}"),
+            (first / n).alias(f"mean_{arm}"),
+            (F.try_divide(within_parts + between_parts, n - 1) * varies).alias(f"var_{arm}"),
+        ]
+
+    return _with_welch(parts.groupBy(*by).agg(*merged("a"), *merged("b")))
+
+
 def welch_test_between_groups(rows: DataFrame, value: str) -> DataFrame:
     """Welch's test of every ``exp_group`` against each greater one, from one summary per group."""
     summaries = (

@@ -17,6 +17,7 @@ from feedlens.operators.kpis import both_logs
 from feedlens.operators.profiles import PROFILE
 from feedlens.operators.rollups import people_by_subset
 from feedlens.operators.user_days import (
+    BY_USER_DAY,
     USER_DAY,
     feed_user_days,
     is_receiver,
@@ -51,7 +52,7 @@ def paired_slices(feed: DataFrame, messages: DataFrame, profiles: DataFrame) ->
     profiles = materialize(profiles)
     partners = profiles.groupBy("user_id").agg(F.count("*").alias("partners"))
     messaging = two_sided(message_user_days(messages)).join(partners, "user_id")
-    rows = feed_user_days(feed).join(messaging, list(USER_DAY), "full")
+    rows = feed_user_days(feed).join(messaging, list(BY_USER_DAY), "full")
     labelled = by_dimension(materialize(rows), PROFILE)
 
     weight = F.nvl("partners", F.lit(1))
@@ -88,10 +89,10 @@ def repaired_slices(slices: DataFrame) -> DataFrame:
 
 def message_losses(feed: DataFrame, message_days: DataFrame) -> DataFrame:
     """Per day, what the load's both-directions rule and the report's feed-only rule leave out."""
-    feed_users = feed.select(event_date(), "user_id").distinct().withColumn("in_feed", F.lit(True))
+    feed_users = feed.select("user_id", event_date()).distinct().withColumn("in_feed", F.lit(True))
     sender, receiver, no_feed = is_sender(), is_receiver(), F.col("in_feed").isNull()
     return (
-        message_days.join(feed_users, list(USER_DAY), "left")
+        message_days.join(feed_users, list(BY_USER_DAY), "left")
         .groupBy("event_date")
         .agg(
             F.sum("message_rows").alias("messages"),

@@ -167,7 +167,7 @@ def segment_units(feed: DataFrame, dimensions: Sequence[str]) -> DataFrame:
 
 def cumulative_units(feed: DataFrame, until: date) -> DataFrame:
     """Every unit's counts so far, for each ``through_date`` from its first day up to ``until``."""
-    history = Window.partitionBy("exp_group", "user_id").orderBy("event_date")
+    history = Window.partitionBy("user_id", "exp_group").orderBy("event_date")
     holds_until = F.nvl(F.date_sub(F.lead("event_date").over(history), 1), F.lit(until))
     return (
         feed.groupBy("exp_group", "user_id", event_date())

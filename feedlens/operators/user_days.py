@@ -10,11 +10,13 @@ from feedlens.functions.times import event_date
 from feedlens.lineage import materialize_and_measure
 from feedlens.operators.frames import stacked
 from feedlens.operators.joins import lookup
-from feedlens.operators.profiles import PROFILE, greatest_attributes, sender_profiles
+from feedlens.operators.profiles import PROFILE, greatest_attributes
 from feedlens.periods import date_literal
 from feedlens.sources.schemas import FEED_MEASURES, MEASURES, MESSAGE_MEASURES
 
 USER_DAY = ("event_date", "user_id")
+# The same key for joins, whose sorts are fastest when the first column tells most rows apart.
+BY_USER_DAY = ("user_id", "event_date")
 
 
 def feed_activity(feed: DataFrame) -> DataFrame:
@@ -124,7 +126,7 @@ def message_user_days(messages: DataFrame) -> DataFrame:
     ``message_rows`` also counts a user's messages that have no receiver.
     """
     contacts = message_activity(messages).groupBy(*USER_DAY, "contact_id").agg(*_per_contact())
-    return contacts.groupBy(*USER_DAY).agg(*_over_contacts())
+    return contacts.groupBy(*BY_USER_DAY).agg(*_over_contacts())
 
 
 def message_user_periods(messages: DataFrame, periods: DataFrame) -> DataFrame:
@@ -174,17 +176,25 @@ def with_profiles(
     return two_sided(message_days).join(profiles, "user_id")
 
 
+def _as_senders(rows: DataFrame) -> DataFrame:
+    return rows.withColumnsRenamed({name: f"sender_{name}" for name in PROFILE})
+
+
+def _filled_in(joined: DataFrame) -> DataFrame:
+    """Takes unknown attributes from the sender's, and counts absent measures as 0."""
+    return joined.select(
+        *USER_DAY,
+        *(F.nvl(name, f"sender_{name}").alias(name) for name in PROFILE),
+        *(F.zeroifnull(name).alias(name) for name in MEASURES),
+    )
+
+
 def paired_user_days(feed_days: DataFrame, message_days: DataFrame) -> DataFrame:
     """Full join of the two sides on day and user; a known feed attribute wins over the other.
 
     Attributes aren't part of the join, so a user with several attribute sets counts repeatedly.
     """
-    sender = message_days.withColumnsRenamed({name: f"sender_{name}" for name in PROFILE})
-    return feed_days.join(sender, list(USER_DAY), "full").select(
-        *USER_DAY,
-        *(F.nvl(name, f"sender_{name}").alias(name) for name in PROFILE),
-        *(F.nvl(name, F.lit(0)).alias(name) for name in MEASURES),
-    )
+    return _filled_in(feed_days.join(_as_senders(message_days), list(BY_USER_DAY), "full"))
 
 
 def single_user_days(feed: DataFrame, messages: DataFrame, all_messages: DataFrame) -> DataFrame:
@@ -193,18 +203,8 @@ def single_user_days(feed: DataFrame, messages: DataFrame, all_messages: DataFra
     An attribute is the greatest that the user showed in the feed that day, or else in
     ``all_messages``.
     """
-    feed_days = (
-        feed_user_days(feed)
-        .groupBy(*USER_DAY)
-        .agg(*totals(*FEED_MEASURES), *greatest_attributes(PROFILE))
-    )
-    senders = sender_profiles(all_messages).groupBy("user_id")
-    return (
-        feed_days.join(message_user_days(messages), list(USER_DAY), "full")
-        .join(senders.agg(*greatest_attributes(PROFILE, "sender_")), "user_id", "left")
-        .select(
-            *USER_DAY,
-            *(F.nvl(name, f"sender_{name}").alias(name) for name in PROFILE),
-            *(F.nvl(name, F.lit(0)).alias(name) for name in MEASURES),
-        )
-    )
+    key = list(BY_USER_DAY)
+    feed_days = greatest_attributes(feed.select("*", event_date()), key, PROFILE, action_counts())
+    senders = _as_senders(greatest_attributes(all_messages, ["user_id"], PROFILE))
+    both_sides = feed_days.join(message_user_days(messages), key, "full")
+    return _filled_in(both_sides.join(senders, "user_id", "left"))

@@ -38,12 +38,8 @@ def sample_ratio_check(
 
 def split_balance(spark: SparkSession, data_dir: str, *, period: Period = AA_WEEK) -> DataFrame:
     """Whether the groups had the same make-up by each attribute before any treatment."""
-    units = (
-        read_feed(spark, data_dir, period)
-        .where(F.col("exp_group").isNotNull())
-        .groupBy("user_id", "exp_group")
-        .agg(*greatest_attributes(ATTRIBUTES))
-    )
+    feed = read_feed(spark, data_dir, period).where(F.col("exp_group").isNotNull())
+    units = greatest_attributes(feed, ["user_id", "exp_group"], ATTRIBUTES)
     categories = by_dimension(units, ATTRIBUTES).withColumnRenamed("dimension", "attribute")
     return independence_test(categories, ["attribute"], "exp_group", "dimension_value")
 

@@ -115,7 +115,9 @@ def test_subsamples_are_distinct_uniform_and_independent(spark, data):
         assert_averages([len(a & b) for a, b in pairwise(samples)], 500**2 / len(population))
 
 
-def test_subsample_tests_spread_as_sampling_theory_says(spark, data):
+@pytest.mark.parametrize("units_per_block", [100, 10_000])
+def test_subsample_tests_spread_as_sampling_theory_says(spark, data, units_per_block, monkeypatch):
+    monkeypatch.setattr("feedlens.operators.resampling._UNITS_PER_BLOCK", units_per_block)
     tests = table_of(resampling.aa_pvalues(spark, data))
     assert sorted(tests.replicate) == list(range(1, 10_001)) and set(tests.n) == {500}
     for arm, group in (("a", 2), ("b", 3)):

@@ -8,7 +8,8 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from feedlens.operators import significance
+from feedlens.lineage import materialize
+from feedlens.operators import resampling, significance
 from feedlens.operators.frames import literal_rows
 from feedlens.operators.histograms import histogram
 from feedlens.operators.ordering import exact_quantiles, numbered
@@ -69,6 +70,16 @@ def test_t_is_undefined_for_tiny_or_constant_arms(spark, a, b):
     assert picked(result, "t", "dof", "p_value") == [None] * 3
 
 
+@pytest.mark.parametrize("a", [[0.1, 0.5, 3.0, 0.0, 0.0, 0.2, 0.9], [0.1] * 7])
+def test_a_subsample_of_everyone_gives_the_plain_test(spark, monkeypatch, a):
+    monkeypatch.setattr(resampling, "_UNITS_PER_BLOCK", 2)
+    units = arms(spark, a, [0.7] * 7).withColumn("user_id", F.monotonically_increasing_id())
+    sizes = literal_rows(spark, [(7, 7, 7)], "n_a long, n_b long, sample_size int")
+    sampled = resampling.subsample_tests(materialize(units), "value", [], sizes, 1, seed=1)
+    plain = significance.welch_test(units, "value")
+    assert_same(rows_of(sampled.drop("replicate")), rows_of(plain))
+
+
 def test_ranks_say_nothing_when_all_values_tie(spark):
     result = single(significance.mann_whitney_test(arms(spark, [1, 1], [1, 1, 1]), "value"))
     assert picked(result, "u", "z", "p_value") == [3, None, None]
