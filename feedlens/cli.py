@@ -14,6 +14,7 @@ from feedlens.operators.bands import BandRule
 from feedlens.periods import Period, as_utc
 from feedlens.plans.catalog import JOBS
 from feedlens.session import build_session
+from feedlens.sources.tables import check_data_folder
 
 _PARAMETER_TYPES = {"text": str, "int": int, "float": float, "date": date.fromisoformat}
 
@@ -116,6 +117,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.get("parameters"):
         options["parameters"] = dict(options["parameters"])
     spark = build_session(f"feedlens {job}", master)
+    check_data_folder(spark, data)
     result = JOBS[job](spark, data, **options)
     if save:
         result.write.parquet(save)

@@ -8,3 +8,8 @@ ColumnOrName = Column | str
 
 def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
+
+
+def quoted(name: str) -> str:
+    """A name as a Spark identifier, whatever characters it contains."""
+    return "`" + name.replace("`", "``") + "`"

@@ -126,28 +126,25 @@ def figures_by_stage(events: DataFrame, stages: Mapping[str, timedelta | None])
     """
     sent = F.col("is_message")
     kinds = {"feed_rows": ~sent, "views": is_view(), "likes": is_like(), "messages": sent}
-    per_user, per_day = [], []
-    for number, (stage, wait) in enumerate(stages.items()):
+
+    def counts_at(stage: str, wait: timedelta | None) -> Column:
         seen = F.lit(True)
         if wait is not None:
             seen = F.col("ingested_at") < shifted(day_start(utc_date("time")), DAY + wait)
-        counts = {kind: f"{kind}_{number}" for kind in kinds}
-        per_user += [F.count_if(seen & kinds[kind]).alias(name) for kind, name in counts.items()]
-        per_day.append(
-            F.struct(
-                F.lit(stage).alias("stage"),
-                F.count_if(F.col(counts["feed_rows"]) > 0).alias("dau"),
-                *(F.sum(counts[name]).alias(name) for name in FEED_MEASURES),
-                F.count_if(F.col(counts["messages"]) > 0).alias("message_users"),
-                F.sum(counts["messages"]).alias("messages"),
-            )
-        )
+        counts = [F.count_if(seen & kind).alias(name) for name, kind in kinds.items()]
+        return F.struct(F.lit(stage).alias("stage"), *counts)
+
     return (
         events.groupBy(event_date(), "user_id")
-        .agg(*per_user)
-        .groupBy("event_date")
-        .agg(F.array(*per_day).alias("stages"))
+        .agg(F.array(*(counts_at(stage, wait) for stage, wait in stages.items())).alias("stages"))
         .select("event_date", F.inline("stages"))
+        .groupBy("event_date", "stage")
+        .agg(
+            F.count_if(F.col("feed_rows") > 0).alias("dau"),
+            *totals(*FEED_MEASURES),
+            F.count_if(F.col("messages") > 0).alias("message_users"),
+            *totals("messages"),
+        )
         .withColumn("ctr", ctr())
     )
 

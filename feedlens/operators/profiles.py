@@ -65,6 +65,8 @@ def conflicts(events: DataFrame) -> DataFrame:
 
     key = ["user_id", "dimension"]
     per_value = ~F.col("is_day")
+    value_rows = F.when(per_value, F.col("rows"))
+    # A cell is a value on a day. Cells are summed per value and counted per day in one pass.
     return (
         by_dimension(days.join(suspects, "user_id", "semi"), ATTRIBUTES)
         .groupBy(*key, "dimension_value", "event_date")
@@ -81,7 +83,7 @@ def conflicts(events: DataFrame) -> DataFrame:
         .agg(
             F.count_if(per_value).alias("value_count"),
             F.bool_or(per_value & F.col("dimension_value").isNull()).alias("has_null"),
-            (F.sum(rows := F.when(per_value, F.col("rows"))) - F.max(rows)).alias("minority_rows"),
+            (F.sum(value_rows) - F.max(value_rows)).alias("minority_rows"),
             F.count_if(F.col("is_day") & (F.col("cells") > 1)).alias("conflict_days"),
         )
         .where(F.col("value_count") > 1)

@@ -31,24 +31,31 @@ _LAST_CELL = 2 * (DAY // SLOT)
 def _cell(moment: Column | str) -> Column:
     """The quarter-hour, counted from the start of ``day``, that narrows a search among readings."""
     offset = steps_since_epoch(moment, SLOT) - steps_since_epoch(day_start("day"), SLOT)
-    return F.least(F.greatest(offset, F.lit(0)), F.lit(_LAST_CELL))
+    return F.least(F.greatest(offset, F.lit(0)), F.lit(_LAST_CELL)).cast("int")
 
 
-def _with_first_reading(events: DataFrame, readings: DataFrame) -> DataFrame:
-    """Adds ``seen_from``, the first reading of an event's day that it was visible to."""
-    previous = F.lag("seen_from").over(Window.partitionBy("day").orderBy("seen_from"))
+def _in_turn(readings: DataFrame) -> DataFrame:
+    """Adds ``turn``, which numbers the moments at which a day is read, and its ``last_turn``."""
+    day = Window.partitionBy("day")
+    numbered = readings.withColumn("turn", F.dense_rank().over(day.orderBy("started_at")))
+    return numbered.withColumn("last_turn", F.max("turn").over(day))
+
+
+def _with_first_turn(events: DataFrame, turns: DataFrame) -> DataFrame:
+    """Adds the first ``turn`` of an event's day that it was visible to; drops it if none was."""
+    previous = F.lag("started_at").over(Window.partitionBy("day").orderBy("started_at"))
     waits = (
-        readings.select("day", F.col("started_at").alias("seen_from"))
+        turns.select("day", "started_at", "turn", "last_turn")
         .distinct()
         .withColumn("previous", previous)
-        .withColumn("cell", F.explode(F.sequence(_cell("previous"), _cell("seen_from"))))
+        .withColumn("cell", F.explode(F.sequence(_cell("previous"), _cell("started_at"))))
     )
     visible_at = F.col("visible_at")
     return (
         events.withColumn("cell", _cell(visible_at))
         .join(lookup(waits), ["day", "cell"])
         .where(F.col("previous").isNull() | (F.col("previous") < visible_at))
-        .where(visible_at <= F.col("seen_from"))
+        .where(visible_at <= F.col("started_at"))
     )
 
 
@@ -66,29 +73,22 @@ def counts_as_seen(
     A reading looks at one ``day`` at ``started_at``. An event has a ``day``, a ``user_id`` and
     ``visible_at``. ``counts`` names the conditions to count. Keys with nothing seen get no row.
     """
-    key = ["day", *by]
-    is_new = F.col("seen_from") == F.min("seen_from").over(Window.partitionBy("user_id", *key))
-    so_far = Window.partitionBy(*key).orderBy("seen_from")
-    versions = (
-        _with_first_reading(events, readings)
-        .groupBy(*key, "user_id", "seen_from")
+    key, turns, turn = ["day", *by], _in_turn(readings), F.col("turn")
+    is_new = turn == F.min(turn).over(Window.partitionBy("user_id", *key))
+    so_far = Window.partitionBy(*key).orderBy(turn)
+    running_totals = {name: F.sum(name).over(so_far) for name in ("users", *counts)}
+    unchanged_until = F.nvl(F.lead(turn).over(so_far) - 1, "last_turn")
+    return (
+        _with_first_turn(events, turns)
+        .groupBy(*key, "user_id", "turn", "last_turn")
         .agg(*(F.count_if(condition).alias(name) for name, condition in counts.items()))
         .withColumn("users", is_new.cast("long"))
-        .groupBy(*key, "seen_from")
+        .groupBy(*key, "turn", "last_turn")
         .agg(*totals("users", *counts))
-        .withColumns(
-            {
-                **{name: F.sum(name).over(so_far) for name in ("users", *counts)},
-                "seen_until": F.lead("seen_from").over(so_far),
-            }
-        )
-    )
-    started_at = F.col("started_at")
-    return (
-        versions.join(lookup(readings), "day")
-        .where(F.col("seen_from") <= started_at)
-        .where(F.col("seen_until").isNull() | (started_at < F.col("seen_until")))
-        .drop("seen_from", "seen_until")
+        .withColumns({**running_totals, "last_turn": unchanged_until})
+        .withColumn("turn", F.explode(F.sequence("turn", "last_turn")))
+        .join(lookup(turns.drop("last_turn")), ["day", "turn"])
+        .drop("turn", "last_turn")
     )
 
 

@@ -1,5 +1,7 @@
 """Whole analyses of one experiment. Each scans the log once, and a rerun replaces its tables."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +43,7 @@ from feedlens.threads import concurrently
 _GROUP = ("exp_group", "arm")
 _PER_USER = ("ctr", "smoothed")
 _TESTED = (*_PER_USER, "bucket")
+_P_VALUE_BINS = 20
 
 
 def _users(units: DataFrame) -> DataFrame:
@@ -62,14 +65,18 @@ def _as_metric(rows: DataFrame, column: str, metric: str) -> DataFrame:
     return rows.withColumnRenamed(column, "value").withColumn("metric", F.lit(metric))
 
 
+def _histograms(values: DataFrame, by: Sequence[str] = ("metric",)) -> DataFrame:
+    return histogram(values, by, series=["exp_group"])
+
+
 def _save_report(
-    folder: OutputFolder, name: str, summary: DataFrame, charts: DataFrame, chart_key: list[str]
+    folder: OutputFolder, name: str, summary: DataFrame, histograms: Callable[[], DataFrame]
 ) -> DataFrame:
-    """Write the summary and each chart's histogram per group; returns the summary as stored."""
+    """Write the summary while the histograms are worked out; returns the summary as stored."""
     stored, _ = concurrently(
         summary.sparkSession,
         lambda: folder.save(f"{name}_summary", summary),
-        lambda: folder.save(f"{name}_histograms", histogram(charts, chart_key, ["exp_group"])),
+        lambda: folder.save(f"{name}_histograms", histograms()),
     )
     return stored
 
@@ -99,12 +106,17 @@ def aa_report(
         tests = subsample_tests(viewers(units), "ctr", [], sizes, replicates, seed)
         return folder.save("aa_p_values", tests)
 
-    tests, pairs = concurrently(
-        spark, save_tests, lambda: sampled_superiority(units, "ctr", [], PAIR_DRAWS, seed)
-    )
-    charts = stacked(
-        by_metric(units, ["exp_group"], ["ctr"]), by_metric(tests, ["replicate"], ["p_value"])
+    tests, pairs, ctr_bins = concurrently(
+        spark,
+        save_tests,
+        lambda: materialize(sampled_superiority(units, "ctr", [], PAIR_DRAWS, seed)),
+        lambda: _histograms(by_metric(units, ["exp_group"], ["ctr"])),
     )
+
+    def histograms() -> DataFrame:
+        p_values = by_metric(tests, ["replicate"], ["p_value"])
+        return stacked(ctr_bins, histogram(p_values, ["metric"], bins=_P_VALUE_BINS))
+
     summary = side_by_side(
         _users(units),
         welch_test(units, "ctr").select("t", "p_value"),
@@ -112,7 +124,7 @@ def aa_report(
         sizes.select("sample_size"),
         rejection_rate(tests),
     )
-    return _save_report(folder, "aa", summary, charts, ["metric"])
+    return _save_report(folder, "aa", summary, histograms)
 
 
 def ab_report(
@@ -155,7 +167,7 @@ def ab_report(
         _per_metric(pairs, _PER_USER, greater_pct="greater_pct"),
         differences.agg(F.avg("value"), F.stddev("value")).toDF("bootstrap_mean", "bootstrap_sd"),
     )
-    stored = _save_report(OutputFolder(spark, output), "ab", summary, charts, ["metric"])
+    stored = _save_report(OutputFolder(spark, output), "ab", summary, lambda: _histograms(charts))
     return stored.drop(*(f"{metric}_welch_t" for metric in _TESTED))
 
 
@@ -187,4 +199,5 @@ def linearized_report(
 
     tests = welch_test(values, "value", key).select(*key, *WELCH_COLUMNS)
     expected = comparisons.withColumn("baseline", F.explode(F.lit(list(baselines.values()))))
-    return _save_report(folder, "linearized", completed(tests, expected, n_a=0, n_b=0), values, key)
+    summary = completed(tests, expected, n_a=0, n_b=0)
+    return _save_report(folder, "linearized", summary, lambda: _histograms(values, key))

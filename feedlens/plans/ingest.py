@@ -8,6 +8,7 @@ from feedlens.functions.times import event_date
 from feedlens.lineage import materialize
 from feedlens.operators.frames import spread, stacked
 from feedlens.operators.joins import lookup, unknown_rows
+from feedlens.operators.kpis import both_logs, named_by_log
 from feedlens.operators.validation import OK, feed_verdict, message_verdict
 from feedlens.periods import ALL_TIME, Period
 from feedlens.sinks.tables import OutputFolder
@@ -20,6 +21,7 @@ from feedlens.sources.extracts import (
 )
 from feedlens.sources.schemas import EVENT_KEY, FEED_EVENT, MESSAGE_EVENT
 from feedlens.sources.tables import check_stored_schema, read_feed, read_table
+from feedlens.sources.tsv import read_tsv
 from feedlens.threads import concurrently
 
 _LINE = ("extract_id", "line_no")
@@ -41,6 +43,25 @@ def scan_message_actions(
     return read_table(spark, data_dir, "message_actions", period)
 
 
+def import_log_dumps(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Turn a database's text dumps of both logs into a data folder, and count their rows by day.
+
+    Reads ``feed_actions.tsv`` and ``message_actions.tsv``, each a file or a folder. A dump doesn't
+    say when its rows arrived, so they count as on time. The days in a dump replace the stored ones.
+    """
+    folder, logs = OutputFolder(spark, output).apart_from(data_dir), []
+    for name, schema in (("feed_actions", FEED_EVENT), ("message_actions", MESSAGE_EVENT)):
+        dump = read_tsv(spark, f"{data_dir}/{name}.tsv", schema)
+        rows = dump.select("*", F.col("time").alias("ingested_at"), event_date())
+        is_complete = F.isnotnull("time") & F.isnotnull("user_id")
+        rows = rows.where(F.assert_true(is_complete, f"{name}: no time or user_id").isNull())
+        table = folder.table(f"{name}.parquet", rows.schema, "event_date")
+        table.replace_partitions(rows)
+        logs.append(table.read())
+    days = both_logs(*logs).groupBy("is_message", "event_date")
+    return named_by_log(days.agg(F.count("*").alias("row_count")))
+
+
 def _load_log(
     log: DataFrame, verdict: Column, period: Period, folder: OutputFolder, name: str
 ) -> DataFrame:

@@ -140,6 +140,7 @@ def daily_run_resume(
     *,
     run_date: date = RUN_DATE,
     channel: str = REPORT_CHANNEL,
+    remember_profiles: bool = False,
     retries: int = 10,
     retry_seconds: float = 60.0,
     output: str | None = None,
@@ -150,11 +151,11 @@ def daily_run_resume(
     """
     folder = OutputFolder(spark, output)
 
-    def step(job: Callable[..., DataFrame], **options: str) -> Step:
+    def step(job: Callable[..., DataFrame], **options: object) -> Step:
         return partial(job, spark, data_dir, run_date=run_date, output=folder.path, **options)
 
     steps = {
-        "daily_slices": step(daily_slices),
+        "daily_slices": step(daily_slices, remember_profiles=remember_profiles),
         f"feed_report to {channel}": step(feed_report, channel=channel),
         f"app_report to {channel}": step(app_report, channel=channel),
     }

@@ -19,11 +19,9 @@ from feedlens.lineage import cached, shared_folder
 from feedlens.operators.frames import literal_rows
 from feedlens.operators.joins import filter_join, unknown_rows
 from feedlens.periods import ALL_TIME, Period
-from feedlens.sources.files import Location
+from feedlens.sources.files import DATA_ENTRIES, Location
 from feedlens.sources.schemas import check_schema
 
-_DATA_ENTRIES = "[!_.]*"
-
 
 @dataclass(frozen=True)
 class Table:
@@ -40,7 +38,7 @@ class Table:
     clustered: bool = False
 
     def has_data(self) -> bool:
-        return self.location.has(_DATA_ENTRIES)
+        return self.location.has(DATA_ENTRIES)
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """All rows, or those of some partitions; the others' files are not even listed."""

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from feedlens.functions import quoted
 from feedlens.sources.tables import read_table
 
 DATABASE_PLACEHOLDER = "{db}"
@@ -28,9 +29,9 @@ def run_sql(
 
     Spark binds the values after parsing, so they are data whatever quotes they contain.
     """
-    quoted = ".".join("`" + part.replace("`", "``") + "`" for part in database.split("."))
+    identifier = ".".join(map(quoted, database.split(".")))
     try:
-        return spark.sql(text.replace(DATABASE_PLACEHOLDER, quoted), args=dict(parameters))
+        return spark.sql(text.replace(DATABASE_PLACEHOLDER, identifier), args=dict(parameters))
     except AnalysisException as error:
         if error.getCondition() != "UNBOUND_SQL_PARAMETER":
             raise

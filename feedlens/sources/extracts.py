@@ -10,12 +10,10 @@ from pyspark.sql.types import StringType, StructType
 from feedlens.functions import tsv
 from feedlens.lineage import materialize
 from feedlens.operators.joins import lookup
+from feedlens.sources.schemas import spellings
 
 REQUIRED_COLUMNS = ("time", "user_id")
 
-# Other spellings under which a column appears in headers.
-HEADER_ALIASES = {"receiver_id": ("reciever_id",)}
-
 
 def _with_lines(extracts: DataFrame) -> DataFrame:
     """Adds ``header``, the fields of line 1, and ``lines``, all later lines."""
@@ -41,8 +39,7 @@ def _data_lines(extracts: DataFrame, *per_extract: Column | str) -> DataFrame:
 
 def _header_position(name: str) -> Column:
     """Where a column is first named in the header, counted from 1; null if it isn't."""
-    spellings = (name, *HEADER_ALIASES.get(name, ()))
-    found = F.array(*(F.array_position("header", spelling) for spelling in spellings))
+    found = F.array(*(F.array_position("header", spelling) for spelling in spellings(name)))
     return F.array_min(F.array_remove(found, 0)).cast("int")
 
 

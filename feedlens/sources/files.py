@@ -6,6 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+# Spark skips the files and folders whose names start with an underscore or a dot.
+DATA_ENTRIES = "[!_.]*"
+
 
 @dataclass(frozen=True)
 class Location:

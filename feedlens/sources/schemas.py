@@ -25,11 +25,18 @@ ACTIONS = ("view", "like")
 OPERATING_SYSTEMS = ("Android", "iOS")
 ACQUISITION_SOURCES = ("organic", "ads")
 
+# Other spellings under which a column appears in the headers of text.
+_HEADER_ALIASES = {"receiver_id": ("reciever_id",)}
+
 
 class SchemaMismatch(ValueError):
     """Data lacks a declared column or holds it with another type."""
 
 
+def spellings(column: str) -> tuple[str, ...]:
+    return column, *_HEADER_ALIASES.get(column, ())
+
+
 def schema_of(**types: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.periods import ALL_TIME, Period
-from feedlens.sources.files import Location
+from feedlens.sources.files import DATA_ENTRIES, Location
 from feedlens.sources.schemas import TABLES, check_schema
 
 
@@ -50,6 +50,14 @@ def check_stored_schema(spark: SparkSession, data_dir: str, name: str) -> None:
     check_schema(spark.read.option("mergeSchema", True).parquet(path).schema, TABLES[name], path)
 
 
+def check_data_folder(spark: SparkSession, data_dir: str) -> None:
+    """A quick :func:`check_stored_schema` of every table that is present, on one file of each."""
+    for name, schema in TABLES.items():
+        location = _location(spark, data_dir, name)
+        if location.is_file() or location.has(DATA_ENTRIES):
+            check_schema(spark.read.parquet(location.path).schema, schema, location.path)
+
+
 def _stream_log(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None
 ) -> DataFrame:

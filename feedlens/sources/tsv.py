@@ -1,11 +1,13 @@
 """Tab-separated files with a header line, for exchange with tools outside the cluster."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
-from feedlens.functions import tsv
-from feedlens.sources.schemas import schema_of
+from feedlens.functions import quoted, tsv
+from feedlens.sources.schemas import SchemaMismatch, spellings
 
 # Spark's CSV format can't switch quoting and comments off, only move them to another character.
 # A raw carriage return never occurs in an escaped field, so that is the one they get.
@@ -29,28 +31,35 @@ def read_tsv(
 ) -> DataFrame:
     """Read files with a declared schema, or infer one in an extra pass.
 
-    A header that differs from the schema, a ragged line or a malformed value fails the read. An
-    empty field is empty text in a string column and null in any other. ``line_column`` adds each
-    row as it stands in the file.
+    Declared columns are found by name, and all files must have the same header. A missing column, a
+    ragged line or a malformed value fails the read. An empty field is empty text in a string column
+    and null in any other. ``line_column`` adds each row as it stands in the file.
     """
-    reader = spark.read.options(**DIALECT, enforceSchema=False, mode="FAILFAST")
-    if schema:
-        reader = reader.schema(schema_of(**dict.fromkeys(schema.names, StringType())))
-    fields = reader.csv(path).fillna("")
-    values = [_checked_value(field) for field in schema or _infer_schema(fields)]
-    line = [F.concat_ws("\t", *fields.columns).alias(line_column)] if line_column else []
-    return fields.select(*values, *line)
-
-
-def _checked_value(field: StructField) -> Column:
-    text = F.col(field.name)
-    value = tsv.parse_field(text, field.dataType, tsv.FILE_ESCAPES)
-    failure = F.raise_error(F.concat(F.lit(f"malformed {field.name}: "), text))
+    lines = spark.read.options(**DIALECT, enforceSchema=False, mode="FAILFAST").csv(path)
+    fields = {name: F.nvl(F.col(quoted(name)), F.lit("")) for name in lines.columns}
+    values = [
+        _checked_value(_named(fields, column.name, path), column)
+        for column in schema or _infer_schema(lines, fields)
+    ]
+    line = [F.concat_ws("\t", *fields.values()).alias(line_column)] if line_column else []
+    return lines.select(*values, *line)
+
+
+def _named(fields: Mapping[str, Column], name: str, path: str) -> Column:
+    for spelling in spellings(name):
+        if spelling in fields:
+            return fields[spelling]
+    raise SchemaMismatch(f"{path}: {name} is missing")
+
+
+def _checked_value(text: Column, column: StructField) -> Column:
+    value = tsv.parse_field(text, column.dataType, tsv.FILE_ESCAPES)
+    failure = F.raise_error(F.concat(F.lit(f"malformed {column.name}: "), text))
     malformed = tsv.is_malformed(text, value) & (text != "")
-    return F.when(malformed, failure).otherwise(value).alias(field.name)
+    return F.when(malformed, failure).otherwise(value).alias(column.name)
 
 
-def _infer_schema(fields: DataFrame) -> StructType:
-    ranks = fields.agg(*(F.max(tsv.type_rank(F.col(name))) for name in fields.columns)).first()
+def _infer_schema(lines: DataFrame, fields: Mapping[str, Column]) -> StructType:
+    ranks = lines.agg(*(F.max(tsv.type_rank(text)) for text in fields.values())).first()
     types = [tsv.INFERRED_TYPES[rank] if rank else "string" for rank in ranks]
-    return StructType.fromDDL(", ".join(f"`{n}` {t}" for n, t in zip(fields.columns, types)))
+    return StructType.fromDDL(", ".join(f"{quoted(n)} {t}" for n, t in zip(fields, types)))

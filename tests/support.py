@@ -2,11 +2,9 @@
 
 import importlib
 import importlib.util
-import io
 import math
 from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -95,9 +93,8 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
 
 
 def plan_of(frame: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        frame.explain("formatted")
-    return text.getvalue()
+    """The physical plan. ``explain`` only prints it, which threads can't tell apart."""
+    return frame._jdf.queryExecution().executedPlan().toString()
 
 
 def stored_tables(folder: Path) -> dict[str, list[tuple]]:

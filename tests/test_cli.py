@@ -1,11 +1,14 @@
 from datetime import UTC, date, datetime, timedelta
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from feedlens.cli import build_parser, main
 from feedlens.operators.bands import BandRule
 from feedlens.periods import Period
 from feedlens.plans.catalog import JOBS
+from feedlens.sources.schemas import SchemaMismatch
 from tests.datasets import browsing, write_tables
 from tests.support import rows_of
 
@@ -44,6 +47,12 @@ def test_mistakes_are_explained(capsys, command, complaint):
     assert complaint in capsys.readouterr().err.splitlines()[-1]
 
 
+def test_a_misspelt_column_is_not_silently_read_as_nulls(spark, tmp_path):
+    pq.write_table(pa.table({"reciever_id": [1]}), tmp_path / "message_actions.parquet")
+    with pytest.raises(SchemaMismatch, match="receiver_id is missing"):
+        main(["messages_sent", "--data", str(tmp_path)])
+
+
 def test_a_job_runs_and_its_result_is_shown_and_saved(spark, tmp_path, output, capsys):
     data = write_tables(tmp_path, feed_actions=browsing(1, 3, 0) + browsing(2, 1, 0))
     text = "SELECT count(*) AS seen FROM {db}.feed_actions WHERE user_id = :who"

@@ -1,5 +1,6 @@
 """Readers. All text here is made up for the tests, including the deliberately corrupted lines."""
 
+import re
 from datetime import date, datetime
 from pathlib import Path
 
@@ -15,10 +16,10 @@ from feedlens.sinks.tables import OutputFolder
 from feedlens.sinks.tsv import write_tsv
 from feedlens.sources.adhoc import MissingParameter
 from feedlens.sources.schemas import SchemaMismatch
-from feedlens.sources.tables import read_feed
+from feedlens.sources.tables import read_feed, read_messages
 from feedlens.sources.tsv import read_tsv
 from tests.datasets import deliver, extract, view, write_tables
-from tests.support import plan_of, rows_of
+from tests.support import plan_of, rows_of, session_with
 
 TIME = "2022-07-02 12:00:00"
 
@@ -34,9 +35,10 @@ def test_a_load_fails_on_missing_and_mistyped_columns(spark, tmp_path):
 def test_a_loaded_log_serves_as_input_and_is_pruned_by_day(spark, tmp_path, output):
     feed = [view(1, datetime(2022, 7, 1, 23, 59)), view(2, datetime(2022, 7, 2)), view(3, os="?")]
     ingest.feed_log_load(spark, write_tables(tmp_path, feed_actions=feed), output=output)
-    earlier = read_feed(spark, output, Period(end=datetime(2022, 7, 2)))
+    verbose = session_with(spark, {"spark.sql.maxMetadataStringLength": "1000"})
+    earlier = read_feed(verbose, output, Period(end=datetime(2022, 7, 2)))
     assert rows_of(earlier, "user_id") == [(1,)]
-    assert "<= 2022-07-01" in plan_of(earlier).partition("PartitionFilters")[2].splitlines()[0]
+    assert re.search(r"PartitionFilters: [^\]]*<= 2022-07-01", plan_of(earlier))
     quarantine = spark.read.parquet(f"{output}/feed_actions_quarantine")
     assert rows_of(quarantine, "user_id", "verdict") == [(3, "bad_os")]
 
@@ -103,13 +105,39 @@ def test_types_are_inferred_from_all_lines(spark, tmp_path):
     assert rows_of(rows) == [(-2, 0.5, None, "x", None), (1, 1.0, 2.0**63, "1", "")]
 
 
-@pytest.mark.parametrize("text", ["id\tos\n1.5\tiOS\n", "os\tid\n1\t2\n", "id\tos\n1\n"])
-def test_a_file_that_breaks_its_schema_fails_the_read(spark, tmp_path, text):
-    (tmp_path / "rows.tsv").write_text(text)
-    with pytest.raises(Exception, match="malformed id|FAILED_READ_FILE"):
+@pytest.mark.parametrize(
+    "files, complaint",
+    [
+        (["id\tos\n1.5\tiOS\n"], "malformed id"),
+        (["id\tsystem\n1\tiOS\n"], "os is missing"),
+        (["id\tos\n1\n"], "FAILED_READ_FILE"),
+        (["id\tos\n1\t2\n", "os\tid\n1\t2\n"], "FAILED_READ_FILE"),
+    ],
+)
+def test_a_file_that_breaks_its_schema_fails_the_read(spark, tmp_path, files, complaint):
+    for number, text in enumerate(files):
+        (tmp_path / f"{number}.tsv").write_text(text)
+    with pytest.raises(Exception, match=complaint):
         read_tsv(spark, str(tmp_path), StructType.fromDDL("id long, os string")).collect()
 
 
+def test_imported_dumps_serve_as_a_data_folder(spark, tmp_path, output):
+    header = "user_id\ttime\tgender\tage\tos\tcountry\tsource"
+    line = f"1\t{TIME}\t0\t20\tiOS\t\t\\N"
+    feed = f"action\tpost_id\texp_group\t{header}\nlike\t5\t2\t{line}\n"
+    (tmp_path / "feed_actions.tsv").write_text(feed)
+    (tmp_path / "message_actions.tsv").write_text(f"reciever_id\ta.`b\t{header}\n7\tx\t{line}\n")
+    counts = ingest.import_log_dumps(spark, str(tmp_path), output=output)
+    assert rows_of(counts) == [("feed", date(2022, 7, 2), 1), ("messages", date(2022, 7, 2), 1)]
+    noon, traits = datetime.fromisoformat(TIME), (0, 20, "iOS", "", None)
+    assert rows_of(read_feed(spark, output)) == [(noon, 1, 5, "like", 2, *traits, noon)]
+    assert rows_of(read_messages(spark, output)) == [(noon, 1, 7, *traits, noon)]
+
+    (tmp_path / "feed_actions.tsv").write_text(feed.replace(TIME, "\\N"))
+    with pytest.raises(Exception, match="no time or user_id"):
+        ingest.import_log_dumps(spark, str(tmp_path), output=output)
+
+
 def test_sql_parameters_are_data_and_must_be_given(spark, tmp_path):
     hostile = "x' OR {db} = :other --"
     data = write_tables(tmp_path, feed_actions=[view(1), view(2, country=hostile)])
