@@ -24,7 +24,8 @@ def shared_folder(spark: SparkSession) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a reliable checkpoint, so that later steps don't rescan the logs."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # New column identities keep a join of the checkpoint with its own source unambiguous.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:

@@ -50,3 +50,9 @@ def test_on_awkward_tables_in_an_unfriendly_session(on_awkward, job):
 @pytest.mark.parametrize("job", EXACT_JOBS)
 def test_on_empty_tables(on_empty, job):
     on_empty[job].result()
+
+
+def test_a_checkpoint_joins_its_own_source_without_adaptive_execution(spark, awkward_dir):
+    session = session_with(spark, {"spark.sql.adaptive.enabled": "false"})
+    result = JOBS["prob_superiority"](session, awkward_dir)
+    assert_matches_sql(result, sql_of("prob_superiority"), awkward_dir)
