@@ -75,12 +75,15 @@ _SYNTAX = {
 
 
 def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
-    now = datetime.now(UTC)
+    now = datetime.now(UTC).replace(microsecond=0)
     from_clock = {"run_time": now, "run_date": now.date()}
     for name, option in inspect.signature(job).parameters.items():
         if option.kind is not option.KEYWORD_ONLY:
             continue
         flag = "--" + name.replace("_", "-")
+        if name == "output":
+            parser.add_argument(flag, required=True, metavar="DIR", help="for the job's tables")
+            continue
         if option.annotation is bool:
             parser.add_argument(flag, action="store_true")
             continue
@@ -90,7 +93,6 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
             type=syntax,
             metavar=syntax.form,
             nargs="+" if option.annotation == _SQL_PARAMETERS else None,
-            required=name == "output",
             default=default,
             help=None if default is None else "default: %(default)s",
         )
@@ -103,6 +105,7 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job).replace("``", "")
         summary = about.split("\n")[0].replace("%", "%%")
         command = jobs.add_parser(name, help=summary, description=about)
+        command.formatter_class = argparse.RawDescriptionHelpFormatter
         command.add_argument("--data", required=True, metavar="DIR", help="the input tables")
         command.add_argument("--master", metavar="URL", help="if not started by spark-submit")
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")

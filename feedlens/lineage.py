@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -13,11 +14,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session without that setting falls back to a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and context.master.partition("[")[0] != "local":
+    named, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir() or ""
+    if named and f"{urlparse(named).path.rstrip('/')}/" not in in_use:
+        context.setCheckpointDir(named)
+    elif not in_use:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="feedlens-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="feedlens-"))
     return context.getCheckpointDir()
 
 

@@ -34,7 +34,10 @@ class BandRule:
 
     def __post_init__(self) -> None:
         if self.width < 0 or self.length < 1:
-            raise ValueError(f"a band needs a width of 0 or more and some history, got {self}")
+            raise ValueError(f"a band needs a width of 0 or more and some history, got {self!r}")
+
+    def __str__(self) -> str:
+        return f"{self.width:g}:{self.length}"
 
     @property
     def memory(self) -> int:

@@ -42,6 +42,7 @@ def daily_slices(
     run_date: date = RUN_DATE,
     append: bool = False,
     remember_profiles: bool = False,
+    catalog_name: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Load yesterday's slices into the ``slices`` table, and return that day as stored.
@@ -51,6 +52,7 @@ def daily_slices(
 
     Senders' attribute sets come from the whole message log. If that log only ever gains files,
     ``remember_profiles`` keeps them in a table and reads just the files that are new to it.
+    ``catalog_name``, such as ``analytics.slices``, also creates the table in Spark's catalog.
     """
     folder, yesterday = OutputFolder(spark, output), Period.days_before(run_date, 1)
     if remember_profiles:
@@ -63,6 +65,8 @@ def daily_slices(
         table.append(rows)
     else:
         table.replace_days(rows, yesterday)
+    if catalog_name:
+        table.register(catalog_name)
     return table.read_days(yesterday)
 
 

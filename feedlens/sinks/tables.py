@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedlens.functions import quoted
 from feedlens.lineage import cached, shared_folder
 from feedlens.operators.frames import literal_rows
 from feedlens.operators.joins import filter_join, unknown_rows
@@ -148,6 +149,16 @@ class Table:
 
         self.merge(changes, latest)
 
+    def register(self, name: str) -> None:
+        """Show the table and its current partitions to SQL under a name in Spark's catalog."""
+        spark, split_by = self.location.spark, ", ".join(map(quoted, self.partition_by))
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self.schema.toDDL()})"
+            f" USING parquet PARTITIONED BY ({split_by}) LOCATION :path",
+            {"name": name, "path": self.location.uri()},
+        )
+        spark.catalog.recoverPartitions(name)
+
     def _days_in(self, period: Period, part: str = "") -> list[date]:
         names = self.location.names(f"{self.partition_by[0]}=*{part}")
         days = (date.fromisoformat(name.partition("=")[2]) for name in names)
@@ -182,7 +193,7 @@ class OutputFolder:
 
     def apart_from(self, data_dir: str) -> OutputFolder:
         """Guards jobs whose tables are named like their inputs against writing over those."""
-        if self.location.is_same_folder(Location(self.location.spark, str(data_dir))):
+        if self.location.uri() == Location(self.location.spark, str(data_dir)).uri():
             raise ValueError(f"the output folder must not be the input folder {data_dir}")
         return self
 

@@ -24,11 +24,11 @@ class Location:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
-    def is_same_folder(self, other: Location) -> bool:
-        """Whether two paths differ only in spelling."""
-        # Hadoop keeps the final slash of a path that ends in dots, but not those in the middle.
-        resolved = ((folder / "entry")._resolve() for folder in (self, other))
-        return len({system.makeQualified(path).toString() for system, path in resolved}) == 1
+    def uri(self) -> str:
+        """A folder's absolute URI, which is the same for different spellings of its path."""
+        # Hadoop leaves a slash on a path that ends in dots, but not on the parent of an entry.
+        system, entry = (self / "entry")._resolve()
+        return system.makeQualified(entry).getParent().toString()
 
     def exists(self) -> bool:
         system, path = self._resolve()

@@ -61,6 +61,13 @@ def test_a_reload_mends_a_doubled_day_and_touches_no_other(spark, day_dir, outpu
     assert earlier_day and earlier_day < data_files(output)
 
 
+def test_sql_sees_each_day_of_a_registered_slice_table(spark, day_dir, output):
+    options = {"catalog_name": "default.loaded_slices", "output": f"{output} of 'x'"}
+    for run_date, expected in ((YESTERDAY, []), (date(2022, 7, 3), LOADED)):
+        slices.daily_slices(spark, day_dir, run_date=run_date, **options)
+        assert rows_of(spark.sql("SELECT * FROM loaded_slices"), *SLICE) == expected
+
+
 def test_remembered_profiles_give_the_same_slices(spark, day_dir, output):
     slices.daily_slices(spark, day_dir, remember_profiles=True, output=output)
     when_younger = message(1, 2, datetime(2020, 1, 1), age=18)

@@ -1,5 +1,5 @@
 import threading
-from unittest.mock import Mock
+from unittest.mock import Mock, call
 
 import pytest
 
@@ -8,15 +8,18 @@ from feedlens.threads import concurrently
 from tests.support import data_files
 
 
-def session_on(master: str, settings: dict[str, str]) -> Mock:
-    """A stand-in for a session that has no checkpoint folder yet."""
-    return Mock(conf=settings, sparkContext=Mock(master=master, getCheckpointDir=lambda: None))
+def session_on(master: str, settings: dict[str, str], in_use: str | None = None) -> Mock:
+    """A stand-in for a session on a cluster."""
+    return Mock(conf=settings, sparkContext=Mock(master=master, getCheckpointDir=lambda: in_use))
 
 
-def test_the_clusters_own_folder_is_used():
-    session = session_on("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})
+@pytest.mark.parametrize(
+    "in_use, changes", [(None, 1), ("file:/tmp/local/app", 1), ("hdfs://host/shared/app", 0)]
+)
+def test_the_clusters_own_folder_is_used(in_use, changes):
+    session = session_on("yarn", {"spark.checkpoint.dir": "hdfs:///shared"}, in_use)
     shared_folder(session)
-    session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
+    assert session.sparkContext.setCheckpointDir.mock_calls == [call("hdfs:///shared")] * changes
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
