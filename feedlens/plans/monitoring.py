@@ -24,7 +24,7 @@ from feedlens.periods import ALL_TIME, SLOT, Period
 from feedlens.plans.defaults import ALERT_CHANNEL, RUN_TIME
 from feedlens.plans.inputs import read_events
 from feedlens.plans.traffic import metric_series
-from feedlens.sinks.outbox import outbox, publish_alerts
+from feedlens.sinks.outbox import Outbox
 from feedlens.sinks.tables import OutputFolder
 from feedlens.sources.tables import read_feed, read_table
 
@@ -66,6 +66,7 @@ def monitor(
     finds the same last slot publishes it again.
     """
     folder = OutputFolder(spark, output)
+    outbox = Outbox(folder, channel)
     series = _series_to_judge(spark, data_dir, run_time, rule)
     verdicts, found = materialize_and_measure(
         with_alert_text(last_points(judged(series, rule=rule))),
@@ -77,7 +78,7 @@ def monitor(
         charts = with_bands(alerted, rule=rule, centered=True).select(*_POINT, alert_slot)
         table = folder.table("alert_charts", charts.schema)
         table.append_new(charts, ["metric", "alert_slot", "slot"])
-        publish_alerts(folder, verdicts, channel)
+        outbox.publish_alerts(verdicts)
     return verdicts.select(*_POINT, "is_alert", "ratio", "text")
 
 
@@ -118,9 +119,9 @@ def publish_missed_alerts(
 
     ``monitor`` judges only the last slot, so a run that was skipped leaves its slot unjudged.
     """
-    folder = OutputFolder(spark, output)
-    publish_alerts(folder, alert_rows(spark, data_dir, run_time=run_time, rule=rule), channel)
-    return outbox(folder).read()
+    outbox = Outbox(OutputFolder(spark, output), channel)
+    outbox.publish_alerts(alert_rows(spark, data_dir, run_time=run_time, rule=rule))
+    return outbox.messages.read()
 
 
 def iqr_bands(

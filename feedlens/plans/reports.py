@@ -14,10 +14,10 @@ from feedlens.operators import engagement
 from feedlens.operators.frames import literal_rows
 from feedlens.operators.kpis import FEED_FIGURES, WEEK, daily_feed_figures
 from feedlens.operators.replay import feed_figures_as_seen, period_read
-from feedlens.periods import Period, midnight
+from feedlens.periods import Period
 from feedlens.plans.defaults import REPORT_CHANNEL, RUN_DATE
 from feedlens.plans.slices import daily_slices
-from feedlens.sinks.outbox import publish, save_daily_chart
+from feedlens.sinks.outbox import Outbox, save_daily_chart
 from feedlens.sinks.steps import Step, StepLog
 from feedlens.sinks.tables import OutputFolder
 from feedlens.sources.tables import read_feed, read_logs, read_table
@@ -78,7 +78,7 @@ def feed_report(
     )
     series = report.withColumnRenamed("event_date", "day")
     save_daily_chart(folder, "feed_chart", series, FEED_FIGURES, run_date)
-    publish(folder, series, channel, "feed_report", F.col("day"), F.lit(midnight(run_date)))
+    Outbox(folder, channel).publish_report(series, "feed_report", run_date)
     return report
 
 
@@ -100,7 +100,7 @@ def app_report(
     week = materialize(engagement.daily_figures(*logs).drop("distinct_users"))
     report = week.orderBy(F.desc("day")).limit(1).withColumn("text", _app_text())
     save_daily_chart(folder, "app_chart", week, APP_CHART, run_date)
-    publish(folder, report, channel, "app_report", F.col("day"), F.lit(midnight(run_date)))
+    Outbox(folder, channel).publish_report(report, "app_report", run_date)
     return report
 
 

@@ -93,11 +93,7 @@ def slices_backfill(
     Without a period, the days that occur in the logs are replaced and older ones are kept.
     """
     table = _slice_table(OutputFolder(spark, output))
-    rows = dimension_slice(spark, data_dir, period=period)
-    if period == ALL_TIME:
-        table.replace_partitions(rows)
-    else:
-        table.replace_days(rows, period)
+    table.replace_days(dimension_slice(spark, data_dir, period=period), period)
     return table.read()
 
 

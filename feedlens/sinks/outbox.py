@@ -5,42 +5,39 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, TimestampType
 
-from feedlens.sinks.tables import OutputFolder, Table
-from feedlens.sources.schemas import schema_of
+from feedlens.periods import midnight
+from feedlens.sinks.tables import OutputFolder
 
-MESSAGE_KEY = ("channel", "kind", "key", "as_of")
-MESSAGES = schema_of(
-    channel=StringType(),
-    kind=StringType(),
-    key=StringType(),
-    as_of=TimestampType(),
-    text=StringType(),
-)
+_MESSAGES = "channel string, kind string, key string, as_of timestamp, text string"
+_MESSAGE_KEY = ("channel", "kind", "key", "as_of")
 
 
-def outbox(folder: OutputFolder) -> Table:
-    return folder.table("outbox", MESSAGES)
+class Outbox:
+    """One channel's way into an output folder's ``outbox`` table, which is created if absent."""
 
+    def __init__(self, folder: OutputFolder, channel: str):
+        self._channel = channel
+        self.messages = folder.table("outbox", _MESSAGES)
 
-def publish(
-    folder: OutputFolder, rows: DataFrame, channel: str, kind: str, key: Column, as_of: Column
-) -> None:
-    """Queue each row's ``text``, unless the channel already has that kind, key and time."""
-    messages = rows.where(F.col("text").isNotNull()).select(
-        F.lit(channel).alias("channel"),
-        F.lit(kind).alias("kind"),
-        key.cast("string").alias("key"),
-        as_of.alias("as_of"),
-        "text",
-    )
-    outbox(folder).append_new(messages, MESSAGE_KEY)
-
-
-def publish_alerts(folder: OutputFolder, verdicts: DataFrame, channel: str) -> None:
-    """Queue one message per alerted metric and slot, however often that slot is judged."""
-    publish(folder, verdicts, channel, "alert", key=F.col("metric"), as_of=F.col("slot"))
+    def publish(self, rows: DataFrame, kind: str, key: Column, as_of: Column) -> None:
+        """Queue each row's ``text``, unless the channel already has that kind, key and time."""
+        messages = rows.where(F.col("text").isNotNull()).select(
+            F.lit(self._channel).alias("channel"),
+            F.lit(kind).alias("kind"),
+            key.cast("string").alias("key"),
+            as_of.alias("as_of"),
+            "text",
+        )
+        self.messages.append_new(messages, _MESSAGE_KEY)
+
+    def publish_report(self, days: DataFrame, kind: str, run_date: date) -> None:
+        """Queue the message about a ``day``, once per run date."""
+        self.publish(days, kind, key=F.col("day"), as_of=F.lit(midnight(run_date)))
+
+    def publish_alerts(self, verdicts: DataFrame) -> None:
+        """Queue one message per alerted metric and slot, however often that slot is judged."""
+        self.publish(verdicts, "alert", key=F.col("metric"), as_of=F.col("slot"))
 
 
 def save_daily_chart(

@@ -95,21 +95,27 @@ class Table:
         self.replace_partitions(rows)
         seeded.write_text("")
 
-    def replace_days(self, rows: DataFrame, period: Period, **within: int) -> list[date]:
-        """Make rows the only content of a period's days, and list the days that this changes.
+    def replace_days(self, rows: DataFrame, period: Period) -> None:
+        """Make rows the content of their days, and of all days of a period that has both ends.
 
-        Stored days that have no rows now are emptied. In a table that is split further, ``within``
-        names the part of each day that is meant.
+        So a stored day that has no rows now is emptied only if the caller has named it.
         """
         if not period.is_whole_days:
             raise ValueError(f"only whole days can be replaced, got {period!r}")
-        part = "".join(f"/{name}={value}" for name, value in within.items())
-        stored = set(self._days_in(period, part))
-        labels = {name: F.lit(value) for name, value in within.items()}
-        written = set(self.replace_partitions(rows.withColumns(labels)))
+        named = self._days_in(period) if period.start and period.end else []
+        for day in set(named) - set(self.replace_partitions(rows)):
+            self._write_no_rows(self._folder(day))
+
+    def replace_part(self, rows: DataFrame, part: int) -> list[date]:
+        """In a table split by day and then into numbered parts, make rows the content of one part.
+
+        Returns the days that this changes.
+        """
+        column = self.partition_by[1]
+        stored = set(self._days_in(ALL_TIME, having=f"/{column}={part}"))
+        written = set(self.replace_partitions(rows.withColumn(column, F.lit(part))))
         for day in stored - written:
-            nothing = self.read([]).drop(*self.partition_by)
-            nothing.write.mode("overwrite").parquet(self._folder(day).path + part)
+            self._write_no_rows(self._folder(day) / f"{column}={part}")
         return sorted(stored | written)
 
     def merge(
@@ -159,11 +165,14 @@ class Table:
         )
         spark.catalog.recoverPartitions(name)
 
-    def _days_in(self, period: Period, part: str = "") -> list[date]:
-        names = self.location.names(f"{self.partition_by[0]}=*{part}")
+    def _days_in(self, period: Period, having: str = "") -> list[date]:
+        names = self.location.names(f"{self.partition_by[0]}=*{having}")
         days = (date.fromisoformat(name.partition("=")[2]) for name in names)
         return [day for day in days if period.touches(day)]
 
+    def _write_no_rows(self, partition: Location) -> None:
+        self.read([]).drop(*self.partition_by).write.mode("overwrite").parquet(partition.path)
+
     def _folder(self, partition) -> Location:
         return self.location / f"{self.partition_by[0]}={partition}"
 
@@ -214,8 +223,8 @@ class OutputFolder:
             table.location.make_folder()
         return table
 
-    def save(self, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
+    def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table with rows, and return them as read back from it."""
-        table = Table(self.location / name, rows.schema, partition_by)
+        table = Table(self.location / name, rows.schema)
         table.overwrite(rows)
         return table.read()

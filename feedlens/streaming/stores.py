@@ -16,8 +16,7 @@ from feedlens.operators.joins import unknown_keys
 from feedlens.operators.profiles import sender_profiles
 from feedlens.operators.series import last_points
 from feedlens.operators.user_days import contact_days, delivered_user_days
-from feedlens.periods import ALL_TIME
-from feedlens.sinks.outbox import publish_alerts
+from feedlens.sinks.outbox import Outbox
 from feedlens.sinks.tables import OutputFolder
 from feedlens.sources.schemas import EVENT_KEY
 
@@ -44,7 +43,7 @@ class UserDayStore:
 
     def merge(self, activity: DataFrame, delivery: int) -> None:
         """Take in rows in the layout of :func:`~feedlens.operators.user_days.activity`."""
-        days = self._contacts.replace_days(contact_days(activity), ALL_TIME, delivery=delivery)
+        days = self._contacts.replace_part(contact_days(activity), delivery)
         self.user_days.replace_partitions(delivered_user_days(self._contacts.read(days)))
 
 
@@ -87,7 +86,7 @@ class VerdictStore:
     """
 
     def __init__(self, folder: OutputFolder, channel: str, rule: BandRule):
-        self._folder, self._channel, self._rule = folder, channel, rule
+        self._outbox, self._rule = Outbox(folder, channel), rule
         self._baselines = folder.table("verdict_baselines", f"{_POINTS}, turn int", "turn")
         self.verdicts = folder.table("verdicts", _VERDICTS, "day")
 
@@ -97,7 +96,7 @@ class VerdictStore:
         series = stacked(baseline, points.withColumn("is_new", F.lit(True)))
         with cached(judged(series, rule=self._rule)) as series:
             verdicts = series.where("is_new").withColumn("day", utc_date("slot"))
-            publish_alerts(self._folder, with_alert_text(verdicts), self._channel)
+            self._outbox.publish_alerts(with_alert_text(verdicts))
             self.verdicts.append_new(verdicts, ["metric", "slot"])
             latest = last_points(series, count=self._rule.memory)
             self._baselines.replace_partitions(latest.withColumn("turn", F.lit((batch + 1) % 2)))

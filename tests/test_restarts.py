@@ -1,6 +1,7 @@
 """A job that stops at any write and is started again must end with the tables of a clean run."""
 
 import inspect
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from feedlens.plans.catalog import JOBS
 from feedlens.sinks.tables import Table
 from feedlens.sources.files import Location
-from tests.datasets import awkward_tables, write_tables
+from tests.datasets import awkward_tables, browsing, write_tables
 from tests.support import (
     assert_matches_sql,
     assert_same,
@@ -54,10 +55,11 @@ def until_it_ends(job, *arguments, **options):
 
 @pytest.fixture(scope="module")
 def data(tmp_path_factory):
-    """Awkward tables on one day of the test week and the four days around the run date."""
+    """Awkward tables on one day of the test week and four around the run date, with a spike."""
     tables = awkward_tables(seed=3)
     for log in ("feed_actions", "message_actions"):
         tables[log] = [row for row in tables[log] if row["time"].day in (15, 30, 1, 2, 3)]
+    tables["feed_actions"] += browsing(1, 300, 0, datetime(2022, 7, 3, 17, 50))
     return write_tables(tmp_path_factory.mktemp("few_days"), **tables)
 
 
@@ -71,7 +73,7 @@ def interrupted(request, spark, data, tmp_path_factory):
         result = until_it_ends(JOBS[job], spark, data, output=troubled / job)
         assert_matches_sql(result, sql_of(job), data)
         found, expected = stored_tables(troubled / job), stored_tables(clean / job)
-        assert found.keys() == expected.keys()
+        assert any(expected.values()) and found.keys() == expected.keys()
         for name in expected:
             assert_same(found[name], expected[name])
 

@@ -9,7 +9,7 @@ import pytest
 from feedlens.periods import SLOT
 from feedlens.plans import live
 from feedlens.plans.catalog import JOBS
-from feedlens.sinks.outbox import outbox
+from feedlens.sinks.outbox import Outbox
 from feedlens.sinks.tables import OutputFolder
 from tests.datasets import awkward_tables, browsing, deliver, view, write_tables
 from tests.support import (
@@ -108,7 +108,7 @@ def test_a_running_job_alerts_on_files_that_land_later(spark, tmp_path, output):
             assert not job.done() and time.monotonic() < deadline
             time.sleep(0.5)
 
-    published = outbox(OutputFolder(spark, output))
+    published = Outbox(OutputFolder(spark, output), "team_alerts").messages
     data = write_tables(tmp_path, feed_actions=[view(1, NOON + n * SLOT) for n in range(8)])
     with ThreadPoolExecutor() as pool:
         job = pool.submit(live.stream_alerts, spark, data, every="1 second", output=output)

@@ -80,6 +80,13 @@ def test_a_load_refuses_to_write_over_its_input(spark, tmp_path, spelling):
         ingest.feed_log_load(spark, data, output=spelling.format(data))
 
 
+def test_a_load_keeps_the_stored_days_that_its_input_lacks(spark, tmp_path, output):
+    for day in (1, 2):
+        data = write_tables(tmp_path / str(day), feed_actions=[view(1, datetime(2022, 7, day))])
+        stored = ingest.feed_log_load(spark, data, output=output)
+    assert rows_of(stored, "event_date") == [(date(2022, 7, 1),), (date(2022, 7, 2),)]
+
+
 def test_only_the_librarys_own_folders_are_replaced(spark, tmp_path, rows):
     folder, foreign_file = OutputFolder(spark, tmp_path), tmp_path / "theirs" / "notes.txt"
     foreign_file.parent.mkdir()
