@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedlens.sinks.tables import OutputFolder, Table
+from feedlens.sources.files import Location
 
 _POLL_SECONDS = 1
 
@@ -39,7 +41,8 @@ class Streams:
     def append_to(self, name: str, rows: DataFrame) -> Table:
         """Append each row of a stream exactly once to the table of that name."""
         table = self._folder.table(name, rows.schema)
-        self._start(name, rows.writeStream.format("parquet").option("path", table.location.path))
+        writer = self._with_a_batch_at_start(name, rows).writeStream
+        self._start(name, writer.format("parquet").option("path", table.location.path))
         return table
 
     def upsert_into(self, name: str, rows: DataFrame, key: Sequence[str]) -> Table:
@@ -61,10 +64,25 @@ class Streams:
             self._wait()
         return table.location.spark.readStream.schema(table.schema).parquet(table.location.path)
 
+    def _with_a_batch_at_start(self, name: str, rows: DataFrame) -> DataFrame:
+        """Each start leaves an empty file, which counts as new input.
+
+        Spark emits what one batch has closed in the next. After a stop between the two, it would
+        otherwise hold those rows back until the log grows.
+        """
+        starts = (self._folder.location / name).note("starts")
+        (starts / f"{uuid.uuid4()}.json").write_text("")
+        return rows.union(rows.sparkSession.readStream.schema(rows.schema).json(starts.path))
+
+    def _progress(self, name: str) -> Location:
+        """The query's checkpoint. Spark won't reuse one that was left before its first batch."""
+        attempts = self._folder.location / "progress" / name
+        under_way = attempts.names("*/offsets/[0-9]*")
+        return attempts / (under_way[0] if under_way else str(uuid.uuid4()))
+
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self._every} if self._every else {"availableNow": True}
-        progress = self._folder.location / "progress" / name
-        writer = writer.trigger(**trigger).option("checkpointLocation", progress.path)
+        writer = writer.trigger(**trigger).option("checkpointLocation", self._progress(name).path)
         self._running.append(writer.start())
 
     def _wait(self) -> None:

@@ -6,6 +6,7 @@ once.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedlens.functions.metrics import action_counts, ctr
 from feedlens.functions.times import event_date, utc_date
@@ -17,7 +18,7 @@ from feedlens.operators.profiles import sender_profiles
 from feedlens.operators.series import last_points
 from feedlens.operators.user_days import contact_days, delivered_user_days
 from feedlens.sinks.outbox import Outbox
-from feedlens.sinks.tables import OutputFolder
+from feedlens.sinks.tables import OutputFolder, Table
 from feedlens.sources.schemas import EVENT_KEY
 
 _CONTACT_DAYS = """event_date date, user_id long, contact_id long, views long, likes long,
@@ -87,8 +88,9 @@ class VerdictStore:
 
     def __init__(self, folder: OutputFolder, channel: str, rule: BandRule):
         self._outbox, self._rule = Outbox(folder, channel), rule
-        self._baselines = folder.table("verdict_baselines", f"{_POINTS}, turn int", "turn")
         self.verdicts = folder.table("verdicts", _VERDICTS, "day")
+        schema = StructType.fromDDL(f"{_POINTS}, turn int")
+        self._baselines = Table(self.verdicts.location.note("baselines"), schema, ("turn",))
 
     def merge(self, points: DataFrame, batch: int) -> None:
         """Judge newly closed points, which are later than all earlier batches' of their metric."""

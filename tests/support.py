@@ -105,6 +105,8 @@ def stored_tables(folder: Path) -> dict[str, list[tuple]]:
             files = [str(path) for path in table.rglob("part-*.parquet")]
             if files and table.name != "_notes":
                 tables[table.name] = connection.read_parquet(files).fetchall()
+            elif texts := [path.read_bytes() for path in table.glob("part-*.tsv")]:
+                tables[table.name] = [(line,) for text in texts for line in text.splitlines()[1:]]
     return tables
 
 

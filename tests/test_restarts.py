@@ -1,6 +1,7 @@
 """A job that stops at any write and is started again must end with the tables of a clean run."""
 
 import inspect
+import re
 from datetime import datetime
 from pathlib import Path
 
@@ -25,6 +26,8 @@ WRITING_JOBS = [
     if "output" in inspect.signature(job).parameters and sql_of(name)
 ]
 STOP = "a stop made up for the test"
+RANDOM_NAME = re.compile("[0-9a-f-]{36}")
+MOST_STOPS = 30
 
 
 class Saboteur:
@@ -36,8 +39,9 @@ class Saboteur:
     def after(self, write, path_of):
         def stopping(target, *arguments, **options):
             write(target, *arguments, **options)
-            step = path_of(target), *(text for text in arguments if isinstance(text, str))
-            if step[0].startswith(self._folder) and step not in self._seen:
+            path = RANDOM_NAME.sub("", path_of(target))
+            step = path, *(text for text in arguments if isinstance(text, str))
+            if path.startswith(self._folder) and step not in self._seen:
                 self._seen.add(step)
                 raise OSError(STOP)
 
@@ -45,12 +49,13 @@ class Saboteur:
 
 
 def until_it_ends(job, *arguments, **options):
-    while True:
+    for _ in range(MOST_STOPS):
         try:
             return job(*arguments, **options)
         except Exception as error:
             if STOP not in str(error):
                 raise
+    raise AssertionError(f"{job.__name__} keeps finding new things to write")
 
 
 @pytest.fixture(scope="module")

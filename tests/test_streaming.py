@@ -37,7 +37,7 @@ def spark(spark):
 
 def forget_last_commits(output: Path) -> None:
     """As if every query had stopped between writing its last batch and recording that."""
-    for commits in output.glob("progress/*/commits"):
+    for commits in output.glob("progress/*/*/commits"):
         numbers = [int(path.name) for path in commits.glob("[0-9]*")]
         for path in commits.glob(f"*{max(numbers)}*") if numbers else ():
             path.unlink()
@@ -82,12 +82,29 @@ def test_a_slot_closes_exactly_when_its_grace_ends(spark, tmp_path, output):
     assert rows_of(spark.read.parquet(f"{output}/feed_rows_set_aside"), "user_id") == [(2,), (3,)]
 
 
+def test_a_restart_emits_the_slots_that_the_last_batch_had_closed(spark, tmp_path, output):
+    data = write_tables(tmp_path, feed_actions=[view(1, NOON), view(1, NOON + 2 * SLOT)])
+    stops_early = session_with(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"})
+    assert live.stream_feed_slots(stops_early, data, output=output).isEmpty()
+    for _ in range(2):
+        assert rows_of(live.stream_feed_slots(spark, data, output=output), "slot") == [(NOON,)]
+
+
+def test_a_stop_while_planning_the_first_batch_blocks_no_restart(spark, tmp_path, output):
+    data = write_tables(tmp_path, feed_actions=[view(1)])
+    live.stream_user_ctr(spark, data, output=output)
+    forget_last_commits(Path(output))
+    (first_plan,) = Path(output).glob("progress/*/*/offsets/0")
+    first_plan.rename(first_plan.with_name(".0.half-written.tmp"))
+    assert rows_of(live.stream_user_ctr(spark, data, output=output), "views") == [(1,)]
+
+
 def test_a_backlog_can_be_taken_one_file_at_a_time(spark, tmp_path, output):
     data = write_tables(tmp_path, feed_actions=[view(1), view(2)])
     deliver(data, "feed_actions", [view(2), view(3)])
     days = live.stream_feed_kpis(spark, data, files_per_batch=1, output=output)
     assert rows_of(days, "dau", "events") == [(3, 3)]
-    assert Path(output, "progress/feed_kpis/commits/1").exists()
+    assert any(Path(output).glob("progress/feed_kpis/*/commits/1"))
 
 
 def test_a_late_row_rewrites_only_its_own_day(spark, tmp_path, output):
@@ -113,7 +130,7 @@ def test_a_running_job_alerts_on_files_that_land_later(spark, tmp_path, output):
     with ThreadPoolExecutor() as pool:
         job = pool.submit(live.stream_alerts, spark, data, every="1 second", output=output)
         try:
-            wait_until(Path(output, "progress/verdicts/commits/0").exists)
+            wait_until(lambda: any(Path(output).glob("progress/verdicts/*/commits/0")))
             spike = browsing(1, 50, 0, NOON + 8 * SLOT)
             deliver(data, "feed_actions", [*spike, view(1, NOON + 10 * SLOT)])
             wait_until(lambda: published.read().count())
