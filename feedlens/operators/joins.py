@@ -1,5 +1,6 @@
 """Joins whose strategy follows from a measured size, not from an assumption about the data."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,8 @@ from feedlens.operators.frames import stacked
 BROADCAST_LIMIT_SETTING = "spark.feedlens.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
+_MOST_SALTS = 400
+
 _BYTES_PER_WORD = 24
 # A fuller bitmap would let over 40% of strangers through.
 _KEYS_PER_WORD = 32
@@ -39,6 +42,25 @@ def lookup(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits else rows.hint("merge")
 
 
+def salted_join(
+    rows: DataFrame, lookups: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti join that stays even when one key holds most of ``rows``.
+
+    A first pass over rows finds, in bounded memory, the keys that would fill more than one task.
+    Their rows are dealt over many tasks by content, and each of those tasks gets a copy of their
+    ``lookups``, which should be few per key. The key must have the same types on both sides.
+    """
+    ways = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MOST_SALTS)
+    hashed = F.xxhash64(*key)
+    frequent = rows.select(hashed.alias("key")).freqItems(["key"], 1 / ways).first()[0]
+    listed = F.from_json(F.lit(json.dumps(frequent)), "array<long>")
+    salts = F.when(F.array_contains(listed, hashed), ways).otherwise(1)
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    copied = lookups.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [*key, "_salt"], how).drop("_salt")
+
+
 def filter_join(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """A ``semi`` or ``anti`` join in which null keys are equal."""
     keys = others.select(*(F.col(name).alias(f"other_{name}") for name in key))
