@@ -179,7 +179,7 @@ def format_reply_trees(
     role, text = F.nvl("role", F.lit("")), F.nvl("text", F.lit(""))
     path = ["tree_id", "branch"]
     so_far = Window.partitionBy(*path).orderBy("depth").rowsBetween(Window.unboundedPreceding, 0)
-    end = F.sum(F.length("turn")).over(so_far) - F.length("closing")
+    end = len(template.begin) + F.sum(F.length("turn")).over(so_far) - F.length("closing")
     span = F.struct((F.col("end") - F.col("size")).alias("start"), "end")
     turns = F.array_sort(F.collect_list(F.struct("depth", "turn")))
     return (

@@ -4,8 +4,10 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import pairwise
+from threading import Lock
 from typing import Self
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,7 @@ from feedlens.llm.arrays import run_bounds
 SLICE_BYTES = 2 << 20
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LOCK, _OWN_SETTINGS = Lock(), WeakKeyDictionary()
 
 
 @dataclass(frozen=True)
@@ -106,12 +109,15 @@ def annotate(
 
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    """Of several threads in one session, the last to leave restores the setting."""
+    with _LOCK:
+        _OWN_SETTINGS.setdefault(spark, []).append(spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        with _LOCK:
+            spark.conf.set(_SHUFFLE_CLEANUP, _OWN_SETTINGS[spark].pop())
 
 
 def settled(rows: DataFrame) -> DataFrame:

@@ -20,7 +20,8 @@ from feedlens.llm.corpus import annotate
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
-      | <(?P<raw>script|style|title|textarea|iframe|noscript)(?=[\s>])(?:[^<>]*/>|.*?(?:</(?P=raw)\s*>|\Z))
+      | <(?P<raw>script|style|title|textarea|iframe|noscript)(?=[\s>])
+            (?:[^<>]*/>|.*?(?:</(?P=raw)\s*>|\Z))
       | <(?P<slash>/?)(?P<tag>[a-z][^\s/>]*+)
             (?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z)
       | <[!?][^>]*+(?:>|\Z)""",
@@ -29,6 +30,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_SELF_CLOSING = re.compile(r"""[\s"']?/""")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 # HTML elements by the part that they play in a page's layout.
@@ -53,6 +55,7 @@ _FURNITURE_NAMES = frozenset(
 )
 # Classes that describe a state or a layout, such as "has-sidebar", begin with these.
 _MODIFIERS = frozenset("has with without no is tag category".split())
+_LAYOUTS = frozenset("content layout page".split())
 
 
 class _Element(NamedTuple):
@@ -72,25 +75,35 @@ class _Line(NamedTuple):
     rank: int = 0
 
 
-def _opened(tag: str, attributes: str, parent: _Element, trust_names: bool) -> _Element:
-    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+def _names(labels: str) -> set[str]:
+    """The words in classes, ids and roles that say what an element is."""
     names = set()
-    for label in " ".join(values.get(name, "") for name in ("class", "id", "role")).split():
+    for label in labels.split():
         parts = [part.lower() for part in _NAME_PART.findall(label)]
-        if parts and parts[0] not in _MODIFIERS:
+        is_layout = "sidebar" in parts and not _LAYOUTS.isdisjoint(parts[:1])
+        if parts and parts[0] not in _MODIFIERS and not is_layout:
             names.update(parts)
+    return names
+
+
+def _opened(tag: str, attributes: str, parent: _Element, trust_names: bool) -> _Element:
+    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     is_main = tag == "main" or values.get("role") == "main"
+    names = set()
+    if values and trust_names and tag not in ("html", "body"):
+        names = _names(" ".join(values.get(name, "") for name in ("class", "id", "role")))
+    surrounds_article = (
+        parent.is_furniture
+        or (tag in _FURNITURE and (trust_names or tag != "form"))
+        or not names.isdisjoint(_FURNITURE_NAMES)
+        # An article's own header holds its title.
+        or (not parent.rank and (tag == "header" or "header" in names))
+    )
     is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-    # An article's own header holds its title.
-    is_page_header = parent.rank < 2 and (tag == "header" or trust_names and "header" in names)
-    is_named = trust_names and tag not in ("html", "body") and not is_main
-    is_furniture = (
-        tag in _FURNITURE and (trust_names or tag != "form")
-    ) or (is_named and not names.isdisjoint(_FURNITURE_NAMES))
     return _Element(
         tag,
-        parent.is_furniture or is_furniture or is_hidden or is_page_header,
-        parent.is_link or tag == "a" and "href" in values,
+        is_hidden or (surrounds_article and not is_main),
+        parent.is_link or (tag == "a" and "href" in values),
         tag in _PROSE if tag in _BLOCKS else parent.is_prose,
         max(parent.rank, 2 if tag == "article" else int(is_main)),
     )
@@ -109,7 +122,7 @@ def _fragments(html: str, trust_names: bool) -> Iterator[tuple[str | int, _Eleme
                 open_tags[closed] -= 1
                 if closed == tag:
                     break
-        elif tag and tag not in _VOID and not markup["attributes"].endswith((" /", '"/', "'/")):
+        elif tag and tag not in _VOID and not _SELF_CLOSING.fullmatch(markup["attributes"][-2:]):
             # Paragraphs and list items need no end tag.
             if before.tag == "p" and tag in _BLOCKS or before.tag == tag == "li":
                 open_tags[stack.pop().tag] -= 1

@@ -59,7 +59,7 @@ def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 @dataclass(frozen=True)
-class _Sketching:
+class Sketching:
     """The layout of sketches. Band ``b`` serves pairs whose larger set has up to ``2**b`` items."""
 
     threshold: Fraction
@@ -128,7 +128,7 @@ class _Sketching:
 
 
 class _SetMatcher:
-    def __init__(self, sketching: _Sketching, payloads: list[bytes]):
+    def __init__(self, sketching: Sketching, payloads: list[bytes]):
         self._most_different = sketching.most_different
         self._sets = [np.frombuffer(payload, np.uint64) for payload in payloads]
         self._sizes = np.array([len(shingles) for shingles in self._sets])
@@ -182,7 +182,7 @@ def near_duplicate_groups(
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("threshold must lie in (0, 1], and shingle_words must be positive")
-    sketching = _Sketching(Fraction(threshold).limit_denominator(10_000), shingle_words)
+    sketching = Sketching(Fraction(threshold).limit_denominator(10_000), shingle_words)
     corpus = Corpus.of(docs)
     copies = _exact_copies(corpus)
     repeats = copies.where(F.col("doc_id") != F.col("original"))

@@ -23,6 +23,8 @@ UNRECOGNISED = "NOASSERTION"
 _LICENSE_FILE = r"(?i)^((un)?licen[sc]e|copying)(-[\w.-]+|\.(txt|md|rst|lesser))?$"
 # So many words that no template has, such as a holder's name, may interrupt a passage.
 _LONGEST_GAP = 3
+# Fewer words can only mention a licence's name.
+_FEWEST_WORDS = 3
 
 
 class _Terms:
@@ -95,7 +97,8 @@ class _Scorer:
             first, end = merged_intervals(addresses, addresses + 2 + reach)
             first, end = first & 0xFFFFFFFF, (end & 0xFFFFFFFF) - reach
             has_cue = np.searchsorted(cues, end) > np.searchsorted(cues, first)
-            passages.update(zip(first[has_cue].tolist(), end[has_cue].tolist()))
+            chosen = has_cue & (end - first >= _FEWEST_WORDS)
+            passages.update(zip(first[chosen].tolist(), end[chosen].tolist()))
         return passages
 
     def best_matches(self, threshold: float, texts: pa.Array) -> list[pa.Array]:

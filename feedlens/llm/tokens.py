@@ -134,6 +134,11 @@ class _WordEncoder(_TextEncoder):
         return self._ids[ranges(starts, ends - starts)], bounds_of(ends - starts)[units.bounds]
 
 
+def encoder_of(definition: str) -> _TextEncoder:
+    """The faster of the encoders that are exact for a tokenizer."""
+    return (_WordEncoder if _is_wordwise(definition) else _TextEncoder)(definition)
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, max_tokens: int, end_id: int) -> DataFrame:
     """Each document's ids followed by ``end_id``, cut into pieces of ``max_tokens`` if longer.
 
@@ -148,13 +153,12 @@ def token_pieces(docs: DataFrame, tokenizer: str, max_tokens: int, end_id: int)
     if max_tokens < 1:
         raise ValueError("max_tokens must be positive")
     definition = Path(tokenizer).read_text(encoding="utf-8")
-    kind = _WordEncoder if _is_wordwise(definition) else _TextEncoder
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def pieces(batch: pa.RecordBatch) -> list:
         # A worker keeps a broadcast value from task to task, and with it the words it has met.
         if "encoder" not in shared.value:
-            shared.value["encoder"] = kind(shared.value["definition"])
+            shared.value["encoder"] = encoder_of(shared.value["definition"])
         ids, bounds = shared.value["encoder"].encode(batch["text"].fill_null(""))
         ids, sizes = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
         counts = -(-sizes // max_tokens)
