@@ -14,7 +14,6 @@ from feedlens.operators.bands import BandRule
 from feedlens.periods import Period, as_utc
 from feedlens.plans.catalog import JOBS
 from feedlens.session import build_session
-from feedlens.sources.tables import check_data_folder
 
 _PARAMETER_TYPES = {"text": str, "int": int, "float": float, "date": date.fromisoformat}
 
@@ -69,6 +68,7 @@ _SYNTAX = {
     tuple[int, int]: _Syntax(_pair, "CONTROL:OTHER"),
     tuple[tuple[int, int], ...]: _Syntax(_several(_pair), "CONTROL:OTHER,..."),
     tuple[int, ...]: _Syntax(_several(int), "N,..."),
+    tuple[str, ...]: _Syntax(_several(str), "NAME,..."),
     tuple[date, ...]: _Syntax(_several(date.fromisoformat), "YYYY-MM-DD,..."),
     _SQL_PARAMETERS: _Syntax(_parameter, "NAME[:int|float|date]=VALUE"),
 }
@@ -106,7 +106,7 @@ def build_parser() -> argparse.ArgumentParser:
         summary = about.split("\n")[0].replace("%", "%%")
         command = jobs.add_parser(name, help=summary, description=about)
         command.formatter_class = argparse.RawDescriptionHelpFormatter
-        command.add_argument("--data", required=True, metavar="DIR", help="the input tables")
+        command.add_argument("--data", required=True, metavar="DIR", help="or catalog:DATABASE")
         command.add_argument("--master", metavar="URL", help="if not started by spark-submit")
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
         command.add_argument("--save", metavar="NEW_DIR", help="write the result as Parquet")
@@ -120,7 +120,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.get("parameters"):
         options["parameters"] = dict(options["parameters"])
     spark = build_session(f"feedlens {job}", master)
-    check_data_folder(spark, data)
     result = JOBS[job](spark, data, **options)
     if save:
         result.write.parquet(save)

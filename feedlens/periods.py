@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
 
@@ -27,6 +28,11 @@ def date_literal(day: date) -> Column:
     return F.lit(day.isoformat()).cast("date")
 
 
+def on_days(column: str, days: Iterable[date]) -> Column:
+    """Whether a date column holds one of these days."""
+    return F.col(column).isin([date_literal(day) for day in sorted(days)])
+
+
 def slot_of(moment: datetime) -> datetime:
     """The start of the quarter-hour that holds a moment."""
     moment = as_utc(moment)

@@ -12,7 +12,7 @@ from feedlens.sinks.tables import OutputFolder
 from feedlens.sinks.tsv import write_tsv
 from feedlens.sources.adhoc import expose_tables, run_sql
 from feedlens.sources.schemas import TABLES
-from feedlens.sources.tables import read_feed
+from feedlens.sources.tables import CATALOG, read_feed
 from feedlens.sources.tsv import read_tsv
 
 EXAMPLE_SQL = """
@@ -20,7 +20,8 @@ WITH per_user AS (
     SELECT exp_group, os, user_id,
            count_if(action = 'view') AS views, count_if(action = 'like') AS likes
     FROM {db}.feed_actions
-    WHERE time >= timestamp_seconds(unix_date(:first_date) * 86400L)
+    WHERE event_date BETWEEN :first_date AND :last_date
+      AND time >= timestamp_seconds(unix_date(:first_date) * 86400L)
       AND time < timestamp_seconds((unix_date(:last_date) + 1) * 86400L)
       AND (country IS NULL OR country <> :excluded_country)
     GROUP BY ALL
@@ -47,11 +48,13 @@ def sql_query(
 ) -> DataFrame:
     """Run an analyst's SQL, in which ``{db}`` stands for the database and ``:name`` for a value.
 
-    Without ``database``, ``{db}`` holds the tables of ``data_dir``. Without ``text``, it runs an
-    example: the test week by group and OS, leaving one country out.
+    Without ``database``, ``{db}`` holds the tables of ``data_dir``, the logs with an
+    ``event_date`` to filter on. Without ``text``, it runs an example: the test week by group and
+    OS, leaving one country out.
     """
     if text is None:
         text, parameters = EXAMPLE_SQL, {**EXAMPLE_PARAMETERS, **(parameters or {})}
+        data_dir, database = f"{CATALOG}{database}" if database else data_dir, None
     if database is None:
         database = expose_tables(spark, data_dir, [name for name in TABLES if name in text.lower()])
     return run_sql(spark, text, database, parameters or {})

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedlens.functions.times import event_date
-from feedlens.lineage import materialize
-from feedlens.operators.frames import spread, stacked
+from feedlens.lineage import materialize, materialize_and_measure
+from feedlens.operators.frames import literal_rows, spread, stacked
 from feedlens.operators.joins import lookup, unknown_rows
 from feedlens.operators.kpis import both_logs, named_by_log
 from feedlens.operators.validation import OK, feed_verdict, message_verdict
-from feedlens.periods import ALL_TIME, Period
+from feedlens.periods import ALL_TIME, Period, midnight, on_days
 from feedlens.sinks.tables import OutputFolder
 from feedlens.sources.extracts import (
     accepted_lines,
@@ -20,11 +20,13 @@ from feedlens.sources.extracts import (
     rejected_lines,
 )
 from feedlens.sources.schemas import EVENT_KEY, FEED_EVENT, MESSAGE_EVENT
-from feedlens.sources.tables import check_stored_schema, read_feed, read_table
+from feedlens.sources.tables import check_stored_schema, read_dated, read_table
 from feedlens.sources.tsv import read_tsv
 from feedlens.threads import concurrently
 
 _LINE = ("extract_id", "line_no")
+_MERGED_DAYS = """event_date date, rows_before long, rows_added long, rows_after long,
+    users_after long, checksum long"""
 
 
 def scan_feed_actions(
@@ -43,11 +45,21 @@ def scan_message_actions(
     return read_table(spark, data_dir, "message_actions", period)
 
 
-def import_log_dumps(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Turn a database's text dumps of both logs into a data folder, and count their rows by day.
+def _checksum(rows: DataFrame) -> Column:
+    """Aggregates to a number that changes with any row or its multiplicity, but not their order."""
+    values = [part for name in rows.columns for part in (F.col(name), F.isnull(name))]
+    return F.xxhash64(F.sum(F.xxhash64(*values).cast("decimal(28)")))
+
+
+def import_log_dumps(
+    spark: SparkSession, data_dir: str, *, replace: Period = ALL_TIME, output: str | None = None
+) -> DataFrame:
+    """Add a database's text dumps of both logs to a data folder, and count its rows by day.
 
     Reads ``feed_actions.tsv`` and ``message_actions.tsv``, each a file or a folder. A dump doesn't
-    say when its rows arrived, so they count as on time. The days in a dump replace the stored ones.
+    say when its rows arrived, so they count as on time. It is stored as a part of its own, named by
+    its content, so it erases nothing and importing it again adds nothing. If it supersedes earlier
+    dumps, name the days on which it does in ``replace``.
     """
     folder, logs = OutputFolder(spark, output).apart_from(data_dir), []
     for name, schema in (("feed_actions", FEED_EVENT), ("message_actions", MESSAGE_EVENT)):
@@ -55,8 +67,10 @@ def import_log_dumps(spark: SparkSession, data_dir: str, *, output: str | None =
         rows = dump.select("*", F.col("time").alias("ingested_at"), event_date())
         is_complete = F.isnotnull("time") & F.isnotnull("user_id")
         rows = rows.where(F.assert_true(is_complete, f"{name}: no time or user_id").isNull())
-        table = folder.table(f"{name}.parquet", rows.schema, "event_date")
-        table.replace_partitions(rows)
+        rows, found = materialize_and_measure(rows, checksum=_checksum(rows))
+        columns = StructType([*rows.schema, *StructType.fromDDL("dump long")])
+        table = folder.table(f"{name}.parquet", columns, "event_date", "dump")
+        table.replace_part(rows, found["checksum"] % 2**63, alone_on=table.named_days(replace))
         logs.append(table.read())
     days = both_logs(*logs).groupBy("is_message", "event_date")
     return named_by_log(days.agg(F.count("*").alias("row_count")))
@@ -65,16 +79,20 @@ def import_log_dumps(spark: SparkSession, data_dir: str, *, output: str | None =
 def _load_log(
     log: DataFrame, verdict: Column, period: Period, folder: OutputFolder, name: str
 ) -> DataFrame:
-    """Write the good and the bad rows, and return both as stored, each with its verdict."""
+    """Write the good and the bad rows, and return the loaded days as stored, with each verdict."""
     judged = log.select("*", event_date(), verdict.alias("verdict"))
     is_good = F.col("verdict") == OK
     good, bad = judged.where(is_good).drop("verdict"), judged.where(~is_good)
     clean = folder.table(f"{name}.parquet", good.schema, "event_date", clustered=True)
     quarantine = folder.table(f"{name}_quarantine", bad.schema, "event_date")
-    clean.replace_days(good, period)
-    quarantine.replace_days(bad, period)
-    stored_good = clean.read_days(period).withColumn("verdict", F.lit(OK))
-    return stacked(stored_good, quarantine.read_days(period))
+    named = clean.named_days(period) | quarantine.named_days(period)
+    good_days, bad_days = clean.replace_partitions(good), quarantine.replace_partitions(bad)
+    # A day is replaced in both tables, also in the one for which it has no rows any more.
+    days = named.union(good_days, bad_days)
+    clean.empty_days(days.difference(good_days))
+    quarantine.empty_days(days.difference(bad_days))
+    stored = stacked(clean.read().withColumn("verdict", F.lit(OK)), quarantine.read())
+    return stored.where(on_days("event_date", days))
 
 
 def feed_log_load(
@@ -180,34 +198,51 @@ def _missing_events(lines: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
+def _merge_counts(merged: DataFrame) -> DataFrame:
+    return merged.groupBy("event_date").agg(
+        F.count_if(F.col("extract_id").isNull()).alias("rows_before"),
+        F.count("extract_id").alias("rows_added"),
+        F.count("*").alias("rows_after"),
+        F.count_distinct("user_id").alias("users_after"),
+    )
+
+
 def feed_extract_merge(
     spark: SparkSession, data_dir: str, *, period: Period = ALL_TIME, output: str | None = None
 ) -> DataFrame:
     """Write the feed log with the events that only the extracts have, and count them per day.
 
     Extracts overlap, so an event is taken from its first line in the earliest of them. It is stored
-    with that ``extract_id``, and with the time of the fetch as its arrival. A rerun replaces the
-    merged days.
+    with that ``extract_id``, and with the time of the fetch as its arrival. ``merged_feed_days``
+    keeps each day's counts with a checksum of its input, and a rerun compares, rewrites and counts
+    only the days on which the log or the extracts have changed.
     """
-    folder, log = OutputFolder(spark, output), read_feed(spark, data_dir, period)
+    folder = OutputFolder(spark, output)
+    log = read_dated(spark, data_dir, "feed_actions")
+    log = log.where(period.contains("time") & period.contains_day("event_date"))
     extracts = spread(read_table(spark, data_dir, "feed_extracts"))
     parsed = materialize(parse_extracts(extracts, FEED_EVENT))
     folder.save("merged_feed_quarantine", rejected_lines(parsed))
-
-    added = _missing_events(accepted_lines(parsed).where(period.contains("time")), log)
-    # The log is in order of time already, so only the added rows need grouping by day.
-    added = added.select("*", event_date()).hint("rebalance", "event_date")
-    rows = stacked(log.select("*", event_date()), added)
-    merged = folder.table("merged_feed", rows.schema, "event_date", clustered=True)
-    merged.replace_days(rows, period)
-
-    return (
-        merged.read_days(period)
-        .groupBy("event_date")
-        .agg(
-            F.count_if(F.col("extract_id").isNull()).alias("rows_before"),
-            F.count("extract_id").alias("rows_added"),
-            F.count("*").alias("rows_after"),
-            F.count_distinct("user_id").alias("users_after"),
-        )
-    )
+    lines = accepted_lines(parsed).where(period.contains("time")).select("*", event_date())
+
+    schema = stacked(log, lines.select("extract_id")).schema
+    merged = folder.table("merged_feed", schema, "event_date", clustered=True)
+    summary = folder.table("merged_feed_days", _MERGED_DAYS, "event_date", clustered=True)
+    named = merged.named_days(period) | summary.named_days(period)
+    inputs = stacked(log, lines)
+    checksums = dict(inputs.groupBy("event_date").agg(_checksum(inputs)).collect())
+    known = dict(summary.read_days(period).select("event_date", "checksum").collect())
+    changed = {day: checksum for day, checksum in checksums.items() if known.get(day) != checksum}
+
+    if changed:
+        span = Period(midnight(min(changed))).contains("time")
+        log, lines = (rows.where(span & on_days("event_date", changed)) for rows in (log, lines))
+        # The log is in order of time already, so only the added rows need grouping by day.
+        added = _missing_events(lines, log).hint("rebalance", "event_date")
+        merged.replace_partitions(stacked(log, added))
+        marks = literal_rows(spark, changed.items(), "event_date date, checksum long")
+        counts = _merge_counts(merged.read(changed))
+        summary.replace_partitions(counts.join(F.broadcast(marks), "event_date"))
+    for table in (merged, summary):
+        table.empty_days(named.difference(checksums))
+    return summary.read_days(period).drop("checksum")

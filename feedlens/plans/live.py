@@ -2,27 +2,35 @@
 
 By default a job processes what has arrived and ends. With ``every``, such as ``"1 minute"``, it
 keeps running. Started again on the same ``output``, it resumes without losing or doubling rows.
-
-``files_per_batch`` keeps the state small while a job catches up with a long log. Files are taken in
-the order of their modification times, which must then be the order in which their rows arrived.
+``files_per_batch`` bounds the work that a stop can undo while a job catches up with a long log; it
+never changes a result.
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feedlens.functions.times import utc_date
+from feedlens.functions.metrics import ctr
 from feedlens.operators.bands import DEFAULT_RULE, BandRule
-from feedlens.operators.slots import as_series, with_labels
+from feedlens.operators.kpis import both_logs
 from feedlens.operators.user_days import USER_DAY, activity, audience
 from feedlens.periods import Period
 from feedlens.plans.defaults import AB_WEEK, ALERT_CHANNEL
 from feedlens.sinks.tables import OutputFolder
-from feedlens.sources.schemas import EVENT_KEY, MEASURES
-from feedlens.sources.tables import stream_feed, stream_messages
-from feedlens.streaming import counts
-from feedlens.streaming.runner import Streams
-from feedlens.streaming.stores import FeedFigureStore, UserDayStore, VerdictStore
+from feedlens.sources.schemas import EVENT_KEY, FEED_MEASURES, MEASURES
+from feedlens.sources.tables import LOGS, stream_log
+from feedlens.streaming import stores
+from feedlens.streaming.closing import FEED, MESSAGES, ClosedSlotStore, SlotCounts, VerdictStore
+from feedlens.streaming.runner import StreamRunner
+
+
+def _closed_slots(data_dir: str, kind: SlotCounts, runner: StreamRunner) -> DataFrame:
+    store = ClosedSlotStore(runner.folder, kind)
+    source = partial(stream_log, runner.folder.location.spark, data_dir, kind.log)
+    runner.run(f"closed_{kind.name}_slots", source, store.merge, caught_up=store.close)
+    return store.slots.read()
 
 
 def stream_feed_slots(
@@ -35,13 +43,11 @@ def stream_feed_slots(
 ) -> DataFrame:
     """Append the feed's counts for each quarter-hour once, a quarter-hour after it has ended.
 
-    Rows that arrive later than that, or before their own time, go to ``feed_rows_set_aside``.
+    Rows that arrive later than that or before their own time, or whose file lands after their slot
+    has closed, go to ``feed_rows_set_aside``.
     """
-    feed = stream_feed(spark, data_dir, files_per_batch)
-    with Streams(OutputFolder(spark, output), every) as streams:
-        table = streams.append_to("closed_feed_slots", with_labels(counts.closed_feed_slots(feed)))
-        streams.append_to("feed_rows_set_aside", feed.where(~counts.on_time()))
-    return table.read()
+    runner = StreamRunner(OutputFolder(spark, output), every, files_per_batch)
+    return _closed_slots(data_dir, FEED, runner)
 
 
 def stream_closed_message_slots(
@@ -54,14 +60,10 @@ def stream_closed_message_slots(
 ) -> DataFrame:
     """Append the messenger's counts for each quarter-hour once, never to be corrected.
 
-    Rows that arrive too late for that, or before their own time, go to ``message_rows_set_aside``.
+    Rows that come too late for that, or before their own time, go to ``message_rows_set_aside``.
     """
-    messages = stream_messages(spark, data_dir, files_per_batch)
-    closed = with_labels(counts.closed_message_slots(messages))
-    with Streams(OutputFolder(spark, output), every) as streams:
-        table = streams.append_to("closed_message_slots", closed)
-        streams.append_to("message_rows_set_aside", messages.where(~counts.on_time()))
-    return table.read()
+    runner = StreamRunner(OutputFolder(spark, output), every, files_per_batch)
+    return _closed_slots(data_dir, MESSAGES, runner)
 
 
 def stream_message_slots(
@@ -73,11 +75,15 @@ def stream_message_slots(
     output: str | None = None,
 ) -> DataFrame:
     """Keep quarter-hour message counts that late rows correct until the end of the next day."""
-    updates = counts.corrected_message_slots(stream_messages(spark, data_dir, files_per_batch))
-    updates = updates.withColumn("day", utc_date("slot"))
-    with Streams(OutputFolder(spark, output), every) as streams:
-        table = streams.upsert_into("live_message_slots", updates, ["day", "slot"])
-    return table.read().drop("day")
+
+    def source(files: int | None) -> DataFrame:
+        messages = stream_log(spark, data_dir, "message_actions", files)
+        return messages.select("time", "user_id", "ingested_at")
+
+    runner = StreamRunner(OutputFolder(spark, output), every, files_per_batch)
+    store = stores.MessageSlotStore(runner.folder)
+    runner.run("live_message_slots", source, store.merge)
+    return store.slots.read().drop("day")
 
 
 def stream_alerts(
@@ -92,18 +98,24 @@ def stream_alerts(
 ) -> DataFrame:
     """Judge every quarter-hour of both logs as it closes, and publish each alert exactly once.
 
-    Each log closes its slots in a query of its own, so a quiet one doesn't hold the other back.
+    Each log closes its slots by its own events, so a quiet one doesn't hold the other back.
     """
-    folder = OutputFolder(spark, output)
-    store = VerdictStore(folder, channel, rule)
-    feed = counts.closed_feed_slots(stream_feed(spark, data_dir, files_per_batch))
-    messages = counts.closed_message_slots(stream_messages(spark, data_dir, files_per_batch))
-    with Streams(folder, every) as streams:
-        closed = [
-            streams.append_to("monitored_feed_slots", feed),
-            streams.append_to("monitored_message_slots", messages),
-        ]
-        streams.for_each_batch("verdicts", as_series(*map(streams.follow, closed)), store.merge)
+    runner = StreamRunner(OutputFolder(spark, output), every, files_per_batch)
+    store = VerdictStore(runner.folder, channel, rule)
+    feed, messages = (ClosedSlotStore(runner.folder, kind) for kind in (FEED, MESSAGES))
+
+    def source(files: int | None) -> DataFrame:
+        return both_logs(*(stream_log(spark, data_dir, log, files) for log in LOGS))
+
+    def merge(events: DataFrame, batch: int) -> None:
+        feed.merge(events.where(~F.col("is_message")), batch)
+        messages.merge(events.where("is_message"), batch)
+
+    def close() -> None:
+        feed.close(store.judge)
+        messages.close(store.judge)
+
+    runner.run("verdicts", source, merge, caught_up=close)
     return store.verdicts.read().drop("day")
 
 
@@ -117,11 +129,17 @@ def stream_user_ctr(
     output: str | None = None,
 ) -> DataFrame:
     """Keep a running experiment's unit table current, so that it can be tested at any moment."""
-    feed = stream_feed(spark, data_dir, files_per_batch).where(Period(since).contains("time"))
-    updates = counts.running_units(feed)
-    with Streams(OutputFolder(spark, output), every) as streams:
-        table = streams.upsert_into("live_units", updates, ["exp_group", "user_id"])
-    return table.read()
+
+    def source(files: int | None) -> DataFrame:
+        feed = stream_log(spark, data_dir, "feed_actions", files)
+        return feed.where(Period(since).contains("time")).select(*unit, "time", "action")
+
+    unit = ["exp_group", "user_id"]
+    runner = StreamRunner(OutputFolder(spark, output), every, files_per_batch)
+    store = stores.UnitStore(runner.folder)
+    runner.run("live_units", source, store.merge)
+    units = store.units.read()
+    return units.select(*unit, *FEED_MEASURES, ctr().alias("ctr"), "first_time", "last_time")
 
 
 def stream_feed_kpis(
@@ -133,11 +151,13 @@ def stream_feed_kpis(
     output: str | None = None,
 ) -> DataFrame:
     """Keep the daily feed figures current from a stream that may deliver an event many times."""
-    folder = OutputFolder(spark, output)
-    store = FeedFigureStore(folder)
-    feed = stream_feed(spark, data_dir, files_per_batch).select(*EVENT_KEY)
-    with Streams(folder, every) as streams:
-        streams.for_each_batch("feed_kpis", feed, store.merge)
+
+    def source(files: int | None) -> DataFrame:
+        return stream_log(spark, data_dir, "feed_actions", files, may_repeat=True).select(*EVENT_KEY)
+
+    runner = StreamRunner(OutputFolder(spark, output), every, files_per_batch)
+    store = stores.FeedFigureStore(runner.folder)
+    runner.run("feed_kpis", source, store.merge)
     return store.days.read()
 
 
@@ -150,9 +170,11 @@ def stream_user_day(
     output: str | None = None,
 ) -> DataFrame:
     """Keep a user-day table current from both streams, whichever shows a user first."""
-    folder = OutputFolder(spark, output)
-    store = UserDayStore(folder, "live_user_days")
-    logs = [stream(spark, data_dir, files_per_batch) for stream in (stream_feed, stream_messages)]
-    with Streams(folder, every) as streams:
-        streams.for_each_batch("live_user_days", activity(*logs), store.merge)
+
+    def source(files: int | None) -> DataFrame:
+        return activity(*(stream_log(spark, data_dir, log, files) for log in LOGS))
+
+    runner = StreamRunner(OutputFolder(spark, output), every, files_per_batch)
+    store = stores.LiveUserDayStore(runner.folder)
+    runner.run("live_user_days", source, store.merge)
     return store.user_days.read().select(*USER_DAY, *MEASURES, audience().alias("audience"))

@@ -19,8 +19,8 @@ from feedlens.plans.defaults import RUN_DATE
 from feedlens.plans.user_facts import user_day_facts
 from feedlens.sinks.tables import OutputFolder, Table
 from feedlens.sources.schemas import SLICES
-from feedlens.sources.tables import read_logs, read_messages, read_table, stream_messages
-from feedlens.streaming.runner import Streams
+from feedlens.sources.tables import read_logs, read_messages, read_table, stream_log
+from feedlens.streaming.runner import StreamRunner
 from feedlens.streaming.stores import ProfileStore
 
 
@@ -29,9 +29,12 @@ def _slice_table(folder: OutputFolder, name: str = "slices") -> Table:
 
 
 def _remembered_profiles(spark: SparkSession, data_dir: str, folder: OutputFolder) -> DataFrame:
-    store, messages = ProfileStore(folder), stream_messages(spark, data_dir)
-    with Streams(folder) as streams:
-        streams.for_each_batch("sender_profiles", messages.select("user_id", *PROFILE), store.merge)
+    def source(files: int | None) -> DataFrame:
+        messages = stream_log(spark, data_dir, "message_actions", files, may_repeat=True)
+        return messages.select("user_id", *PROFILE)
+
+    store = ProfileStore(folder)
+    StreamRunner(folder).run("sender_profiles", source, store.merge)
     return store.profiles.read()
 
 
@@ -110,8 +113,7 @@ def slices_upsert(
     The table starts as a copy of ``slice_history``. No other day is rewritten.
     """
     table, period = _slice_table(OutputFolder(spark, output)), Period.days_before(run_date, days)
-    history = read_table(spark, data_dir, "slice_history")
-    table.seed(history.where(~period.contains_day("event_date")))
+    table.seed(read_table(spark, data_dir, "slice_history"))
     table.replace_days(known_slices(dimension_slice(spark, data_dir, period=period)), period)
     return table.read()
 

@@ -5,21 +5,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedlens.functions.hashing import hash_bucket
 from feedlens.operators import user_days
+from feedlens.operators.frames import stacked
 from feedlens.operators.profiles import conflicts, latest_profiles, merged_profiles, sender_profiles
 from feedlens.operators.user_days import USER_DAY
 from feedlens.periods import ALL_TIME, Period
 from feedlens.plans.defaults import DELIVERY_DAYS
 from feedlens.plans.inputs import read_events
 from feedlens.sinks.deliveries import take_in_deliveries
+from feedlens.sinks.ledger import Ledger
 from feedlens.sinks.tables import OutputFolder
 from feedlens.sources.schemas import ATTRIBUTES, MEASURES, MESSAGE_MEASURES
 from feedlens.sources.tables import read_feed, read_logs, read_messages
 from feedlens.streaming.stores import UserDayStore
 
-_PROFILE_SHARDS = 8
-
 
 def feed_user_day(spark: SparkSession, data_dir: str, *, period: Period = ALL_TIME) -> DataFrame:
     """Views and likes per day, user and attribute set: the feed side of the daily load."""
@@ -93,16 +92,16 @@ def user_day_late_refresh(
 ) -> DataFrame:
     """Merge deliveries of late and new rows into the user-day table, rewriting only their days.
 
-    A new delivery begins with the rows that arrived on each of ``delivery_days``. Merged ones are
-    remembered, so a daily run names just its own date and reads just the rows since the last cut.
+    A new delivery begins with the rows that arrived on each of ``delivery_days``. These are
+    remembered, so a daily run names just its own date. An earlier delivery is merged again only if
+    the logs have gained rows for it.
     """
-    store, logs = UserDayStore(OutputFolder(spark, output)), read_logs(spark, data_dir)
+    store = UserDayStore(OutputFolder(spark, output))
 
-    def merge(arrival: Period, number: int) -> None:
-        delivered = (log.where(arrival.contains("ingested_at")) for log in logs)
+    def merge(delivered: list[DataFrame], number: int, size: int) -> None:
         store.merge(user_days.activity(*delivered), number)
 
-    take_in_deliveries(store.user_days, delivery_days, merge)
+    take_in_deliveries(store.user_days.location, read_logs(spark, data_dir), delivery_days, merge)
     return store.user_days.read().select(*USER_DAY, *MEASURES, "first_delivery", "last_delivery")
 
 
@@ -115,21 +114,17 @@ def user_profile_upsert(
 ) -> DataFrame:
     """Keep one current profile per user, which late or repeated rows never set back.
 
-    Rows are taken in by deliveries, as in ``user_day_late_refresh``.
+    Rows are taken in by deliveries, as in ``user_day_late_refresh``, and each writes only the users
+    that it holds.
     """
-    events = read_events(spark, data_dir)
-
-    def sharded(profiles: DataFrame) -> DataFrame:
-        return profiles.withColumn("shard", hash_bucket("user_id", _PROFILE_SHARDS))
+    location, logs = OutputFolder(spark, output).location / "profiles", read_logs(spark, data_dir)
+    profiles = Ledger(location, latest_profiles(stacked(*logs)).schema, merged_profiles)
 
-    def merge(arrival: Period, number: int) -> None:
-        delivered = sharded(latest_profiles(events.where(arrival.contains("ingested_at"))))
-        table.merge(delivered, lambda stored, new: sharded(merged_profiles(stored, new)))
+    def merge(delivered: list[DataFrame], number: int, size: int) -> None:
+        profiles.add(latest_profiles(stacked(*delivered)), f"delivery {number} of {size} rows")
 
-    schema = sharded(latest_profiles(events)).schema
-    table = OutputFolder(spark, output).table("profiles", schema, "shard")
-    take_in_deliveries(table, delivery_days, merge)
-    return table.read().select("user_id", *ATTRIBUTES, "first_seen", "last_seen")
+    take_in_deliveries(location, logs, delivery_days, merge)
+    return profiles.read().select("user_id", *ATTRIBUTES, "first_seen", "last_seen")
 
 
 def attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

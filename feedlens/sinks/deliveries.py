@@ -1,27 +1,43 @@
 """Taking log rows into a table in numbered deliveries, cut by the day on which they arrived."""
 
-from collections.abc import Callable, Iterable
-from datetime import UTC, date, datetime
+from collections.abc import Callable, Iterable, Sequence
+from datetime import date
 from itertools import pairwise
 
+from pyspark.sql import DataFrame
+
+from feedlens.functions.times import utc_date
+from feedlens.operators.frames import stacked
 from feedlens.periods import Period, midnight
-from feedlens.sinks.tables import Table
+from feedlens.sources.files import Location
 
 
 def take_in_deliveries(
-    table: Table, first_days: Iterable[date], merge: Callable[[Period, int], None]
+    table: Location,
+    logs: Sequence[DataFrame],
+    first_days: Iterable[date],
+    merge: Callable[[list[DataFrame], int, int], None],
 ) -> None:
-    """Call ``merge`` with the time of arrival and the number of each delivery that is due.
+    """Call ``merge`` with the logs' rows, the number and the size of each delivery that is due.
 
-    Each of ``first_days`` that has begun closes one delivery and opens the next. Closed ones are
-    recorded and never come again, so a later run needs to name only new days. The open one is still
-    growing and comes in every run, as does one whose merge was interrupted.
+    Each of ``first_days`` that the logs have reached begins a delivery. These days are recorded, so
+    a later run needs to name only new ones. So is the number of rows merged from each delivery, and
+    one is due whenever the logs show another number: no file lands too late.
     """
-    records = table.location.note("deliveries")
-    closed = [date.fromisoformat(name) for name in records.names("[0-9]*")]
-    latest, today = max(closed, default=None), datetime.now(UTC).date()
-    new_days = sorted({day for day in first_days if (latest or date.min) < day <= today})
-    for number, (start, end) in enumerate(pairwise([latest, *new_days, None]), start=len(closed)):
-        merge(Period(start and midnight(start), end and midnight(end)), number)
-        if end:
-            (records / end.isoformat()).write_text(f"delivery {number} is merged")
+    arrivals = stacked(*(log.select(utc_date("ingested_at").alias("day")) for log in logs))
+    rows_per_day = dict(arrivals.groupBy("day").count().collect())
+
+    records = table.note("deliveries")
+    cuts = [date.fromisoformat(name) for name in records.names("[0-9]*")]
+    for day in sorted(set(first_days)):
+        if max(cuts, default=date.min) < day <= max(rows_per_day, default=date.min):
+            (records / day.isoformat()).write_text("")
+            cuts.append(day)
+
+    for number, sides in enumerate(pairwise([None, *map(midnight, cuts), None])):
+        arrival, merged = Period(*sides), records / f"rows-of-{number}"
+        size = sum(rows for day, rows in rows_per_day.items() if arrival.touches(day))
+        if merged.read_text() != f"{size} rows":
+            merged.write_text("under way")
+            merge([log.where(arrival.contains("ingested_at")) for log in logs], number, size)
+            merged.write_text(f"{size} rows")

@@ -7,18 +7,18 @@ was stopped is simply run again. A table is replaced as a whole only if this lib
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from feedlens.functions import quoted
 from feedlens.lineage import cached, shared_folder
 from feedlens.operators.frames import literal_rows
-from feedlens.operators.joins import filter_join, unknown_rows
+from feedlens.operators.joins import unknown_rows
 from feedlens.periods import ALL_TIME, Period
 from feedlens.sources.files import DATA_ENTRIES, Location
 from feedlens.sources.schemas import check_schema
@@ -59,8 +59,10 @@ class Table:
         """The partitions that rows fall into."""
         return sorted(row[0] for row in rows.select(self.partition_by[0]).distinct().collect())
 
-    def overwrite(self, rows: DataFrame) -> None:
-        self.location.claim()
+    def overwrite(self, rows: DataFrame, is_claimed: bool = False) -> None:
+        """Replace all rows. ``is_claimed`` says that a folder around this one is the library's."""
+        if not is_claimed:
+            self.location.claim()
         self._write(self._arranged(rows), "overwrite", partitionOverwriteMode="static")
 
     def append(self, rows: DataFrame) -> None:
@@ -72,8 +74,7 @@ class Table:
             self.append(rows)
             return
         with cached(rows):
-            stored = self.read(self.partitions_of(rows) if self.partition_by else None)
-            with cached(unknown_rows(rows, stored, key)) as new_rows:
+            with cached(unknown_rows(rows, self._near(rows, key[0]), key)) as new_rows:
                 if new_rows.count():
                     self.append(new_rows)
 
@@ -100,60 +101,35 @@ class Table:
 
         So a stored day that has no rows now is emptied only if the caller has named it.
         """
+        named = self.named_days(period)
+        self.empty_days(named - set(self.replace_partitions(rows)))
+
+    def named_days(self, period: Period) -> set[date]:
+        """The stored days that a period with both ends names; an open one names none."""
         if not period.is_whole_days:
             raise ValueError(f"only whole days can be replaced, got {period!r}")
-        named = self._days_in(period) if period.start and period.end else []
-        for day in set(named) - set(self.replace_partitions(rows)):
+        return set(self._days_in(period)) if period.start and period.end else set()
+
+    def empty_days(self, days: Iterable[date]) -> None:
+        """Replace the rows of those of these days that are stored with none."""
+        for day in set(days).intersection(self._days_in(ALL_TIME) if days else ()):
             self._write_no_rows(self._folder(day))
 
-    def replace_part(self, rows: DataFrame, part: int) -> list[date]:
+    def replace_part(self, rows: DataFrame, part: int, alone_on: Iterable[date] = ()) -> list[date]:
         """In a table split by day and then into numbered parts, make rows the content of one part.
 
-        Returns the days that this changes.
+        On the days ``alone_on``, it replaces all other parts too. Returns the days that it changes.
         """
-        column = self.partition_by[1]
-        stored = set(self._days_in(ALL_TIME, having=f"/{column}={part}"))
-        written = set(self.replace_partitions(rows.withColumn(column, F.lit(part))))
+        column, name = self.partition_by[1], f"{self.partition_by[1]}={part}"
+        stored = set(self._days_in(ALL_TIME, having=f"/{name}"))
+        number = F.lit(part).cast(self.schema[column].dataType)
+        written = set(self.replace_partitions(rows.withColumn(column, number)))
         for day in stored - written:
-            self._write_no_rows(self._folder(day) / f"{column}={part}")
-        return sorted(stored | written)
-
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> None:
-        """Rewrite the partitions that changes touch as ``combine(stored rows, changes)``.
-
-        ``combine`` must give the same result when the same changes come again. The result is
-        staged beside the table before any partition is swapped, and a swap that was interrupted is
-        finished from the staged rows by the next merge, so stored rows are never the only copy.
-        """
-        staged = replace(self, location=self.location.note("staged"))
-        swap_due = self.location.note("swap_due")
-
-        def swap() -> None:
-            replace(self, clustered=True).replace_partitions(staged.read())
-            swap_due.write_text("")
-
-        if swap_due.size():
-            swap()
-        if not self.has_data():
-            self.replace_partitions(changes)
-            return
-        with cached(changes):
-            partitions = self.partitions_of(changes)
-            if not partitions:
-                return
-            staged.overwrite(combine(self.read(partitions), changes))
-        swap_due.write_text("the staged partitions are complete")
-        swap()
-
-    def upsert(self, changes: DataFrame, key: Sequence[str]) -> None:
-        """Insert new keys and replace known ones. A key must always fall in the same partition."""
-
-        def latest(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            return filter_join(stored, changes, key, "anti").unionByName(changes)
-
-        self.merge(changes, latest)
+            self._write_no_rows(self._folder(day) / name)
+        for day in alone_on:
+            for other in set(self._folder(day).names(f"{column}=*")) - {name}:
+                self._write_no_rows(self._folder(day) / other)
+        return sorted(stored.union(written, alone_on))
 
     def register(self, name: str) -> None:
         """Show the table and its current partitions to SQL under a name in Spark's catalog."""
@@ -165,6 +141,15 @@ class Table:
         )
         spark.catalog.recoverPartitions(name)
 
+    def _near(self, rows: DataFrame, column: str) -> DataFrame:
+        """The stored rows of the same partitions or, lacking those, the same range of a column."""
+        if self.partition_by:
+            return self.read(self.partitions_of(rows))
+        if not isinstance(self.schema[column].dataType, IntegralType):
+            return self.read()
+        in_range = F.col(column).between(*rows.agg(F.min(column), F.max(column)).first())
+        return self.read().where(in_range | F.col(column).isNull())
+
     def _days_in(self, period: Period, having: str = "") -> list[date]:
         names = self.location.names(f"{self.partition_by[0]}=*{having}")
         days = (date.fromisoformat(name.partition("=")[2]) for name in names)

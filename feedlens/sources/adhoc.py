@@ -5,8 +5,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.functions import quoted
-from feedlens.sources.tables import read_table
+from feedlens.sources.tables import qualified, read_dated
 
 DATABASE_PLACEHOLDER = "{db}"
 
@@ -16,9 +15,12 @@ class MissingParameter(ValueError):
 
 
 def expose_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> str:
-    """Make tables visible to SQL for the life of the application; returns their database."""
+    """Make tables visible to SQL for the life of the application; returns their database.
+
+    The logs get an ``event_date``. Where a log is split by day, a filter on it skips whole folders.
+    """
     for name in names:
-        read_table(spark, data_dir, name).createOrReplaceGlobalTempView(name)
+        read_dated(spark, data_dir, name).createOrReplaceGlobalTempView(name)
     return spark.conf.get("spark.sql.globalTempDatabase")
 
 
@@ -29,7 +31,7 @@ def run_sql(
 
     Spark binds the values after parsing, so they are data whatever quotes they contain.
     """
-    identifier = ".".join(map(quoted, database.split(".")))
+    identifier = qualified(database)
     try:
         return spark.sql(text.replace(DATABASE_PLACEHOLDER, identifier), args=dict(parameters))
     except AnalysisException as error:

@@ -54,14 +54,17 @@ class Location:
         parent, slash, name = self.path.rstrip("/").rpartition("/")
         return Location(self.spark, f"{parent}{slash}_notes/{name}.{subject}")
 
+    def is_own(self) -> bool:
+        """Whether this is a folder that the library created, and may therefore rewrite."""
+        return self.note("own").exists()
+
     def claim(self) -> None:
         """Call before replacing a whole folder. Fails if it holds files that aren't our own."""
-        own = self.note("own")
-        if own.exists():
+        if self.is_own():
             return
         if self.is_file() or self.has("*"):
             raise FileExistsError(f"{self.path} wasn't written by feedlens and won't be replaced")
-        own.write_text("")
+        self.note("own").write_text("")
 
     def make_folder(self) -> None:
         system, path = self._resolve()
@@ -75,7 +78,23 @@ class Location:
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        """A small file's content; empty if there is none."""
+        system, path = self._resolve()
+        if not system.exists(path):
+            return ""
+        stream = system.open(path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def size(self) -> int:
-        """The length of a file in bytes; 0 if there is none."""
+        """The bytes in a file, or in all files of a folder; 0 if there is none."""
+        system, path = self._resolve()
+        return system.getContentSummary(path).getLength() if system.exists(path) else 0
+
+    def modified(self) -> int:
+        """When a file was last written or a folder last gained an entry; 0 if there is none."""
         system, path = self._resolve()
-        return system.getFileStatus(path).getLen() if system.exists(path) else 0
+        return system.getFileStatus(path).getModificationTime() if system.exists(path) else 0

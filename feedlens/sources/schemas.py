@@ -25,8 +25,8 @@ ACTIONS = ("view", "like")
 OPERATING_SYSTEMS = ("Android", "iOS")
 ACQUISITION_SOURCES = ("organic", "ads")
 
-# Other spellings under which a column appears in the headers of text.
-_HEADER_ALIASES = {"receiver_id": ("reciever_id",)}
+# Other spellings under which a column is stored, or appears in the headers of text.
+_ALIASES = {"receiver_id": ("reciever_id",)}
 
 
 class SchemaMismatch(ValueError):
@@ -34,7 +34,7 @@ class SchemaMismatch(ValueError):
 
 
 def spellings(column: str) -> tuple[str, ...]:
-    return column, *_HEADER_ALIASES.get(column, ())
+    return column, *_ALIASES.get(column, ())
 
 
 def schema_of(**types: DataType) -> StructType:
@@ -99,12 +99,14 @@ TABLES = {
 def check_schema(found: StructType, declared: StructType, what: str) -> None:
     """Raise :class:`SchemaMismatch` naming every missing or mistyped column.
 
-    Extra columns are allowed, and timestamps without a zone are taken to be UTC.
+    Extra columns and other spellings are allowed. Timestamps without a zone are taken to be UTC.
     """
     types = {
         field.name: TimestampType() if field.dataType == TimestampNTZType() else field.dataType
         for field in found
     }
+    for name, aliases in _ALIASES.items():
+        types = {name: types[alias] for alias in aliases if alias in types} | types
     problems = [
         f"{field.name} is {types[field.name].simpleString()}, not {field.dataType.simpleString()}"
         if field.name in types

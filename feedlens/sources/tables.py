@@ -1,30 +1,90 @@
-"""The input tables: ``<data_dir>/<name>.parquet``, each a Parquet file or a folder of them."""
+"""The input tables.
+
+``data_dir`` is a folder that holds each as ``<name>.parquet``, a Parquet file or a folder of them,
+or it is ``catalog:<database>`` for the tables of a database in the session's catalog.
+"""
+
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from feedlens.functions import quoted
+from feedlens.functions.times import event_date
 from feedlens.periods import ALL_TIME, Period
 from feedlens.sources.files import DATA_ENTRIES, Location
-from feedlens.sources.schemas import TABLES, check_schema
+from feedlens.sources.schemas import TABLES, check_schema, spellings
+
+CATALOG = "catalog:"
+LOGS = ("feed_actions", "message_actions")
+
+
+class RewrittenLog(ValueError):
+    """A stream was asked to count the rows of a folder whose files get replaced."""
+
+
+def qualified(database: str, *names: str) -> str:
+    """A database, or a table in it, as SQL names it."""
+    return ".".join(map(quoted, [*database.split("."), *names]))
+
+
+def _catalog_name(data_dir: str, name: str) -> str | None:
+    database = str(data_dir).removeprefix(CATALOG)
+    return None if database == str(data_dir) else qualified(database, name)
 
 
 def _location(spark: SparkSession, data_dir: str, name: str) -> Location:
     return Location(spark, str(data_dir)) / f"{name}.parquet"
 
 
+@lru_cache(maxsize=64)
+def _check_one_file(location: Location, name: str, modified: int) -> None:
+    if location.is_file() or location.has(DATA_ENTRIES):
+        check_schema(location.spark.read.parquet(location.path).schema, TABLES[name], location.path)
+
+
+def _file_schema(location: Location, name: str) -> StructType:
+    """The declared columns in all spellings. Fails on one that a read would fill with nulls."""
+    _check_one_file(location, name, location.modified())
+    return StructType(
+        [StructField(own, field.dataType) for field in TABLES[name] for own in spellings(field.name)]
+    )
+
+
+def _as_declared(stored: DataFrame, name: str) -> DataFrame:
+    """The declared columns under their own names, and for a log each row's ``event_date``."""
+    check_schema(stored.schema, TABLES[name], name)
+    zoneless = [column for column, kind in stored.dtypes if kind == "timestamp_ntz"]
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    stored = stored.withColumns(
+        {c: F.timestamp_micros(F.timestamp_diff("microsecond", epoch, c)) for c in zoneless}
+    )
+    columns = [
+        F.coalesce(*(own for own in spellings(column) if own in stored.columns)).alias(column)
+        for column in TABLES[name].names
+    ]
+    if name in LOGS:
+        columns.append("event_date" if ("event_date", "date") in stored.dtypes else event_date())
+    return stored.select(*columns)
+
+
+def read_dated(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A whole table. A log also has ``event_date``, which prunes one that is split by day."""
+    if table := _catalog_name(data_dir, name):
+        return _as_declared(spark.table(table), name)
+    location = _location(spark, data_dir, name)
+    return _as_declared(spark.read.schema(_file_schema(location, name)).parquet(location.path), name)
+
+
 def read_table(
     spark: SparkSession, data_dir: str, name: str, period: Period = ALL_TIME
 ) -> DataFrame:
-    """Read a table with its declared schema; of a log, only the events in ``period``.
-
-    A log that is split into ``event_date=`` folders, as the load jobs write it, is pruned by them.
-    """
-    schema = TABLES[name]
-    rows = spark.read.schema(schema).parquet(_location(spark, data_dir, name).path)
+    """Read a table with its declared schema; of a log, only the events in ``period``."""
+    rows = read_dated(spark, data_dir, name)
     if period != ALL_TIME:
-        rows = rows.where(period.contains("time"))
-        if "event_date" in rows.columns:
-            rows = rows.where(period.contains_day("event_date"))
-    return rows.select(*schema.names)
+        rows = rows.where(period.contains("time") & period.contains_day("event_date"))
+    return rows.select(*TABLES[name].names)
 
 
 def read_feed(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
@@ -45,40 +105,42 @@ def read_logs(
 
 
 def check_stored_schema(spark: SparkSession, data_dir: str, name: str) -> None:
-    """Fail if the files lack a declared column, which a read would silently fill with nulls."""
-    path = _location(spark, data_dir, name).path
-    check_schema(spark.read.option("mergeSchema", True).parquet(path).schema, TABLES[name], path)
-
-
-def check_data_folder(spark: SparkSession, data_dir: str) -> None:
-    """A quick :func:`check_stored_schema` of every table that is present, on one file of each."""
-    for name, schema in TABLES.items():
-        location = _location(spark, data_dir, name)
-        if location.is_file() or location.has(DATA_ENTRIES):
-            check_schema(spark.read.parquet(location.path).schema, schema, location.path)
-
-
-def _stream_log(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None
+    """Check the types in all of a table's files, where a plain read looks at one file."""
+    if not _catalog_name(data_dir, name):
+        path = _location(spark, data_dir, name).path
+        check_schema(spark.read.parquet(path, mergeSchema=True).schema, TABLES[name], path)
+
+
+def stream_log(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    files_per_batch: int | None = None,
+    *,
+    may_repeat: bool = False,
 ) -> DataFrame:
-    location = _location(spark, data_dir, name)
-    reader = spark.readStream.schema(TABLES[name]).option("recursiveFileLookup", True)
+    """A log as a stream of the files that land in its folder, each taken once.
+
+    A reload writes old rows to new files, which a stream can't tell from new rows. So the output of
+    a load job is refused, unless the reader says that rows ``may_repeat``.
+    """
+    # By default, Spark skips a file that lands with a modification time over a week old.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if table := _catalog_name(data_dir, name):
+        described = spark.sql(f"DESCRIBE EXTENDED {table}").where("col_name = 'Location'")
+        location = Location(spark, described.first()["data_type"])
+    else:
+        location = _location(spark, data_dir, name)
+    if location.is_own() and not may_repeat:
+        raise RewrittenLog(
+            f"loads replace the days of {location.path}, so a stream would count them again;"
+            " stream from the folder in which the log's files land"
+        )
+    if table:
+        return _as_declared(reader.table(table), name).drop("event_date")
+    reader = reader.schema(_file_schema(location, name)).option("recursiveFileLookup", True)
     # A file stream accepts a single file only when it is spelled as a pattern.
-    single_file = _location(spark, data_dir, f"{{{name}}}")
-    return reader.parquet(single_file.path if location.is_file() else location.path)
-
-
-def stream_feed(
-    spark: SparkSession, data_dir: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The feed log as a stream of the files that land in its folder, oldest first."""
-    return _stream_log(spark, data_dir, "feed_actions", files_per_batch)
-
-
-def stream_messages(
-    spark: SparkSession, data_dir: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The message log as a stream of the files that land in its folder, oldest first."""
-    return _stream_log(spark, data_dir, "message_actions", files_per_batch)
+    path = _location(spark, data_dir, f"{{{name}}}").path if location.is_file() else location.path
+    return _as_declared(reader.parquet(path), name).drop("event_date")

@@ -1,6 +1,6 @@
 """Keeping tables current as log rows arrive.
 
-Where lateness has a limit, counts live in Spark's state store and a watermark expires them. Where
-no row is too late, that state would grow with the logs forever, so it is kept in tables split by
-day, of which a batch reads and rewrites only the days that it touches.
+Structured Streaming decides which files make a batch, and replays a batch after a stop. What must
+be remembered between batches is kept in tables, not behind a watermark: files land in any order,
+and a watermark would discard the rows of one that comes late without a trace.
 """

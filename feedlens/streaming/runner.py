@@ -1,90 +1,60 @@
-"""Starting the streaming queries of one job and waiting for them."""
-
-from __future__ import annotations
+"""Running a job's streaming query."""
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from feedlens.sinks.tables import OutputFolder, Table
-from feedlens.sources.files import Location
+from feedlens.sinks.tables import OutputFolder
 
-_POLL_SECONDS = 1
+Merge = Callable[[DataFrame, int], None]
 
 
-class Streams:
-    """A ``with`` block that runs queries to their end, and stops all of them if one fails.
+@dataclass(frozen=True)
+class StreamRunner:
+    """Takes the backlog first, ``files_per_batch`` at a time, and without ``every`` ends there.
 
-    Without ``every``, they process what has arrived and finish. With an interval such as
-    ``"1 minute"``, they run until they are stopped. Progress is kept in the output folder, so a job
-    started on the same folder carries on where it left off.
+    With an interval such as ``"1 minute"``, the stream then runs until it is stopped, each time
+    taking whatever has landed. Progress is kept in the output folder, so a job started on the same
+    folder carries on where it left off.
     """
 
-    def __init__(self, folder: OutputFolder, every: str | None = None):
-        self._folder = folder
-        self._every = every
-        self._running: list[StreamingQuery] = []
-
-    def __enter__(self) -> Streams:
-        return self
-
-    def __exit__(self, error_type, error, traceback) -> None:
-        try:
-            if error is None:
-                self._wait()
-        finally:
-            for query in self._running:
-                query.stop()
-
-    def append_to(self, name: str, rows: DataFrame) -> Table:
-        """Append each row of a stream exactly once to the table of that name."""
-        table = self._folder.table(name, rows.schema)
-        writer = self._with_a_batch_at_start(name, rows).writeStream
-        self._start(name, writer.format("parquet").option("path", table.location.path))
-        return table
-
-    def upsert_into(self, name: str, rows: DataFrame, key: Sequence[str]) -> Table:
-        """Keep an aggregation's latest row per key in a table split by the key's first column."""
-        table = self._folder.table(name, rows.schema, key[0])
-        writer = rows.writeStream.outputMode("update")
-        self._start(name, writer.foreachBatch(lambda changes, _: table.upsert(changes, key)))
-        return table
+    folder: OutputFolder
+    every: str | None = None
+    files_per_batch: int | None = None
 
-    def for_each_batch(
-        self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None]
+    def run(
+        self,
+        name: str,
+        source: Callable[[int | None], DataFrame],
+        merge: Merge,
+        caught_up: Callable[[], None] = lambda: None,
     ) -> None:
-        """Pass each batch and its number to ``handle``, which may be given a batch again."""
-        self._start(name, rows.writeStream.foreachBatch(handle))
+        """Pass each batch and its number to ``merge``, which may be given the last one again.
 
-    def follow(self, table: Table) -> DataFrame:
-        """The rows that :meth:`append_to` adds to a table, as the input of a further query."""
-        if not self._every:
-            self._wait()
-        return table.location.spark.readStream.schema(table.schema).parquet(table.location.path)
-
-    def _with_a_batch_at_start(self, name: str, rows: DataFrame) -> DataFrame:
-        """Each start leaves an empty file, which counts as new input.
-
-        Spark emits what one batch has closed in the next. After a stop between the two, it would
-        otherwise hold those rows back until the log grows.
+        ``source`` makes the stream for a limit of files per batch. ``caught_up`` is called whenever
+        no file is waiting, so what it concludes depends neither on the order of the files nor on
+        how they were cut into batches.
         """
-        starts = (self._folder.location / name).note("starts")
-        (starts / f"{uuid.uuid4()}.json").write_text("")
-        return rows.union(rows.sparkSession.readStream.schema(rows.schema).json(starts.path))
 
-    def _progress(self, name: str) -> Location:
-        """The query's checkpoint. Spark won't reuse one that was left before its first batch."""
-        attempts = self._folder.location / "progress" / name
-        under_way = attempts.names("*/offsets/[0-9]*")
-        return attempts / (under_way[0] if under_way else str(uuid.uuid4()))
+        def merge_and_conclude(rows: DataFrame, batch: int) -> None:
+            merge(rows, batch)
+            caught_up()
 
-    def _start(self, name: str, writer: DataStreamWriter) -> None:
-        trigger = {"processingTime": self._every} if self._every else {"availableNow": True}
-        writer = writer.trigger(**trigger).option("checkpointLocation", self._progress(name).path)
-        self._running.append(writer.start())
+        self._query(name, source(self.files_per_batch), merge, availableNow=True)
+        caught_up()
+        if self.every:
+            self._query(name, source(None), merge_and_conclude, processingTime=self.every)
 
-    def _wait(self) -> None:
-        while self._running:
-            self._running = [q for q in self._running if not q.awaitTermination(_POLL_SECONDS)]
+    def _query(self, name: str, rows: DataFrame, merge: Merge, **trigger) -> None:
+        attempts = self.folder.location / "progress" / name
+        # Spark won't reuse a checkpoint that was left before its first batch.
+        under_way = attempts.names("*/offsets/[0-9]*")
+        progress = attempts / (under_way[0] if under_way else str(uuid.uuid4()))
+        writer = rows.writeStream.foreachBatch(merge).trigger(**trigger)
+        query = writer.option("checkpointLocation", progress.path).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()

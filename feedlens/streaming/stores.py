@@ -1,104 +1,187 @@
 """Tables that take one numbered batch after another, from a stream or from a scheduled job.
 
 A batch that comes again, whole or after an interruption, leaves the same tables as if it had come
-once.
+once. Nothing depends on the order in which rows arrive.
 """
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedlens.functions.metrics import action_counts, ctr
-from feedlens.functions.times import event_date, utc_date
-from feedlens.lineage import cached
-from feedlens.operators.bands import BandRule, judged, with_alert_text
+from feedlens.functions.metrics import action_counts, ctr, totals
+from feedlens.functions.times import event_date, event_slot, slot_end, utc_date
+from feedlens.lineage import materialize, materialize_and_measure
 from feedlens.operators.frames import stacked
 from feedlens.operators.joins import unknown_keys
 from feedlens.operators.profiles import sender_profiles
-from feedlens.operators.series import last_points
-from feedlens.operators.user_days import contact_days, delivered_user_days
-from feedlens.sinks.outbox import Outbox
-from feedlens.sinks.tables import OutputFolder, Table
-from feedlens.sources.schemas import EVENT_KEY
+from feedlens.operators.user_days import USER_DAY, contact_days, delivered_user_days
+from feedlens.sinks.ledger import Ledger
+from feedlens.sinks.tables import OutputFolder
+from feedlens.sources.files import Location
+from feedlens.sources.schemas import EVENT_KEY, FEED_MEASURES, MEASURES
+
+CORRECTION_DAYS = 1
 
 _CONTACT_DAYS = """event_date date, user_id long, contact_id long, views long, likes long,
     feed_rows long, sent long, received long, delivery int"""
-_EVENTS = "time timestamp, user_id long, post_id long, action string, event_date date"
+_EVENTS = "time timestamp, user_id long, post_id long, action string"
 _DAYS = "event_date date, dau long, events long, views long, likes long, ctr double"
+_MESSAGE_SLOTS = "slot timestamp, message_users long, messages long, late_messages long, day date"
 _PROFILES = "user_id long, os string, gender int, age int"
-_POINTS = "metric string, slot timestamp, value double"
-_VERDICTS = f"{_POINTS}, down double, up double, is_alert boolean, day date"
+_UNITS = """exp_group int, user_id long, views long, likes long,
+    first_time timestamp, last_time timestamp"""
+
+
+def _with_days(rows: DataFrame) -> tuple[DataFrame, list[date]]:
+    rows, found = materialize_and_measure(rows, days=F.collect_set("event_date"))
+    return rows, sorted(found["days"])
+
+
+class _Seen(Ledger):
+    """The keys that each day has shown so far. Counting only new ones makes distinct counts add up.
+
+    A batch must add its keys last: until then, a repeat of it finds the same ones to be new.
+    """
+
+    def __init__(self, location: Location, key: str):
+        super().__init__(location, f"event_date date, {key}", by_day=True)
+
+    def unseen(self, keys: DataFrame, days: Sequence[date]) -> DataFrame:
+        """Of distinct keys. Stored ones are screened as they are read, not shuffled."""
+        keys = keys.select(*self._schema.names)
+        return keys if self.is_empty() else materialize(unknown_keys(keys, self.read(days)))
+
+
+class _Totals(Ledger):
+    """Sums per day and key, to which a batch adds only its own increments."""
+
+    def __init__(self, location: Location, key: Sequence[str], measures: Sequence[str]):
+        columns = ["event_date date", *key, *(f"{name} long" for name in measures)]
+        schema = StructType.fromDDL(", ".join(columns))
+        self._key, self._measures = schema.names[: -len(measures)], measures
+        super().__init__(location, schema, self._summed, by_day=True)
+
+    def _summed(self, rows: DataFrame) -> DataFrame:
+        sums = (F.zeroifnull(F.sum(name)).alias(name) for name in self._measures)
+        return rows.groupBy(*self._key).agg(*sums)
+
+    def increase(self, batch: int, *increments: DataFrame) -> None:
+        """Each frame has the key and any of the measures."""
+        self.add(self._summed(stacked(*increments)), batch)
 
 
 class UserDayStore:
     """The user-day table, with the counts per contact and delivery that it is derived from.
 
     A delivery only ever replaces its own counts, and the days that it touches are then rebuilt from
-    all deliveries' counts. Nothing is updated in place, so nothing can be added twice.
+    all deliveries' counts. So any delivery can come again, with more or fewer rows.
     """
 
-    def __init__(self, folder: OutputFolder, name: str = "user_days"):
-        self._contacts = folder.table(f"{name}_contacts", _CONTACT_DAYS, "event_date", "delivery")
+    def __init__(self, folder: OutputFolder):
+        self._contacts = folder.table("user_days_contacts", _CONTACT_DAYS, "event_date", "delivery")
         schema = delivered_user_days(self._contacts.read([])).schema
-        self.user_days = folder.table(name, schema, "event_date")
+        self.user_days = folder.table("user_days", schema, "event_date")
 
     def merge(self, activity: DataFrame, delivery: int) -> None:
         """Take in rows in the layout of :func:`~feedlens.operators.user_days.activity`."""
         days = self._contacts.replace_part(contact_days(activity), delivery)
-        self.user_days.replace_partitions(delivered_user_days(self._contacts.read(days)))
+        written = self.user_days.replace_partitions(delivered_user_days(self._contacts.read(days)))
+        self.user_days.empty_days(set(days) - set(written))
+
+
+class LiveUserDayStore:
+    """The user-day table for many small batches, each of which writes only the users in it."""
+
+    def __init__(self, folder: OutputFolder):
+        location = folder.location / "live_user_days"
+        measures = (*MEASURES, "feed_rows", "message_rows")
+        self.user_days = _Totals(location, ["user_id long"], measures)
+        self._contacts = _Seen(location.note("contacts"), "user_id long, contact_id long")
+
+    def merge(self, activity: DataFrame, batch: int) -> None:
+        contacts, days = _with_days(contact_days(activity))
+        has_receiver = F.col("contact_id").isNotNull()
+        new = self._contacts.unseen(contacts.where(has_receiver & (F.col("sent") > 0)), days)
+        counts = contacts.withColumn("messages_sent", F.when(has_receiver, F.col("sent")))
+        self.user_days.increase(
+            batch,
+            counts.withColumnsRenamed({"sent": "message_rows", "received": "messages_received"}),
+            new.withColumn("users_sent", F.lit(1)),
+            new.select("event_date", "contact_id", F.lit(1)).toDF(*USER_DAY, "users_received"),
+        )
+        self._contacts.add(new, batch)
 
 
 class FeedFigureStore:
     """Daily feed figures over distinct events, however long after an event its copy arrives."""
 
     def __init__(self, folder: OutputFolder):
-        self._events = folder.table("distinct_events", _EVENTS, "event_date")
         self.days = folder.table("feed_kpis", _DAYS, "event_date", clustered=True)
+        note = self.days.location.note
+        self._totals = _Totals(note("totals"), [], ("dau", "events", *FEED_MEASURES))
+        self._events = _Seen(note("events"), _EVENTS)
+        self._users = _Seen(note("users"), "user_id long")
 
     def merge(self, feed: DataFrame, batch: int) -> None:
-        """Store the events that are new, and recount the days of all the batch's events."""
-        keys = feed.select(*EVENT_KEY)
-        if self._events.has_data():
-            days = self._events.partitions_of(keys.select(event_date()))
-            new_events = unknown_keys(keys, self._events.read(days))
-            self._events.append(new_events.select("*", event_date()))
-        else:
-            days = self._events.replace_partitions(keys.distinct().select("*", event_date()))
-        dau, events = F.count_distinct("user_id").alias("dau"), F.count("*").alias("events")
-        figures = self._events.read(days).groupBy("event_date").agg(dau, events, *action_counts())
-        self.days.replace_partitions(figures.withColumn("ctr", ctr()))
+        events, days = _with_days(feed.select(event_date(), *EVENT_KEY).distinct())
+        events = self._events.unseen(events, days)
+        users = self._users.unseen(events.select(*USER_DAY).distinct(), days)
+        counts = events.groupBy("event_date").agg(F.count("*").alias("events"), *action_counts())
+        self._totals.increase(batch, counts, users.withColumn("dau", F.lit(1)))
+        self.days.replace_partitions(self._totals.read(days).withColumn("ctr", ctr()))
+        self._users.add(users, batch)
+        self._events.add(events, batch)
 
 
-class ProfileStore:
-    """Every attribute set that each user has sent with."""
+class MessageSlotStore:
+    """Quarter-hour message counts, which rows correct until the end of the day after their own."""
 
     def __init__(self, folder: OutputFolder):
-        self.profiles = folder.table("sender_profiles", _PROFILES)
+        self.slots = folder.table("live_message_slots", _MESSAGE_SLOTS, "day")
+        note, measures = self.slots.location.note, ("message_users", "messages", "late_messages")
+        self._totals = _Totals(note("totals"), ["slot timestamp"], measures)
+        self._senders = _Seen(note("senders"), "slot timestamp, user_id long")
 
     def merge(self, messages: DataFrame, batch: int) -> None:
-        self.profiles.append_new(sender_profiles(messages), self.profiles.schema.names)
+        arrival = F.col("ingested_at")
+        days_late = F.datediff(utc_date(arrival), utc_date("time"))
+        late = F.count_if(arrival >= slot_end("time")).alias("late_messages")
+        senders, days = _with_days(
+            messages.where((arrival >= F.col("time")) & (days_late <= CORRECTION_DAYS))
+            .groupBy(event_date(), event_slot(), "user_id")
+            .agg(F.count("*").alias("messages"), late)
+        )
+        new = self._senders.unseen(senders, days)
+        self._totals.increase(batch, senders, new.withColumn("message_users", F.lit(1)))
+        self.slots.replace_partitions(self._totals.read(days).withColumnRenamed("event_date", "day"))
+        self._senders.add(new, batch)
+
+
+class UnitStore:
+    """The units of a running experiment, of which a batch writes only those that it changes."""
 
+    def __init__(self, folder: OutputFolder):
+        self.units = Ledger(folder.location / "live_units", _UNITS, self._combined)
 
-class VerdictStore:
-    """One verdict per metric and closed slot, judged against the slots before it.
+    @staticmethod
+    def _combined(units: DataFrame) -> DataFrame:
+        span = F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")
+        return units.groupBy("exp_group", "user_id").agg(*totals(*FEED_MEASURES), *span)
 
-    Each batch hands the few points that the next one needs on in a baseline, so its cost doesn't
-    grow with the history. Two baselines take turns: a batch that is run again still finds its own.
-    """
+    def merge(self, feed: DataFrame, batch: int) -> None:
+        span = F.min("time").alias("first_time"), F.max("time").alias("last_time")
+        units = feed.where(F.col("exp_group").isNotNull()).groupBy("exp_group", "user_id")
+        self.units.add(units.agg(*action_counts(), *span), batch)
 
-    def __init__(self, folder: OutputFolder, channel: str, rule: BandRule):
-        self._outbox, self._rule = Outbox(folder, channel), rule
-        self.verdicts = folder.table("verdicts", _VERDICTS, "day")
-        schema = StructType.fromDDL(f"{_POINTS}, turn int")
-        self._baselines = Table(self.verdicts.location.note("baselines"), schema, ("turn",))
-
-    def merge(self, points: DataFrame, batch: int) -> None:
-        """Judge newly closed points, which are later than all earlier batches' of their metric."""
-        baseline = self._baselines.read([batch % 2]).drop("turn")
-        series = stacked(baseline, points.withColumn("is_new", F.lit(True)))
-        with cached(judged(series, rule=self._rule)) as series:
-            verdicts = series.where("is_new").withColumn("day", utc_date("slot"))
-            self._outbox.publish_alerts(with_alert_text(verdicts))
-            self.verdicts.append_new(verdicts, ["metric", "slot"])
-            latest = last_points(series, count=self._rule.memory)
-            self._baselines.replace_partitions(latest.withColumn("turn", F.lit((batch + 1) % 2)))
+
+class ProfileStore:
+    """Every attribute set that each user has sent with."""
+
+    def __init__(self, folder: OutputFolder):
+        self.profiles = folder.table("sender_profiles", _PROFILES)
+
+    def merge(self, messages: DataFrame, batch: int) -> None:
+        self.profiles.append_new(sender_profiles(messages), self.profiles.schema.names)

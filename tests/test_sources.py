@@ -7,29 +7,54 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedlens.operators.frames import literal_rows
 from feedlens.periods import Period
 from feedlens.plans import exchange, ingest
+from feedlens.plans.catalog import JOBS
 from feedlens.sinks.tables import OutputFolder
 from feedlens.sinks.tsv import write_tsv
 from feedlens.sources.adhoc import MissingParameter
-from feedlens.sources.schemas import SchemaMismatch
+from feedlens.sources.schemas import FEED_EVENT, MESSAGE_EVENT, SchemaMismatch
 from feedlens.sources.tables import read_feed, read_messages
 from feedlens.sources.tsv import read_tsv
-from tests.datasets import deliver, extract, view, write_tables
-from tests.support import plan_of, rows_of, session_with
+from tests.datasets import AB_NOON, deliver, extract, message, view, write_tables
+from tests.support import assert_matches_sql, data_files, plan_of, rows_of, session_with, sql_of
 
 TIME = "2022-07-02 12:00:00"
 
 
-def test_a_load_fails_on_missing_and_mistyped_columns(spark, tmp_path):
+@pytest.mark.parametrize("job", ["feed_log_load", "user_ctr", "stream_user_ctr"])
+def test_a_job_fails_on_missing_and_mistyped_columns(spark, tmp_path, job):
     row = view(1)
     del row["action"]
     pq.write_table(pa.Table.from_pylist([row]), tmp_path / "feed_actions.parquet")
     with pytest.raises(SchemaMismatch, match="action is missing; exp_group is bigint, not int"):
-        ingest.feed_log_load(spark, str(tmp_path))
+        JOBS[job](spark, str(tmp_path))
+
+
+def test_files_may_spell_the_receiver_either_way(spark, tmp_path):
+    data = write_tables(tmp_path, message_actions=[message(1, 2)])
+    (file,) = tmp_path.glob("message_actions.parquet/*")
+    misspelled = pq.read_table(file).rename_columns({"receiver_id": "reciever_id"})
+    pq.write_table(misspelled, file.with_name("an-older-file.parquet"))
+    assert rows_of(read_messages(spark, data), "receiver_id") == [(2,), (2,)]
+    received = JOBS["stream_user_day"](spark, data).where("user_id = 2")
+    assert rows_of(received, "messages_received") == [(2,)]
+
+
+def test_logs_can_be_tables_of_the_catalog(spark, tmp_path):
+    data = write_tables(tmp_path, feed_actions=[view(1, AB_NOON)], message_actions=[message(1, 2)])
+    spark.sql("CREATE DATABASE app")
+    zoneless = read_feed(spark, data).withColumn("time", F.col("time").cast("timestamp_ntz"))
+    zoneless.write.saveAsTable("app.feed_actions")
+    misspelled = read_messages(spark, data).withColumnRenamed("receiver_id", "reciever_id")
+    misspelled.write.saveAsTable("app.message_actions")
+    far_from_utc = session_with(spark, {"spark.sql.session.timeZone": "Pacific/Chatham"})
+    for job in ("scan_feed_actions", "message_user_day", "stream_user_day", "sql_query"):
+        assert_matches_sql(JOBS[job](far_from_utc, "catalog:app"), sql_of(job), data)
 
 
 def test_a_loaded_log_serves_as_input_and_is_pruned_by_day(spark, tmp_path, output):
@@ -39,6 +64,9 @@ def test_a_loaded_log_serves_as_input_and_is_pruned_by_day(spark, tmp_path, outp
     earlier = read_feed(verbose, output, Period(end=datetime(2022, 7, 2)))
     assert rows_of(earlier, "user_id") == [(1,)]
     assert re.search(r"PartitionFilters: [^\]]*<= 2022-07-01", plan_of(earlier))
+    assert re.search(
+        r"PartitionFilters: [^\]]*>= 2022-06-13", plan_of(exchange.sql_query(verbose, output))
+    )
     quarantine = spark.read.parquet(f"{output}/feed_actions_quarantine")
     assert rows_of(quarantine, "user_id", "verdict") == [(3, "bad_os")]
 
@@ -86,6 +114,18 @@ def test_a_missing_event_is_merged_once_from_its_first_line(spark, tmp_path, out
     assert merged == [logged, logged, added]
 
 
+def test_a_further_merge_rewrites_only_the_days_that_changed(spark, tmp_path, output):
+    data = write_tables(tmp_path, feed_actions=[view(1, datetime(2022, 7, day)) for day in (1, 2, 3)])
+    ingest.feed_extract_merge(spark, data, output=output)
+    before = data_files(f"{output}/merged_feed")
+    deliver(data, "feed_extracts", [extract(1, f"time\tuser_id\n{TIME}\t2\n")])
+    deliver(data, "feed_actions", [view(3, datetime(2022, 7, 3))])
+    days = ingest.feed_extract_merge(spark, data, output=output)
+    assert [row[1:] for row in rows_of(days)] == [(1, 0, 1, 1), (1, 1, 2, 2), (2, 0, 2, 2)]
+    untouched = before & data_files(f"{output}/merged_feed")
+    assert {Path(name).parent.name for name in untouched} == {"event_date=2022-07-01"}
+
+
 def test_text_files_round_trip(spark, output):
     texts = [None, "", " ", "\\N", "#", '"', "a\tb\r\n", "\\", "é'\x00", "name", "x" * 300_000]
     values = [(text, datetime(2022, 7, 2, 1, 2, 3), date(1, 1, 1), -0.5) for text in texts]
@@ -138,6 +178,22 @@ def test_imported_dumps_serve_as_a_data_folder(spark, tmp_path, output):
         ingest.import_log_dumps(spark, str(tmp_path), output=output)
 
 
+def test_a_later_dump_erases_nothing_and_a_repeated_one_adds_nothing(spark, tmp_path, output):
+    def imported(*days: int, **options) -> list[tuple]:
+        for name, schema in (("feed_actions", FEED_EVENT), ("message_actions", MESSAGE_EVENT)):
+            nulls = "\t\\N" * (len(schema) - 2)
+            lines = ["\t".join(schema.names), *(f"2022-07-0{day} 12:00:00\t1{nulls}" for day in days)]
+            (tmp_path / f"{name}.tsv").write_text("\n".join(lines))
+        counts = ingest.import_log_dumps(spark, str(tmp_path), output=output, **options)
+        return [(day.day, rows) for log, day, rows in rows_of(counts) if log == "feed"]
+
+    assert imported(1, 1, 1) == [(1, 3)]
+    assert imported(1, 2) == imported(2, 1) == [(1, 4), (2, 1)]
+    first_day = Period.of_days(date(2022, 7, 1), date(2022, 7, 1))
+    assert imported(1, 1, replace=first_day) == [(1, 2), (2, 1)]
+    assert read_feed(spark, output).count() == 3
+
+
 def test_sql_parameters_are_data_and_must_be_given(spark, tmp_path):
     hostile = "x' OR {db} = :other --"
     data = write_tables(tmp_path, feed_actions=[view(1), view(2, country=hostile)])

@@ -1,16 +1,20 @@
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from itertools import pairwise
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from feedlens.periods import SLOT
-from feedlens.plans import live
+from feedlens.plans import ingest, live
 from feedlens.plans.catalog import JOBS
 from feedlens.sinks.outbox import Outbox
 from feedlens.sinks.tables import OutputFolder
+from feedlens.sources.tables import RewrittenLog
+from feedlens.streaming.closing import ClosedSlotStore
 from tests.datasets import awkward_tables, browsing, deliver, view, write_tables
 from tests.support import (
     assert_matches_sql,
@@ -22,7 +26,7 @@ from tests.support import (
 )
 
 STREAMS = [name for name, job in JOBS.items() if job.__module__ == live.__name__]
-NOON = datetime(2022, 7, 2, 12)
+JUNE, NOON = datetime(2022, 6, 20), datetime(2022, 7, 2, 12)
 # The logs advance at different paces, and are cut in the middle of busy slots.
 CUTS = {
     "feed_actions": [datetime(2022, 6, 14, 17, 15, 30), datetime(2022, 7, 2, 17, 31)],
@@ -84,12 +88,83 @@ def test_a_slot_closes_exactly_when_its_grace_ends(spark, tmp_path, output):
 
 def test_a_restart_emits_the_slots_that_the_last_batch_had_closed(spark, tmp_path, output):
     data = write_tables(tmp_path, feed_actions=[view(1, NOON), view(1, NOON + 2 * SLOT)])
-    stops_early = session_with(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"})
-    assert live.stream_feed_slots(stops_early, data, output=output).isEmpty()
+    with pytest.MonkeyPatch.context() as stops_early:
+        stops_early.setattr(ClosedSlotStore, "close", lambda store: None)
+        assert live.stream_feed_slots(spark, data, output=output).isEmpty()
     for _ in range(2):
         assert rows_of(live.stream_feed_slots(spark, data, output=output), "slot") == [(NOON,)]
 
 
+def test_a_file_that_lands_after_its_slot_has_closed_is_set_aside(spark, tmp_path, output):
+    data = write_tables(tmp_path, feed_actions=[view(1, NOON), view(1, NOON + 2 * SLOT)])
+    live.stream_feed_slots(spark, data, output=output)
+    deliver(data, "feed_actions", [view(2, NOON)] * 2)
+    os.utime(max(Path(data).glob("feed_actions.parquet/*")), (1e9, 1e9))
+    assert rows_of(live.stream_feed_slots(spark, data, output=output), "views") == [(1,)]
+    set_aside = spark.read.parquet(f"{output}/feed_rows_set_aside")
+    assert rows_of(set_aside, "user_id", "reason") == [(2, "slot_closed")] * 2
+
+
+@pytest.fixture(scope="module")
+def newest_file_first(request, spark, tmp_path_factory):
+    tables, data = awkward_tables(seed=4, events=1500), tmp_path_factory.mktemp("backlog")
+    for log in CUTS:
+        for days in ((2, 3), (30, 1), (14, 15)):
+            deliver(data, log, [row for row in tables[log] if row["time"].day in days])
+    for name in set(tables) - set(CUTS):
+        deliver(data, name, [])
+
+    def check(job):
+        assert_matches_sql(JOBS[job](spark, data, files_per_batch=1), sql_of(job), data)
+
+    return for_selected_jobs(request, check)
+
+
+@pytest.mark.parametrize("job", STREAMS)
+def test_a_backlog_out_of_order_loses_nothing_in_small_batches(newest_file_first, job):
+    newest_file_first[job].result()
+
+
+@pytest.mark.parametrize("job", sorted(set(STREAMS) - {"stream_feed_kpis"}))
+def test_a_folder_that_loads_rewrite_is_refused(spark, tmp_path, job):
+    for log in CUTS:
+        OutputFolder(spark, tmp_path).table(f"{log}.parquet", "time timestamp")
+    with pytest.raises(RewrittenLog):
+        JOBS[job](spark, tmp_path)
+
+
+def test_a_repeated_load_doubles_no_distinct_event(spark, tmp_path, output):
+    data, loaded = write_tables(tmp_path, feed_actions=[view(1), view(2)]), tmp_path / "loaded"
+    for _ in range(2):
+        ingest.feed_log_load(spark, data, output=loaded)
+        assert rows_of(live.stream_feed_kpis(spark, loaded, output=output), "views") == [(2,)]
+    with pytest.raises(RewrittenLog):
+        live.stream_user_ctr(spark, loaded)
+
+
+@pytest.fixture(scope="module")
+def rows_written_for_one_event(request, spark, tmp_path_factory):
+    def run(job):
+        folder = root / job
+        data = write_tables(folder / "data", feed_actions=[view(user, JUNE) for user in range(5000)])
+        JOBS[job](spark, data, output=folder / "output")
+        before = data_files(folder / "output")
+        deliver(data, "feed_actions", [view(7, JUNE + SLOT, ingested_at=NOON)])
+        assert_matches_sql(JOBS[job](spark, data, output=folder / "output"), sql_of(job), data)
+        written = data_files(folder / "output") - before
+        return sum(pq.read_metadata(folder / "output" / name).num_rows for name in written)
+
+    root = tmp_path_factory.mktemp("increments")
+    return for_selected_jobs(request, run)
+
+
+@pytest.mark.parametrize(
+    "job", ["stream_user_ctr", "stream_user_day", "stream_feed_kpis", "user_profile_upsert"]
+)
+def test_a_small_batch_rewrites_no_large_table(rows_written_for_one_event, job):
+    assert 1 <= rows_written_for_one_event[job].result() <= 3
+
+
 def test_a_stop_while_planning_the_first_batch_blocks_no_restart(spark, tmp_path, output):
     data = write_tables(tmp_path, feed_actions=[view(1)])
     live.stream_user_ctr(spark, data, output=output)

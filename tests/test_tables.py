@@ -1,6 +1,4 @@
-import shutil
 from datetime import date, datetime
-from pathlib import Path
 
 import pytest
 
@@ -10,7 +8,7 @@ from feedlens.plans import ingest, user_facts
 from feedlens.sinks.tables import OutputFolder, Table
 from feedlens.sources.schemas import SchemaMismatch
 from tests.datasets import deliver, message, view, write_tables
-from tests.support import data_files, rows_of
+from tests.support import assert_matches_sql, data_files, rows_of, sql_of
 
 SCHEMA = "day date, name string, value int"
 MONDAY, TUESDAY = date(2022, 6, 6), date(2022, 6, 7)
@@ -49,25 +47,6 @@ def test_known_keys_are_not_appended_even_if_null(table, rows):
     assert values(table) == [1, 2, 3, 8]
 
 
-def test_an_upsert_rewrites_only_the_partitions_that_it_touches(table, rows):
-    untouched = data_files(f"{table.location.path}/day={TUESDAY}")
-    table.upsert(rows((MONDAY, None, 7), (MONDAY, "y", 8)), ["day", "name"])
-    assert values(table) == [2, 3, 7, 8]
-    assert data_files(f"{table.location.path}/day={TUESDAY}") == untouched
-
-
-def test_a_swap_that_stopped_half_way_loses_no_stored_row(table, rows, monkeypatch):
-    def stop_after_removing_the_old_folder(self, _):
-        shutil.rmtree(Path(self.location.path, f"day={MONDAY}"))
-        raise OSError("a stop made up for the test")
-
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Table, "replace_partitions", stop_after_removing_the_old_folder)
-        table.upsert(rows((MONDAY, "x", 7)), ["day", "name"])
-    table.upsert(rows((MONDAY, "x", 7)), ["day", "name"])
-    assert values(table) == [1, 3, 7]
-
-
 def test_only_whole_days_can_be_replaced(table, rows):
     with pytest.raises(ValueError, match="whole days"):
         table.replace_days(rows(), Period(datetime(2022, 6, 6), datetime(2022, 6, 6, 12)))
@@ -83,10 +62,33 @@ def test_a_load_refuses_to_write_over_its_input(spark, tmp_path, spelling):
 def test_a_load_keeps_the_stored_days_that_its_input_lacks(spark, tmp_path, output):
     for day in (1, 2):
         data = write_tables(tmp_path / str(day), feed_actions=[view(1, datetime(2022, 7, day))])
-        stored = ingest.feed_log_load(spark, data, output=output)
+        loaded = ingest.feed_log_load(spark, data, output=output)
+        assert rows_of(loaded, "event_date", "row_count") == [(date(2022, 7, day), 1)]
+    stored = spark.read.parquet(f"{output}/feed_actions.parquet")
     assert rows_of(stored, "event_date") == [(date(2022, 7, 1),), (date(2022, 7, 2),)]
 
 
+@pytest.mark.parametrize(
+    "load, log, row",
+    [
+        (ingest.feed_log_load, "feed_actions", view(1)),
+        (ingest.message_log_load, "message_actions", message(1, 2)),
+    ],
+)
+def test_a_corrected_reload_leaves_no_old_row_on_either_side(spark, tmp_path, load, log, row):
+    bad = {**row, "os": "?"}
+    for number, (rows, expected) in enumerate(
+        [
+            ([row, bad], [("bad_os", 1), ("ok", 1)]),
+            ([row, row], [("ok", 2)]),
+            ([bad, bad], [("bad_os", 2)]),
+        ]
+    ):
+        data = write_tables(tmp_path / str(number), **{log: rows})
+        loaded = load(spark, data, output=tmp_path / "output")
+        assert rows_of(loaded, "verdict", "row_count") == expected
+
+
 def test_only_the_librarys_own_folders_are_replaced(spark, tmp_path, rows):
     folder, foreign_file = OutputFolder(spark, tmp_path), tmp_path / "theirs" / "notes.txt"
     foreign_file.parent.mkdir()
@@ -113,3 +115,20 @@ def test_a_later_run_can_cut_the_open_delivery_in_two(spark, tmp_path, output):
     for days in ([date(2022, 7, 2)], [date(2022, 7, 3), date.max]):
         stored = user_facts.user_day_late_refresh(spark, data, delivery_days=days, output=output)
     assert rows_of(stored, "first_delivery", "views") == [(0, 1), (1, 1), (2, 1)]
+
+
+@pytest.mark.parametrize("job", [user_facts.user_day_late_refresh, user_facts.user_profile_upsert])
+def test_runs_on_a_growing_log_equal_one_run_on_the_whole(spark, tmp_path, output, job):
+    data = write_tables(tmp_path, feed_actions=[view(0, datetime(2022, 6, 30))])
+    job(spark, data, output=output)
+    deliver(data, "feed_actions", [view(day, datetime(2022, 7, day)) for day in (1, 2, 3)])
+    job(spark, data, output=output)
+    in_a_closed_delivery = view(4, datetime(2022, 6, 30, 23, 59))
+    deliver(data, "feed_actions", [in_a_closed_delivery])
+    stored = job(spark, data, output=output)
+    assert rows_of(stored, "user_id") == [(user,) for user in range(5)]
+    assert_matches_sql(stored, sql_of(job.__name__), data)
+
+    files = data_files(output)
+    job(spark, data, output=output)
+    assert data_files(output) == files
