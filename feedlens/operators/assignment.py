@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from feedlens.functions.times import event_date, steps_since_epoch
 from feedlens.lineage import materialize
 from feedlens.operators.frames import stacked
-from feedlens.operators.joins import lookup
+from feedlens.operators.joins import lookup_join
 from feedlens.operators.ordering import running
 
 _BLOCK = timedelta(minutes=1)
@@ -23,10 +23,9 @@ _ENDS = ("sender", "receiver")
 
 
 class _Histories(NamedTuple):
-    """Each stayer's first sighting, the ids of the movers, and the movers' sightings."""
+    """Each user's first sighting, which has no group for a mover, and the movers' sightings."""
 
-    stayers: DataFrame
-    movers: DataFrame
+    users: DataFrame
     moves: DataFrame
 
 
@@ -43,13 +42,15 @@ def _histories(feed: DataFrame) -> _Histories:
     users = _span(days, "user_id")
 
     is_mixed = F.col("exp_group") < F.col("top_group")
-    movers = lookup(users.where(is_mixed).select("user_id"))
-    mixed_days = lookup(days.where(is_mixed).select("user_id", "event_date"))
+    movers = users.where(is_mixed).select("user_id")
+    day = ["user_id", "event_date"]
+    on_mixed_days = lookup_join(events, days.where(is_mixed).select(*day), day, "semi")
     moves = stacked(
         days.where(~is_mixed).join(movers, "user_id", "semi").select(*_SIGHTING),
-        events.join(mixed_days, ["user_id", "event_date"], "semi").select(*_SIGHTING).distinct(),
+        on_mixed_days.select(*_SIGHTING).distinct(),
     )
-    return _Histories(users.where(~is_mixed).select(*_SIGHTING), movers, moves)
+    stays_in = F.when(~is_mixed, F.col("exp_group"))
+    return _Histories(users.select("user_id", "time", stays_in.alias("exp_group")), moves)
 
 
 def _with_earlier_group(timeline: DataFrame) -> DataFrame:
@@ -92,30 +93,33 @@ def crossover_users(feed: DataFrame) -> DataFrame:
 
 
 def messages_with_groups(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """Each delivered message with the groups that its sender and receiver were last seen in."""
+    """Each delivered message with the groups that its sender and receiver were last seen in.
+
+    Only the messages of movers go through the search by time.
+    """
     histories = _histories(feed)
-    rows = messages.where(F.col("receiver_id").isNotNull()).select(
+    rows = delivered = messages.where(F.col("receiver_id").isNotNull()).select(
         "time", F.col("user_id").alias("sender"), F.col("receiver_id").alias("receiver")
     )
-    questions = (
-        rows.select(F.explode(F.array(*_ENDS)).alias("user_id"), "time")
-        .join(histories.movers, "user_id", "semi")
-        .distinct()
-    )
-    answers = lookup(
-        _with_earlier_group(stacked(questions, histories.moves))
-        .where(F.col("exp_group").isNull())
-        .drop("exp_group")
-    )
-    stayers = lookup(histories.stayers)
-    group = F.nvl("moved_to", F.when(F.col("since") <= F.col("time"), F.col("stays_in")))
+    was_seen = F.nvl(F.col("since") <= F.col("time"), F.lit(False))
     for end in _ENDS:
-        rows = (
-            rows.join(stayers.toDF(end, "since", "stays_in"), end, "left")
-            .join(answers.toDF(end, "time", "moved_to"), [end, "time"], "left")
-            .select(*rows.columns, group.alias(f"{end}_group"))
+        users = histories.users.toDF(end, "since", "stays_in")
+        rows = lookup_join(rows, users, [end], "left", census=delivered).select(
+            *rows.columns,
+            F.when(was_seen, F.col("stays_in")).alias(f"{end}_group"),
+            (was_seen & F.col("stays_in").isNull()).alias(f"{end}_moves"),
         )
-    return rows
+    rows, has_mover = materialize(rows), F.col("sender_moves") | F.col("receiver_moves")
+
+    asked = (rows.where(f"{end}_moves").select(F.col(end).alias("user_id"), "time") for end in _ENDS)
+    timeline = _with_earlier_group(stacked(stacked(*asked).distinct(), histories.moves))
+    answers = materialize(timeline.where(F.col("exp_group").isNull()).drop("exp_group"))
+    found = searched = rows.where(has_mover)
+    for end in _ENDS:
+        own = answers.toDF(end, "time", "moved_to")
+        found = lookup_join(found, own, [end, "time"], "left", census=searched)
+        found = found.withColumn(f"{end}_group", F.nvl("moved_to", f"{end}_group")).drop("moved_to")
+    return stacked(rows.where(~has_mover), found).drop("sender_moves", "receiver_moves")
 
 
 def message_spillover(feed: DataFrame, messages: DataFrame) -> DataFrame:

@@ -13,11 +13,11 @@ from feedlens.operators.frames import stacked
 BROADCAST_LIMIT_SETTING = "spark.feedlens.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
-_MOST_SALTS = 400
+_MOST_HOT_KEYS = 400
+# Salts reach tasks by a hash, so few tasks need many more of them to be filled evenly.
+_FEWEST_SALTS = 128
 
 _BYTES_PER_WORD = 24
-# A fuller bitmap would let over 40% of strangers through.
-_KEYS_PER_WORD = 32
 
 
 def _total_bytes(rows: DataFrame) -> Column:
@@ -31,36 +31,61 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
 
 
+def _measured(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Rows computed once, and whether they are small enough to broadcast."""
+    rows, measures = materialize_and_measure(rows, size=_total_bytes(rows))
+    return rows, measures["size"] <= _broadcast_limit(rows.sparkSession)
+
+
 def lookup(rows: DataFrame) -> DataFrame:
     """Prepare the side of a join that has few rows per key.
 
     It is computed once and broadcast if it proves small. Otherwise it is merge-joined, and since
     it is then a plain scan, adaptive execution can split the other side's hot keys.
     """
-    rows, measures = materialize_and_measure(rows, size=_total_bytes(rows))
-    fits = measures["size"] <= _broadcast_limit(rows.sparkSession)
+    rows, fits = _measured(rows)
     return F.broadcast(rows) if fits else rows.hint("merge")
 
 
 def salted_join(
-    rows: DataFrame, lookups: DataFrame, key: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookups: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join that stays even when one key holds most of ``rows``.
 
-    A first pass over rows finds, in bounded memory, the keys that would fill more than one task.
-    Their rows are dealt over many tasks by content, and each of those tasks gets a copy of their
-    ``lookups``, which should be few per key. The key must have the same types on both sides.
+    A first pass finds, in bounded memory, the keys that would fill more than one task. It reads
+    rows, or a cheaper frame with the same keys that is given as ``census``. The rows of those keys
+    are dealt over many tasks by content, and each of those tasks gets a copy of their ``lookups``,
+    which should be few per key. The key must have the same types on both sides.
     """
-    ways = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MOST_SALTS)
+    tasks = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MOST_HOT_KEYS)
     hashed = F.xxhash64(*key)
-    frequent = rows.select(hashed.alias("key")).freqItems(["key"], 1 / ways).first()[0]
+    keys = (rows if census is None else census).select(hashed.alias("key"))
+    frequent = keys.freqItems(["key"], 1 / tasks).first()[0]
     listed = F.from_json(F.lit(json.dumps(frequent)), "array<long>")
-    salts = F.when(F.array_contains(listed, hashed), ways).otherwise(1)
+    salts = F.when(F.array_contains(listed, hashed), max(tasks, _FEWEST_SALTS)).otherwise(1)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
     copied = lookups.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*key, "_salt"], how).drop("_salt")
 
 
+def lookup_join(
+    rows: DataFrame,
+    lookups: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    census: DataFrame | None = None,
+) -> DataFrame:
+    """Joins raw events: by broadcast if ``lookups`` prove small, and else as :func:`salted_join`."""
+    lookups, fits = _measured(lookups)
+    if fits:
+        return rows.join(F.broadcast(lookups), list(key), how)
+    return salted_join(rows, lookups, key, how, census)
+
+
 def filter_join(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """A ``semi`` or ``anti`` join in which null keys are equal."""
     keys = others.select(*(F.col(name).alias(f"other_{name}") for name in key))
@@ -68,12 +93,12 @@ def filter_join(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str
 
 
 def _screened(known: DataFrame, keys: DataFrame) -> DataFrame:
-    """``known`` without most rows that match no key, if a bitmap within the limit can tell that.
+    """``known`` without the rows that a bitmap of the keys, of a fixed size, rules out.
 
     Each key sets two bits of one word, by its hash. A row whose bits aren't both set is no match.
     """
     words = _broadcast_limit(keys.sparkSession) // _BYTES_PER_WORD
-    if words < 1 or keys.count() > words * _KEYS_PER_WORD:
+    if words < 1:
         return known
     hashed = F.xxhash64(*keys.columns)
     word = F.shiftrightunsigned(hashed, 12) % words

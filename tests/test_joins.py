@@ -1,7 +1,9 @@
+from statistics import median
+
 import pytest
 from pyspark.sql import functions as F
 
-from feedlens.operators.joins import BROADCAST_LIMIT_SETTING, lookup, unknown_keys
+from feedlens.operators.joins import BROADCAST_LIMIT_SETTING, lookup, lookup_join, unknown_keys
 from tests.support import plan_of, rows_of, session_with
 
 
@@ -22,3 +24,22 @@ def test_unknown_keys_are_exact_however_crowded_the_bitmap(spark, limit):
     keys, known = pairs(session.range(0, 1000, 2)), pairs(session.range(0, 9000, 3))
     expected = [(n, "x" if n % 5 else None) for n in range(0, 1000, 2) if n % 3]
     assert rows_of(unknown_keys(keys.union(keys), known)) == expected
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_hot_keys_are_spread_without_broadcasts_or_adaptive_execution(spark, how):
+    session = session_with(
+        spark,
+        {
+            BROADCAST_LIMIT_SETTING: "-1",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.enabled": "false",
+        },
+    )
+    user = F.expr("CASE id % 3 WHEN 0 THEN 2 WHEN 1 THEN id END")
+    events = session.range(60_000).withColumn("user", user)
+    users = session.range(0, 60_000, 2).selectExpr("id AS user", "-id AS trait")
+    joined = lookup_join(events, users, ["user"], how)
+    assert rows_of(joined) == rows_of(events.join(users, "user", how))
+    tasks = [rows for _, rows in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+    assert len(tasks) == 8 and max(tasks) < 1.7 * median(tasks)
