@@ -36,17 +36,12 @@ def with_labels(slots: DataFrame) -> DataFrame:
     return slots.select("slot", *labels, *slots.drop("slot").columns)
 
 
-def as_series(feed_slots: DataFrame, message_slots: DataFrame) -> DataFrame:
-    """Both logs' slot counts as rows of ``slot``, ``metric`` and ``value``."""
-    return stacked(
-        by_metric(feed_slots, ["slot"], FEED_METRICS),
-        by_metric(message_slots, ["slot"], MESSAGE_METRICS),
-    )
-
-
 def monitored_series(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """The five series. A slot in which a log is silent gives its metrics no point."""
-    return as_series(count_feed_slots(feed), count_message_slots(messages))
+    return stacked(
+        by_metric(count_feed_slots(feed), ["slot"], FEED_METRICS),
+        by_metric(count_message_slots(messages), ["slot"], MESSAGE_METRICS),
+    )
 
 
 def segment_series(feed: DataFrame, dimensions: Sequence[str]) -> DataFrame:

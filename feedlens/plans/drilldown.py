@@ -5,12 +5,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.functions.times import event_date, event_slot, month_start
-from feedlens.lineage import materialize_and_measure
+from feedlens.functions.times import event_date, event_slot, month_start, utc_date
 from feedlens.operators.kpis import WEEK, named_by_log
 from feedlens.operators.slots import with_labels
 from feedlens.operators.units import two_arms, unit_table
-from feedlens.periods import Period
+from feedlens.periods import DAY, Period
 from feedlens.plans.defaults import AB_GROUPS, AB_WEEK, RUN_DATE, RUN_TIME
 from feedlens.plans.inputs import read_events
 from feedlens.plans.kpis import app_user_day
@@ -63,6 +62,6 @@ def audience_members(
 
 def latest_user_days(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """The user-days behind the app report's text: those of the latest day with data."""
-    week = app_user_day(spark, data_dir, run_date=run_date)
-    week, found = materialize_and_measure(week, latest=F.max("day"))
-    return week.where(F.col("day") == found["latest"])
+    week = read_feed(spark, data_dir, Period.days_before(run_date, WEEK))
+    latest = week.agg(utc_date(F.max("time"))).first()[0]
+    return app_user_day(spark, data_dir, run_date=latest + DAY if latest else run_date, days=1)

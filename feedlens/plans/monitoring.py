@@ -20,7 +20,7 @@ from feedlens.operators.bands import (
 from feedlens.operators.frames import by_metric
 from feedlens.operators.replay import monitor_readings, period_read, verdicts_as_seen
 from feedlens.operators.series import BY_METRIC, in_order, last_points
-from feedlens.periods import ALL_TIME, SLOT, Period
+from feedlens.periods import ALL_TIME, Period
 from feedlens.plans.defaults import ALERT_CHANNEL, RUN_TIME
 from feedlens.plans.inputs import read_events
 from feedlens.plans.traffic import metric_series
@@ -33,29 +33,12 @@ SEGMENT_DIMENSIONS = ("os", "country", "source")
 _POINT = ("metric", "slot", "value", "down", "up")
 
 
-def _series_to_judge(
-    spark: SparkSession, data_dir: str, run_time: datetime, rule: BandRule
-) -> DataFrame:
-    """The series since yesterday, or just the last hours if those settle that all is well.
-
-    A verdict rests on a few points, so most runs read a small part of what a chart would need.
-    """
-    whole, needed = Period.closed_slots_since_yesterday(run_time), rule.memory + 1
-    last_hours = Period(max(whole.start, whole.end - needed * SLOT), whole.end)
-    series, found = materialize_and_measure(
-        metric_series(spark, data_dir, period=last_hours), points=F.count("*")
-    )
-    has_no_gap = found["points"] == needed * len(slots.METRICS)
-    if has_no_gap and last_points(judged(series, rule=rule)).where("is_alert").isEmpty():
-        return series
-    return materialize(metric_series(spark, data_dir, period=whole))
-
-
 def monitor(
     spark: SparkSession,
     data_dir: str,
     *,
     run_time: datetime = RUN_TIME,
+    metrics: tuple[str, ...] = slots.METRICS,
     rule: BandRule = DEFAULT_RULE,
     channel: str = ALERT_CHANNEL,
     output: str | None = None,
@@ -63,11 +46,12 @@ def monitor(
     """Judge each metric's last closed slot, and publish a message and a chart for each alert.
 
     An alert is identified by its metric and slot, so neither a retry nor a later run that still
-    finds the same last slot publishes it again.
+    finds the same last slot publishes it again. Only the logs of the chosen ``metrics`` are needed.
     """
     folder = OutputFolder(spark, output)
     outbox = Outbox(folder, channel)
-    series = _series_to_judge(spark, data_dir, run_time, rule)
+    period = Period.closed_slots_since_yesterday(run_time)
+    series = materialize(metric_series(spark, data_dir, period=period, metrics=metrics))
     verdicts, found = materialize_and_measure(
         with_alert_text(last_points(judged(series, rule=rule))),
         alerted=F.collect_set(F.when(F.col("is_alert"), F.col("metric"))),
@@ -87,10 +71,13 @@ def detect_anomaly(
     data_dir: str,
     *,
     run_time: datetime = RUN_TIME,
+    metrics: tuple[str, ...] = slots.METRICS,
     rule: BandRule = DEFAULT_RULE,
 ) -> DataFrame:
     """A dry run of ``monitor``: its verdicts with the figures behind them, publishing nothing."""
-    verdicts = last_points(judged(_series_to_judge(spark, data_dir, run_time, rule), rule=rule))
+    period = Period.closed_slots_since_yesterday(run_time)
+    series = metric_series(spark, data_dir, period=period, metrics=metrics)
+    verdicts = last_points(judged(series, rule=rule))
     return verdicts.select(*_POINT, "q25", "q75", "previous", "is_alert", "direction")
 
 

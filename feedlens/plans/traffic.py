@@ -3,9 +3,11 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedlens.operators import series, slots
 from feedlens.operators.bands import DEFAULT_RULE
+from feedlens.operators.frames import by_metric, stacked
 from feedlens.operators.kpis import named_by_log
 from feedlens.operators.series import BY_METRIC
 from feedlens.operators.validation import PLAUSIBLE_TIME
@@ -13,7 +15,12 @@ from feedlens.periods import ALL_TIME, Period, slot_of
 from feedlens.plans.defaults import RUN_TIME
 from feedlens.plans.inputs import read_events
 from feedlens.sinks.tables import OutputFolder
-from feedlens.sources.tables import read_feed, read_logs, read_messages
+from feedlens.sources.tables import read_feed, read_messages, read_table
+
+_LOG_METRICS = {
+    "feed_actions": (slots.FEED_METRICS, slots.count_feed_slots),
+    "message_actions": (slots.MESSAGE_METRICS, slots.count_message_slots),
+}
 
 
 def _save_series(folder: OutputFolder, name: str, counts: DataFrame) -> DataFrame:
@@ -37,9 +44,23 @@ def message_slots(
     return _save_series(OutputFolder(spark, output), "message_slots", counts)
 
 
-def metric_series(spark: SparkSession, data_dir: str, *, period: Period = ALL_TIME) -> DataFrame:
-    """The five monitored metrics as one long table of quarter-hour points."""
-    return slots.monitored_series(*read_logs(spark, data_dir, period))
+def metric_series(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period = ALL_TIME,
+    metrics: tuple[str, ...] = slots.METRICS,
+) -> DataFrame:
+    """The monitored metrics as one long table of quarter-hour points, from their logs alone."""
+    if not metrics or not set(metrics) <= set(slots.METRICS):
+        raise ValueError(f"metrics must be some of {slots.METRICS}, got {metrics}")
+    return stacked(
+        *(
+            by_metric(count(read_table(spark, data_dir, log, period)), ["slot"], chosen)
+            for log, (own, count) in _LOG_METRICS.items()
+            if (chosen := [name for name in own if name in metrics])
+        )
+    )
 
 
 def previous_value(spark: SparkSession, data_dir: str, *, period: Period = ALL_TIME) -> DataFrame:
@@ -73,8 +94,18 @@ def centered_mean(
 
 
 def latest_point(spark: SparkSession, data_dir: str, *, period: Period = ALL_TIME) -> DataFrame:
-    """The newest point of each metric, closed or not, to show how fresh the logs are."""
-    return series.last_points(metric_series(spark, data_dir, period=period))
+    """The newest point of each metric, closed or not, to show how fresh the logs are.
+
+    Rows dated after their own arrival come from clocks that run ahead, and are ignored.
+    """
+    has_happened, points = F.col("time") <= F.col("ingested_at"), []
+    for log, (metrics, count) in _LOG_METRICS.items():
+        events = read_table(spark, data_dir, log, period).where(has_happened)
+        (newest,) = events.agg(F.max("time")).toArrow()[0].to_pylist()
+        last_slot = read_table(spark, data_dir, log, Period(newest and slot_of(newest)))
+        counts = count(last_slot.where(has_happened & period.contains("time")))
+        points.append(by_metric(counts, ["slot"], metrics))
+    return stacked(*points)
 
 
 def outage_periods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,9 +29,12 @@ SELECT *, avg(value) OVER (PARTITION BY metric ORDER BY slot
                            ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING) AS trend
 FROM ({METRIC_SERIES})"""
 
+_HAPPENED = "(SELECT * FROM {} WHERE time <= ingested_at)"
+
 LATEST_POINT = f"""
+WITH {LOGS}
 SELECT max(slot) AS slot, metric, arg_max(value, slot) AS value
-FROM ({METRIC_SERIES}) GROUP BY metric"""
+FROM {series(_HAPPENED.format("feed"), _HAPPENED.format("sent"))} GROUP BY metric"""
 
 OUTAGE_PERIODS = f"""
 WITH {LOGS},

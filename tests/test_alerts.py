@@ -7,7 +7,8 @@ from feedlens.operators.frames import literal_rows
 from feedlens.operators.series import last_points
 from feedlens.periods import SLOT
 from feedlens.plans import monitoring
-from tests.datasets import browsing, message, view, write_tables
+from feedlens.plans.traffic import latest_point
+from tests.datasets import browsing, deliver, message, view, write_tables
 from tests.support import assert_matches_sql, assert_same, rows_of, single, sql_of
 
 CALM = [10, 12, 11, 13, 12, 14, 11, 12, 15, 13, 12]
@@ -78,7 +79,7 @@ def test_an_alert_is_published_once_with_its_chart(spark, tmp_path, output):
 
 
 @pytest.mark.parametrize("silent_slot", [None, 5])
-def test_reading_only_the_last_hours_never_changes_a_verdict(spark, tmp_path, silent_slot):
+def test_a_verdict_reaches_back_across_a_silent_slot(spark, tmp_path, silent_slot):
     ages = [age for age in range(30) if age != silent_slot]
     times = [SPIKE - age * SLOT for age in ages for _ in range(age * age % 23 + 1)]
     feed, messages = [view(1, time) for time in times], [message(1, 2, time) for time in times]
@@ -105,3 +106,18 @@ def test_the_breakdown_names_the_segment_behind_a_spike(spark, tmp_path):
     spike = browsing(1, CALM[-1], 0, SPIKE) + browsing(1, 28, 0, SPIKE, os="Android")
     by_os = monitoring.alert_breakdown(spark, traffic(tmp_path, spike)).where("dimension = 'os'")
     assert rows_of(by_os, "dimension_value", "share") == [("Android", 1), ("iOS", 0)]
+
+
+def test_a_run_judges_only_the_chosen_metrics_and_needs_only_their_log(spark, tmp_path):
+    deliver(tmp_path, "feed_actions", browsing(1, 3, 2, SPIKE))
+    verdicts = monitoring.monitor(spark, tmp_path, metrics=("likes", "feed_users"))
+    assert rows_of(verdicts, "metric", "value") == [("feed_users", 1), ("likes", 2)]
+    with pytest.raises(ValueError, match="shares"):
+        monitoring.monitor(spark, tmp_path, metrics=("likes", "shares"))
+
+
+def test_the_latest_point_ignores_clocks_that_run_ahead(spark, tmp_path):
+    ahead = view(2, datetime(2030, 1, 1), ingested_at=SPIKE)
+    data = write_tables(tmp_path, feed_actions=[view(1, SPIKE - SLOT), view(1, SPIKE), ahead])
+    points = latest_point(spark, data).where("metric = 'views'")
+    assert rows_of(points, "slot", "value") == [(SPIKE, 1)]

@@ -18,7 +18,9 @@ FEED_SCANS = {
     "daily_slices": (1, 6, True),
     "feed_report": (1, 3, True),
     "app_report": (1, 8, True),
-    "monitor": (2, 3, True),
+    "monitor": (1, 3, True),
+    "detect_anomaly": (1, 3, True),
+    "latest_point": (1, 4, True),
     "monitor_replay": (1, 4, True),
     "prob_superiority": (1, 4, True),
     "ab_by_segment": (1, 9, True),
