@@ -5,9 +5,10 @@ the arm, and a second learns how what is left over depends on the treatment.
 """
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.functions.distributions import SIGNIFICANCE_LEVEL, rejects
 from feedlens.functions.metrics import ctr
 from feedlens.models.regression import (
     feature_hasher,
@@ -64,14 +65,37 @@ def fit_uplift(users: DataFrame) -> PipelineModel:
     return PipelineModel([hasher, effect])
 
 
-def with_recommendation(scored: DataFrame) -> DataFrame:
-    return scored.withColumn("roll_out", F.col("predicted_uplift") > 0)
+def _is_promising() -> Column:
+    return (F.col("predicted_uplift") > 0).alias("is_promising")
 
 
-def held_out_uplift(recommended: DataFrame) -> DataFrame:
-    """Per recommendation, the uplift predicted for held-out users beside the one they showed."""
-    held_out = recommended.where(F.col("is_held_out") & F.col("outcome").isNotNull())
+def held_out_uplift(scored: DataFrame, level: float = SIGNIFICANCE_LEVEL) -> DataFrame:
+    """For users predicted to gain and for the rest, the uplift that held-out ones showed.
+
+    ``roll_out`` follows the prediction only where a test bears it out, and is otherwise null. Each
+    side is tested in its predicted direction at half of ``level``, so a change without any effect
+    gets advice with a probability of about ``level``.
+    """
+    held_out = scored.where(F.col("is_held_out") & F.col("outcome").isNotNull())
     predicted = F.avg("predicted_uplift").alias("predicted_uplift")
-    observed = (F.col("mean_b") - F.col("mean_a")).alias("observed_uplift")
-    tests = welch_test(held_out, "outcome", ["roll_out"], also=[predicted])
-    return tests.select("roll_out", "n_a", "n_b", "predicted_uplift", observed, "p_value")
+    tests = welch_test(held_out.select("*", _is_promising()), "outcome", ["is_promising"], [predicted])
+    observed = F.col("mean_b") - F.col("mean_a")
+    is_borne_out = rejects("p_value", level) & ((observed > 0) == F.col("is_promising"))
+    return tests.select(
+        "is_promising",
+        "n_a",
+        "n_b",
+        "predicted_uplift",
+        observed.alias("observed_uplift"),
+        F.sqrt(F.try_divide("var_a", "n_a") + F.try_divide("var_b", "n_b")).alias("standard_error"),
+        "p_value",
+        F.when(is_borne_out, F.col("is_promising")).alias("roll_out"),
+    )
+
+
+def with_recommendation(scored: DataFrame, validation: DataFrame) -> DataFrame:
+    """Adds the evidence on each user's side of :func:`held_out_uplift`, and the ``advice``."""
+    evidence = validation.select("is_promising", "observed_uplift", "standard_error", "roll_out")
+    advice = F.when(F.col("roll_out"), "roll_out").when(~F.col("roll_out"), "hold_back")
+    joined = scored.select("*", _is_promising()).join(F.broadcast(evidence), "is_promising", "left")
+    return joined.withColumn("advice", advice.otherwise("undecided"))

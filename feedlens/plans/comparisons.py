@@ -1,11 +1,14 @@
 """Tests of whether the arms of an experiment differ."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.distributions import SIGNIFICANCE_LEVEL, rejects
 from feedlens.functions.hashing import BUCKETS
 from feedlens.functions.metrics import pooled_ctr
+from feedlens.functions.times import utc_date
 from feedlens.lineage import materialize
 from feedlens.operators.frames import by_metric, completed, literal_rows
 from feedlens.operators.joins import lookup
@@ -35,7 +38,7 @@ from feedlens.operators.units import (
     with_arm_metrics,
 )
 from feedlens.operators.user_days import message_user_periods
-from feedlens.periods import Period
+from feedlens.periods import Period, date_literal
 from feedlens.plans.defaults import AA_GROUPS, AA_WEEK, AB_GROUPS, AB_WEEK
 from feedlens.plans.inputs import read_experiment_units
 from feedlens.sinks.tables import OutputFolder
@@ -64,6 +67,11 @@ def _welch_per_metric(
     return _for_every(experiments, tests.select(*key, *WELCH_COLUMNS), metrics)
 
 
+def _last_observed_day(feed: DataFrame) -> date:
+    """How far a log has come. A clock that runs ahead doesn't make its day begin."""
+    return feed.agg(utc_date(F.max(F.least("time", "ingested_at")))).first()[0] or date.min
+
+
 def welch_ttest(spark: SparkSession, data_dir: str, *, period: Period = AB_WEEK) -> DataFrame:
     """Welch's t-test on per-user CTR, for every two groups."""
     return welch_test_between_groups(unit_table(read_feed(spark, data_dir, period)), "ctr")
@@ -183,16 +191,19 @@ def ab_early_stopping(
     """After which days of its planned period the CTR test may be stopped and called.
 
     Stopping at the first p-value under ``level`` would err several times as often as that says.
+    Days that the log hasn't reached have their threshold, and otherwise nulls.
     """
+    observed = _last_observed_day(read_feed(spark, data_dir, period))
+    has_begun = F.col("through_date") <= date_literal(observed)
     days = ab_cumulative_by_day(spark, data_dir, period=period, groups=groups)
     look = F.datediff("through_date", F.lit(period.first_day)) + 1
     threshold = look_level(look, len(period.days()), level)
     return days.select(
         "through_date",
-        (F.col("mean_b") - F.col("mean_a")).alias("difference"),
-        "p_value",
+        F.when(has_begun, F.col("mean_b") - F.col("mean_a")).alias("difference"),
+        F.when(has_begun, F.col("p_value")).alias("p_value"),
         threshold.alias("threshold"),
-        rejects("p_value", threshold).alias("may_stop"),
+        F.when(has_begun, rejects("p_value", threshold)).alias("may_stop"),
     )
 
 
@@ -205,8 +216,13 @@ def minimum_detectable_effect(
     level: float = SIGNIFICANCE_LEVEL,
     power: float = 0.8,
 ) -> DataFrame:
-    """From untreated groups, how small an effect a test of each number of days would detect."""
-    units = two_arms(cumulative_units(read_feed(spark, data_dir, period), period.last_day), groups)
+    """From untreated groups, how small an effect a test of each number of days would detect.
+
+    Lengths that the log hasn't reached get no row.
+    """
+    feed = read_feed(spark, data_dir, period)
+    units = two_arms(cumulative_units(feed, period.last_day), groups)
+    units = units.where(F.col("through_date") <= date_literal(_last_observed_day(feed)))
     units = units.withColumn("days", F.datediff("through_date", F.lit(period.first_day)) + 1)
     values = by_metric(units, ["days", "arm"], ["views", "likes", "ctr"])
     tests = with_detectable_effect(welch_test(values, "value", ["metric", "days"]), level, power)

@@ -123,18 +123,25 @@ SELECT through_date, {WELCH_COLUMNS},
            AS pooled_b
 FROM {welch("observed", "through_date")} w"""
 
+_OBSERVED = "SELECT max(least(time, ingested_at))::DATE FROM feed"
+
 AB_EARLY_STOPPING = f"""
-SELECT through_date, mean_b - mean_a AS difference, p_value,
-       [1, 7, 19, 37, 61, 91, 127][through_date - DATE '2022-06-12'] / 343 / 20 AS threshold,
-       coalesce(p_value <= threshold, false) AS may_stop
-FROM ({AB_CUMULATIVE_BY_DAY})"""
+WITH {LOGS},
+looks AS (SELECT *, through_date <= ({_OBSERVED} WHERE {AB_WEEK}) AS has_begun,
+                 [1, 7, 19, 37, 61, 91, 127][through_date - DATE '2022-06-12'] / 343 / 20 AS threshold
+          FROM ({AB_CUMULATIVE_BY_DAY}))
+SELECT through_date, if(has_begun, mean_b - mean_a, NULL) AS difference,
+       if(has_begun, p_value, NULL) AS p_value, threshold,
+       if(has_begun, coalesce(p_value <= threshold, false), NULL) AS may_stop
+FROM looks"""
 
 MINIMUM_DETECTABLE_EFFECT = f"""
 WITH {LOGS},
 observed AS (SELECT range::INT AS days, ['a', 'b'][exp_group - 1] AS arm, user_id, {COUNTS},
                     {_CTR} AS ctr
              FROM range(1, 8) JOIN feed ON event_date - DATE '2022-06-06' < range
-             WHERE {AA_WEEK} AND exp_group IN (2, 3) GROUP BY ALL)
+             WHERE {AA_WEEK} AND exp_group IN (2, 3)
+               AND DATE '2022-06-05' + range::INT <= ({_OBSERVED} WHERE {AA_WEEK}) GROUP BY ALL)
 SELECT metric, days, n_a, n_b, mean_a,
        {_Z_LEVEL + _Z_POWER} * sqrt(var_a / n_a + var_b / n_b) AS effect,
        effect / nullif(mean_a, 0) AS relative_effect

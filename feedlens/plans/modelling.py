@@ -76,16 +76,19 @@ def uplift_model(
 ) -> DataFrame:
     """Predict for every user how a tested change would move their CTR, to guide a partial rollout.
 
-    Writes ``uplift_model``, and ``uplift_validation`` with the uplift that held-out users showed on
-    each side of the recommendation. Trust ``roll_out`` only as far as that table bears it out.
+    Beside the prediction stands the uplift that held-out users with a prediction of the same sign
+    showed, with its standard error. Unless that bears the prediction out, the ``advice`` is
+    ``undecided`` and ``roll_out`` is null. Writes ``uplift_model`` and ``uplift_validation``.
     """
     folder = OutputFolder(spark, output)
     users = materialize(uplift.uplift_population(read_feed(spark, data_dir), period, groups, seed))
     model = _saved(uplift.fit_uplift(users), folder, "uplift_model")
-    scored = uplift.with_recommendation(model.transform(users))
-    folder.save("uplift_validation", uplift.held_out_uplift(scored))
-    predicted = F.round("predicted_uplift", 6).alias("predicted_uplift")
-    return scored.select("user_id", "arm", "is_held_out", predicted, "roll_out")
+    scored = model.transform(users)
+    validation = folder.save("uplift_validation", uplift.held_out_uplift(scored))
+    figures = ("predicted_uplift", "observed_uplift", "standard_error")
+    rounded = (F.round(name, 6).alias(name) for name in figures)
+    advised = uplift.with_recommendation(scored, validation)
+    return advised.select("user_id", "arm", "is_held_out", *rounded, "roll_out", "advice")
 
 
 def slot_forecast(

@@ -132,6 +132,16 @@ def test_uplift_finds_whom_a_treatment_helps_and_harms(spark, tmp_path, output):
     assert observed[0][1] < 0 < observed[1][1]
 
 
+def test_a_treatment_without_effect_gets_no_advice(spark, tmp_path):
+    generator, feed = np.random.default_rng(3), []
+    for user in range(1500):
+        for time in (AA_NOON, AB_NOON):
+            traits = {"os": ["iOS", "Android"][user % 2], "exp_group": user % 3}
+            feed += browsing(user, 10, generator.binomial(10, 0.25), time, **traits)
+    users = modelling.uplift_model(spark, write_tables(tmp_path, feed_actions=feed))
+    assert set(rows_of(users, "roll_out", "advice")) == {(None, "undecided")}
+
+
 def test_the_forecast_beats_the_mean_of_the_time_of_day(spark, large_sample_dir, output):
     points = table_of(modelling.slot_forecast(spark, large_sample_dir, output=output))
     series = query(large_sample_dir, f"FROM ({METRIC_SERIES}) WHERE slot >= '2022-06-04'")
