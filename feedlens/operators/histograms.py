@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.metrics import without_noise
-from feedlens.operators.joins import lookup
 from feedlens.operators.ordering import exact_quantiles
 
 
@@ -20,12 +19,18 @@ def _automatic_bins() -> Column:
 
 
 def histogram(
-    values: DataFrame, by: Sequence[str], series: Sequence[str] = (), bins: int | None = None
+    values: DataFrame,
+    by: Sequence[str],
+    series: Sequence[str] = (),
+    bins: int | None = None,
+    whole_numbers: bool = False,
 ) -> DataFrame:
     """Count each chart's non-null ``value`` in equal bins, numbered from 1; empty bins get no row.
 
-    ``by`` names a chart. Its ``series``, such as the arms of an experiment, share the bin edges.
-    Without ``bins``, their number follows from the chart's exact quartiles.
+    ``by`` names one of the few charts that a caller draws. Its ``series``, such as the arms of an
+    experiment, share the bin edges. Without ``bins``, their number follows from the chart's exact
+    quartiles. For ``whole_numbers`` the width is then rounded up, so that all bins span equally
+    many possible values.
     """
     if not by or (bins is not None and bins < 1):
         raise ValueError("a histogram needs a column that names the chart, and at least one bin")
@@ -40,9 +45,13 @@ def histogram(
     layout = ranges.withColumn("span", F.col("most") - least).select(
         *by, least, span, F.when(span > 0, wanted).otherwise(1).cast("long").alias("bins")
     )
+    if whole_numbers:
+        width = F.ceil((span + 1) / count)
+        needed = F.ceil((span + 1) / width)
+        layout = layout.withColumns({"span": needed * width, "bins": needed})
     position = F.floor(F.try_divide(count * (F.col("value") - least), span)) + 1
     return (
-        values.join(lookup(layout), list(by))
+        values.join(F.broadcast(layout), list(by))
         .groupBy(*by, *series, F.least(position, count).alias("bin"), least, span, count)
         .count()
         .select(

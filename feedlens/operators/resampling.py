@@ -9,7 +9,6 @@ executors need NumPy and pandas but no copy of this library.
 """
 
 from collections.abc import Iterator, Sequence
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -30,6 +29,7 @@ SUBSAMPLE_TESTS = 10_000
 BOOTSTRAP_REPLICATES = 2_000
 
 _UNITS_PER_BLOCK = 200_000
+_UNITS_PER_TASK = 4_000_000
 _REPLICATES_PER_RUN = 250
 
 _Frames = Iterator[pd.DataFrame]
@@ -54,12 +54,16 @@ def _schema(rows: DataFrame, kept: Sequence[str], added: str) -> StructType:
     return StructType([*(rows.schema[name] for name in kept), *StructType.fromDDL(added)])
 
 
-def draw_with_replacement(units: DataFrame, by: Sequence[str], draws: int, seed: int) -> DataFrame:
-    """``draws`` independent, uniform picks from each population, numbered by ``draw``."""
+def _picks(units: DataFrame, by: Sequence[str], draws: int, seed: int) -> DataFrame:
     populations = units.groupBy(*by).agg(F.count("*").alias("population"))
     index = _row_seed(seed, *by, "draw") % F.col("population")
-    picks = _repeated(populations, "draw", draws).select(*by, "draw", index.alias("index"))
-    return numbered(units, by, "user_id").join(lookup(picks), [*by, "index"]).drop("index")
+    return _repeated(populations, "draw", draws).select(*by, "draw", index.alias("index"))
+
+
+def draw_with_replacement(units: DataFrame, by: Sequence[str], draws: int, seed: int) -> DataFrame:
+    """``draws`` independent, uniform picks from each population, numbered by ``draw``."""
+    picks = lookup(_picks(units, by, draws, seed))
+    return numbered(units, by, "user_id").join(picks, [*by, "index"]).drop("index")
 
 
 def draw_without_replacement(
@@ -114,14 +118,19 @@ def subsample_arms(
 def _value_blocks(units: DataFrame, value: str, by: Sequence[str], quotas: DataFrame) -> DataFrame:
     """Each population cut into ``blocks`` arrays of ``numbers``, of bounded length, by user hash.
 
-    ``offset`` is the index in the whole population at which a block starts.
+    ``sizes`` lists the lengths of all the population's arrays, among which this is at ``place``.
     """
     key = [*by, "block"]
-    quotas = quotas.withColumn("blocks", F.ceil(F.col("population") / _UNITS_PER_BLOCK))
-    blocked = units.join(lookup(quotas), list(by))
+    blocked = units.join(quotas, list(by))
     blocked = blocked.withColumn("block", F.pmod(F.xxhash64("user_id"), "blocks"))
-    offset = F.sum("count").over(Window.partitionBy(*by).orderBy("block")) - F.col("count")
-    layout = blocked.groupBy(*quotas.columns, "block").count().withColumn("offset", offset)
+    in_order = Window.partitionBy(*by).orderBy("block")
+    everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    layout = (
+        blocked.groupBy(*quotas.columns, "block")
+        .count()
+        .withColumn("place", F.row_number().over(in_order) - 1)
+        .withColumn("sizes", F.collect_list("count").over(everything))
+    )
     numbers = F.sort_array(F.collect_list(F.col(value).cast("double"))).alias("numbers")
     return blocked.groupBy(*key).agg(numbers).join(layout, key)
 
@@ -131,36 +140,74 @@ def subsample_summaries(
 ) -> DataFrame:
     """Subsamples like those of :func:`draw_without_replacement`, of a value that is never null.
 
-    The drawn rows are never listed. Every block of a population makes the same draw of indexes for
-    a replicate, and gives one summary row for the part of the sample that falls into it.
+    The drawn rows are never listed, and each is drawn once. A sample is split between the two
+    halves of a population's blocks by a hypergeometric draw, and so on down to single blocks. A
+    block repeats only the splits above it, then draws its own share and gives one summary row.
     """
     figures = "replicate int, count long, mean double, var double, min double, max double"
 
-    def summaries(block: dict, first: int) -> pd.DataFrame:
-        generator, numbers = np.random.default_rng([block["seed"], first]), block["numbers"]
-        run = range(first, min(first + _REPLICATES_PER_RUN, replicates + 1))
-        draw = partial(generator.choice, block["population"], block["sample_size"], replace=False)
-        indexes = np.array([draw(shuffle=False) for _ in run]) - block["offset"]
-        is_here = (indexes >= 0) & (indexes < len(numbers))
-        parts = pd.Series(numbers[indexes[is_here]]).groupby(first + is_here.nonzero()[0])
-        summary = parts.agg(["count", "mean", "var", "min", "max"]).reset_index(names="replicate")
-        return summary.assign(**{name: block[name] for name in by})
+    def shares(block: dict, first: int, samples: int) -> np.ndarray:
+        counts, sizes = np.full(samples, block["sample_size"]), block["sizes"]
+        low, high = 0, len(sizes)
+        while high - low > 1:
+            middle = (low + high) // 2
+            halves = sizes[low:middle].sum(), sizes[middle:high].sum()
+            generator = np.random.default_rng([block["seed"], first, low, high])
+            lower = generator.hypergeometric(*halves, counts)
+            is_lower = block["place"] < middle
+            counts, low, high = (lower, low, middle) if is_lower else (counts - lower, middle, high)
+        return counts
+
+    def distinct_indexes(generator, size: int, counts: np.ndarray) -> np.ndarray:
+        """For all samples at once: draw with replacement, and draw each repeat again."""
+        due, taken = np.repeat(np.arange(len(counts)) * size, counts), []
+        while len(due):
+            drawn = np.sort(due + generator.integers(size, size=len(due)))
+            is_repeat = np.append(False, drawn[1:] == drawn[:-1])
+            for earlier in filter(len, taken):
+                is_repeat |= earlier.take(earlier.searchsorted(drawn), mode="clip") == drawn
+            taken.append(drawn[~is_repeat])
+            due = due[is_repeat]
+        return np.sort(np.concatenate(taken), kind="stable") % size
+
+    def summaries(block: dict, first: int, samples: int) -> pd.DataFrame:
+        counts, numbers = shares(block, first, samples), block["numbers"]
+        generator = np.random.default_rng([block["seed"], first, block["place"], block["place"] + 1])
+        values = numbers[distinct_indexes(generator, len(numbers), counts)] if counts.any() else []
+        replicate, counts = first + np.flatnonzero(counts), counts[counts > 0]
+        starts = np.cumsum(counts) - counts
+        means = np.add.reduceat(values, starts) / counts
+        squares = np.add.reduceat((values - np.repeat(means, counts)) ** 2, starts)
+        return pd.DataFrame(
+            {
+                **{name: block[name] for name in by},
+                "replicate": replicate,
+                "count": counts,
+                "mean": means,
+                "var": squares / np.maximum(counts - 1, 1),
+                "min": np.minimum.reduceat(values, starts),
+                "max": np.maximum.reduceat(values, starts),
+            }
+        )
 
     def summarize(frames: _Frames) -> _Frames:
-        runs = range(1, replicates + 1, _REPLICATES_PER_RUN)
         for frame in frames:
             for block in frame.to_dict("records"):
-                for first in runs[block["copy"] - 1 :: block["copies"]]:
-                    yield summaries(block, first)
+                run = _REPLICATES_PER_RUN * block["blocks"]
+                for first in range(1, replicates + 1, run)[block["copy"] - 1 :: block["copies"]]:
+                    yield summaries(block, first, min(run, replicates + 1 - first))
 
+    quotas = lookup(quotas.withColumn("blocks", F.ceil(F.col("population") / _UNITS_PER_BLOCK)))
+    all_units = quotas.agg(F.sum("population")).first()[0] or 0
+    cores = units.sparkSession.sparkContext.defaultParallelism
     # While there are fewer blocks than cores, copies of a block share out the replicates.
-    copies = F.ceil(units.sparkSession.sparkContext.defaultParallelism / F.col("blocks"))
-    blocks = (
+    return (
         _value_blocks(units, value, by, quotas)
-        .withColumns({"seed": _row_seed(seed, *by), "copies": copies})
+        .withColumns({"seed": _row_seed(seed, *by), "copies": F.ceil(cores / F.col("blocks"))})
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        .repartition(max(cores, all_units // _UNITS_PER_TASK))
+        .mapInPandas(summarize, _schema(units, by, figures))
     )
-    return _on_all_cores(blocks).mapInPandas(summarize, _schema(units, by, figures))
 
 
 def subsample_tests(
@@ -189,9 +236,13 @@ def arm_difference(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
 def sampled_superiority(
     units: DataFrame, value: str, by: Sequence[str], draws: int, seed: int
 ) -> DataFrame:
-    """``greater_pct``: in how many of ``draws`` random pairs arm a's value is strictly greater."""
+    """``greater_pct``: in how many of ``draws`` random pairs arm a's value is strictly greater.
+
+    ``by`` names one of the few comparisons that a caller makes.
+    """
     values = units.where(F.col(value).isNotNull()).select(*by, "arm", "user_id", value)
-    drawn = draw_with_replacement(values, [*by, "arm"], draws, seed)
+    picks = F.broadcast(_picks(values, [*by, "arm"], draws, seed))
+    drawn = numbered(values, [*by, "arm"], "user_id").join(picks, [*by, "arm", "index"])
     share = F.try_divide(100 * F.count_if(F.col("difference") < 0), F.count("difference"))
     return arm_difference(drawn, value, [*by, "draw"]).groupBy(*by).agg(share.alias("greater_pct"))
 

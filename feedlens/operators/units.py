@@ -4,7 +4,7 @@ Every later step of an analysis reads this table instead of the log. In a compar
 ``'a'`` for the control group and ``'b'`` for the other one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -31,6 +31,8 @@ ARMS = ("a", "b")
 PAIR = ("group_a", "group_b")
 EXPERIMENT = ("experiment_id",)
 
+_JoinSide = Callable[[DataFrame], DataFrame]
+
 
 def in_arm(arm: str) -> Column:
     return F.col("arm") == arm
@@ -112,18 +114,26 @@ def group_figures(units: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def with_group_metrics(units: DataFrame, strength: float = SMOOTHING_VIEWS) -> DataFrame:
-    """Adds the totals and CTR of each unit's own group, and the metrics that build on them."""
+def with_group_metrics(
+    units: DataFrame, strength: float = SMOOTHING_VIEWS, as_side: _JoinSide = lookup
+) -> DataFrame:
+    """Adds the totals and CTR of each unit's own group, and the metrics that build on them.
+
+    A caller that has named the groups knows them to be few, and can pass ``F.broadcast``.
+    """
     groups = units.groupBy("exp_group").agg(
         F.sum("views").alias("group_views"),
         F.sum("likes").alias("group_likes"),
         pooled_ctr().alias("group_ctr"),
     )
-    return units.join(lookup(groups), "exp_group").withColumns(_own_group_metrics(strength))
+    return units.join(as_side(groups), "exp_group").withColumns(_own_group_metrics(strength))
 
 
 def with_arm_metrics(
-    units: DataFrame, by: Sequence[str], strength: float = SMOOTHING_VIEWS
+    units: DataFrame,
+    by: Sequence[str],
+    strength: float = SMOOTHING_VIEWS,
+    as_side: _JoinSide = lookup,
 ) -> DataFrame:
     """Adds ``smoothed``, ``linearized_own`` and ``linearized`` to the units of comparisons.
 
@@ -132,7 +142,7 @@ def with_arm_metrics(
     """
     rates = units.groupBy(*by).agg(*(pooled_ctr(in_arm(a)).alias(f"ctr_{a}") for a in ARMS))
     return (
-        units.join(lookup(rates), list(by))
+        units.join(as_side(rates), list(by))
         .withColumn("group_ctr", F.when(in_arm("a"), F.col("ctr_a")).otherwise(F.col("ctr_b")))
         .withColumns(_own_group_metrics(strength))
         .withColumn("linearized", metrics.linearized_likes("ctr_a"))

@@ -155,7 +155,8 @@ def activity_histograms(
     """Histograms of how much users view and like, in bins that all groups share."""
     units = materialize(unit_table(read_feed(spark, data_dir, period)))
     values = by_metric(units, ["exp_group"], FEED_MEASURES)
-    return histogram(values, ["metric"], ["exp_group"], bins).withColumnRenamed("count", "users")
+    counts = histogram(values, ["metric"], ["exp_group"], bins, whole_numbers=True)
+    return counts.withColumnRenamed("count", "users")
 
 
 def approx_ctr_quantiles(

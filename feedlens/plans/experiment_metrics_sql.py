@@ -56,7 +56,7 @@ SELECT exp_group, bucket, count(*) AS users, {sums("views", "likes")}, {POOLED}
 FROM units JOIN buckets USING (user_id) GROUP BY ALL"""
 
 
-def _histograms(values: str, groups: str) -> str:
+def _histograms(values: str, groups: str, layout: str = "*") -> str:
     return f"""
 WITH {UNITS},
 observed AS (SELECT * FROM {values} WHERE {groups} AND value IS NOT NULL),
@@ -67,7 +67,7 @@ layouts AS (SELECT *, CASE WHEN r = 0 THEN 1 ELSE greatest(
                 ceil(log2(n)) + 1, ceil(r * n ^ (1 / 3) / nullif(2 * iqr, 0))) END AS k
             FROM ranges),
 binned AS (SELECT *, least(floor(k * (value - low) / nullif(r, 0)) + 1, k)::BIGINT AS bin
-           FROM observed JOIN layouts USING (metric))
+           FROM observed JOIN (SELECT {layout} FROM layouts) USING (metric))
 SELECT metric, exp_group, bin, any_value({denoised("low + (bin - 1) * r / k")}) AS low,
        any_value({denoised("low + bin * r / k")}) AS high, count(*) AS users
 FROM binned GROUP BY ALL"""
@@ -79,4 +79,7 @@ _THREE_METRICS = by_metric(
 
 METRIC_HISTOGRAMS = _histograms(_THREE_METRICS, "exp_group IN (1, 2)")
 
-ACTIVITY_HISTOGRAMS = _histograms(by_metric("units", "views", "likes"), "true")
+_WIDTH = "ceil((r + 1) / k)"
+_WHOLE_BINS = f"* REPLACE (ceil((r + 1) / {_WIDTH}) * {_WIDTH} AS r, ceil((r + 1) / {_WIDTH}) AS k)"
+
+ACTIVITY_HISTOGRAMS = _histograms(by_metric("units", "views", "likes"), "true", _WHOLE_BINS)

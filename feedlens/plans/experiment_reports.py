@@ -43,7 +43,6 @@ from feedlens.threads import concurrently
 _GROUP = ("exp_group", "arm")
 _PER_USER = ("ctr", "smoothed")
 _TESTED = (*_PER_USER, "bucket")
-_P_VALUE_BINS = 20
 
 
 def _users(units: DataFrame) -> DataFrame:
@@ -115,7 +114,7 @@ def aa_report(
 
     def histograms() -> DataFrame:
         p_values = by_metric(tests, ["replicate"], ["p_value"])
-        return stacked(ctr_bins, histogram(p_values, ["metric"], bins=_P_VALUE_BINS))
+        return stacked(ctr_bins, histogram(p_values, ["metric"]))
 
     summary = side_by_side(
         _users(units),
@@ -143,9 +142,10 @@ def ab_report(
     on. Writes ``ab_summary``, which also holds the t statistics, and ``ab_histograms``.
     """
     units = read_arm_units(spark, data_dir, period, groups)
+    smoothed = with_group_metrics(units, as_side=F.broadcast)
     per_user, buckets, rates = concurrently(
         spark,
-        lambda: by_metric(with_group_metrics(units), [*_GROUP, "user_id"], _PER_USER),
+        lambda: materialize(by_metric(smoothed, [*_GROUP, "user_id"], _PER_USER)),
         lambda: materialize(_as_metric(bucket_totals(units, _GROUP), "bucket_ctr", "bucket")),
         lambda: materialize(bootstrap_ctr(units, _GROUP, replicates, seed)),
     )
@@ -192,7 +192,7 @@ def linearized_report(
     units = materialize(units.join(F.broadcast(arms_of(comparisons)), "exp_group"))
     baselines = {"linearized_own": "own", "linearized": "control"}
     values = by_metric(
-        with_arm_metrics(units, PAIR).withColumnsRenamed(baselines),
+        with_arm_metrics(units, PAIR, as_side=F.broadcast).withColumnsRenamed(baselines),
         [*PAIR, "arm", "exp_group"],
         list(baselines.values()),
     ).withColumnRenamed("metric", "baseline")

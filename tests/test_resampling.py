@@ -198,6 +198,9 @@ def test_aa_report(spark, data, output, simulated_rate):
         ("ctr", 3, len(b)),
         ("p_value", None, 10_000),
     ]
+    p_values = table_of(spark.read.parquet(f"{output}/aa_p_values")).p_value
+    bins = spark.read.parquet(f"{output}/aa_histograms").where("metric = 'p_value'")
+    assert bins.count() == len(np.histogram_bin_edges(p_values, "fd")) - 1
 
 
 def test_ab_report(spark, data, output):

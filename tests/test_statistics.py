@@ -154,3 +154,15 @@ def test_histogram_edges(spark):
         ("a", 4, 3, 4, 1),
         ("b", 1, 7, 7, 2),
     ]
+
+
+def test_bins_of_counts_span_whole_numbers(spark):
+    values = arms(spark, [0, 1, 2, 2], [0, 4, 5, 9])
+    assert rows_of(histogram(values, ["arm"], bins=7, whole_numbers=True)) == [
+        ("a", 1, 0, 1, 1),
+        ("a", 2, 1, 2, 1),
+        ("a", 3, 2, 3, 2),
+        ("b", 1, 0, 2, 1),
+        ("b", 3, 4, 6, 2),
+        ("b", 5, 8, 10, 1),
+    ]
