@@ -35,6 +35,7 @@ from feedlens.operators.joins import salted_join
 
 # Fewer words would often be function words alone, on which unrelated lines agree.
 _FEWEST_VOTERS = 4
+_LOOKAHEAD = 32
 _HAS_WORD = r"[0-9A-Za-z]|[^\x00-\x7F]"
 
 
@@ -48,22 +49,34 @@ def normalised(lines: pa.Array) -> Words:
     return Words.of(pc.utf8_lower(lines), ALPHANUMERIC)
 
 
-def _majorities(votes: np.ndarray, voters: np.ndarray) -> np.ndarray:
-    """Per segment of 32-bit votes, the bits that most have set. The first voter breaks ties."""
+def majorities(votes: np.ndarray, voters: np.ndarray) -> np.ndarray:
+    """Per segment of 32-bit votes: the bits that over half have set, and that at least half have."""
     starts = bounds_of(voters)[:-1]
     # Four counters share a 32-bit integer, so they are emptied before one can pass 255.
     pieces = (voters + 254) // 255
-    piece_starts = np.repeat(starts, pieces) + 255 * ranges(0, pieces)
-    lanes = (votes >> np.arange(8, dtype=np.uint32)[:, None]) & 0x01010101
-    counters = np.add.reduceat(lanes, piece_starts, axis=1, dtype=np.uint32)
-    ones = counters.view(np.uint8).reshape(8, -1, 4).transpose(1, 2, 0).reshape(-1, 32)
-    first_pieces = bounds_of(pieces)[:-1]
-    totals = ones[first_pieces].astype(np.int32)
-    for line in np.flatnonzero(pieces > 1):
-        totals[line] = ones[first_pieces[line] :][: pieces[line]].sum(axis=0)
-    margins = 2 * totals - voters.astype(np.int32)[:, None]
-    won, tied = (np.packbits(x, bitorder="little").view("<u4") for x in (margins > 0, margins == 0))
-    return won | tied & votes[starts]
+    piece_starts, first_pieces = np.repeat(starts, pieces), bounds_of(pieces)[:-1]
+    piece_starts += 255 * ranges(0, pieces)
+    long = np.flatnonzero(pieces > 1)
+    long_pieces, long_starts = ranges(first_pieces[long], pieces[long]), bounds_of(pieces[long])[:-1]
+
+    quorums = np.stack([voters // 2 + 1, (voters + 1) // 2])
+    byte_quorums = np.repeat(quorums.astype(np.uint8), 4, axis=1)
+    reached = np.zeros(quorums.shape, "<u4")
+    for bit in range(8):
+        counters = np.add.reduceat(votes >> bit & 0x01010101, piece_starts, dtype=np.uint32)
+        flags = (counters[first_pieces].view(np.uint8) >= byte_quorums).view("<u4")
+        if len(long):
+            totals = np.add.reduceat(counters[long_pieces, None].view(np.uint8), long_starts)
+            flags[:, long] = (totals >= quorums[:, long, None]).copy().view("<u4")[..., 0]
+        reached |= flags << bit
+    return reached
+
+
+def _block(votes: np.ndarray, voters: np.ndarray) -> np.ndarray:
+    """Ties go to the first voter or, among so few that it would decide alone, to a hash of all."""
+    (over_half, half), starts = majorities(votes, voters), bounds_of(voters)[:-1]
+    lots = mixed(np.bitwise_xor.reduceat(votes, starts).astype(np.uint64)).astype(np.uint32)
+    return over_half | half & np.where(voters > _FEWEST_VOTERS, votes[starts], lots)
 
 
 def simhashes(hashes: np.ndarray, bounds: np.ndarray, blocks: int) -> np.ndarray:
@@ -86,7 +99,7 @@ def simhashes(hashes: np.ndarray, bounds: np.ndarray, blocks: int) -> np.ndarray
         hears_all = selected < _FEWEST_VOTERS
         voting = words[np.flatnonzero((is_selected > 0) | np.repeat(hears_all, counts))]
         votes = (voting * multiplier >> 32).astype(np.uint32)
-        fingerprints[:, block] = _majorities(votes, np.where(hears_all, counts, selected))
+        fingerprints[:, block] = _block(votes, np.where(hears_all, counts, selected))
     return fingerprints
 
 
@@ -122,14 +135,22 @@ class _LineMatcher:
     def linked(self, item: int, other: int) -> bool:
         one, two = self._lines[item], self._lines[other]
         allowed = max(self._allowed[item], self._allowed[other])
-        return _retyping_cost(one, two) <= allowed or edit_distance(one, two) <= allowed
-
-
-def _retyping_cost(one: str, other: str) -> int:
-    """An upper bound of the edit distance: retype each word that differs at its position."""
-    shorter, longer = sorted([one.split(" "), other.split(" ")], key=len)
-    replaced = sum(max(len(a), len(b)) for a, b in zip(shorter, longer) if a != b)
-    return replaced + sum(len(word) + 1 for word in longer[len(shorter) :])
+        return retyping_cost(one, two) <= allowed or edit_distance(one, two) <= allowed
+
+
+def retyping_cost(one: str, other: str) -> int:
+    """An upper bound of the edit distance: match words greedily, and retype what lies between."""
+    words, at, cost, passed = other.split(" "), 0, 0, []
+    for word in one.split(" "):
+        if not passed and at < len(words) and words[at] == word:
+            at += 1
+        elif word in (ahead := words[at : at + min(len(passed), _LOOKAHEAD) + 3]):
+            skipped = ahead[: ahead.index(word)]
+            cost += max(sum(map(len, gap)) + len(gap) for gap in (passed, skipped))
+            at, passed = at + len(skipped) + 1, []
+        else:
+            passed.append(word)
+    return cost + max(sum(map(len, gap)) + len(gap) for gap in (passed, words[at:]))
 
 
 def _fingerprinted(blocks: int, batch: pa.RecordBatch) -> list:

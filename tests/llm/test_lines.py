@@ -7,7 +7,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from feedlens.llm.lines import edit_distance, normalised, remove_repeated_lines, simhashes
+from feedlens.llm.lines import (
+    edit_distance,
+    majorities,
+    normalised,
+    remove_repeated_lines,
+    retyping_cost,
+    simhashes,
+)
 from tests.llm import brute_force
 from tests.llm.corpora import documents, edited, prose, with_odd_rows
 from tests.support import rows_of
@@ -46,6 +53,17 @@ def by_comparing_all_lines(texts: dict[int, str | None]) -> list[tuple]:
 @given(st.text("ab é", max_size=80), st.text("ab é", max_size=80))
 def test_edit_distance(one, other):
     assert edit_distance(one, other) == brute_force.edit_distance(one, other)
+    assert edit_distance(one, other) <= retyping_cost(one, other)
+
+
+def test_blocks_are_the_majorities_of_their_votes():
+    voters = np.array([1, 2, 3, 254, 255, 256, 1000, 4])
+    votes = np.random.default_rng(1).integers(2**32, size=voters.sum(), dtype=np.uint32) | 1
+    segments = np.split(votes, np.cumsum(voters)[:-1])
+    assert majorities(votes, voters).tolist() == [
+        [sum(1 << n for n in range(32) if 2 * sum(v >> n & 1) >= len(v) + extra) for v in segments]
+        for extra in (1, 0)
+    ]
 
 
 @pytest.mark.parametrize("words, least_share", [(12, 0.9), (50, 0.95), (1000, 0.99)])
