@@ -34,7 +34,8 @@ def _moments(value: Column, suffix: str = "") -> list[Column]:
     ]
 
 
-def _with_welch(moments: DataFrame) -> DataFrame:
+def with_welch(moments: DataFrame) -> DataFrame:
+    """Adds ``t``, ``dof`` and ``p_value`` to rows with both arms' ``n``, ``mean`` and ``var``."""
     n_a, n_b = F.col("n_a"), F.col("n_b")
     error_a, error_b = F.try_divide("var_a", n_a), F.try_divide("var_b", n_b)
     t = F.try_divide(F.col("mean_a") - F.col("mean_b"), F.sqrt(error_a + error_b))
@@ -56,7 +57,7 @@ def welch_test(
     null if an arm has under two values or both are constant. ``also`` adds further aggregates.
     """
     moments = [m for arm in ARMS for m in _moments(F.when(in_arm(arm), F.col(value)), f"_{arm}")]
-    return _with_welch(rows.groupBy(*by).agg(*moments, *also))
+    return with_welch(rows.groupBy(*by).agg(*moments, *also))
 
 
 def welch_test_of_parts(parts: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -79,7 +80,7 @@ def welch_test_of_parts(parts: DataFrame, by: Sequence[str]) -> DataFrame:
             (F.try_divide(within_parts + between_parts, n - 1) * varies).alias(f"var_{arm}"),
         ]
 
-    return _with_welch(parts.groupBy(*by).agg(*merged("a"), *merged("b")))
+    return with_welch(parts.groupBy(*by).agg(*merged("a"), *merged("b")))
 
 
 def welch_test_between_groups(rows: DataFrame, value: str) -> DataFrame:
@@ -96,7 +97,7 @@ def welch_test_between_groups(rows: DataFrame, value: str) -> DataFrame:
         .select("a", F.explode(greater_groups).alias("b"))
     )
     sides = [F.col(arm)[name].alias(f"{name}_{arm}") for name in summaries.columns for arm in ARMS]
-    return _with_welch(pairs.select(*sides))
+    return with_welch(pairs.select(*sides))
 
 
 def pooled_ctr_test(units: DataFrame, by: Sequence[str], level: float) -> DataFrame:

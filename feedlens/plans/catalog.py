@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from feedlens.plans import (
+    audience,
     comparisons,
     drilldown,
     exchange,
@@ -30,6 +31,7 @@ MODULES = (
     slices,
     kpis,
     reports,
+    audience,
     exchange,
     experiment_metrics,
     comparisons,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedlens.lineage import materialize
 from feedlens.operators.frames import by_metric, completed, side_by_side, stacked
 from feedlens.operators.histograms import histogram
+from feedlens.operators.power import planted_effect_tests
 from feedlens.operators.resampling import (
     BOOTSTRAP_REPLICATES,
     PAIR_DRAWS,
@@ -18,6 +19,7 @@ from feedlens.operators.resampling import (
     bootstrap_ctr,
     rejection_rate,
     sampled_superiority,
+    subsample_arms,
     subsample_tests,
 )
 from feedlens.operators.significance import WELCH_COLUMNS, mann_whitney_test, welch_test
@@ -201,3 +203,30 @@ def linearized_report(
     expected = comparisons.withColumn("baseline", F.explode(F.lit(list(baselines.values()))))
     summary = completed(tests, expected, n_a=0, n_b=0)
     return _save_report(folder, "linearized", summary, lambda: _histograms(values, key))
+
+
+def ab_method_power(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period = AA_WEEK,
+    groups: tuple[int, int] = AA_GROUPS,
+    lifts: tuple[int, ...] = (0, 5, 10, 20),
+    sample_size: int = SUBSAMPLE_SIZE,
+    replicates: int = SUBSAMPLE_TESTS,
+    seed: int = SEED,
+    output: str | None = None,
+) -> DataFrame:
+    """How often tests on raw, smoothed, linearized and bucketed CTR detect effects of known size.
+
+    In subsamples of two untreated groups, the second one's likes are raised by each of ``lifts``
+    percent. Writes ``power_p_values``, ``power_histograms`` and ``power_summary``.
+    """
+    folder, key = OutputFolder(spark, output), ["method", "lift_pct"]
+    units = viewers(read_arm_units(spark, data_dir, period, groups))
+    sizes = arm_sizes(units, [], sample_size).where(F.col("sample_size") >= 2)
+    samples = subsample_arms(units, [], sizes, replicates, seed)
+    tests = folder.save("power_p_values", planted_effect_tests(samples, lifts))
+    summary = rejection_rate(tests, [*key, "sample_size"]).toDF(*key, "sample_size", "detected_pct")
+    p_values = tests.withColumnRenamed("p_value", "value")
+    return _save_report(folder, "power", summary, lambda: histogram(p_values, key))

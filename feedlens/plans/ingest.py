@@ -11,6 +11,7 @@ from feedlens.operators.joins import lookup, unknown_rows
 from feedlens.operators.kpis import both_logs, named_by_log
 from feedlens.operators.validation import OK, feed_verdict, message_verdict
 from feedlens.periods import ALL_TIME, Period, midnight, on_days
+from feedlens.sinks.database import copy_logs
 from feedlens.sinks.tables import OutputFolder
 from feedlens.sources.extracts import (
     accepted_lines,
@@ -76,6 +77,16 @@ def import_log_dumps(
     return named_by_log(days.agg(F.count("*").alias("row_count")))
 
 
+def database_log_migration(spark: SparkSession, data_dir: str, *, target: str = "logs") -> DataFrame:
+    """Copy both logs into day-split tables of the database ``target``, and reconcile every column.
+
+    Give the source database as ``catalog:<name>``; other jobs can then read ``catalog:<target>``.
+    Fails before writing if a column is missing or mistyped, and afterwards if any day's rows, nulls
+    or distinct values differ from the source's. Returns those figures.
+    """
+    return copy_logs(spark, data_dir, target)
+
+
 def _load_log(
     log: DataFrame, verdict: Column, period: Period, folder: OutputFolder, name: str
 ) -> DataFrame:

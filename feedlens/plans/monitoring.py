@@ -18,6 +18,8 @@ from feedlens.operators.bands import (
     with_bands,
 )
 from feedlens.operators.frames import by_metric
+from feedlens.operators.incidents import incidents, opening_text, resolution_text
+from feedlens.operators.kpis import named_by_log
 from feedlens.operators.replay import monitor_readings, period_read, verdicts_as_seen
 from feedlens.operators.series import BY_METRIC, in_order, last_points
 from feedlens.periods import ALL_TIME, Period
@@ -146,6 +148,33 @@ def alert_history(
     return with_alert_text(alerts).select(*_POINT, "direction", "ratio", "change", "text")
 
 
+def alert_incidents(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    metrics: tuple[str, ...] = slots.METRICS,
+    rule: BandRule = DEFAULT_RULE,
+    channel: str = ALERT_CHANNEL,
+    output: str | None = None,
+) -> DataFrame:
+    """Fold a log's successive alerting slots into incidents, each announced and resolved once.
+
+    Only the logs of the chosen ``metrics`` are read, and only their stored incidents are replaced.
+    """
+    verdicts = judged(metric_series(spark, data_dir, metrics=metrics), rule=rule)
+    is_message = F.col("metric").isin(*slots.MESSAGE_METRICS)
+    rows = incidents(named_by_log(verdicts.withColumn("is_message", is_message)))
+    logs = {"messages" if metric in slots.MESSAGE_METRICS else "feed" for metric in metrics}
+
+    folder = OutputFolder(spark, output)
+    table, outbox = folder.table("incidents", rows.schema, "log"), Outbox(folder, channel)
+    table.replace_named(rows, logs)
+    stored = table.read(logs)
+    for kind, text in (("incident", opening_text()), ("resolution", resolution_text())):
+        outbox.publish(stored.withColumn("text", text), kind, F.col("log"), F.col("first_slot"))
+    return stored
+
+
 def alert_breakdown(
     spark: SparkSession, data_dir: str, *, period: Period = ALL_TIME, rule: BandRule = DEFAULT_RULE
 ) -> DataFrame:

@@ -28,7 +28,7 @@ from feedlens.sources.schemas import check_schema
 class Table:
     """A folder of Parquet files with a declared schema.
 
-    A *partition* is a value of the first of ``partition_by``: a date or an integer, never null.
+    A *partition* is a value of the first of ``partition_by``: a date, number or name, never null.
     ``clustered`` says that rows already arrive grouped by partition, as a log's do, so that writing
     them needs no shuffle.
     """
@@ -86,6 +86,11 @@ class Table:
         self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
         return sorted(written.get["partitions"])
 
+    def replace_named(self, rows: DataFrame, partitions: Iterable) -> None:
+        """Make rows the content of these partitions, also of those for which there are none."""
+        for partition in set(partitions) - set(self.replace_partitions(rows)):
+            self._write_no_rows(self._folder(partition))
+
     def seed(self, rows: DataFrame) -> None:
         """Once in the table's life, fill the partitions that it doesn't have from rows."""
         seeded = self.location.note("seeded")
@@ -101,8 +106,7 @@ class Table:
 
         So a stored day that has no rows now is emptied only if the caller has named it.
         """
-        named = self.named_days(period)
-        self.empty_days(named - set(self.replace_partitions(rows)))
+        self.replace_named(rows, self.named_days(period))
 
     def named_days(self, period: Period) -> set[date]:
         """The stored days that a period with both ends names; an open one names none."""

@@ -34,7 +34,11 @@ def _catalog_name(data_dir: str, name: str) -> str | None:
     return None if database == str(data_dir) else qualified(database, name)
 
 
-def _location(spark: SparkSession, data_dir: str, name: str) -> Location:
+def location_of(spark: SparkSession, data_dir: str, name: str) -> Location:
+    """Where a table's files lie."""
+    if table := _catalog_name(data_dir, name):
+        described = spark.sql(f"DESCRIBE EXTENDED {table}").where("col_name = 'Location'")
+        return Location(spark, described.first()["data_type"])
     return Location(spark, str(data_dir)) / f"{name}.parquet"
 
 
@@ -73,7 +77,7 @@ def read_dated(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A whole table. A log also has ``event_date``, which prunes one that is split by day."""
     if table := _catalog_name(data_dir, name):
         return _as_declared(spark.table(table), name)
-    location = _location(spark, data_dir, name)
+    location = location_of(spark, data_dir, name)
     return _as_declared(spark.read.schema(_file_schema(location, name)).parquet(location.path), name)
 
 
@@ -107,7 +111,7 @@ def read_logs(
 def check_stored_schema(spark: SparkSession, data_dir: str, name: str) -> None:
     """Check the types in all of a table's files, where a plain read looks at one file."""
     if not _catalog_name(data_dir, name):
-        path = _location(spark, data_dir, name).path
+        path = location_of(spark, data_dir, name).path
         check_schema(spark.read.parquet(path, mergeSchema=True).schema, TABLES[name], path)
 
 
@@ -128,11 +132,7 @@ def stream_log(
     reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if table := _catalog_name(data_dir, name):
-        described = spark.sql(f"DESCRIBE EXTENDED {table}").where("col_name = 'Location'")
-        location = Location(spark, described.first()["data_type"])
-    else:
-        location = _location(spark, data_dir, name)
+    table, location = _catalog_name(data_dir, name), location_of(spark, data_dir, name)
     if location.is_own() and not may_repeat:
         raise RewrittenLog(
             f"loads replace the days of {location.path}, so a stream would count them again;"
@@ -142,5 +142,5 @@ def stream_log(
         return _as_declared(reader.table(table), name).drop("event_date")
     reader = reader.schema(_file_schema(location, name)).option("recursiveFileLookup", True)
     # A file stream accepts a single file only when it is spelled as a pattern.
-    path = _location(spark, data_dir, f"{{{name}}}").path if location.is_file() else location.path
+    path = location_of(spark, data_dir, f"{{{name}}}").path if location.is_file() else location.path
     return _as_declared(reader.parquet(path), name).drop("event_date")

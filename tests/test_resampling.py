@@ -7,8 +7,13 @@ from itertools import combinations, pairwise, product
 
 import numpy as np
 import pytest
+import xxhash
 
+from feedlens.functions.metrics import ctr
+from feedlens.operators.frames import literal_rows
 from feedlens.operators.joins import BROADCAST_LIMIT_SETTING
+from feedlens.operators.power import planted_effect_tests
+from feedlens.operators.significance import welch_test
 from feedlens.plans import comparisons_sql, experiment_reports, resampling
 from feedlens.plans.catalog import JOBS
 from tests.datasets import AA_NOON, AB_NOON, browsing, deliver, view, write_tables
@@ -42,6 +47,7 @@ RANDOM_JOBS = {
     "bootstrap_difference": {"replicates": 50},
     "aa_report": {"replicates": 200},
     "ab_report": {"replicates": 50},
+    "ab_method_power": {"replicates": 20},
 }
 
 
@@ -230,6 +236,47 @@ def test_ab_report(spark, data, output):
     }
 
 
+def test_planted_effects_are_tested_as_on_the_drawn_rows(spark):
+    def metrics(views, likes, users, control_ctr) -> dict[str, np.ndarray]:
+        buckets = [xxhash.xxh64_intdigest(user.tobytes()) % 50 for user in users]
+        pooled = [np.bincount(buckets, counts)[np.unique(buckets)] for counts in (likes, views)]
+        return {
+            "ctr": likes / views,
+            "smoothed": (likes + 5 * likes.sum() / views.sum()) / (views + 5),
+            "linearized": likes - control_ctr * views,
+            "bucket": pooled[0] / pooled[1],
+        }
+
+    arms = {arm: [x[1:80] for x in counts_of(AA_NOON, group)] for arm, group in zip("ab", (2, 3))}
+    drawn = [(1, arm, *map(int, unit)) for arm, columns in arms.items() for unit in zip(*columns)]
+    drawn += [(2, arm, user, 3, 1) for arm in "ab" for user in range(7)]
+    values = [
+        (method, lift, arm, float(value))
+        for lift in (0, 20)
+        for arm, (users, views, likes) in arms.items()
+        for scaled in [likes * (1 + lift / 100 * (arm == "b"))]
+        for method, own in metrics(views, scaled, users, sum(arms["a"][2]) / sum(arms["a"][1])).items()
+        for value in own
+    ]
+    values = literal_rows(spark, values, "method string, lift_pct int, arm string, value double")
+    expected = welch_test(values, "value", ["method", "lift_pct"])
+
+    samples = literal_rows(spark, drawn, "replicate int, arm string, user_id long, views long, likes long")
+    tests = rows_of(planted_effect_tests(samples.withColumn("ctr", ctr()), (0, 20)))
+    varied = [(method, lift, p) for method, lift, _, replicate, p in tests if replicate == 1]
+    assert_same(varied, rows_of(expected, "method", "lift_pct", "p_value"))
+    assert [row[-1] for row in tests if row[3] == 2] == [None] * 8
+
+
+def test_power_starts_at_the_false_positive_rate_and_grows(spark, data, output, simulated_rate):
+    power = table_of(experiment_reports.ab_method_power(spark, data, output=output))
+    detected = power.pivot(index="lift_pct", columns="method", values="detected_pct")
+    assert set(power.sample_size) == {500} and detected.ctr[0] == simulated_rate
+    assert (detected.loc[20] > detected.loc[10]).all() and (detected.loc[20] > 70).all()
+    charted = spark.read.parquet(f"{output}/power_histograms").groupBy("method", "lift_pct")
+    assert [row[-1] for row in rows_of(charted.sum("count"))] == [10_000] * 16
+
+
 @pytest.fixture(scope="module")
 def both_layouts(request, spark, data, tmp_path_factory):
     rows = feed_rows()

@@ -14,6 +14,7 @@ from feedlens.operators.frames import literal_rows
 from feedlens.periods import Period
 from feedlens.plans import exchange, ingest
 from feedlens.plans.catalog import JOBS
+from feedlens.sinks.database import CopyMismatch
 from feedlens.sinks.tables import OutputFolder
 from feedlens.sinks.tsv import write_tsv
 from feedlens.sources.adhoc import MissingParameter
@@ -57,6 +58,19 @@ def test_logs_can_be_tables_of_the_catalog(spark, tmp_path):
         assert_matches_sql(JOBS[job](far_from_utc, "catalog:app"), sql_of(job), data)
 
 
+def test_a_migration_can_be_repeated_and_fails_if_its_copy_differs(spark, tmp_path):
+    data = write_tables(tmp_path / "a", feed_actions=[view(1)] * 2, message_actions=[message(1, None)])
+    for _ in range(2):
+        figures = ingest.database_log_migration(spark, data, target="taken_over")
+        chosen = figures.where("column_name IN ('post_id', 'receiver_id')").drop("event_date")
+        assert rows_of(chosen) == [("feed", "post_id", 2, 0, 1), ("messages", "receiver_id", 1, 1, 0)]
+    assert rows_of(read_feed(spark, "catalog:taken_over")) == rows_of(read_feed(spark, data))
+    other_days = write_tables(tmp_path / "b", feed_actions=[view(1, AB_NOON)])
+    with pytest.raises(CopyMismatch):
+        ingest.database_log_migration(spark, other_days, target="taken_over")
+    assert read_feed(spark, "catalog:taken_over").count() == 3
+
+
 def test_a_loaded_log_serves_as_input_and_is_pruned_by_day(spark, tmp_path, output):
     feed = [view(1, datetime(2022, 7, 1, 23, 59)), view(2, datetime(2022, 7, 2)), view(3, os="?")]
     ingest.feed_log_load(spark, write_tables(tmp_path, feed_actions=feed), output=output)

@@ -14,13 +14,14 @@ from tests.datasets import (
     AB_NOON,
     YESTERDAY_NOON,
     browsing,
+    deliver,
     extract,
     like,
     message,
     view,
     write_tables,
 )
-from tests.support import assert_same, rows_of, session_with
+from tests.support import assert_same, rows_of, session_with, single
 
 NOON, MINUTE = YESTERDAY_NOON, timedelta(minutes=1)
 
@@ -269,3 +270,62 @@ def test_the_latest_day_is_that_of_the_feed(run):
     feed = [view(1, NOON - 3 * DAY), view(2, NOON - 2 * DAY), view(3, NOON + DAY)]
     rows = run("latest_user_days", feed_actions=feed, message_actions=[message(2, 1)])
     assert rows_of(rows, "day", "user_id", "messages") == [(date(2022, 6, 30), 2, 0)]
+
+
+def test_a_session_survives_a_pause_of_exactly_half_an_hour(run):
+    start, tick = datetime(2022, 7, 1, 23, 45), timedelta(microseconds=1)
+    middle, end = start + 30 * MINUTE, start + 60 * MINUTE + tick
+    rows = run(
+        "user_sessions",
+        feed_actions=[view(1, datetime(1970, 1, 1)), view(1, start), like(1, end), like(1, end)],
+        message_actions=[message(1, 2, middle)],
+    )
+    assert rows_of(rows) == [(1, 1, start, middle, 2, 1, 0, 1), (1, 2, end, end, 2, 0, 2, 0)]
+
+
+def test_a_cohort_has_a_row_for_every_day_since_it_began(run):
+    first = NOON - 3 * DAY
+    rows = run(
+        "retention_report",
+        feed_actions=[view(1, first), view(2, first, source=None), view(3, source=None)],
+        message_actions=[message(2, 3, first), message(2, 3, NOON - DAY, source="organic")],
+    )
+    assert rows_of(rows) == [
+        (first.date(), "ads", 0, 2, 2, 2, 1.0),
+        (first.date(), "ads", 1, 2, 0, 1, 0.0),
+        (first.date(), "ads", 2, 2, 1, 1, 0.5),
+        (first.date(), "ads", 3, 2, 0, 0, 0.0),
+        (NOON.date(), None, 0, 1, 1, 1, 1.0),
+    ]
+
+
+def test_reach_counts_each_viewer_of_a_post_once(spark, tmp_path, output):
+    feed = [view(1, NOON - DAY), view(1), view(2), like(2), like(1, post_id=5), like(1, post_id=4)]
+    rows = JOBS["post_report"](spark, write_tables(tmp_path, feed_actions=feed), leaders=2, output=output)
+    assert rows_of(rows) == [
+        (date(2022, 7, 1), 1, 1, 0, 0.0, 1, 1, 1, 1),
+        (date(2022, 7, 2), 1, 2, 1, 0.5, 2, 1, 2, 1),
+        (date(2022, 7, 2), 4, 0, 1, None, 0, 0, 0, 2),
+        (date(2022, 7, 2), 5, 0, 1, None, 0, 0, 0, 3),
+    ]
+    assert single(spark.read.parquet(f"{output}/outbox"))["text"].splitlines() == [
+        "Leading posts on 2022-07-02",
+        "1. Post 1: 2 views, 1 likes, CTR 0.50, reach 2",
+        "2. Post 4: 0 views, 1 likes, CTR n/a, reach 0",
+    ]
+
+
+def test_an_incident_is_announced_once_and_resolved_once(spark, tmp_path, output):
+    def run(*metrics: str) -> list[tuple]:
+        return rows_of(JOBS["alert_incidents"](spark, tmp_path, metrics=metrics, output=output))
+
+    first, last, calm = (NOON + n * SLOT for n in (7, 9, 12))
+    steady = [view(1, NOON + n * SLOT) for n in range(7)]
+    deliver(tmp_path, "feed_actions", [*steady, *browsing(1, 9, 1, first), like(1, last)])
+    assert run("views", "likes") == [("feed", first, last, 3, 1, "likes,views", None)]
+    deliver(tmp_path, "feed_actions", [view(1, calm)])
+    assert run("views", "likes") == [("feed", first, last, 3, 1, "likes,views", calm)]
+    deliver(tmp_path, "message_actions", [message(1, 2)])
+    assert run("messages") == [] and spark.read.parquet(f"{output}/incidents").count() == 1
+    published = rows_of(spark.read.parquet(f"{output}/outbox"), "kind", "as_of")
+    assert published == [("incident", first), ("resolution", first)]
