@@ -22,6 +22,11 @@ from feedlens.llm.arrays import run_bounds
 # Working arrays are some tens of times as large as the text that they describe.
 SLICE_BYTES = 2 << 20
 
+_SCRATCH_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
+    "parquet.block.size": 16 << 20,
+}
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _LOCK, _OWN_SETTINGS = Lock(), WeakKeyDictionary()
 
@@ -136,7 +141,7 @@ class ScratchTable:
         self._spark = rows.sparkSession
         self._path = f"{shared_folder(self._spark)}/scratch-{uuid4().hex}"
         with _releasing_shuffles(self._spark):
-            rows.write.option("parquet.block.size", 16 << 20).parquet(self._path)
+            rows.write.options(**_SCRATCH_OPTIONS).parquet(self._path)
         self.rows = self._spark.read.schema(rows.schema).parquet(self._path)
 
     def drop(self) -> None:

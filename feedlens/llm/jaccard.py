@@ -25,14 +25,13 @@ from feedlens.llm.arrays import (
     as_lists,
     bounds_of,
     combined,
-    from_lists,
     owners_of,
     ranges,
     run_bounds,
 )
 from feedlens.llm.corpus import Corpus, ScratchTable, annotate, settled
 from feedlens.llm.linking import BLOCK_ITEMS, linked_groups
-from feedlens.llm.sharing import Occurrences, shared_keys
+from feedlens.llm.sharing import Occurrences, Shared, shared_keys
 from feedlens.llm.words import CASE_FOLDED, Words, window_hashes
 from feedlens.operators.joins import salted_join
 
@@ -96,7 +95,7 @@ class Sketching:
         keys, members = self.parts(shingles, bounds)
         return keys, sets[members], bands[members]
 
-    def screen(self, texts: pa.Array, keys: pa.ListArray, key_bands: pa.ListArray) -> list:
+    def screen(self, texts: pa.Array, shared: pa.Array) -> list:
         """Set sizes and, where a partner is possible, the set and its shared parts.
 
         ``needed`` of those parts complete the ``k + 1``. Two sketches with ``k`` filled parts or
@@ -106,13 +105,12 @@ class Sketching:
         sizes = np.diff(bounds)
         sets, bands, differences = self.memberships(sizes)
         filled = np.bincount(self.parts(shingles, bounds)[1], minlength=len(sets))
-        keys, key_bounds = from_lists(keys)
-        addresses = owners_of(key_bounds) << 8 | from_lists(key_bands)[0]
-        members = np.searchsorted(sets << 8 | bands, addresses)
+        keys, key_sets, key_bands, _ = Shared.of(shared)
+        members = np.searchsorted(sets << 8 | bands, key_sets << 8 | key_bands)
         needed = differences + 1 - (filled - np.bincount(members, minlength=len(sets)))
 
         is_open, sparse = needed[members] > 0, np.flatnonzero(filled <= differences)
-        keys = np.concatenate([keys[is_open], bands[sparse]])
+        keys = np.concatenate([keys[is_open].astype(np.int64), bands[sparse]])
         members = np.concatenate([members[is_open], sparse])
         order = np.argsort(members, kind="stable")
         keys, members = keys[order], members[order]
@@ -189,12 +187,11 @@ def near_duplicate_groups(
     originals = corpus.texts.join(repeats, "doc_id", "anti")
 
     expected_parts = corpus.text_bytes // _TEXT_BYTES_PER_PART
-    shared = shared_keys(originals, "doc_id", sketching.occurrences, expected_parts)
-    shared = ScratchTable(shared.drop("later"))
+    shared = ScratchTable(shared_keys(originals, "doc_id", sketching.occurrences, expected_parts))
     screened = ScratchTable(
         annotate(
             originals.join(shared.rows, "doc_id", "left"),
-            ["text", "keys", "places"],
+            ["text", "shared"],
             sketching.screen,
             "n_shingles long, payload binary,"
             " parts array<struct<key: long, band: long, needed: long>>",

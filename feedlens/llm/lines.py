@@ -29,7 +29,7 @@ from feedlens.llm.arrays import (
 )
 from feedlens.llm.corpus import Corpus, ScratchTable, annotate, map_slices, settled
 from feedlens.llm.linking import BLOCK_ITEMS, linked_groups
-from feedlens.llm.sharing import Occurrences, shared_keys
+from feedlens.llm.sharing import Occurrences, Shared, shared_keys
 from feedlens.llm.words import ALPHANUMERIC, Words
 from feedlens.operators.joins import salted_join
 
@@ -175,6 +175,11 @@ def _block_keys(batch: pa.RecordBatch) -> Occurrences:
     return mixed((blocks << 32 | values).astype(np.uint64)), lines, blocks
 
 
+def _buckets(batch: pa.RecordBatch) -> list:
+    shared = Shared.of(batch["shared"])
+    return [batch["node"].take(shared.rows), shared.keys.astype(np.int64)]
+
+
 def _wanted_lines(batch: pa.RecordBatch) -> list:
     lines, doc_bounds = _split(batch["text"])
     wanted = batch["wanted"].flatten()
@@ -200,13 +205,14 @@ def _similar_lines(
 ) -> DataFrame:
     """The ``label`` of each distinct line that is linked to another."""
     fingerprints = distinct.select("node", "simhash")
-    shared = settled(shared_keys(fingerprints, "node", _block_keys, blocks * distinct.count()))
-    buckets = shared.select("node", F.explode("keys").alias("key"))
+    shared = ScratchTable(shared_keys(fingerprints, "node", _block_keys, blocks * distinct.count()))
+    buckets = settled(map_slices(shared.rows, _buckets, "node long, key long"))
+    shared.drop()
     first_holders = buckets.groupBy("key").agg(F.min("node").alias("circle"))
     circles = salted_join(buckets, first_holders, ["key"]).select("circle", "node")
 
     wanted = (
-        distinct.join(shared, "node", "semi")
+        distinct.join(buckets, "node", "semi")
         .groupBy("first.doc_id")
         .agg(F.collect_list(F.struct("node", "first.line")).alias("wanted"))
     )

@@ -6,21 +6,16 @@ one per slice of the input and shard of the keys.
 """
 
 from collections.abc import Callable
+from itertools import pairwise
 from math import ceil
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-
-from feedlens.llm.arrays import (
-    as_binaries,
-    as_lists,
-    bounds_of,
-    factorized,
-    mixed,
-    ranges,
-    run_bounds,
-)
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
+
+from feedlens.llm.arrays import as_binaries, bounds_of, factorized, mixed, ranges, run_bounds
 from feedlens.llm.corpus import map_slices
 
 Occurrences = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -40,43 +35,81 @@ def _owner_hashes(records: np.ndarray) -> np.ndarray:
     return mixed(records["owner"].astype(np.uint64))
 
 
-def _pack(records: np.ndarray, shard: np.ndarray) -> list[pa.Array]:
-    """One value per shard. Like bytes of its records stand together, so that they compress."""
-    order = np.argsort(shard, kind="stable")
-    bounds = run_bounds(shard[order])
-    sizes = np.diff(bounds)
-    at, stride = ranges(bounds[:-1] * _RECORD.itemsize, sizes), np.repeat(sizes, sizes)
-    packed = np.empty(records.nbytes, np.uint8)
-    for plane in records.take(order).view(np.uint8).reshape(-1, _RECORD.itemsize).T:
-        packed[at] = plane
-        at += stride
-    shards = pa.array(shard[order[bounds[:-1]]], pa.int64())
-    return [shards, as_binaries(packed, bounds * _RECORD.itemsize)]
-
-
-def _unpack(table: pa.Table) -> np.ndarray:
-    values = table["records"].to_pylist()
-    sizes = np.array([len(value) // _RECORD.itemsize for value in values])
-    packed = np.frombuffer(b"".join(values), np.uint8)
-    at, stride = ranges(bounds_of(sizes)[:-1] * _RECORD.itemsize, sizes), np.repeat(sizes, sizes)
-    records = np.empty(len(at), _RECORD)
-    for plane in records.view(np.uint8).reshape(-1, _RECORD.itemsize).T:
-        plane[:] = packed[at]
-        at += stride
-    return records
+def _transposed(data: np.ndarray, sizes: np.ndarray, to_planes: bool) -> np.ndarray:
+    """Turns each segment of records into planes of like bytes, which compress, or back.
+
+    Neighbouring segments of equal size are turned together, so many small ones cost few steps.
+    """
+    turned, edges = np.empty_like(data), (bounds_of(sizes) * _RECORD.itemsize).tolist()
+    for first, end in pairwise(run_bounds(sizes).tolist()):
+        shape = (-1, _RECORD.itemsize) if to_planes else (_RECORD.itemsize, -1)
+        span = slice(edges[first], edges[end])
+        source = data[span].reshape(end - first, *shape).transpose(0, 2, 1)
+        turned[span].reshape(source.shape)[:] = source
+    return turned
+
+
+def _pack(records: np.ndarray, groups: np.ndarray, order: np.ndarray | None = None) -> list:
+    """The groups that occur, and one value for each. ``order`` must keep each group together."""
+    order = np.argsort(groups, kind="stable") if order is None else order
+    bounds = run_bounds(groups[order])
+    by_size = np.argsort(np.diff(bounds))
+    starts, sizes = bounds[by_size], np.diff(bounds)[by_size]
+    data = records.take(order[ranges(starts, sizes)]).view(np.uint8)
+    values = as_binaries(_transposed(data, sizes, True), bounds_of(sizes) * _RECORD.itemsize)
+    return [pa.array(groups[order[starts]], pa.int64()), values]
+
+
+def _unpack(values: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    sizes = np.fromiter(map(len, values), np.int64) // _RECORD.itemsize
+    data = _transposed(np.frombuffer(b"".join(values), np.uint8), sizes, False)
+    return data.view(_RECORD), sizes
+
+
+def _records_of(shard: pa.Table) -> np.ndarray:
+    return _unpack(sorted(shard["records"].to_pylist(), key=len))[0]
+
+
+class Shared(NamedTuple):
+    """Occurrences by row and then by place. ``later`` is true where a smaller owner has the key."""
+
+    keys: np.ndarray
+    rows: np.ndarray
+    places: np.ndarray
+    later: np.ndarray
+
+    @classmethod
+    def of(cls, column: pa.Array) -> Self:
+        """Reads the column ``shared`` of :func:`shared_keys`; a null is no occurrence."""
+        records, sizes = _unpack(column.fill_null(b"").to_pylist())
+        rows = np.repeat(np.arange(len(sizes)), sizes)
+        return cls(records["key"].copy(), rows, records["place"], records["status"] == _LATER)
+
+
+def _order(keys: np.ndarray) -> np.ndarray:
+    """The order by key of the records that may share one; most others are left out.
+
+    Sorting plain numbers is far faster than sorting indexes, so these ride in the keys' low bits.
+    """
+    bits = len(keys).bit_length()
+    tagged = np.sort(keys >> bits << bits | np.arange(len(keys), dtype=np.uint64))
+    has_twin = np.zeros(len(keys) + 1, bool)
+    has_twin[1:-1] = (tagged[1:] ^ tagged[:-1]) >> bits == 0
+    twins = (tagged[has_twin[1:] | has_twin[:-1]] & (1 << bits) - 1).astype(np.int64)
+    return twins[np.argsort(keys[twins], kind="stable")]
 
 
 def _compare(records: np.ndarray) -> None:
     """Raise each record's status to what these records show about its key."""
-    order = np.argsort(records["key"].copy())
-    owners, bounds = records["owner"][order], run_bounds(records["key"][order])
+    order = _order(records["key"])
+    twins = records.take(order)
+    owners, bounds = twins["owner"].copy(), run_bounds(twins["key"])
     first, last = (
         np.repeat(extreme.reduceat(owners, bounds[:-1]), np.diff(bounds))
         for extreme in (np.minimum, np.maximum)
     )
-    status = np.empty(len(records), np.uint8)
-    status[order] = np.select([owners > first, owners < last], [_LATER, _SHARED], _ALONE)
-    records["status"] = np.maximum(records["status"], status)
+    status = np.select([owners > first, owners < last], [_LATER, _SHARED], _ALONE)
+    records["status"][order] = np.maximum(twins["status"], status)
 
 
 def shared_keys(
@@ -85,11 +118,11 @@ def shared_keys(
     occurrences: Callable[[pa.RecordBatch], Occurrences],
     expected_keys: int,
 ) -> DataFrame:
-    """Per ``owner`` with any: its occurrences of keys that another owner has too, by place.
+    """Per ``owner`` with any: its occurrences of keys that another owner has too.
 
     ``owner`` is a unique integer column. For a batch of rows, ``occurrences`` gives evenly spread
-    64-bit keys, the number of the row that has each, and its place there. The result has the arrays
-    ``keys``, ``places`` and ``later``, which is true where a smaller owner has the key.
+    64-bit keys, the number of the row that has each, and its place there. The result has their
+    ``count``, and the occurrences packed as ``shared``, which :class:`Shared` reads.
     ``expected_keys`` only sizes the shards.
 
     A frequent key is reduced before the shuffle: of each slice, only its first owner goes to the
@@ -97,6 +130,7 @@ def shared_keys(
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     shards = max(cores, ceil(expected_keys / _KEYS_PER_SHARD))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def by_key(batch: pa.RecordBatch) -> list[pa.Array]:
         keys, row_numbers, places = occurrences(batch)
@@ -108,27 +142,25 @@ def shared_keys(
         return _pack(records, _shard(route, shards))
 
     def by_owner(table: pa.Table) -> pa.Table:
-        records = _unpack(table)
+        records = _records_of(table)
         _compare(records)
         records = records.compress(records["status"] != _ALONE)
         packed = _pack(records, _shard(_owner_hashes(records), shards))
         return pa.table(packed, ["shard", "records"])
 
     def listed(table: pa.Table) -> pa.Table:
-        records = _unpack(table)
+        records = _records_of(table)
         _, owner_numbers = factorized(records["owner"])
-        records = records.take(np.argsort(owner_numbers.astype(np.int64) << 32 | records["place"]))
-        bounds = run_bounds(records["owner"])
-        columns = records["key"].astype(np.int64), records["place"], records["status"] == _LATER
-        lists = [as_lists(column, bounds) for column in columns]
-        return pa.table([records["owner"][bounds[:-1]], *lists], [owner, "keys", "places", "later"])
+        order = np.argsort(owner_numbers.astype(np.int64) << 32 | records["place"])
+        return pa.table(_pack(records, records["owner"], order), [owner, "shared"])
+
+    def sharded(packed: DataFrame) -> GroupedData:
+        """Shards are equally large, so they are dealt in turn; a hash would pile some up."""
+        numbered = packed.withColumn("shard", F.col("shard").cast("int"))
+        return numbered.repartitionById(min(tasks, shards), "shard").groupBy("shard")
 
-    schema = f"{owner} long, keys array<long>, places array<int>, later array<boolean>"
     # A route depends on the slice, so a task that is run again must cut the same slices.
-    return (
-        map_slices(rows.sortWithinPartitions(owner), by_key, _PACKED)
-        .groupBy("shard")
-        .applyInArrow(by_owner, _PACKED)
-        .groupBy("shard")
-        .applyInArrow(listed, schema)
-    )
+    every_key = map_slices(rows.sortWithinPartitions(owner), by_key, _PACKED)
+    shared = sharded(every_key).applyInArrow(by_owner, _PACKED)
+    per_owner = sharded(shared).applyInArrow(listed, f"{owner} long, shared binary")
+    return per_owner.withColumn("count", (F.length("shared") / _RECORD.itemsize).cast("long"))

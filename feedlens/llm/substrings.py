@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from feedlens.llm.arrays import as_lists, combined, from_lists, merged_intervals, owners_of, ranges
 from feedlens.llm.corpus import Corpus, ScratchTable, annotate, settled
-from feedlens.llm.sharing import Occurrences, shared_keys
+from feedlens.llm.sharing import Occurrences, Shared, shared_keys
 from feedlens.llm.words import AS_WRITTEN, Words, window_hashes
-from feedlens.operators.frames import stacked
+from feedlens.operators.frames import literal_rows, stacked
 
 _BYTES_PER_WORD = 6
 # In a large corpus, nearly all windows shorter than this repeat, so they would rule nothing out.
@@ -43,9 +43,7 @@ def _seed_windows(length: int, batch: pa.RecordBatch) -> Occurrences:
 
 def _extended_windows(step: int, batch: pa.RecordBatch) -> Occurrences:
     """The windows made of a survivor and another that starts ``step`` words later."""
-    names = from_lists(batch["keys"])[0].astype(np.uint64)
-    places, bounds = from_lists(batch["places"])
-    docs = owners_of(bounds)
+    names, docs, places, _ = Shared.of(batch["shared"])
     # All windows inside a repeated one repeat, so its second half is ``step`` survivors further on.
     addresses = docs << 32 | places
     first = np.flatnonzero(addresses[step:] - addresses[:-step] == step)
@@ -62,10 +60,8 @@ def repeated_windows(corpus: Corpus, lengths: Iterable[int]) -> Iterator[tuple[i
         if level is None:
             rows, windows = corpus.texts, partial(_seed_windows, length)
         else:
-            rows, windows = level.rows.drop("later"), partial(_extended_windows, length - shorter)
-        survivors = ScratchTable(
-            shared_keys(rows, "doc_id", windows, candidates).withColumn("count", F.size("keys"))
-        )
+            rows, windows = level.rows, partial(_extended_windows, length - shorter)
+        survivors = ScratchTable(shared_keys(rows, "doc_id", windows, candidates))
         if level is not None:
             level.drop()
         level, shorter = survivors, length
@@ -76,12 +72,12 @@ def repeated_windows(corpus: Corpus, lengths: Iterable[int]) -> Iterator[tuple[i
     level.drop()
 
 
-def _covered_words(length: int, places: pa.ListArray, later: pa.ListArray) -> list[pa.Array]:
+def _covered_words(length: int, shared: pa.Array) -> list[pa.Array]:
     """The word ranges covered by windows that a smaller document has too, as first, end, first…"""
-    starts, bounds = from_lists(places)
-    addresses = (owners_of(bounds) << 32 | starts)[from_lists(later)[0]]
+    _, docs, places, later = Shared.of(shared)
+    addresses = (docs << 32 | places)[later]
     edges = np.column_stack(merged_intervals(addresses, addresses + length)).ravel()
-    return [as_lists(edges & 0xFFFFFFFF, np.searchsorted(edges >> 32, np.arange(len(bounds))))]
+    return [as_lists(edges & 0xFFFFFFFF, np.searchsorted(edges >> 32, np.arange(len(shared) + 1)))]
 
 
 def _cut(texts: pa.Array, covered: pa.ListArray, longest_repeat: pa.Array) -> list:
@@ -124,11 +120,11 @@ def remove_repeated_passages(
         raise ValueError("min_words must be positive")
     corpus = Corpus.of(docs, keep)
     beyond = (min_words << doublings for doublings in count(1)) if measure_repeats else ()
-    findings = [docs.sparkSession.createDataFrame([], "doc_id long, length long, cuts array<long>")]
+    findings = [literal_rows(docs.sparkSession, [], "doc_id long, length long, cuts array<long>")]
     for length, windows in repeated_windows(corpus, chain(window_lengths(min_words), beyond)):
         if length == min_words:
             covered = partial(_covered_words, length)
-            found = annotate(windows, ["places", "later"], covered, "cuts array<long>", ["doc_id"])
+            found = annotate(windows, ["shared"], covered, "cuts array<long>", ["doc_id"])
         else:
             found = windows.select("doc_id")
         if length >= min_words:

@@ -10,10 +10,10 @@ from feedlens.lineage import materialize, shared_folder
 from feedlens.llm.arrays import from_lists, mixed, owners_of, ranges
 from feedlens.llm.corpus import ScratchTable
 from feedlens.llm.linking import linked_groups
-from feedlens.llm.sharing import shared_keys
+from feedlens.llm.sharing import Shared, shared_keys
 from feedlens.operators.frames import literal_rows
 from tests.llm.brute_force import smallest_reachable
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 
 def test_shared_keys_with_one_that_a_third_of_all_owners_have(spark):
@@ -31,11 +31,15 @@ def test_shared_keys_with_one_that_a_third_of_all_owners_have(spark):
             holders[key].add(owner)
     for owner, keys in sorted(held.items()):
         if places := [place for place, key in enumerate(keys) if len(holders[key]) > 1]:
-            expected.append((owner, places, [min(holders[keys[p]]) < owner for p in places]))
+            expected += [(owner, place, min(holders[keys[place]]) < owner) for place in places]
 
     rows = literal_rows(spark, held.items(), "owner long, held array<long>").repartition(3)
     found = shared_keys(rows, "owner", occurrences, expected_keys=20_000_000)
-    assert rows_of(found, "owner", "places", "later") == expected
+    assert plan_of(found).count("Exchange") == plan_of(rows).count("Exchange") + 2
+    found = found.sort("owner").toArrow()
+    _, numbers, places, later = Shared.of(found["shared"])
+    assert list(zip(found["owner"].to_numpy()[numbers], places, later)) == expected
+    assert sum(found["count"].to_pylist()) == len(expected)
 
 
 @pytest.mark.parametrize("block_items", [4, 500])
