@@ -119,7 +119,7 @@ def _jumps(messages: DataFrame) -> list[DataFrame]:
     while True:
         jumps, measures = materialize_and_measure(jumps, climbing=F.count("above"))
         tables.append(jumps)
-        # In a tree, every round brings some message to its root; the rest are going in circles.
+        # In a tree, every doubling brings some message to its root; the rest lie on cycles.
         if measures["climbing"] in (0, earlier):
             return tables
         earlier = measures["climbing"]

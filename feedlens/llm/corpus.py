@@ -51,7 +51,8 @@ class Corpus:
         sized = rows.select("doc_id", F.octet_length("text").alias("size"))
         repeated, text_bytes = sized.agg(repeats, F.zeroifnull(F.sum("size"))).first()
         if repeated:
-            greatest = F.max_by(F.struct("text", *keep), F.struct("text"))
+            row = F.struct("text", *keep)
+            greatest = F.max_by(row, F.struct("text", F.to_json(row)))
             rows = rows.groupBy("doc_id").agg(greatest.alias("row")).select("doc_id", "row.*")
         return cls(rows, text_bytes)
 

@@ -50,8 +50,9 @@ def _scan(automaton: ahocorasick.Automaton, texts: pa.Array, *earlier: pa.ListAr
     spaces = bounds_of(words.ends - words.starts + 1)
     hits = [np.empty((2, 0), np.int64)]
     for doc, (text, origin) in enumerate(zip(_normalised(words), words.bounds)):
-        hits += [origin + np.array([[span["first_word"]], [span["end_word"]]]) for span in spans[doc]]
-        spans[doc] = []
+        while spans[doc]:
+            span = spans[doc].pop()
+            hits.append(origin + np.array([[span["first_word"]], [span["end_word"]]]))
         if len(automaton) and (matches := list(automaton.iter(text))):
             closing_spaces, windows = zip(*matches)
             lengths, holders = zip(*windows)

@@ -42,6 +42,7 @@ _BLOCKS = _PROSE.union(
     "br hr ul ol li dl dt dd table caption thead tbody tfoot tr td th figure figcaption".split(),
     "address center details summary fieldset menu dialog".split(),
 )
+_UNNAMED = frozenset("html body h1 h2 h3 h4 h5 h6".split())
 _FURNITURE = frozenset("nav aside footer form menu dialog button select svg template".split())
 
 # ARIA roles, and words in classes and ids, that mark what surrounds an article.
@@ -90,7 +91,8 @@ def _opened(tag: str, attributes: str, parent: _Element, trust_names: bool) -> _
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     is_main = tag == "main" or values.get("role") == "main"
     names = set()
-    if values and trust_names and tag not in ("html", "body"):
+    # Highlighted code has spans named "comment", and a heading's id repeats its words.
+    if values and trust_names and tag not in _UNNAMED and parent.tag not in ("pre", "code"):
         names = _names(" ".join(values.get(name, "") for name in ("class", "id", "role")))
     surrounds_article = (
         parent.is_furniture

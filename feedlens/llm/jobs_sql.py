@@ -26,7 +26,8 @@ links AS (SELECT a.doc_id AS one, b.doc_id AS other FROM held a JOIN held b USIN
 reach AS (SELECT doc_id, doc_id AS reached FROM sets
           UNION SELECT doc_id, other FROM reach JOIN links ON reached = one)
 SELECT doc_id, len(shingles) AS n_shingles, component_id
-FROM sets JOIN (SELECT doc_id, min(reached) AS component_id FROM reach GROUP BY ALL) USING (doc_id)"""
+FROM sets
+JOIN (SELECT doc_id, min(reached) AS component_id FROM reach GROUP BY ALL) USING (doc_id)"""
 
 BENCHMARK_OVERLAP = f"""
 WITH
@@ -35,7 +36,8 @@ wanted AS (SELECT item_id::VARCHAR AS item_id, unnest({_windows(10)}) AS passage
                   least(len(words), 10) AS size
            FROM (SELECT item_id, {_ALPHANUMERIC_WORDS} FROM benchmark)),
 passages AS (SELECT doc_id, unnest(starts) AS start,
-                    unnest([array_to_string(words[i : i + size - 1], ' ') FOR i IN starts]) AS passage
+                    unnest([array_to_string(words[i : i + size - 1], ' ') FOR i IN starts])
+                        AS passage
              FROM (SELECT *, range(1, len(words) - size + 2) AS starts
                    FROM docs JOIN (SELECT DISTINCT size FROM wanted) ON size <= len(words))),
 hits AS (SELECT doc_id, item_id, unnest(range(start, start + size)) AS word

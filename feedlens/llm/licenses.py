@@ -124,7 +124,7 @@ def detect_licenses(
     templates: Sequence[Template] = TEMPLATES,
     threshold: float = 0.6,
 ) -> DataFrame:
-    """Per row, the ``license`` named anywhere in its ``text`` and the cosine as ``score``, or nulls.
+    """Per row, the ``license`` stated anywhere in its ``text``, with the cosine as ``score``.
 
     Document frequencies are counted over all files and templates. Of the matches that reach the
     ``threshold``, that with the greatest cosine times length wins, and in a tie the first by name.

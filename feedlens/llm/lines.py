@@ -30,11 +30,12 @@ from feedlens.llm.arrays import (
 from feedlens.llm.corpus import Corpus, ScratchTable, annotate, map_slices, settled
 from feedlens.llm.linking import BLOCK_ITEMS, linked_groups
 from feedlens.llm.sharing import Occurrences, Shared, shared_keys
-from feedlens.llm.words import ALPHANUMERIC, Words
+from feedlens.llm.words import ALPHANUMERIC, Words, window_hashes
 from feedlens.operators.joins import salted_join
 
 # Fewer words would often be function words alone, on which unrelated lines agree.
 _FEWEST_VOTERS = 4
+_LEAST_VARIETY, _CONTEXT_WORDS = 0.4, 4
 _LOOKAHEAD = 32
 _HAS_WORD = r"[0-9A-Za-z]|[^\x00-\x7F]"
 
@@ -50,14 +51,15 @@ def normalised(lines: pa.Array) -> Words:
 
 
 def majorities(votes: np.ndarray, voters: np.ndarray) -> np.ndarray:
-    """Per segment of 32-bit votes: the bits that over half have set, and that at least half have."""
+    """Per segment of 32-bit votes, the bits set in over half of them and in at least half."""
     starts = bounds_of(voters)[:-1]
     # Four counters share a 32-bit integer, so they are emptied before one can pass 255.
     pieces = (voters + 254) // 255
     piece_starts, first_pieces = np.repeat(starts, pieces), bounds_of(pieces)[:-1]
     piece_starts += 255 * ranges(0, pieces)
     long = np.flatnonzero(pieces > 1)
-    long_pieces, long_starts = ranges(first_pieces[long], pieces[long]), bounds_of(pieces[long])[:-1]
+    long_pieces = ranges(first_pieces[long], pieces[long])
+    long_starts = bounds_of(pieces[long])[:-1]
 
     quorums = np.stack([voters // 2 + 1, (voters + 1) // 2])
     byte_quorums = np.repeat(quorums.astype(np.uint8), 4, axis=1)
@@ -79,6 +81,29 @@ def _block(votes: np.ndarray, voters: np.ndarray) -> np.ndarray:
     return over_half | half & np.where(voters > _FEWEST_VOTERS, votes[starts], lots)
 
 
+def _distinct(lines: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    features = np.sort(lines.astype(np.uint64) << 32 | hashes >> 32)
+    features = features[run_bounds(features)[:-1]]
+    return mixed(features & 0xFFFFFFFF), run_bounds(features >> 32)
+
+
+def _features(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each line's distinct words, and their bounds.
+
+    Lines that use few words over and over, like rows of figures, would all look alike. Their words
+    count together with those that follow.
+    """
+    lines, sizes = owners_of(bounds), np.diff(bounds)
+    features, feature_bounds = _distinct(lines, hashes)
+    monotonous = np.flatnonzero(np.diff(feature_bounds) < _LEAST_VARIETY * sizes)
+    if not len(monotonous):
+        return features, feature_bounds
+    first = ranges(bounds[monotonous], np.maximum(sizes[monotonous] - _CONTEXT_WORDS + 1, 0))
+    in_context = hashes.copy()
+    in_context[first] = window_hashes(hashes, first, _CONTEXT_WORDS)
+    return _distinct(lines, in_context)
+
+
 def simhashes(hashes: np.ndarray, bounds: np.ndarray, blocks: int) -> np.ndarray:
     """A row of 32-bit blocks for each non-empty segment of word hashes.
 
@@ -86,10 +111,8 @@ def simhashes(hashes: np.ndarray, bounds: np.ndarray, blocks: int) -> np.ndarray
     Replacing one therefore leaves a quarter of them untouched, where with dense projections it
     would flip bits in every block of a short line. A block with too few voters hears all words.
     """
-    features = np.sort(owners_of(bounds).astype(np.uint64) << 32 | hashes >> 32)
-    features = features[run_bounds(features)[:-1]]
-    bounds = run_bounds(features >> 32)
-    words, counts = mixed(features & 0xFFFFFFFF), np.diff(bounds)
+    words, bounds = _features(hashes, bounds)
+    counts = np.diff(bounds)
     selectors = mixed(words).astype(np.uint32)
     multipliers = mixed(np.arange(1, blocks + 1, dtype=np.uint64)) | 1
     fingerprints = np.empty((len(counts), blocks), np.uint32)

@@ -13,7 +13,7 @@ from math import ceil, exp, lgamma, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 _LEAF_SIZE = 256
@@ -28,8 +28,8 @@ def chi_square_quantile(probability: float, freedom: int) -> float:
     shape, low, high = freedom / 2, 0.0, 2.0 * freedom + 100
     for _ in range(60):
         middle = (low + high) / 2
-        powers = (shape + n for n in range(2 * freedom + 300))
-        below = sum(exp(power * log(middle / 2) - middle / 2 - lgamma(power + 1)) for power in powers)
+        x, powers = middle / 2, (shape + n for n in range(2 * freedom + 300))
+        below = sum(exp(power * log(x) - x - lgamma(power + 1)) for power in powers)
         low, high = (middle, high) if below < probability else (low, middle)
     return high
 
@@ -57,7 +57,7 @@ class KdTree:
         """All points from near to far, as batches of indexes and squared distances.
 
         Nodes are opened by the distance of their boxes, and a point is given out when no closed
-        node can hold a nearer one (Hjaltason and Samet, 1999). Each round opens twice the leaves.
+        node can hold a nearer one (Hjaltason and Samet, 1999). Each step opens twice the leaves.
         """
         closed, leaves = [(0.0, 1)], 1
         waiting, distances = np.empty(0, np.int64), np.empty(0)
@@ -126,6 +126,20 @@ def _usable(vectors: DataFrame) -> DataFrame:
     ).select(F.col("vec_id").cast("long"), "embedding", F.size("embedding").alias("dimensions"))
 
 
+def _own_block(blocks: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), blocks).cast("int")
+
+
+def _every_block(blocks: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+
+def _tiled(rows: DataFrame, query_block: Column, vector_block: Column) -> GroupedData:
+    tile = ["query_block", "vector_block"]
+    tiled = rows.select("*", query_block, vector_block).toDF(*rows.columns, *tile)
+    return tiled.groupBy("dimensions", *tile)
+
+
 def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Distinct ids, each with its vector; of several, the greatest."""
     ids = table["vec_id"].to_numpy()
@@ -170,19 +184,13 @@ def nearest_neighbours(
         query_ids = np.repeat(query_ids, [len(found) for found in ids])
         return pa.table([query_ids, np.concatenate(ids), np.concatenate(scores)], schema=_FOUND)
 
-    sides = {"query_block": _usable(queries), "vector_block": _usable(vectors)}
-    blocks = {
-        name: ceil((side.agg(F.sum("dimensions")).first()[0] or 1) / values_per_block)
-        for name, side in sides.items()
-    }
-    asked, indexed = (
-        sides[own]
-        .withColumn(own, F.pmod(F.xxhash64("vec_id"), blocks[own]).cast("int"))
-        .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
-        .select(*(F.col(name).alias(name) for name in ("vec_id", "embedding", "dimensions", *sides)))
-        .groupBy("dimensions", *sides)
-        for own, other in (list(sides), reversed(sides))
+    queries, vectors = _usable(queries), _usable(vectors)
+    query_blocks, vector_blocks = (
+        ceil((side.agg(F.sum("dimensions")).first()[0] or 1) / values_per_block)
+        for side in (queries, vectors)
     )
+    asked = _tiled(queries, _own_block(query_blocks), _every_block(vector_blocks))
+    indexed = _tiled(vectors, _every_block(query_blocks), _own_block(vector_blocks))
     nearest_first = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (
         asked.cogroup(indexed)

@@ -125,7 +125,8 @@ class _WordEncoder(_TextEncoder):
         distinct = hashes[examples[order]]
 
         new = examples[order][found_in(self._hashes, distinct) < 0]
-        data, spans = units.data.tobytes(), zip(units.starts[new].tolist(), units.ends[new].tolist())
+        data = units.data.tobytes()
+        spans = zip(units.starts[new].tolist(), units.ends[new].tolist())
         self._learn(hashes[new], [data[start:end].decode(errors="replace") for start, end in spans])
 
         entries = np.empty(len(order), np.int64)

@@ -35,7 +35,7 @@ def documents(spark: SparkSession, texts: Mapping[int, str | None], *more: tuple
 
 
 def with_odd_rows(spark: SparkSession, texts: Mapping[int, str | None]) -> DataFrame:
-    """Beside the texts, rows that must change nothing: repeats, lesser versions and a missing id."""
+    """Beside the texts, rows that must change nothing: repeats, lesser texts and a null id."""
     doc_id, text = next((doc_id, text) for doc_id, text in texts.items() if text)
     return documents(spark, texts, (doc_id, text), (doc_id, None), (doc_id, ""), (None, text))
 

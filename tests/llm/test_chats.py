@@ -79,7 +79,7 @@ def test_turns_and_the_loss_text_are_read_back_exactly(spark):
 
 
 def test_flat_turns_keep_repeats_and_order_ties(spark):
-    rows = [(1, None, "user", "d"), (1, 5, "user", "c"), *[(1, 5, "user", "b")] * 2, (1, 2, None, "a")]
+    rows = [(1, None, "user", "d"), *((1, 5, "user", text) for text in "cbb"), (1, 2, None, "a")]
     messages = records(as_reply_trees(literal_rows(spark, rows, TURNS)).sort("message_id"))
     assert [(own["parent_id"], own["text"]) for own in messages] == [
         *zip([None, 1, 2, 3, 4], "abbcd")

@@ -26,7 +26,7 @@ def test_hits_equal_those_of_trying_every_window(spark, bytes_per_automaton):
         (5, "?!"),
     ]
     texts = [
-        *(", ".join([*prose(n, 4), *question[n : n + dice.randrange(8, 16)]]) for n in range(2, 20)),
+        *(", ".join([*prose(n, 4), *question[n : n + dice.randint(8, 15)]]) for n in range(2, 20)),
         " ".join([*prose(30, 80_000), *question, "x", *question[:10]]),
         *(" ".join(question).upper(), "SHORT\n\n_one", "ashort one", "short ones", "short"),
         *("one", "a " * 9, "a " * 30, "a nameless item", None, "", "..."),
@@ -47,7 +47,8 @@ def test_spans_of_questions_and_answers_lie_in_the_original_text(spark):
     text = "\U0001f30d Éh... WHO   built the mill? They say: Old Orvane!"
     item = ("q1", "Who built the mill?", "old Orvane")
     benchmark = literal_rows(spark, [item], "item_id string, question string, answer string")
-    found = find_contamination(documents(spark, {1: text}), benchmark, fields=["question", "answer"])
+    docs = documents(spark, {1: text})
+    found = find_contamination(docs, benchmark, fields=["question", "answer"])
     passages = [text[span["start"] : span["end"]] for span in single(found)["spans"]]
     assert passages == ["WHO   built the mill", "Old Orvane"]
 

@@ -30,7 +30,8 @@ def test_a_page_that_marks_its_article():
 
 def test_a_page_of_nameless_boxes_is_cut_at_surge_and_dive():
     html = f"""<div><div>Valley Post</div><div>{MENU}</div></div>
-    <div><div><h1>Mill</h1></div><div><p>{STORY}<p>Yes.<p>No.<p>Why?<p>So.<p>Well.<p>{STORY}</div></div>
+    <div><div><h1>Mill</h1></div>
+    <div><p>{STORY}<p>Yes.<p>No.<p>Why?<p>So.<p>Well.<p>{STORY}</div></div>
     <div><div>Weather: fair</div></div>
     <div><div><p>{STORY}</p></div></div>
     <div><div>{MENU}</div><div>Printed on the web</div></div>"""
@@ -43,7 +44,7 @@ def test_a_page_of_nameless_boxes_is_cut_at_surge_and_dive():
     [
         (f"<nav>{MENU}</nav><article><p>Hi.</article><footer>{REMARK}</footer>", "Hi."),
         (f"<form><div>Log in</div><article>{STORY}</article></form>", STORY),
-        (f"Skip<div class='page sidebar-left'><main>{STORY}</main><div>{REMARK}</div></div>", STORY),
+        (f"Skip<div class='sidebar-left'><main>{STORY}</main><div>{REMARK}</div></div>", STORY),
         (f"<div class='content-sidebar-wrap'><p>{STORY}<div class='sidebar'>{REMARK}</div>", STORY),
         ("<div><div>one</div></div><div><div>two</div></div>", "one\ntwo"),
         ("<p>a<svg/>b<svg><text>icon</text></svg><script src='x'/>c", "abc"),
@@ -51,6 +52,7 @@ def test_a_page_of_nameless_boxes_is_cut_at_surge_and_dive():
         ("</div></p>text<script>never closed", "text"),
         ("text<a href='never closed", "text"),
         (f"&#{'9' * 5000};", "\N{REPLACEMENT CHARACTER}"),
+        ("<h2 id='related-work'>Related</h2><pre><i class='comment'># why", "Related\n# why"),
         (MENU, ""),
     ],
 )

@@ -35,7 +35,8 @@ def corpus() -> dict[int, str | None]:
 @pytest.mark.parametrize("threshold, length, block_items", [("0.75", 5, 6), ("0.4", 2, 500)])
 def test_groups_equal_those_of_comparing_all_pairs(spark, threshold, length, block_items):
     texts = corpus()
-    groups = near_duplicate_groups(with_odd_rows(spark, texts), float(threshold), length, block_items)
+    docs = with_odd_rows(spark, texts)
+    groups = near_duplicate_groups(docs, float(threshold), length, block_items)
     assert rows_of(groups) == brute_force.near_duplicate_groups(texts, threshold, length)
 
 

@@ -60,7 +60,7 @@ def test_repeated_passages(spark, sample_dir, texts):
 
 def test_no_line_is_left_twice_and_little_else_is_lost(spark, sample_dir, texts):
     def lines(texts) -> Counter:
-        return Counter(line for text in texts for line in text.split("\n") if re.search(r"\w", line))
+        return Counter(line for line in "\n".join(texts).split("\n") if re.search(r"\w", line))
 
     kept = lines(text for (text,) in rows_of(jobs.distinct_lines(spark, sample_dir), "text"))
     original = lines(texts.values())
@@ -71,7 +71,8 @@ def test_no_line_is_left_twice_and_little_else_is_lost(spark, sample_dir, texts)
 def test_languages_of_held_out_documents(spark, sample_dir):
     labels = dict(stored(sample_dir, "documents", "doc_id", "lang"))
     found = rows_of(jobs.document_languages(spark, sample_dir), "doc_id", "held_out", "lang_pred")
-    assert [row[:2] for row in found] == [(n, zlib.crc32(b"%d" % n) % 4 == 2) for n in sorted(labels)]
+    folds = [(doc_id, zlib.crc32(b"%d" % doc_id) % 4 == 2) for doc_id in sorted(labels)]
+    assert [row[:2] for row in found] == folds
     assert fmean(lang == labels[doc_id] for doc_id, held_out, lang in found if held_out) > 0.98
 
 

@@ -50,11 +50,16 @@ def test_the_score_is_the_cosine_of_tf_idf_vectors(spark):
         words = brute_force.alphanumeric_words(text)
         return Counter([*words, *pairwise(words)])
 
+    def idf(term) -> float:
+        return math.log(6 / (1 + sum(term in terms(text) for text in everything))) + 1
+
     def vector(text: str) -> dict:
-        idf = {t: math.log(6 / (1 + sum(t in terms(x) for x in everything))) + 1 for t in terms(text)}
-        return {term: (1 + math.log(n)) * idf[term] for term, n in terms(text).items()}
+        return {term: (1 + math.log(n)) * idf(term) for term, n in terms(text).items()}
 
-    templates = [Template("A", "use it and share it freely", "share"), Template("B", "keep it", "keep")]
+    templates = [
+        Template("A", "use it and share it freely", "share"),
+        Template("B", "keep it", "keep"),
+    ]
     texts = ["it and share it", "and so on", "use it"]
     everything = [*texts, *(template.text for template in templates)]
     one, other = vector(texts[0]), vector(templates[0].text)

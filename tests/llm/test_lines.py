@@ -76,6 +76,14 @@ def test_lines_that_differ_in_a_word_mostly_share_a_block(words, least_share):
     assert np.bitwise_count(originals).mean() == pytest.approx(16, abs=0.5)
 
 
+@pytest.mark.parametrize("words", [2, 300])
+def test_unrelated_lines_from_a_small_vocabulary_hardly_share_a_block(words):
+    dice, vocabulary = random.Random(1), prose(1, 40)
+    lines = [f"{word} {' '.join(dice.choices(vocabulary, k=words - 1))}" for word in prose(2, 200)]
+    blocks = fingerprints(sorted(set(lines)))
+    assert np.triu((blocks[:, None] == blocks).any(axis=2), 1).sum() <= 2
+
+
 def test_the_kept_lines_are_those_of_comparing_all_pairs(spark):
     dice, usual = random.Random(1), [prose(seed, 6 + 3 * seed) for seed in range(6)]
 

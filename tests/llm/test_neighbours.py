@@ -34,7 +34,8 @@ def test_recall_against_brute_force(spark, clusters, values_per_block):
     points = centres[np.arange(5000) % clusters] + generator.standard_normal((5000, 32))
     vectors = dict(enumerate(points.tolist()))
     rows = table(spark, vectors.items())
-    found = nearest_neighbours(rows, rows.where("vec_id % 97 = 0"), values_per_block=values_per_block)
+    queries = rows.where("vec_id % 97 = 0")
+    found = nearest_neighbours(rows, queries, values_per_block=values_per_block)
     scores = {(query, vec_id): score for query, _, vec_id, score in rows_of(found)}
     exact = {
         (query, vec_id): distance

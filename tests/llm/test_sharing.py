@@ -19,7 +19,7 @@ from tests.support import plan_of, rows_of
 def test_shared_keys_with_one_that_a_third_of_all_owners_have(spark):
     dice = random.Random(1)
     owners = [-(2**63), 2**63 - 1, *range(-150, 150)]
-    held = {owner: dice.choices(range(1, 4000), k=8) + [0, 0] * (owner % 3 == 0) for owner in owners}
+    held = {n: dice.choices(range(1, 4000), k=8) + [0, 0] * (n % 3 == 0) for n in owners}
 
     def occurrences(batch):
         keys, bounds = from_lists(batch["held"])
