@@ -78,7 +78,8 @@ def held_out_uplift(scored: DataFrame, level: float = SIGNIFICANCE_LEVEL) -> Dat
     """
     held_out = scored.where(F.col("is_held_out") & F.col("outcome").isNotNull())
     predicted = F.avg("predicted_uplift").alias("predicted_uplift")
-    tests = welch_test(held_out.select("*", _is_promising()), "outcome", ["is_promising"], [predicted])
+    sides = held_out.select("*", _is_promising())
+    tests = welch_test(sides, "outcome", ["is_promising"], [predicted])
     observed = F.col("mean_b") - F.col("mean_a")
     is_borne_out = rejects("p_value", level) & ((observed > 0) == F.col("is_promising"))
     return tests.select(

@@ -111,7 +111,9 @@ def messages_with_groups(feed: DataFrame, messages: DataFrame) -> DataFrame:
         )
     rows, has_mover = materialize(rows), F.col("sender_moves") | F.col("receiver_moves")
 
-    asked = (rows.where(f"{end}_moves").select(F.col(end).alias("user_id"), "time") for end in _ENDS)
+    asked = (
+        rows.where(f"{end}_moves").select(F.col(end).alias("user_id"), "time") for end in _ENDS
+    )
     timeline = _with_earlier_group(stacked(stacked(*asked).distinct(), histories.moves))
     answers = materialize(timeline.where(F.col("exp_group").isNull()).drop("exp_group"))
     found = searched = rows.where(has_mover)

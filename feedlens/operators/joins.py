@@ -79,7 +79,7 @@ def lookup_join(
     how: str = "inner",
     census: DataFrame | None = None,
 ) -> DataFrame:
-    """Joins raw events: by broadcast if ``lookups`` prove small, and else as :func:`salted_join`."""
+    """Joins raw events: by broadcast if ``lookups`` prove small, else as :func:`salted_join`."""
     lookups, fits = _measured(lookups)
     if fits:
         return rows.join(F.broadcast(lookups), list(key), how)

@@ -35,7 +35,8 @@ def post_days(feed: DataFrame) -> DataFrame:
         )
     )
     block = F.struct(-F.col("views"), -F.col("likes"), magnitude_block(F.col("post_id") * 1.0))
-    ranked = running(days, F.sum, {"posts": F.lit(1)}, by=["event_date"], order=["post_id"], block=block)
+    posts = {"posts": F.lit(1)}
+    ranked = running(days, F.sum, posts, by=["event_date"], order=["post_id"], block=block)
     return ranked.select(*days.columns, (F.col("posts_before") + 1).alias("position"))
 
 

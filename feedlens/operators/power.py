@@ -85,7 +85,9 @@ def planted_effect_tests(samples: DataFrame, lifts: Sequence[int]) -> DataFrame:
     ``samples`` are subsamples of both arms' units that have views.
     """
     control, treated = _methods("a", F.lit(1.0)), _methods("b", 1 + F.col("lift_pct") / 100)
-    tests = [F.struct(F.lit(name).alias("method"), *control[name], *treated[name]) for name in control]
+    tests = [
+        F.struct(F.lit(name).alias("method"), *control[name], *treated[name]) for name in control
+    ]
     moments = (
         _sample_sums(samples)
         .withColumn("lift_pct", F.explode(F.lit(sorted(set(lifts)))))

@@ -171,8 +171,8 @@ def subsample_summaries(
         return np.sort(np.concatenate(taken), kind="stable") % size
 
     def summaries(block: dict, first: int, samples: int) -> pd.DataFrame:
-        counts, numbers = shares(block, first, samples), block["numbers"]
-        generator = np.random.default_rng([block["seed"], first, block["place"], block["place"] + 1])
+        counts, numbers, place = shares(block, first, samples), block["numbers"], block["place"]
+        generator = np.random.default_rng([block["seed"], first, place, place + 1])
         values = numbers[distinct_indexes(generator, len(numbers), counts)] if counts.any() else []
         replicate, counts = first + np.flatnonzero(counts), counts[counts > 0]
         starts = np.cumsum(counts) - counts

@@ -41,7 +41,7 @@ def sessions(events: DataFrame, pause: timedelta) -> DataFrame:
 
 
 def _user_lives(events: DataFrame) -> DataFrame:
-    """Per user: their active ``days``, and their first event's ``source``; in a tie the greatest."""
+    """Per user: their active ``days`` and first event's ``source``, in a tie the greatest."""
     first_event = F.max(F.struct(-F.unix_micros("time"), "source"))
     return (
         events.groupBy("user_id", event_date(), "source")
@@ -57,12 +57,13 @@ def retention(events: DataFrame, last_day: date) -> DataFrame:
     by_age = Window.partitionBy(*cohort).orderBy(number)
     from_then_on = by_age.rowsBetween(0, Window.unboundedFollowing)
     oldest = F.datediff(date_literal(last_day), "cohort_date")
+    is_last_day = F.col("day") == F.col("left_on")
     active_days = (
         _user_lives(events)
         .withColumns({"cohort_date": F.array_min("days"), "left_on": F.array_max("days")})
         .withColumn("day", F.explode("days"))
         .groupBy(*cohort, F.datediff("day", "cohort_date").alias("day_number"))
-        .agg(F.count("*").alias("active"), F.count_if(F.col("day") == F.col("left_on")).alias("left"))
+        .agg(F.count("*").alias("active"), F.count_if(is_last_day).alias("left"))
         .withColumn("cohort_users", F.first("active").over(by_age))
         .withColumn("remaining", F.sum("left").over(from_then_on))
         .withColumn("silent_until", F.nvl(F.lead(number).over(by_age) - 1, oldest))
@@ -71,11 +72,12 @@ def retention(events: DataFrame, last_day: date) -> DataFrame:
     every_day = F.posexplode(F.sequence(number, "silent_until")).alias("days_silent", "age")
     is_silent = F.col("days_silent") > 0
     active = F.when(is_silent, 0).otherwise(F.col("active"))
+    remaining = F.col("remaining") - F.when(is_silent, F.col("left")).otherwise(0)
     return active_days.select("*", every_day).select(
         *cohort,
         F.col("age").alias("day_number"),
         "cohort_users",
         active.alias("active_users"),
-        (F.col("remaining") - F.when(is_silent, F.col("left")).otherwise(0)).alias("remaining_users"),
+        remaining.alias("remaining_users"),
         (active / F.col("cohort_users")).alias("retention"),
     )

@@ -20,8 +20,8 @@ def retention_report(
 ) -> DataFrame:
     """Follow each day's new users by acquisition source, to show which of them keep coming back.
 
-    ``active_users`` acted exactly ``day_number`` days after their first day, and ``remaining_users``
-    then or later. Replaces the table ``retention_cohorts``.
+    ``active_users`` acted exactly ``day_number`` days after their first day, and
+    ``remaining_users`` then or later. Replaces the table ``retention_cohorts``.
     """
     events = read_events(spark, data_dir, Period(PLAUSIBLE_TIME.start, midnight(run_date)))
     return OutputFolder(spark, output).save("retention_cohorts", retention(events, run_date - DAY))

@@ -128,7 +128,8 @@ _OBSERVED = "SELECT max(least(time, ingested_at))::DATE FROM feed"
 AB_EARLY_STOPPING = f"""
 WITH {LOGS},
 looks AS (SELECT *, through_date <= ({_OBSERVED} WHERE {AB_WEEK}) AS has_begun,
-                 [1, 7, 19, 37, 61, 91, 127][through_date - DATE '2022-06-12'] / 343 / 20 AS threshold
+                 [1, 7, 19, 37, 61, 91, 127][through_date - DATE '2022-06-12'] / 343 / 20
+                     AS threshold
           FROM ({AB_CUMULATIVE_BY_DAY}))
 SELECT through_date, if(has_begun, mean_b - mean_a, NULL) AS difference,
        if(has_begun, p_value, NULL) AS p_value, threshold,

@@ -77,7 +77,9 @@ def import_log_dumps(
     return named_by_log(days.agg(F.count("*").alias("row_count")))
 
 
-def database_log_migration(spark: SparkSession, data_dir: str, *, target: str = "logs") -> DataFrame:
+def database_log_migration(
+    spark: SparkSession, data_dir: str, *, target: str = "logs"
+) -> DataFrame:
     """Copy both logs into day-split tables of the database ``target``, and reconcile every column.
 
     Give the source database as ``catalog:<name>``; other jobs can then read ``catalog:<target>``.

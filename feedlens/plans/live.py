@@ -153,7 +153,8 @@ def stream_feed_kpis(
     """Keep the daily feed figures current from a stream that may deliver an event many times."""
 
     def source(files: int | None) -> DataFrame:
-        return stream_log(spark, data_dir, "feed_actions", files, may_repeat=True).select(*EVENT_KEY)
+        feed = stream_log(spark, data_dir, "feed_actions", files, may_repeat=True)
+        return feed.select(*EVENT_KEY)
 
     runner = StreamRunner(OutputFolder(spark, output), every, files_per_batch)
     store = stores.FeedFigureStore(runner.folder)

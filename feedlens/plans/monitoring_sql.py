@@ -122,9 +122,11 @@ points AS {series("feed", "sent")},
 verdicts AS (SELECT *, if(metric LIKE 'message%', 'messages', 'feed') AS log
              FROM {bands("points", "metric")}),
 calm AS (SELECT log, slot FROM verdicts GROUP BY ALL HAVING NOT bool_or(is_alert)),
-alerts AS (SELECT *, (SELECT min(slot) FROM calm WHERE log = v.log AND slot > v.slot) AS resolved_slot
+alerts AS (SELECT *, (SELECT min(slot) FROM calm WHERE log = v.log AND slot > v.slot)
+                         AS resolved_slot
            FROM verdicts v WHERE is_alert)
 SELECT log, min(slot) AS first_slot, max(slot) AS last_slot,
-       count(*) FILTER (direction = 'spike') AS spikes, count(*) FILTER (direction = 'drop') AS drops,
+       count(*) FILTER (direction = 'spike') AS spikes,
+       count(*) FILTER (direction = 'drop') AS drops,
        string_agg(DISTINCT metric, ',' ORDER BY metric) AS metrics, resolved_slot
 FROM alerts GROUP BY ALL"""

@@ -8,13 +8,13 @@ from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from feedlens.functions import quoted
 from feedlens.functions.times import event_date
 from feedlens.periods import ALL_TIME, Period
 from feedlens.sources.files import DATA_ENTRIES, Location
-from feedlens.sources.schemas import TABLES, check_schema, spellings
+from feedlens.sources.schemas import TABLES, check_schema, schema_of, spellings
 
 CATALOG = "catalog:"
 LOGS = ("feed_actions", "message_actions")
@@ -51,9 +51,8 @@ def _check_one_file(location: Location, name: str, modified: int) -> None:
 def _file_schema(location: Location, name: str) -> StructType:
     """The declared columns in all spellings. Fails on one that a read would fill with nulls."""
     _check_one_file(location, name, location.modified())
-    return StructType(
-        [StructField(own, field.dataType) for field in TABLES[name] for own in spellings(field.name)]
-    )
+    types = {own: field.dataType for field in TABLES[name] for own in spellings(field.name)}
+    return schema_of(**types)
 
 
 def _as_declared(stored: DataFrame, name: str) -> DataFrame:
@@ -78,7 +77,8 @@ def read_dated(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if table := _catalog_name(data_dir, name):
         return _as_declared(spark.table(table), name)
     location = location_of(spark, data_dir, name)
-    return _as_declared(spark.read.schema(_file_schema(location, name)).parquet(location.path), name)
+    stored = spark.read.schema(_file_schema(location, name)).parquet(location.path)
+    return _as_declared(stored, name)
 
 
 def read_table(

@@ -56,7 +56,8 @@ class ClosedSlotStore:
         schema = f"slot timestamp, day date, hm string, {self._users} long, {measures}"
         self.slots = folder.table(f"closed_{kind.name}_slots", schema, "day")
         schema = StructType([*TABLES[kind.log], *StructType.fromDDL("reason string, batch int")])
-        self._set_aside = folder.table(f"{kind.name}_rows_set_aside", schema, "batch", clustered=True)
+        name = f"{kind.name}_rows_set_aside"
+        self._set_aside = folder.table(name, schema, "batch", clustered=True)
         self._open = Ledger(
             self.slots.location.note("open"),
             f"slot timestamp, user_id long, {measures}",
@@ -77,11 +78,12 @@ class ClosedSlotStore:
             .when(self._is_closed("time"), "slot_closed")
         )
         whole_row = F.struct(*TABLES[self._kind.log].names, reason.alias("reason"))
+        aside = F.when(reason.isNotNull(), whole_row).alias("aside")
+        extent = F.max("time").alias("last_time"), F.count("*").alias("n")
         is_counted = F.col("aside").isNull()
         closes_before = steps_since_epoch(shifted("last_time", -self._grace), SLOT)
         cells, found = materialize_and_measure(
-            log.groupBy(event_slot(), "user_id", F.when(reason.isNotNull(), whole_row).alias("aside"))
-            .agg(*self._kind.counts(), F.max("time").alias("last_time"), F.count("*").alias("n")),
+            log.groupBy(event_slot(), "user_id", aside).agg(*self._kind.counts(), *extent),
             reached=F.max(F.when(is_counted, closes_before)),
         )
         copies = cells.where(~is_counted).withColumn("copy", F.explode(F.sequence(F.lit(1), "n")))
@@ -90,7 +92,7 @@ class ClosedSlotStore:
         self._open.add(cells.where(is_counted), batch, reached=reached)
 
     def close(self, judge: Callable[[DataFrame], None] | None = None) -> None:
-        """Append each slot whose end a counted event has passed by the grace, and judge its points."""
+        """Append and judge each slot whose end a counted event has passed by the grace."""
         reached = self._open.marks.get("reached")
         if reached == self._open.marks.get("appended_before"):
             return

@@ -156,7 +156,8 @@ class MessageSlotStore:
         )
         new = self._senders.unseen(senders, days)
         self._totals.increase(batch, senders, new.withColumn("message_users", F.lit(1)))
-        self.slots.replace_partitions(self._totals.read(days).withColumnRenamed("event_date", "day"))
+        changed_days = self._totals.read(days).withColumnRenamed("event_date", "day")
+        self.slots.replace_partitions(changed_days)
         self._senders.add(new, batch)
 
 

@@ -250,18 +250,20 @@ def test_planted_effects_are_tested_as_on_the_drawn_rows(spark):
     arms = {arm: [x[1:80] for x in counts_of(AA_NOON, group)] for arm, group in zip("ab", (2, 3))}
     drawn = [(1, arm, *map(int, unit)) for arm, columns in arms.items() for unit in zip(*columns)]
     drawn += [(2, arm, user, 3, 1) for arm in "ab" for user in range(7)]
+    control_ctr = sum(arms["a"][2]) / sum(arms["a"][1])
     values = [
         (method, lift, arm, float(value))
         for lift in (0, 20)
         for arm, (users, views, likes) in arms.items()
         for scaled in [likes * (1 + lift / 100 * (arm == "b"))]
-        for method, own in metrics(views, scaled, users, sum(arms["a"][2]) / sum(arms["a"][1])).items()
+        for method, own in metrics(views, scaled, users, control_ctr).items()
         for value in own
     ]
     values = literal_rows(spark, values, "method string, lift_pct int, arm string, value double")
     expected = welch_test(values, "value", ["method", "lift_pct"])
 
-    samples = literal_rows(spark, drawn, "replicate int, arm string, user_id long, views long, likes long")
+    schema = "replicate int, arm string, user_id long, views long, likes long"
+    samples = literal_rows(spark, drawn, schema)
     tests = rows_of(planted_effect_tests(samples.withColumn("ctr", ctr()), (0, 20)))
     varied = [(method, lift, p) for method, lift, _, replicate, p in tests if replicate == 1]
     assert_same(varied, rows_of(expected, "method", "lift_pct", "p_value"))

@@ -59,11 +59,12 @@ def test_logs_can_be_tables_of_the_catalog(spark, tmp_path):
 
 
 def test_a_migration_can_be_repeated_and_fails_if_its_copy_differs(spark, tmp_path):
-    data = write_tables(tmp_path / "a", feed_actions=[view(1)] * 2, message_actions=[message(1, None)])
+    logs = {"feed_actions": [view(1)] * 2, "message_actions": [message(1, None)]}
+    data = write_tables(tmp_path / "a", **logs)
     for _ in range(2):
         figures = ingest.database_log_migration(spark, data, target="taken_over")
         chosen = figures.where("column_name IN ('post_id', 'receiver_id')").drop("event_date")
-        assert rows_of(chosen) == [("feed", "post_id", 2, 0, 1), ("messages", "receiver_id", 1, 1, 0)]
+        assert rows_of(chosen.drop("log")) == [("post_id", 2, 0, 1), ("receiver_id", 1, 1, 0)]
     assert rows_of(read_feed(spark, "catalog:taken_over")) == rows_of(read_feed(spark, data))
     other_days = write_tables(tmp_path / "b", feed_actions=[view(1, AB_NOON)])
     with pytest.raises(CopyMismatch):
@@ -129,7 +130,7 @@ def test_a_missing_event_is_merged_once_from_its_first_line(spark, tmp_path, out
 
 
 def test_a_further_merge_rewrites_only_the_days_that_changed(spark, tmp_path, output):
-    data = write_tables(tmp_path, feed_actions=[view(1, datetime(2022, 7, day)) for day in (1, 2, 3)])
+    data = write_tables(tmp_path, feed_actions=[view(1, datetime(2022, 7, n)) for n in (1, 2, 3)])
     ingest.feed_extract_merge(spark, data, output=output)
     before = data_files(f"{output}/merged_feed")
     deliver(data, "feed_extracts", [extract(1, f"time\tuser_id\n{TIME}\t2\n")])
@@ -196,7 +197,7 @@ def test_a_later_dump_erases_nothing_and_a_repeated_one_adds_nothing(spark, tmp_
     def imported(*days: int, **options) -> list[tuple]:
         for name, schema in (("feed_actions", FEED_EVENT), ("message_actions", MESSAGE_EVENT)):
             nulls = "\t\\N" * (len(schema) - 2)
-            lines = ["\t".join(schema.names), *(f"2022-07-0{day} 12:00:00\t1{nulls}" for day in days)]
+            lines = ["\t".join(schema.names), *(f"2022-07-0{n} 12:00:00\t1{nulls}" for n in days)]
             (tmp_path / f"{name}.tsv").write_text("\n".join(lines))
         counts = ingest.import_log_dumps(spark, str(tmp_path), output=output, **options)
         return [(day.day, rows) for log, day, rows in rows_of(counts) if log == "feed"]

@@ -146,7 +146,7 @@ def test_a_repeated_load_doubles_no_distinct_event(spark, tmp_path, output):
 def rows_written_for_one_event(request, spark, tmp_path_factory):
     def run(job):
         folder = root / job
-        data = write_tables(folder / "data", feed_actions=[view(user, JUNE) for user in range(5000)])
+        data = write_tables(folder / "data", feed_actions=[view(n, JUNE) for n in range(5000)])
         JOBS[job](spark, data, output=folder / "output")
         before = data_files(folder / "output")
         deliver(data, "feed_actions", [view(7, JUNE + SLOT, ingested_at=NOON)])

@@ -301,7 +301,8 @@ def test_a_cohort_has_a_row_for_every_day_since_it_began(run):
 
 def test_reach_counts_each_viewer_of_a_post_once(spark, tmp_path, output):
     feed = [view(1, NOON - DAY), view(1), view(2), like(2), like(1, post_id=5), like(1, post_id=4)]
-    rows = JOBS["post_report"](spark, write_tables(tmp_path, feed_actions=feed), leaders=2, output=output)
+    data = write_tables(tmp_path, feed_actions=feed)
+    rows = JOBS["post_report"](spark, data, leaders=2, output=output)
     assert rows_of(rows) == [
         (date(2022, 7, 1), 1, 1, 0, 0.0, 1, 1, 1, 1),
         (date(2022, 7, 2), 1, 2, 1, 0.5, 2, 1, 2, 1),
