@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # Spark skips the files and folders whose names start with an underscore or a dot.
 DATA_ENTRIES = "[!_.]*"
 
+_TORN_FILE_ERRORS = ("ChecksumException", "EOFException")
+
 
 @dataclass(frozen=True)
 class Location:
@@ -79,13 +82,17 @@ class Location:
             stream.close()
 
     def read_text(self) -> str:
-        """A small file's content; empty if there is none."""
+        """A small file's content; empty if there is none, or if a stop left it half written."""
         system, path = self._resolve()
         if not system.exists(path):
             return ""
         stream = system.open(path)
         try:
             return bytes(stream.readAllBytes()).decode()
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() in _TORN_FILE_ERRORS:
+                return ""
+            raise
         finally:
             stream.close()
 

@@ -45,7 +45,8 @@ def location_of(spark: SparkSession, data_dir: str, name: str) -> Location:
 @lru_cache(maxsize=64)
 def _check_one_file(location: Location, name: str, modified: int) -> None:
     if location.is_file() or location.has(DATA_ENTRIES):
-        check_schema(location.spark.read.parquet(location.path).schema, TABLES[name], location.path)
+        stored = location.spark.read.parquet(location.path, recursiveFileLookup=True)
+        check_schema(stored.schema, TABLES[name], location.path)
 
 
 def _file_schema(location: Location, name: str) -> StructType:

@@ -6,6 +6,7 @@ import pytest
 
 from feedlens.periods import Period
 from feedlens.plans import reports, slices
+from feedlens.sinks.tables import Table
 from feedlens.sources.schemas import MEASURES
 from tests.datasets import YESTERDAY_NOON, browsing, deliver, message, view, write_tables
 from tests.support import data_files, rows_of, single
@@ -83,6 +84,17 @@ def test_a_backfill_empties_days_that_have_lost_their_events(spark, day_dir, emp
     assert slices.slices_backfill(spark, empty_dir, period=period, output=output).isEmpty()
 
 
+def test_an_upsert_copies_the_whole_history_before_it_replaces_days(spark, day_dir, output):
+    old = {"dimension": "os", "dimension_value": "stale", **dict.fromkeys(MEASURES, 1)}
+    days = [date(2022, 6, 1), date(2022, 7, 1), YESTERDAY]
+    deliver(day_dir, "slice_history", [{**old, "event_date": day} for day in days])
+    with pytest.MonkeyPatch.context() as stops_early:
+        stops_early.setattr(Table, "replace_days", lambda *arguments: None)
+        assert slices.slices_upsert(spark, day_dir, output=output).count() == 3
+    stale = slices.slices_upsert(spark, day_dir, output=output).where("dimension_value = 'stale'")
+    assert rows_of(stale, "event_date") == [(days[0],)]
+
+
 def test_feed_report(spark, day_dir, output):
     report = single(reports.feed_report(spark, day_dir, output=output))
     assert report["text"] == "News feed on 2022-07-02\nDAU: 3\nViews: 9\nLikes: 3\nCTR: 0.33"

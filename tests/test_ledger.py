@@ -55,6 +55,13 @@ def test_a_stop_while_committing_loses_no_stored_row(reopened, rows, monkeypatch
     assert rows_of(reopened().read()) == [(7, 3)]
 
 
+def test_a_manifest_that_fails_its_checksum_is_not_committed(reopened, rows, output):
+    for change in (0, 1):
+        reopened().add(rows((7, 1)), change)
+    Path(output, "_manifest-0.json").write_text('{"version": 2, "par')
+    assert rows_of(reopened().read()) == [(7, 1)] and not reopened().has_taken(1)
+
+
 def test_the_content_can_be_replaced_from_itself(reopened, rows):
     ledger = reopened()
     ledger.add(rows((1, 1), (2, 2)), 0, note="kept")
