@@ -48,7 +48,7 @@ def test_mistakes_are_explained(capsys, command, complaint):
 
 
 def test_a_misspelt_column_is_not_silently_read_as_nulls(spark, tmp_path):
-    pq.write_table(pa.table({"reciever_id": [1]}), tmp_path / "message_actions.parquet")
+    pq.write_table(pa.table({"receiverid": [1]}), tmp_path / "message_actions.parquet")
     with pytest.raises(SchemaMismatch, match="receiver_id is missing"):
         main(["messages_sent", "--data", str(tmp_path)])
 

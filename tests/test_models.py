@@ -6,6 +6,7 @@ from datetime import datetime
 import numpy as np
 import pytest
 
+from feedlens.models import uplift
 from feedlens.plans import modelling
 from feedlens.plans.catalog import JOBS
 from feedlens.plans.experiment_metrics_sql import USER_CTR
@@ -121,15 +122,35 @@ def test_uplift_finds_whom_a_treatment_helps_and_harms(spark, tmp_path, output):
             feed += browsing(user, views, likes, time, os=os, age=age, exp_group=group)
     data = write_tables(tmp_path, feed_actions=feed)
     users = table_of(modelling.uplift_model(spark, data, output=output))
-    assert (users.roll_out == (users.user_id % 2 == 0)).mean() > 0.99
+    users["is_promising"] = users.predicted_uplift > 0
+    assert (users.is_promising == (users.user_id % 2 == 0)).mean() > 0.99
     validation = spark.read.parquet(f"{output}/uplift_validation")
-    predicted = rows_of(validation, "roll_out", "predicted_uplift")
+    predicted = rows_of(validation, "is_promising", "predicted_uplift")
     assert_same(predicted, [(False, -0.1), (True, 0.1)], 0.05)
     held_out = users[users.is_held_out].merge(query(data, USER_CTR), on="user_id")
-    means = held_out.pivot_table("ctr", "roll_out", "arm")
-    observed = rows_of(validation, "roll_out", "observed_uplift")
+    means = held_out.pivot_table("ctr", "is_promising", "arm")
+    observed = rows_of(validation, "is_promising", "observed_uplift")
     assert_same(observed, list((means.b - means.a).items()))
     assert observed[0][1] < 0 < observed[1][1]
+    is_clear = users.observed_uplift.abs() > 2 * users.standard_error
+    assert is_clear.any() and (users.roll_out.notna() == is_clear).all()
+    assert (users.roll_out == users.is_promising)[is_clear].all()
+
+
+@pytest.mark.parametrize(
+    "truth, advice", [(1, ["hold_back", "roll_out"]), (-1, ["undecided", "undecided"])]
+)
+def test_advice_follows_only_predictions_that_are_borne_out(spark, truth, advice):
+    scored = spark.range(400).selectExpr(
+        "true AS is_held_out",
+        "if(id % 2 = 0, 'a', 'b') AS arm",
+        "if(id < 200, -0.1D, 0.1D) AS predicted_uplift",
+        f"id % 7 / 10 + if(arm = 'b', {truth} * predicted_uplift, 0) AS outcome",
+    )
+    advised = uplift.with_recommendation(scored, uplift.held_out_uplift(scored))
+    assert rows_of(advised.select("predicted_uplift", "advice").distinct()) == [
+        *zip((-0.1, 0.1), advice)
+    ]
 
 
 def test_a_treatment_without_effect_gets_no_advice(spark, tmp_path):
