@@ -6,7 +6,7 @@ one per slice of the input and shard of the keys.
 """
 
 from collections.abc import Callable
-from itertools import pairwise
+from itertools import count, pairwise
 from math import ceil
 from typing import NamedTuple, Self
 
@@ -21,10 +21,11 @@ from feedlens.llm.corpus import map_slices
 Occurrences = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 _KEYS_PER_SHARD = 750_000
+_MOST_DESTINATIONS = 5000
 
 _RECORD = np.dtype([("key", "<u8"), ("owner", "<i8"), ("place", "<i4"), ("status", "u1")])
 _ALONE, _SHARED, _LATER = range(3)
-_PACKED = "shard long, records binary"
+_PACKED = "shard int, records binary"
 
 
 def _shard(hashes: np.ndarray, shards: int) -> np.ndarray:
@@ -57,7 +58,7 @@ def _pack(records: np.ndarray, groups: np.ndarray, order: np.ndarray | None = No
     starts, sizes = bounds[by_size], np.diff(bounds)[by_size]
     data = records.take(order[ranges(starts, sizes)]).view(np.uint8)
     values = as_binaries(_transposed(data, sizes, True), bounds_of(sizes) * _RECORD.itemsize)
-    return [pa.array(groups[order[starts]], pa.int64()), values]
+    return [groups[order[starts]].astype(np.int64), values]
 
 
 def _unpack(values: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -112,6 +113,44 @@ def _compare(records: np.ndarray) -> None:
     records["status"][order] = np.maximum(twins["status"], status)
 
 
+def _toward_key(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Only a key's first owner must go on to its shard; the others are decided, and can spread."""
+    _compare(records)
+    return records, np.where(records["status"] == _LATER, _owner_hashes(records), records["key"])
+
+
+def _toward_owner(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    _compare(records)
+    shared = records.compress(records["status"] != _ALONE)
+    return shared, _owner_hashes(shared)
+
+
+class _Hop(NamedTuple):
+    """One shuffle, which brings records into the ``span`` of shards around their destination."""
+
+    route: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+    shards: int
+    span: int
+
+    def send(self, records: np.ndarray, origin: int) -> list:
+        records, hashes = self.route(records)
+        spans, values = _pack(records, _shard(hashes, self.shards // self.span))
+        return [(spans * self.span + origin % self.span).astype(np.int32), values]
+
+
+def _hops(shards: int) -> list[_Hop]:
+    """To the keys' shards and then to the owners', fixing one digit of a shard's number at a time.
+
+    With a bounded number of destinations per hop, values stay well filled however many shards
+    there are. One hop each way serves some 20 GB of text, and two serve 100 TB.
+    """
+    digits = next(n for n in count(1) if _MOST_DESTINATIONS**n >= shards)
+    base = ceil(shards ** (1 / digits))
+    spans = [base**digit for digit in reversed(range(digits))]
+    routes = _toward_key, _toward_owner
+    return [_Hop(route, base**digits, span) for route in routes for span in spans]
+
+
 def shared_keys(
     rows: DataFrame,
     owner: str,
@@ -123,44 +162,37 @@ def shared_keys(
     ``owner`` is a unique integer column. For a batch of rows, ``occurrences`` gives evenly spread
     64-bit keys, the number of the row that has each, and its place there. The result has their
     ``count``, and the occurrences packed as ``shared``, which :class:`Shared` reads.
-    ``expected_keys`` only sizes the shards.
-
-    A frequent key is reduced before the shuffle: of each slice, only its first owner goes to the
-    key's shard. The other occurrences are already decided, and are spread by owner.
+    ``expected_keys`` only sizes the shards. A frequent key is reduced before every shuffle.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    shards = max(cores, ceil(expected_keys / _KEYS_PER_SHARD))
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = rows.sparkSession
+    shards = max(spark.sparkContext.defaultParallelism, ceil(expected_keys / _KEYS_PER_SHARD))
+    tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), shards)
+    first_hop, *further_hops = _hops(shards)
 
-    def by_key(batch: pa.RecordBatch) -> list[pa.Array]:
-        keys, row_numbers, places = occurrences(batch)
+    def sent(batch: pa.RecordBatch) -> list:
+        (keys, row_numbers, places), owners = occurrences(batch), batch[owner].to_numpy()
         records = np.zeros(len(keys), _RECORD)
-        records["key"], records["place"] = keys, places
-        records["owner"] = batch[owner].to_numpy()[row_numbers]
-        _compare(records)
-        route = np.where(records["status"] == _LATER, _owner_hashes(records), keys)
-        return _pack(records, _shard(route, shards))
-
-    def by_owner(table: pa.Table) -> pa.Table:
-        records = _records_of(table)
-        _compare(records)
-        records = records.compress(records["status"] != _ALONE)
-        packed = _pack(records, _shard(_owner_hashes(records), shards))
-        return pa.table(packed, ["shard", "records"])
-
-    def listed(table: pa.Table) -> pa.Table:
-        records = _records_of(table)
+        records["key"], records["owner"], records["place"] = keys, owners[row_numbers], places
+        return first_hop.send(records, origin=mixed(owners[:1].astype(np.uint64)).item())
+
+    def passed_on(hop: _Hop) -> Callable[[pa.Table], pa.Table]:
+        return lambda shard: pa.table(
+            hop.send(_records_of(shard), origin=shard["shard"][0].as_py()), ["shard", "records"]
+        )
+
+    def listed(shard: pa.Table) -> pa.Table:
+        records = _records_of(shard)
         _, owner_numbers = factorized(records["owner"])
         order = np.argsort(owner_numbers.astype(np.int64) << 32 | records["place"])
         return pa.table(_pack(records, records["owner"], order), [owner, "shared"])
 
     def sharded(packed: DataFrame) -> GroupedData:
         """Shards are equally large, so they are dealt in turn; a hash would pile some up."""
-        numbered = packed.withColumn("shard", F.col("shard").cast("int"))
-        return numbered.repartitionById(min(tasks, shards), "shard").groupBy("shard")
+        return packed.repartitionById(tasks, "shard").groupBy("shard")
 
     # A route depends on the slice, so a task that is run again must cut the same slices.
-    every_key = map_slices(rows.sortWithinPartitions(owner), by_key, _PACKED)
-    shared = sharded(every_key).applyInArrow(by_owner, _PACKED)
-    per_owner = sharded(shared).applyInArrow(listed, f"{owner} long, shared binary")
+    packed = map_slices(rows.sortWithinPartitions(owner), sent, _PACKED)
+    for hop in further_hops:
+        packed = sharded(packed).applyInArrow(passed_on(hop), _PACKED)
+    per_owner = sharded(packed).applyInArrow(listed, f"{owner} long, shared binary")
     return per_owner.withColumn("count", (F.length("shared") / _RECORD.itemsize).cast("long"))

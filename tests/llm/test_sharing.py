@@ -16,7 +16,9 @@ from tests.llm.brute_force import smallest_reachable
 from tests.support import plan_of, rows_of
 
 
-def test_shared_keys_with_one_that_a_third_of_all_owners_have(spark):
+@pytest.mark.parametrize("destinations, shuffles", [(5000, 2), (3, 6)])
+def test_shared_keys_with_one_that_a_third_have(spark, monkeypatch, destinations, shuffles):
+    monkeypatch.setattr("feedlens.llm.sharing._MOST_DESTINATIONS", destinations)
     dice = random.Random(1)
     owners = [-(2**63), 2**63 - 1, *range(-150, 150)]
     held = {n: dice.choices(range(1, 4000), k=8) + [0, 0] * (n % 3 == 0) for n in owners}
@@ -35,7 +37,7 @@ def test_shared_keys_with_one_that_a_third_of_all_owners_have(spark):
 
     rows = literal_rows(spark, held.items(), "owner long, held array<long>").repartition(3)
     found = shared_keys(rows, "owner", occurrences, expected_keys=20_000_000)
-    assert plan_of(found).count("Exchange") == plan_of(rows).count("Exchange") + 2
+    assert plan_of(found).count("Exchange") == plan_of(rows).count("Exchange") + shuffles
     found = found.sort("owner").toArrow()
     _, numbers, places, later = Shared.of(found["shared"])
     assert list(zip(found["owner"].to_numpy()[numbers], places, later)) == expected
