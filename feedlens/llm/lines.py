@@ -33,8 +33,22 @@ from feedlens.llm.sharing import Occurrences, Shared, shared_keys
 from feedlens.llm.words import ALPHANUMERIC, Words, window_hashes
 from feedlens.operators.joins import salted_join
 
-# Fewer words would often be function words alone, on which unrelated lines agree.
-_FEWEST_VOTERS = 4
+# For each block a word draws a lot from 0 to 7. The words with a lot under 1 vote, or else under 2,
+# 4 or 8, whichever first gives so many letters. With fewer, lines would agree on function words or
+# on one common phrase alone.
+_QUORUMS = {1: 64, 2: 64, 4: 24}
+_MOST_LETTERS_PER_WORD = 10
+# One integer holds a counter of letters per quorum. This is what a lot and a length add to it.
+_COUNTER_BITS = 21
+_LETTER_COUNTS = np.array(
+    [
+        sum(letters << _COUNTER_BITS * n for n, limit in enumerate(_QUORUMS) if lot < limit)
+        for letters in range(16)
+        for lot in range(8)
+    ],
+    np.uint64,
+)
+_FEW_VOTERS = 4
 _LEAST_VARIETY, _CONTEXT_WORDS = 0.4, 4
 _LOOKAHEAD = 32
 _HAS_WORD = r"[0-9A-Za-z]|[^\x00-\x7F]"
@@ -78,51 +92,56 @@ def _block(votes: np.ndarray, voters: np.ndarray) -> np.ndarray:
     """Ties go to the first voter or, among so few that it would decide alone, to a hash of all."""
     (over_half, half), starts = majorities(votes, voters), bounds_of(voters)[:-1]
     lots = mixed(np.bitwise_xor.reduceat(votes, starts).astype(np.uint64)).astype(np.uint32)
-    return over_half | half & np.where(voters > _FEWEST_VOTERS, votes[starts], lots)
+    return over_half | half & np.where(voters > _FEW_VOTERS, votes[starts], lots)
 
 
-def _distinct(lines: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    features = np.sort(lines.astype(np.uint64) << 32 | hashes >> 32)
-    features = features[run_bounds(features)[:-1]]
-    return mixed(features & 0xFFFFFFFF), run_bounds(features >> 32)
+def _distinct(lines: np.ndarray, hashes: np.ndarray, letters: np.ndarray) -> np.ndarray:
+    """Each line's features once, as 32 bits of line, 28 of hash and 4 of length."""
+    features = np.sort((lines << 32 | letters).astype(np.uint64) | hashes >> 36 << 4)
+    return features[run_bounds(features)[:-1]]
 
 
-def _features(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each line's distinct words, and their bounds.
+def _features(words: Words, hashes: np.ndarray) -> np.ndarray:
+    """Each line's distinct words.
 
-    Lines that use few words over and over, like rows of figures, would all look alike. Their words
-    count together with those that follow.
+    Lines that use few words over and over, like rows of figures, would all look alike, so their
+    phrases count as words too.
     """
-    lines, sizes = owners_of(bounds), np.diff(bounds)
-    features, feature_bounds = _distinct(lines, hashes)
-    monotonous = np.flatnonzero(np.diff(feature_bounds) < _LEAST_VARIETY * sizes)
-    if not len(monotonous):
-        return features, feature_bounds
-    first = ranges(bounds[monotonous], np.maximum(sizes[monotonous] - _CONTEXT_WORDS + 1, 0))
-    in_context = hashes.copy()
-    in_context[first] = window_hashes(hashes, first, _CONTEXT_WORDS)
-    return _distinct(lines, in_context)
-
-
-def simhashes(hashes: np.ndarray, bounds: np.ndarray, blocks: int) -> np.ndarray:
-    """A row of 32-bit blocks for each non-empty segment of word hashes.
-
-    The projections are sparse (Achlioptas, 2003): a distinct word votes in about half the blocks.
-    Replacing one therefore leaves a quarter of them untouched, where with dense projections it
-    would flip bits in every block of a short line. A block with too few voters hears all words.
+    lines, sizes = owners_of(words.bounds), words.counts
+    letters = np.minimum(words.ends - words.starts, _MOST_LETTERS_PER_WORD)
+    features = _distinct(lines, hashes, letters)
+    bounds = np.searchsorted(features, np.arange(len(words.bounds), dtype=np.uint64) << 32)
+    monotonous = np.flatnonzero(np.diff(bounds) < _LEAST_VARIETY * sizes)
+    windows = np.maximum(sizes[monotonous] - _CONTEXT_WORDS + 1, 0)
+    first = ranges(words.bounds[monotonous], windows)
+    phrases = _distinct(lines[first], window_hashes(hashes, first, _CONTEXT_WORDS), letters[first])
+    return np.insert(features, np.searchsorted(features, phrases), phrases)
+
+
+def simhashes(words: Words, hashes: np.ndarray, blocks: int) -> np.ndarray:
+    """A row of 32-bit blocks for each line that has words, from the words' hashes.
+
+    The projections are sparse (Li, Hastie and Church, 2006): a word votes in an eighth of the
+    blocks. A few edits therefore leave some blocks untouched, where with dense projections they
+    would flip bits in all. A block that would rest on too few letters hears twice as many words,
+    and so on up to all.
     """
-    words, bounds = _features(hashes, bounds)
-    counts = np.diff(bounds)
-    selectors = mixed(words).astype(np.uint32)
+    features = _features(words, hashes)
+    bounds = run_bounds(features >> 32)
+    hashes, letters = features & 0xFFFFFFFF, (features & 0xF).astype(np.uint8) << 3
     multipliers = mixed(np.arange(1, blocks + 1, dtype=np.uint64)) | 1
-    fingerprints = np.empty((len(counts), blocks), np.uint32)
+    fingerprints = np.empty((len(bounds) - 1, blocks), np.uint32)
     for block, multiplier in enumerate(multipliers):
-        is_selected = selectors >> block & 1
-        selected = np.add.reduceat(is_selected, bounds[:-1], dtype=np.uint32)
-        hears_all = selected < _FEWEST_VOTERS
-        voting = words[np.flatnonzero((is_selected > 0) | np.repeat(hears_all, counts))]
-        votes = (voting * multiplier >> 32).astype(np.uint32)
-        fingerprints[:, block] = _block(votes, np.where(hears_all, counts, selected))
+        if block % 8 == 0:
+            hashes = mixed(hashes)
+        lots = hashes.view(np.uint8)[block % 8 :: 8] & 7
+        counters = np.add.reduceat(_LETTER_COUNTS.take(letters | lots), bounds[:-1])
+        limits = np.full(len(counters), 8, np.uint8)
+        for n, (limit, quorum) in reversed(list(enumerate(_QUORUMS.items()))):
+            limits[(counters >> _COUNTER_BITS * n) & (2**_COUNTER_BITS - 1) >= quorum] = limit
+        voting = np.flatnonzero(lots < np.repeat(limits, np.diff(bounds)))
+        votes = (hashes[voting] * multiplier >> 32).astype(np.uint32)
+        fingerprints[:, block] = _block(votes, np.diff(np.searchsorted(voting, bounds)))
     return fingerprints
 
 
@@ -188,7 +207,7 @@ def _fingerprinted(blocks: int, batch: pa.RecordBatch) -> list:
         nodes.astype(np.int64),
         batch["doc_id"].take(docs),
         worded - doc_bounds[docs],
-        as_binaries(simhashes(hashes, bounds, blocks).ravel(), blocks * np.arange(len(bounds))),
+        as_binaries(simhashes(words, hashes, blocks).ravel(), blocks * np.arange(len(bounds))),
     ]
 
 

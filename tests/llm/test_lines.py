@@ -22,7 +22,7 @@ from tests.support import rows_of
 
 def fingerprints(lines: list[str]) -> np.ndarray:
     words = normalised(pa.array(lines))
-    return simhashes(words.hashes(), words.bounds, 12)
+    return simhashes(words, words.hashes(), 12)
 
 
 def by_comparing_all_lines(texts: dict[int, str | None]) -> list[tuple]:
