@@ -13,6 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from feedlens.llm import jobs, jobs_sql
+from feedlens.llm.__main__ import main
 from feedlens.llm.tokens import tokenizer_file
 from tests.llm import brute_force
 from tests.llm.corpora import stored
@@ -41,14 +42,15 @@ def test_against_sql(spark, sample_dir, job, sql):
         assert rows_of(found) == sorted(expected.fetchall())
 
 
-def test_page_texts_are_the_blocks_of_their_articles(spark, sample_dir):
+def test_page_texts_are_the_blocks_of_their_articles(spark, sample_dir, output):
     def article(html: str) -> str:
         blocks = re.split("</?(?:h1|p|br)>", re.search("(?s)<article>(.*)</article>", html)[1])
         lines = (" ".join(unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
         return "\n".join(filter(None, lines))
 
     pages = stored(sample_dir, "pages", "page_id", "html")
-    found = rows_of(jobs.page_texts(spark, sample_dir), "page_id", "text")
+    main(["page_texts", "--data", sample_dir, "--save", output])
+    found = rows_of(spark.read.parquet(output), "page_id", "text")
     assert found == sorted((page_id, article(html)) for page_id, html in pages)
 
 
