@@ -4,21 +4,29 @@ Under a Gaussian projection to ``m`` dimensions, a squared distance is scaled by
 variable with ``m`` degrees of freedom. A kd-tree over the projections yields candidates from near
 to far, and each is verified on its original vector. The search stops once a vector as near as the
 k-th best would, with the wanted probability, have been met already.
+
+The top of the tree divides the vectors among tasks. A query searches its own cell first, and then
+only those other cells that the same test can't rule out.
 """
 
-import heapq
-from collections.abc import Iterator
-from itertools import pairwise
-from math import ceil, exp, lgamma, log
+from dataclasses import dataclass
+from functools import partial
+from math import ceil, exp, lgamma, log, log2
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-_LEAF_SIZE = 256
+from feedlens.llm.arrays import as_lists, from_lists, ranges
+from feedlens.llm.corpus import annotate, settled
+from feedlens.llm.kd_trees import Cells, KdTree, squared_lengths
+
 # Equal vectors may project a rounding error apart, relative to their length.
 _ROUNDING = 1e-12
+_FEWEST_SAMPLES_PER_CELL = 16
+# A query may reach every cell, so only a few dozen are routed at a time.
+_ROUTED_BYTES = 16 << 10
 
 _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 
@@ -34,121 +42,134 @@ def chi_square_quantile(probability: float, freedom: int) -> float:
     return high
 
 
-class KdTree:
-    """A balanced kd-tree. Node ``i`` has the children ``2i`` and ``2i + 1``; the root is 1."""
-
-    def __init__(self, points: np.ndarray, leaf_size: int = _LEAF_SIZE):
-        self._first_leaf = 1 << (len(points) // leaf_size // 2).bit_length()
-        self._order = np.arange(len(points))
-        self._boxes = np.zeros((2 * self._first_leaf, 2, points.shape[1]))
-        self._ranges = {1: (0, len(points))}
-        for node in range(1, 2 * self._first_leaf):
-            start, end = self._ranges[node]
-            members = self._order[start:end]
-            low, high = self._boxes[node] = points[members].min(axis=0), points[members].max(axis=0)
-            if node < self._first_leaf:
-                half, widest = len(members) // 2, np.argmax(high - low)
-                members[:] = members[np.argpartition(points[members, widest], half)]
-                halves = pairwise([start, start + half, end])
-                self._ranges[2 * node], self._ranges[2 * node + 1] = halves
-        self._points = points[self._order]
-
-    def nearest_first(self, query: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """All points from near to far, as batches of indexes and squared distances.
-
-        Nodes are opened by the distance of their boxes, and a point is given out when no closed
-        node can hold a nearer one (Hjaltason and Samet, 1999). Each step opens twice the leaves.
-        """
-        closed, leaves = [(0.0, 1)], 1
-        waiting, distances = np.empty(0, np.int64), np.empty(0)
-        while closed:
-            opened = []
-            while closed and len(opened) < leaves:
-                _, node = heapq.heappop(closed)
-                if node >= self._first_leaf:
-                    opened.append(np.arange(*self._ranges[node]))
-                    continue
-                boxes = self._boxes[2 * node : 2 * node + 2]
-                gaps = np.minimum(np.maximum(query, boxes[:, 0]), boxes[:, 1]) - query
-                for child, gap in enumerate(_squares(gaps).tolist(), 2 * node):
-                    heapq.heappush(closed, (gap, child))
-            found = np.concatenate(opened)
-            waiting = np.append(waiting, self._order[found])
-            distances = np.append(distances, _squares(self._points[found] - query))
-            is_due = distances <= (closed[0][0] if closed else np.inf)
-            due = np.flatnonzero(is_due)
-            due = due[np.argsort(distances[due])]
-            for start in range(0, len(due), _LEAF_SIZE):
-                batch = due[start : start + _LEAF_SIZE]
-                yield waiting[batch], distances[batch]
-            waiting, distances, leaves = waiting[~is_due], distances[~is_due], 2 * leaves
-
-
-def _squares(rows: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,ij->i", rows, rows)
-
-
-class _Index:
-    """One shard of the vectors, with the kd-tree of their projections."""
-
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, projections: int, seed: int):
-        self._ids, self._vectors = ids, vectors
-        self._matrix = np.random.default_rng(seed).standard_normal((vectors.shape[1], projections))
-        self._tree = KdTree(vectors @ self._matrix)
-
-    def search(self, own_id: int, query: np.ndarray, k: int, stretch: float) -> tuple:
-        """The ids and distances of the best ``k``; ``stretch`` is the chi-square quantile."""
-        ids, squares = np.empty(0, np.int64), np.empty(0)
-        worst, slack = np.inf, _ROUNDING**2 * (query @ query)
-        for batch, projected in self._tree.nearest_first(query @ self._matrix):
-            if projected[0] > stretch * (worst + slack):
-                break
-            verified = _squares(self._vectors[batch] - query)
-            better = np.flatnonzero(verified <= worst)
-            better = better[self._ids[batch[better]] != own_id]
-            if len(better):
-                ids = np.append(ids, self._ids[batch[better]])
-                squares = np.append(squares, verified[better])
-                best = np.lexsort([ids, np.sqrt(squares)])[:k]
-                ids, squares = ids[best], squares[best]
-                worst = squares.max() if len(best) == k else np.inf
-        return ids, np.sqrt(squares)
+def _matrix(table: pa.Table) -> np.ndarray:
+    values, _ = from_lists(table["embedding"].combine_chunks())
+    return values.reshape(len(table), -1).astype(np.float64)
 
 
-def _usable(vectors: DataFrame) -> DataFrame:
-    def is_finite(value: Column) -> Column:
-        return value.isNotNull() & (F.abs(value) < float("inf"))
+@dataclass(frozen=True)
+class _Search:
+    """``stretch`` is the chi-square quantile: how far projecting may inflate a squared distance."""
 
-    return vectors.where(
-        F.col("vec_id").isNotNull()
-        & F.forall("embedding", is_finite)
-        & F.exists("embedding", lambda value: value != 0)
-    ).select(F.col("vec_id").cast("long"), "embedding", F.size("embedding").alias("dimensions"))
+    k: int
+    stretch: float
+    projections: int
+    seed: int
+
+    def _projected(self, vectors: np.ndarray) -> np.ndarray:
+        shape = vectors.shape[1], self.projections
+        return vectors @ np.random.default_rng(self.seed).standard_normal(shape)
+
+    def _reach(self, worst: np.ndarray, squared_length: np.ndarray) -> np.ndarray:
+        """The squared projected distance beyond which a search stops."""
+        return self.stretch * (worst**2 + _ROUNDING**2 * squared_length)
 
+    def points(self, embeddings: pa.ListArray) -> np.ndarray:
+        """The projections of vectors of any lengths."""
+        values, bounds = from_lists(embeddings)
+        lengths, points = np.diff(bounds), np.empty((len(embeddings), self.projections))
+        for length in np.unique(lengths):
+            rows = np.flatnonzero(lengths == length)
+            vectors = values[ranges(bounds[rows], lengths[rows])].reshape(-1, length)
+            points[rows] = self._projected(vectors)
+        return points
 
-def _own_block(blocks: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), blocks).cast("int")
+    def point_lists(self, embeddings: pa.ListArray) -> list[pa.Array]:
+        bounds = self.projections * np.arange(len(embeddings) + 1)
+        return [as_lists(self.points(embeddings).ravel(), bounds)]
 
+    def cells_in_reach(self, cells: Cells, embeddings: pa.ListArray, worst: pa.Array) -> list:
+        values, bounds = from_lists(embeddings)
+        lengths = np.add.reduceat(values.astype(np.float64) ** 2, bounds[:-1])
+        rows, found = cells.within(self.points(embeddings), self._reach(worst.to_numpy(), lengths))
+        return [as_lists(found, np.searchsorted(rows, np.arange(len(bounds))))]
+
+    def in_tile(self, asked: pa.Table, indexed: pa.Table) -> pa.Table:
+        """Each query's best ``k`` of some vectors, as far as they match its ``worst`` so far."""
+        if not len(asked) or not len(indexed):
+            return _FOUND.empty_table()
+        indexed = indexed.sort_by("vec_id")
+        ids, vectors, queries = indexed["vec_id"].to_numpy(), _matrix(indexed), _matrix(asked)
+        tree = KdTree(self._projected(vectors))
+
+        def nearest(own_id: int, query: np.ndarray, point: np.ndarray, worst: float) -> tuple:
+            best_ids, scores, length = np.empty(0, np.int64), np.empty(0), query @ query
+            for batch, projected in tree.nearest_first(point):
+                if projected[0] > self._reach(worst, length):
+                    break
+                verified = np.sqrt(squared_lengths(vectors[batch] - query))
+                better = np.flatnonzero(verified <= worst)
+                better = better[ids[batch[better]] != own_id]
+                if len(better):
+                    best_ids = np.append(best_ids, ids[batch[better]])
+                    scores = np.append(scores, verified[better])
+                    order = np.lexsort([best_ids, scores])[: self.k]
+                    best_ids, scores = best_ids[order], scores[order]
+                    worst = scores[-1] if len(order) == self.k else worst
+            return best_ids, scores
+
+        query_ids, worst = asked["vec_id"].to_numpy(), asked["worst"].to_numpy()
+        found, scores = zip(*map(nearest, query_ids, queries, self._projected(queries), worst))
+        query_ids = np.repeat(query_ids, [len(own) for own in found])
+        return pa.table([query_ids, np.concatenate(found), np.concatenate(scores)], schema=_FOUND)
 
-def _every_block(blocks: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
+def _usable(vectors: DataFrame) -> DataFrame:
+    # Spark orders NaN above infinity, and skips nulls when it looks for extremes.
+    least, greatest, infinity = F.array_min("embedding"), F.array_max("embedding"), float("inf")
+    has_null = F.array_contains("embedding", infinity).isNull()
+    rows = vectors.where(
+        F.col("vec_id").isNotNull()
+        & ~has_null
+        & (least > -infinity)
+        & (greatest < infinity)
+        & ((least < 0) | (greatest > 0))
+    ).select(F.col("vec_id").cast("long"), "embedding")
+    if vectors.agg(F.count("vec_id") > F.count_distinct("vec_id")).first()[0]:
+        rows = rows.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
+    return rows.withColumn("dimensions", F.size("embedding"))
+
+
+def _fit_cells(vectors: DataFrame, search: _Search, block_values: int, sample_size: int) -> Cells:
+    rows, values = vectors.agg(F.count("*"), F.sum("dimensions")).first()
+    drawn = vectors.where(F.pmod(F.xxhash64("vec_id"), max(rows, 1)) < sample_size)
+    points = annotate(drawn, ["embedding"], search.point_lists, "point array<double>", []).toArrow()
+    sample = from_lists(points["point"].combine_chunks())[0].reshape(-1, search.projections)
+    cells = min(ceil((values or 0) / block_values), len(sample) // _FEWEST_SAMPLES_PER_CELL)
+    return Cells(sample, depth=ceil(log2(max(cells, 1))))
+
+
+def _searched(
+    asked: DataFrame, indexed: DataFrame, search: _Search, block_values: int
+) -> DataFrame:
+    """Within each cell, every block of its queries against every block of its vectors."""
 
-def _tiled(rows: DataFrame, query_block: Column, vector_block: Column) -> GroupedData:
-    tile = ["query_block", "vector_block"]
-    tiled = rows.select("*", query_block, vector_block).toDF(*rows.columns, *tile)
-    return tiled.groupBy("dimensions", *tile)
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("cell").agg(F.ceil(F.sum("dimensions") / block_values).alias(name))
 
+    def own(count: str) -> Column:
+        return F.pmod(F.xxhash64("vec_id"), F.col(count))
 
-def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct ids, each with its vector; of several, the greatest."""
-    ids = table["vec_id"].to_numpy()
-    values = table["embedding"].combine_chunks().flatten().to_numpy()
-    vectors = values.reshape(len(ids), -1).astype(np.float64)
-    has_repeats = len(np.unique(ids)) < len(ids)
-    order = np.lexsort(-vectors.T[::-1]) if has_repeats else np.arange(len(ids))
-    ids, first = np.unique(ids[order], return_index=True)
-    return ids, vectors[order[first]]
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    def tiled(rows: DataFrame, query_block: Column, vector_block: Column) -> GroupedData:
+        tile = ["query_block", "vector_block"]
+        placed = rows.join(F.broadcast(layout), "cell")
+        placed = placed.select(*rows.columns, query_block, vector_block).toDF(*rows.columns, *tile)
+        return placed.groupBy("cell", "dimensions", *tile)
+
+    layout = settled(blocks(asked, "query_blocks").join(blocks(indexed, "vector_blocks"), "cell"))
+    queries = tiled(asked, own("query_blocks"), every("vector_blocks"))
+    vectors = tiled(indexed, every("query_blocks"), own("vector_blocks"))
+    return queries.cogroup(vectors).applyInArrow(
+        lambda left, right: search.in_tile(left, right), "query_id long, vec_id long, score double"
+    )
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def nearest_neighbours(
@@ -159,42 +180,42 @@ def nearest_neighbours(
     projections: int = 12,
     seed: int = 0,
     values_per_block: int = 1 << 20,
+    sample_size: int = 200_000,
 ) -> DataFrame:
     """Each query's ``k`` nearest vectors: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Both tables have ``vec_id`` and ``embedding``. The score is the exact Euclidean distance, and
-    each true neighbour is found with a probability of ``confidence`` or more. Both sides are dealt
-    by id into blocks of about ``values_per_block`` numbers, so copies of one vector spread evenly.
-    Every block of queries searches the index of every block of vectors.
+    each true neighbour is found with a probability of ``confidence`` or more. Every vector is
+    indexed; only the cuts between cells are fitted on about ``sample_size`` projections. A cell of
+    more than ``values_per_block`` numbers, as copies of one vector make it, is split by id.
 
     A query never finds its own id, and gets fewer rows if there are fewer candidates. Ties go to
     the smaller id. Rows without an id take no part, nor do vectors that are null, empty or zero or
     hold a null or non-finite number. Only vectors of one length are compared; of those that share
-    an id, the greatest counts. Other columns are ignored.
+    an id, the greatest counts. Empty tables give no rows, and other columns are ignored.
     """
     if k < 1 or projections < 1 or not 0 < confidence < 1:
         raise ValueError("k and projections must be positive, and confidence between 0 and 1")
-    stretch = chi_square_quantile(confidence, projections)
+    search = _Search(k, chi_square_quantile(confidence, projections), projections, seed)
+    vectors, queries = _usable(vectors), _usable(queries)
+    cells = _fit_cells(vectors, search, values_per_block, sample_size)
 
-    def search(asked: pa.Table, indexed: pa.Table) -> pa.Table:
-        if not len(asked) or not len(indexed):
-            return _FOUND.empty_table()
-        index, (query_ids, points) = _Index(*_matrix(indexed), projections, seed), _matrix(asked)
-        ids, scores = zip(*(index.search(*query, k, stretch) for query in zip(query_ids, points)))
-        query_ids = np.repeat(query_ids, [len(found) for found in ids])
-        return pa.table([query_ids, np.concatenate(ids), np.concatenate(scores)], schema=_FOUND)
-
-    queries, vectors = _usable(queries), _usable(vectors)
-    query_blocks, vector_blocks = (
-        ceil((side.agg(F.sum("dimensions")).first()[0] or 1) / values_per_block)
-        for side in (queries, vectors)
-    )
-    asked = _tiled(queries, _own_block(query_blocks), _every_block(vector_blocks))
-    indexed = _tiled(vectors, _every_block(query_blocks), _own_block(vector_blocks))
-    nearest_first = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return (
-        asked.cogroup(indexed)
-        .applyInArrow(search, "query_id long, vec_id long, score double")
-        .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
+    def at_home(rows: DataFrame) -> DataFrame:
+        def home(embeddings: pa.ListArray) -> list:
+            return [cells.home(search.points(embeddings))]
+
+        return settled(annotate(rows, ["embedding"], home, "cell long", rows.columns))
+
+    indexed, asked = at_home(vectors), at_home(queries).withColumn("worst", F.lit(float("inf")))
+    nearby = settled(_best(_searched(asked, indexed, search, values_per_block), k))
+
+    last = nearby.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), "score")
+    bounded = asked.join(last, "vec_id", "left").withColumn("worst", F.nvl("score", "worst"))
+    in_reach = partial(search.cells_in_reach, cells)
+    routed = annotate(
+        bounded, ["embedding", "worst"], in_reach, "cells array<long>", asked.columns, _ROUTED_BYTES
     )
+    other_cell = F.explode(F.array_remove("cells", F.col("cell")))
+    travelling = settled(routed).withColumn("cell", other_cell).drop("cells")
+    farther = _searched(travelling, indexed, search, values_per_block)
+    return _best(nearby.drop("rank").union(farther), k)

@@ -1,7 +1,8 @@
 import numpy as np
 import pytest
 
-from feedlens.llm.neighbours import KdTree, chi_square_quantile, nearest_neighbours
+from feedlens.llm.kd_trees import Cells, KdTree
+from feedlens.llm.neighbours import chi_square_quantile, nearest_neighbours
 from feedlens.operators.frames import literal_rows
 from tests.llm import brute_force
 from tests.llm.corpora import cluttered
@@ -27,6 +28,14 @@ def test_the_tree_gives_out_all_points_from_near_to_far(size):
     assert np.allclose(distances, ((points[indexes] - query) ** 2).sum(axis=1))
 
 
+def test_the_cells_in_reach_hold_every_near_point_and_are_few():
+    points = np.random.default_rng(1).standard_normal((2000, 3))
+    cells = Cells(points[:500], depth=5)
+    reached = set(zip(*cells.within(points[:50], np.full(50, 0.1))))
+    queries, near = np.nonzero(((points[:50, None] - points) ** 2).sum(axis=2) <= 0.1)
+    assert set(zip(queries, cells.home(points)[near])) <= reached and len(reached) < 50 * 6
+
+
 @pytest.mark.parametrize("clusters, values_per_block", [(1, 1 << 20), (40, 8000)])
 def test_recall_against_brute_force(spark, clusters, values_per_block):
     generator = np.random.default_rng(2)
@@ -57,7 +66,7 @@ def test_copies_of_one_vector_tie_by_id(spark):
 
 def test_odd_vectors_take_no_part(spark):
     usable = [(1, [3, 0]), (2, [0, 4]), (2, [0, 4]), (2, [-9, 4]), (3, [6, 4]), (4, [1, 1, 1])]
-    odd = [None, [], [0, -0.0], [3, None], [3, float("nan")], [3, float("-inf")]]
+    odd = [None, [], [0, -0.0], [3, None], [3, float("nan")], [3, -np.inf], [np.inf, None]]
     rows = table(spark, [*usable, (None, [3, 0]), *enumerate(odd, 10)])
     assert rows_of(nearest_neighbours(rows, rows)) == [
         (1, 1, 2, 5),
