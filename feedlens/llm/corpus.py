@@ -33,10 +33,9 @@ _LOCK, _OWN_SETTINGS = Lock(), WeakKeyDictionary()
 
 @dataclass(frozen=True)
 class Corpus:
-    """Documents with one row per ``doc_id``, and their measured size."""
+    """Documents with one row per ``doc_id``."""
 
     rows: DataFrame
-    text_bytes: int
 
     @classmethod
     def of(cls, docs: DataFrame, keep: Sequence[str] = ()) -> Self:
@@ -47,19 +46,19 @@ class Corpus:
         """
         doc_id = F.col("doc_id").cast("long").alias("doc_id")
         rows = docs.where(F.col("doc_id").isNotNull()).select(doc_id, "text", *keep)
-        repeats = F.count("*") - F.count_distinct("doc_id")
-        sized = rows.select("doc_id", F.octet_length("text").alias("size"))
-        repeated, text_bytes = sized.agg(repeats, F.zeroifnull(F.sum("size"))).first()
-        if repeated:
+        if rows.agg(F.count("*") > F.count_distinct("doc_id")).first()[0]:
             row = F.struct("text", *keep)
             greatest = F.max_by(row, F.struct("text", F.to_json(row)))
             rows = rows.groupBy("doc_id").agg(greatest.alias("row")).select("doc_id", "row.*")
-        return cls(rows, text_bytes)
+        return cls(rows)
 
     @property
     def texts(self) -> DataFrame:
         return self.rows.select("doc_id", "text")
 
+    def measure_text_bytes(self) -> int:
+        return self.rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
 
 def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in non-empty batches of about ``limit`` bytes; a longer row stays whole."""

@@ -144,9 +144,10 @@ class _SetMatcher:
 
 
 def _exact_copies(corpus: Corpus) -> DataFrame:
-    """Each ``doc_id`` with its ``original``, the smallest that has the same text."""
+    """Each ``doc_id`` with its ``original``, the smallest with the same text, and its ``size``."""
     digest = F.unhex(F.sha2(F.nvl("text", F.lit("")), 256))
-    digests = settled(corpus.rows.select("doc_id", digest.alias("digest")))
+    size = F.octet_length("text").alias("size")
+    digests = settled(corpus.rows.select("doc_id", digest.alias("digest"), size))
     originals = digests.groupBy("digest").agg(F.min("doc_id").alias("original"))
     return settled(salted_join(digests, originals, ["digest"]).drop("digest"))
 
@@ -183,10 +184,11 @@ def near_duplicate_groups(
     sketching = Sketching(Fraction(threshold).limit_denominator(10_000), shingle_words)
     corpus = Corpus.of(docs)
     copies = _exact_copies(corpus)
-    repeats = copies.where(F.col("doc_id") != F.col("original"))
-    originals = corpus.texts.join(repeats, "doc_id", "anti")
+    is_original = F.col("doc_id") == F.col("original")
+    originals = corpus.texts.join(copies.where(~is_original), "doc_id", "anti")
 
-    expected_parts = corpus.text_bytes // _TEXT_BYTES_PER_PART
+    text_bytes = copies.where(is_original).agg(F.sum("size")).first()[0] or 0
+    expected_parts = text_bytes // _TEXT_BYTES_PER_PART
     shared = ScratchTable(shared_keys(originals, "doc_id", sketching.occurrences, expected_parts))
     screened = ScratchTable(
         annotate(

@@ -55,7 +55,7 @@ def repeated_windows(corpus: Corpus, lengths: Iterable[int]) -> Iterator[tuple[i
 
     A level is valid until the next is asked for; then its files are dropped.
     """
-    level, shorter, candidates = None, 0, corpus.text_bytes // _BYTES_PER_WORD
+    level, shorter, candidates = None, 0, corpus.measure_text_bytes() // _BYTES_PER_WORD
     for length in lengths:
         if level is None:
             rows, windows = corpus.texts, partial(_seed_windows, length)
