@@ -92,7 +92,7 @@ def filter_join(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str
     return rows.join(keys, [F.col(name).eqNullSafe(F.col(f"other_{name}")) for name in key], how)
 
 
-def _screened(known: DataFrame, keys: DataFrame) -> DataFrame:
+def screened(known: DataFrame, keys: DataFrame) -> DataFrame:
     """``known`` without the rows that a bitmap of the keys, of a fixed size, rules out.
 
     Each key sets two bits of one word, by its hash. A row whose bits aren't both set is no match.
@@ -113,7 +113,7 @@ def unknown_keys(keys: DataFrame, known: DataFrame) -> DataFrame:
 
     One aggregation over both sides finds them, and collapses copies before the shuffle.
     """
-    known = _screened(known.select(*keys.columns), keys)
+    known = screened(known.select(*keys.columns), keys)
     return (
         stacked(keys, known.withColumn("is_known", F.lit(True)))
         .groupBy(*keys.columns)
