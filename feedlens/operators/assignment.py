@@ -17,7 +17,7 @@ from feedlens.operators.frames import stacked
 from feedlens.operators.joins import lookup_join
 from feedlens.operators.ordering import running
 
-_BLOCK = timedelta(minutes=1)
+_BLOCK, _BLOCKS_PER_TIER = timedelta(minutes=1), 120
 _SIGHTING = ("user_id", "time", "exp_group")
 _ENDS = ("sender", "receiver")
 
@@ -66,6 +66,7 @@ def _with_earlier_group(timeline: DataFrame) -> DataFrame:
         by=["user_id"],
         order=["time", F.asc_nulls_last("exp_group")],
         block=steps_since_epoch("time", _BLOCK),
+        blocks_per_tier=_BLOCKS_PER_TIER,
     ).select(*timeline.columns, F.col("sighting_before.exp_group").alias("earlier_group"))
 
 

@@ -39,11 +39,13 @@ def running(
     by: Sequence[str],
     order: Sequence[ColumnOrName],
     block: Column,
+    blocks_per_tier: int | None = None,
 ) -> DataFrame:
     """Adds ``<name>_before``, over a group's earlier rows, and ``<name>_overall``, over all.
 
     ``aggregate`` is ``F.sum``, ``F.min`` or ``F.max``. Rows are ordered by ``block`` and then by
-    ``order``. They are read twice, so they should be materialized.
+    ``order``. They are read twice, so they should be materialized. Where a group can have very many
+    numbered blocks, ``blocks_per_tier`` chains their summaries in blocks too.
     """
     earlier = (Window.unboundedPreceding, -1)
     group = Window.partitionBy(*by)
@@ -51,16 +53,21 @@ def running(
     earlier_in_block = Window.partitionBy("_block", *by).orderBy(*order).rowsBetween(*earlier)
 
     blocked = rows.withColumn("_block", block)
-    carried = (
-        blocked.groupBy(*by, "_block")
-        .agg(*(aggregate(column).alias(name) for name, column in columns.items()))
-        .select(
+    summaries = blocked.groupBy(*by, "_block").agg(
+        *(aggregate(column).alias(name) for name, column in columns.items())
+    )
+    if blocks_per_tier:
+        summaries = materialize(summaries.withColumnRenamed("_block", "_member"))
+        tier, same = F.floor(F.col("_member") / blocks_per_tier), {name: name for name in columns}
+        carried = running(summaries, aggregate, same, by=by, order=["_member"], block=tier)
+        carried = carried.drop(*columns).withColumnRenamed("_member", "_block")
+    else:
+        carried = summaries.select(
             *by,
             "_block",
             *(aggregate(name).over(earlier_blocks).alias(f"{name}_before") for name in columns),
             *(aggregate(name).over(group).alias(f"{name}_overall") for name in columns),
         )
-    )
     combine = _COMBINE[aggregate]
     before = {
         f"{name}_before": combine(f"{name}_before", aggregate(column).over(earlier_in_block))
