@@ -31,7 +31,7 @@ from feedlens.llm.corpus import Corpus, ScratchTable, annotate, map_slices, sett
 from feedlens.llm.linking import BLOCK_ITEMS, linked_groups
 from feedlens.llm.sharing import Occurrences, Shared, shared_keys
 from feedlens.llm.words import ALPHANUMERIC, Words, window_hashes
-from feedlens.operators.joins import salted_join
+from feedlens.operators.joins import salted_join, screened
 
 # For each block a word draws a lot from 0 to 7. The words with a lot under 1 vote, or else under 2,
 # 4 or 8, whichever first gives so many letters. With fewer, lines would agree on function words or
@@ -253,12 +253,13 @@ def _similar_lines(
     first_holders = buckets.groupBy("key").agg(F.min("node").alias("circle"))
     circles = salted_join(buckets, first_holders, ["key"]).select("circle", "node")
 
-    wanted = (
+    wanted = settled(
         distinct.join(buckets, "node", "semi")
         .groupBy("first.doc_id")
         .agg(F.collect_list(F.struct("node", "first.line")).alias("wanted"))
     )
-    holders = corpus.texts.join(wanted, "doc_id")
+    # Most documents have no such line, and are ruled out before their text is shuffled.
+    holders = screened(corpus.texts, wanted.select("doc_id")).join(wanted, "doc_id")
     texts = settled(map_slices(holders, _wanted_lines, "node long, payload binary"))
     return linked_groups(circles, texts, partial(_LineMatcher, similarity), block_items)
 
