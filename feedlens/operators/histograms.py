@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from feedlens.functions.metrics import without_noise
 from feedlens.operators.ordering import exact_quantiles
 
+_SHARES = {"least": 0.0, "q25": 0.25, "q75": 0.75, "most": 1.0}
+
 
 def _automatic_bins() -> Column:
     """The finer of Sturges's and Freedman and Diaconis's rules."""
@@ -24,21 +26,26 @@ def histogram(
     series: Sequence[str] = (),
     bins: int | None = None,
     whole_numbers: bool = False,
+    are_few: bool = False,
 ) -> DataFrame:
     """Count each chart's non-null ``value`` in equal bins, numbered from 1; empty bins get no row.
 
     ``by`` names one of the few charts that a caller draws. Its ``series``, such as the arms of an
     experiment, share the bin edges. Without ``bins``, their number follows from the chart's exact
     quartiles. For ``whole_numbers`` the width is then rounded up, so that all bins span equally
-    many possible values.
+    many possible values. ``are_few`` says that a chart's values, such as one per replicate, fit in
+    one task.
     """
     if not by or (bins is not None and bins < 1):
         raise ValueError("a histogram needs a column that names the chart, and at least one bin")
     values = values.where(F.col("value").isNotNull())
     if bins:
         ranges = values.groupBy(*by).agg(F.min("value"), F.max("value")).toDF(*by, "least", "most")
+    elif are_few:
+        figures = F.count("*"), *(F.percentile("value", share) for share in _SHARES.values())
+        ranges = values.groupBy(*by).agg(*figures).toDF(*by, "n", *_SHARES)
     else:
-        ranges = exact_quantiles(values, by, least=0, q25=0.25, q75=0.75, most=1)
+        ranges = exact_quantiles(values, by, **_SHARES)
 
     least, span, count = F.col("least"), F.col("span"), F.col("bins")
     wanted = F.lit(bins) if bins else _automatic_bins()

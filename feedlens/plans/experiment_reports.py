@@ -116,7 +116,7 @@ def aa_report(
 
     def histograms() -> DataFrame:
         p_values = by_metric(tests, ["replicate"], ["p_value"])
-        return stacked(ctr_bins, histogram(p_values, ["metric"]))
+        return stacked(ctr_bins, histogram(p_values, ["metric"], are_few=True))
 
     summary = side_by_side(
         _users(units),
@@ -229,4 +229,4 @@ def ab_method_power(
     tests = folder.save("power_p_values", planted_effect_tests(samples, lifts))
     summary = rejection_rate(tests, [*key, "sample_size"]).toDF(*key, "sample_size", "detected_pct")
     p_values = tests.withColumnRenamed("p_value", "value")
-    return _save_report(folder, "power", summary, lambda: histogram(p_values, key))
+    return _save_report(folder, "power", summary, lambda: histogram(p_values, key, are_few=True))
