@@ -10,10 +10,12 @@ similar document agrees on one of any ``k + 1`` parts. Sketches are laid out per
 3. Those that meet are screened by the Hamming distance of one-bit parity sketches, then verified.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +32,7 @@ from feedlens.llm.arrays import (
     run_bounds,
 )
 from feedlens.llm.corpus import Corpus, ScratchTable, annotate, settled
-from feedlens.llm.linking import BLOCK_ITEMS, linked_groups
+from feedlens.llm.linking import BLOCK_ITEMS, linked_groups, linked_pairs
 from feedlens.llm.sharing import Occurrences, Shared, shared_keys
 from feedlens.llm.words import CASE_FOLDED, Words, window_hashes
 from feedlens.operators.joins import salted_join
@@ -138,9 +140,16 @@ class _SetMatcher:
         hamming = np.bitwise_count(self._sketches[others] ^ self._sketches[item]).sum(axis=1)
         return hamming <= self._most_different(self._sizes[others] + self._sizes[item])
 
+    def _different(self, item: int, other: int) -> int:
+        return len(np.setxor1d(self._sets[item], self._sets[other], assume_unique=True))
+
     def linked(self, item: int, other: int) -> bool:
-        different = np.setxor1d(self._sets[item], self._sets[other], assume_unique=True)
-        return len(different) <= self._most_different(self._sizes[item] + self._sizes[other])
+        total = self._sizes[item] + self._sizes[other]
+        return self._different(item, other) <= self._most_different(total)
+
+    def similarity(self, item: int, other: int) -> float:
+        total, different = self._sizes[item] + self._sizes[other], self._different(item, other)
+        return (total - different) / (total + different)
 
 
 def _exact_copies(corpus: Corpus) -> DataFrame:
@@ -165,20 +174,10 @@ def _circles(screened: DataFrame) -> DataFrame:
     )
 
 
-def near_duplicate_groups(
-    docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5, block_items: int = BLOCK_ITEMS
-) -> DataFrame:
-    """Per ``doc_id``: ``n_shingles``, and as ``component_id`` the smallest id that links reach.
-
-    Two documents are linked if the Jaccard similarity of their shingle sets is ``threshold`` or
-    more; a tie with the threshold links. No link is missed, but below about 0.6 the sketches rule
-    little out. Words lie between ASCII white space, with A to Z in lower case, and shingles are
-    compared by 64-bit hashes. ``block_items`` bounds the documents compared in one place.
-
-    A text shorter than a shingle is one shingle; a long one is read whole. A null or blank text has
-    none and is linked to nothing. Rows without a ``doc_id`` are left out, and rows that share one
-    count once, with their greatest text. Other columns are ignored.
-    """
+def _linked_originals(
+    docs: DataFrame, threshold: float, shingle_words: int, link: Callable[..., DataFrame]
+) -> tuple[DataFrame, ScratchTable, DataFrame]:
+    """The exact copies, a table of their originals, and what ``link`` finds among those."""
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("threshold must lie in (0, 1], and shingle_words must be positive")
     sketching = Sketching(Fraction(threshold).limit_denominator(10_000), shingle_words)
@@ -202,13 +201,30 @@ def near_duplicate_groups(
     )
     shared.drop()
 
-    nodes = screened.rows.withColumnRenamed("doc_id", "node")
-    sets = nodes.select("node", "payload").where(F.length("payload") > 0)
-    matcher = partial(_SetMatcher, sketching)
-    labels = linked_groups(_circles(screened.rows), sets, matcher, block_items)
+    sets = screened.rows.select(F.col("doc_id").alias("node"), "payload")
+    candidates, matcher = sets.where(F.length("payload") > 0), partial(_SetMatcher, sketching)
+    return copies, screened, link(_circles(screened.rows), candidates, matcher)
+
+
+def near_duplicate_groups(
+    docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5, block_items: int = BLOCK_ITEMS
+) -> DataFrame:
+    """Per ``doc_id``: ``n_shingles``, and as ``component_id`` the smallest id that links reach.
+
+    Two documents are linked if the Jaccard similarity of their shingle sets is ``threshold`` or
+    more; a tie with the threshold links. No link is missed, but below about 0.6 the sketches rule
+    little out. Words lie between ASCII white space, with A to Z in lower case, and shingles are
+    compared by 64-bit hashes. ``block_items`` bounds the documents compared in one place.
+
+    A text shorter than a shingle is one shingle; a long one is read whole. A null or blank text has
+    none and is linked to nothing. Rows without a ``doc_id`` are left out, and rows that share one
+    count once, with their greatest text. Other columns are ignored.
+    """
+    link = partial(linked_groups, block_items=block_items)
+    copies, screened, labels = _linked_originals(docs, threshold, shingle_words, link)
     smallest = labels.groupBy("label").agg(F.min("node").alias("smallest"))
     groups = settled(
-        nodes.select("node", "n_shingles")
+        screened.rows.select(F.col("doc_id").alias("node"), "n_shingles")
         .join(salted_join(labels, smallest, ["label"]), "node", "left")
         .withColumnRenamed("node", "original")
     )
@@ -218,3 +234,49 @@ def near_duplicate_groups(
     return salted_join(copies, groups, ["original"]).select(
         "doc_id", "n_shingles", F.nvl(linked, "doc_id").alias("component_id")
     )
+
+
+class SimilarDocuments(NamedTuple):
+    members: DataFrame
+    pairs: DataFrame
+
+
+def jaccard_join(
+    docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5, block_items: int = BLOCK_ITEMS
+) -> SimilarDocuments:
+    """Every link behind :func:`near_duplicate_groups`, to audit groups or to choose a threshold.
+
+    Documents with the same text form a class, named by its smallest id, and are never expanded.
+
+    - ``members``: per ``doc_id``, its ``class_id``, ``n_shingles`` and ``n_links``, the number of
+      other documents that it is linked to, copies included;
+    - ``pairs``: each two linked classes once, as ``class_a`` < ``class_b`` and ``similarity``.
+
+    Near copies that all differ are all linked to each other, so the work grows with the square of
+    their number, spread over tasks. To remove duplicates, the groups suffice and cost far less.
+
+    A tie with the threshold links, and a long text is read whole. A null or blank text is a class
+    of its own without links. Rows without a ``doc_id`` are left out, and rows that share one count
+    once, with their greatest text. No documents give no rows. Other columns are ignored.
+    """
+    link = partial(linked_pairs, block_items=block_items)
+    copies, screened, links = _linked_originals(docs, threshold, shingle_words, link)
+    sizes = copies.groupBy("original").agg(F.count("*").alias("copies"))
+    ends = links.select("low", "high").union(links.select("high", "low")).toDF("doc_id", "original")
+    partners = salted_join(ends, sizes, ["original"]).groupBy("doc_id")
+    classes = settled(
+        screened.rows.select("doc_id", "n_shingles")
+        .join(partners.agg(F.sum("copies").alias("partners")), "doc_id", "left")
+        .withColumnRenamed("doc_id", "original")
+        .join(sizes, "original")
+    )
+    screened.drop()
+
+    has_words, n_links = F.col("n_shingles") > 0, F.zeroifnull("partners") + F.col("copies") - 1
+    members = salted_join(copies, classes, ["original"]).select(
+        "doc_id",
+        F.when(has_words, F.col("original")).otherwise(F.col("doc_id")).alias("class_id"),
+        "n_shingles",
+        F.when(has_words, n_links).otherwise(0).alias("n_links"),
+    )
+    return SimilarDocuments(members, links.toDF("class_a", "class_b", "similarity"))

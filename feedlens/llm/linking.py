@@ -1,11 +1,13 @@
 """From circles of possibly similar items to exact groups, without listing a circle's pairs.
 
-Only connectivity matters, so two items that are already connected are never compared. A circle of
-near copies thus costs about one comparison per member, however large it is.
+For groups only connectivity matters, so two items that are already connected are never compared. A
+circle of near copies thus costs about one comparison per member, however large it is. Where the
+links themselves are wanted, a circle is compared in tiles of two blocks, which only links leave.
 """
 
 from collections.abc import Callable, Iterator
-from itertools import groupby
+from functools import partial
+from itertools import groupby, islice
 from operator import itemgetter
 from typing import Protocol
 
@@ -13,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedlens.llm.corpus import settled, slices
 from feedlens.operators.components import connected_components
@@ -21,6 +24,7 @@ from feedlens.operators.joins import salted_join
 
 BLOCK_ITEMS = 500
 _BLOCK_BYTES = 8 << 20
+_LINKS_PER_BATCH = 50_000
 
 
 class Matcher(Protocol):
@@ -33,10 +37,16 @@ class Matcher(Protocol):
         """The exact verdict."""
 
 
+class Scorer(Matcher, Protocol):
+    def similarity(self, item: int, other: int) -> float:
+        """How strong a link is."""
+
+
 MatcherOf = Callable[[list[bytes]], Matcher]
+ScorerOf = Callable[[list[bytes]], Scorer]
 
 
-def _spanning_links(rows: list[tuple], matcher_of: MatcherOf) -> Iterator[tuple[int, int]]:
+def _spanning_links(matcher_of: MatcherOf, rows: list[tuple]) -> Iterator[list[int]]:
     """Enough links to connect whatever is linked to a probe within one tile."""
     *_, nodes, labels, is_probe, payloads = zip(*rows)
     if len(set(labels)) < 2:
@@ -51,19 +61,34 @@ def _spanning_links(rows: list[tuple], matcher_of: MatcherOf) -> Iterator[tuple[
         for other in others[matcher.plausible(probe, others)]:
             if labels[other] != labels[probe] and matcher.linked(probe, other):
                 labels[labels == labels[other]] = labels[probe]
-                yield nodes[probe], nodes[other]
+                yield sorted((nodes[probe], nodes[other]))
+
+
+def _scored_links(scorer_of: ScorerOf, rows: list[tuple]) -> Iterator[tuple[int, int, float]]:
+    """Every link between differently labelled items of one tile."""
+    *_, nodes, labels, _, payloads = zip(*rows)
+    scorer, labels = scorer_of(payloads), np.array(labels)
+    for item in range(1, len(rows)):
+        others = np.flatnonzero(labels[:item] != labels[item])
+        for other in others[scorer.plausible(item, others)]:
+            if scorer.linked(item, other):
+                yield nodes[other], nodes[item], scorer.similarity(item, other)
 
 
-def _links(tiles: DataFrame, items: DataFrame, matcher_of: MatcherOf) -> DataFrame:
+def _links(
+    tiles: DataFrame,
+    items: DataFrame,
+    find: Callable[[list[tuple]], Iterator],
+    columns: str = "low long, high long",
+) -> DataFrame:
+    """What ``find`` yields for the rows of each tile, which it gets in the order of their nodes."""
+    schema = StructType.fromDDL(columns)
+
     def per_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in slices(batches) for row in zip(*batch.to_pydict().values()))
-        links = (
-            link
-            for _, tile in groupby(rows, itemgetter(0, 1, 2))
-            for link in _spanning_links(list(tile), matcher_of)
-        )
-        ends = np.fromiter(links, (np.int64, 2))
-        yield pa.record_batch([ends.min(axis=1), ends.max(axis=1)], ["low", "high"])
+        links = (link for _, own in groupby(rows, itemgetter(0, 1, 2)) for link in find(list(own)))
+        while some := list(islice(links, _LINKS_PER_BATCH)):
+            yield pa.record_batch([pa.array(column) for column in zip(*some)], schema.names)
 
     tile = ["circle", "block", "probe_block"]
     return settled(
@@ -71,7 +96,7 @@ def _links(tiles: DataFrame, items: DataFrame, matcher_of: MatcherOf) -> DataFra
         .select(*tile, "node", "label", "is_probe", "payload")
         .repartition(*tile)
         .sortWithinPartitions(*tile, "node", "is_probe")
-        .mapInArrow(per_tile, "low long, high long")
+        .mapInArrow(per_tile, schema)
     )
 
 
@@ -126,6 +151,28 @@ def _tiles_across_blocks(members: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+def _tiles_of_all_blocks(members: DataFrame) -> DataFrame:
+    """Each two blocks of a circle once. Items of one block are compared only in its own tile."""
+    own, other = _block_of("blocks"), F.col("other")
+    return members.withColumn("other", F.explode(_every("blocks"))).withColumns(
+        {
+            "block": F.greatest(own, other),
+            "probe_block": F.least(own, other),
+            "label": F.when(own == other, F.col("node")).otherwise(own),
+            "is_probe": F.lit(True),
+        }
+    )
+
+
+def linked_pairs(
+    circles: DataFrame, items: DataFrame, scorer_of: ScorerOf, block_items: int = BLOCK_ITEMS
+) -> DataFrame:
+    """Each link once, as ``low``, ``high`` and ``similarity``; see :func:`linked_groups`."""
+    tiles = _tiles_of_all_blocks(_members(circles, items, block_items))
+    find = partial(_scored_links, scorer_of)
+    return settled(_links(tiles, items, find, "low long, high long, similarity double").distinct())
+
+
 def linked_groups(
     circles: DataFrame, items: DataFrame, matcher_of: MatcherOf, block_items: int = BLOCK_ITEMS
 ) -> DataFrame:
@@ -135,11 +182,11 @@ def linked_groups(
     ``items`` is materialized and has each node's binary ``payload``. The groups are those that
     comparing all pairs of each circle would give, yet a task holds two blocks of items at most.
     """
-    members = _members(circles, items, block_items)
-    links = _links(_tiles_within_blocks(members), items, matcher_of)
+    members, find = _members(circles, items, block_items), partial(_spanning_links, matcher_of)
+    links = _links(_tiles_within_blocks(members), items, find)
     labels = connected_components(links)
     split = members.where(F.col("blocks") > 1)
     if split.isEmpty():
         return labels
-    further = _links(_tiles_across_blocks(split, labels), items, matcher_of)
+    further = _links(_tiles_across_blocks(split, labels), items, find)
     return labels if further.isEmpty() else connected_components(links.union(further))

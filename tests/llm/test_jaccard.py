@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -6,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from feedlens.llm.jaccard import Sketching, near_duplicate_groups, shingle_sets
+from feedlens.llm.jaccard import Sketching, jaccard_join, near_duplicate_groups, shingle_sets
 from tests.llm import brute_force
 from tests.llm.corpora import documents, edited, prose, with_odd_rows
 from tests.support import rows_of
@@ -40,6 +41,26 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, threshold, length, blo
     assert rows_of(groups) == brute_force.near_duplicate_groups(texts, threshold, length)
 
 
+def test_the_join_has_every_link_of_comparing_all_pairs(spark):
+    texts, sets, classes, firsts = corpus(), {}, {}, {}
+    for doc_id, text in sorted(texts.items()):
+        words = brute_force.words_of(brute_force.folded(text))
+        sets[doc_id] = set(brute_force.windows(words, min(5, len(words)))) if words else set()
+        classes[doc_id] = firsts.setdefault(text, doc_id) if words else doc_id
+    links = [
+        (a, b, similarity)
+        for a, b in combinations(sets, 2)
+        if (common := len(sets[a] & sets[b]))
+        and (similarity := common / (len(sets[a]) + len(sets[b]) - common)) >= 0.75
+    ]
+    degrees = Counter(end for link in links for end in link[:2])
+    members, pairs = jaccard_join(with_odd_rows(spark, texts), block_items=6)
+    assert rows_of(members) == [(n, classes[n], len(sets[n]), degrees[n]) for n in sets]
+    assert sorted(pairs.collect()) == [
+        (a, b, similarity) for a, b, similarity in links if (classes[a], classes[b]) == (a, b)
+    ]
+
+
 def test_sketches_differ_in_no_more_parts_than_sets_in_shingles():
     dice, base = random.Random(2), prose(1, 90)
     texts = [" ".join(edited(base, *dice.sample(range(90), n % 5))) for n in range(20)]
@@ -54,3 +75,7 @@ def test_sketches_differ_in_no_more_parts_than_sets_in_shingles():
 def test_an_empty_table(spark):
     groups = near_duplicate_groups(documents(spark, {}))
     assert groups.isEmpty() and groups.columns == ["doc_id", "n_shingles", "component_id"]
+
+
+def test_the_join_of_an_empty_table(spark):
+    assert all(rows.isEmpty() for rows in jaccard_join(documents(spark, {})))
