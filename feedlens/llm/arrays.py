@@ -1,5 +1,8 @@
 """NumPy helpers for ragged data: one flat array, cut into segments by ``bounds``."""
 
+from collections.abc import Callable
+from functools import wraps
+
 import numpy as np
 import pyarrow as pa
 
@@ -7,7 +10,23 @@ import pyarrow as pa
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+_CACHED_ELEMENTS = 1 << 14
+
+
+def in_chunks(compute: Callable[..., np.ndarray]) -> Callable[..., np.ndarray]:
+    """Lets an element-wise function of several steps work on as much as a core's cache holds."""
+
+    @wraps(compute)
+    def chunked(*columns: np.ndarray) -> np.ndarray:
+        if len(columns[0]) <= _CACHED_ELEMENTS:
+            return compute(*columns)
+        cuts = range(_CACHED_ELEMENTS, len(columns[0]), _CACHED_ELEMENTS)
+        return np.concatenate(list(map(compute, *(np.split(column, cuts) for column in columns))))
+
+    return chunked
+
 
+@in_chunks
 def mixed(values: np.ndarray) -> np.ndarray:
     """A one-to-one scrambling of unsigned 64-bit integers."""
     values = values ^ (values >> 30)
@@ -18,6 +37,7 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values
 
 
+@in_chunks
 def combined(hashes: np.ndarray, others: np.ndarray) -> np.ndarray:
     """A hash of each ordered pair of a hash and an integer."""
     return mixed(hashes * GOLDEN + others.astype(np.uint64, copy=False))

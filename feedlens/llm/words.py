@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from feedlens.llm.arrays import GOLDEN, as_binaries, bounds_of, combined, mixed, ranges
+from feedlens.llm.arrays import GOLDEN, as_binaries, bounds_of, combined, in_chunks, mixed, ranges
 
 _SPACE = ord(" ")
 _WHITE_SPACE = b" \t\n\v\f\r"
@@ -59,17 +59,22 @@ class Words:
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word, read eight bytes at a time."""
         loads = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
-        lengths = self.ends - self.starts
-        unused_bits = (64 - 8 * np.minimum(lengths, 8)).astype(np.uint64)
-        hashes = combined(mixed(loads[self.starts] << unused_bits), lengths)
-
-        long = np.flatnonzero(lengths > 8)
-        further = (lengths[long] - 1) // 8
-        word, step = np.repeat(long, further), ranges(1, further)
-        pieces = loads[np.minimum(self.starts[word] + 8 * step, self.ends[word] - 8)]
-        tails = np.add.reduceat(combined(mixed(pieces), step), bounds_of(further)[:-1])
-        hashes[long] = combined(hashes[long], tails)
-        return hashes
+
+        @in_chunks
+        def hashed(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+            lengths = ends - starts
+            unused_bits = (64 - 8 * np.minimum(lengths, 8)).astype(np.uint64)
+            hashes = combined(mixed(loads[starts] << unused_bits), lengths)
+
+            long = np.flatnonzero(lengths > 8)
+            further = (lengths[long] - 1) // 8
+            word, step = np.repeat(long, further), ranges(1, further)
+            pieces = loads[np.minimum(starts[word] + 8 * step, ends[word] - 8)]
+            tails = np.add.reduceat(combined(mixed(pieces), step), bounds_of(further)[:-1])
+            hashes[long] = combined(hashes[long], tails)
+            return hashes
+
+        return hashed(self.starts, self.ends)
 
     def joined(self, keep: np.ndarray | None = None) -> pa.BinaryArray:
         """Per text, its words (or those under the mask ``keep``) with one space between."""
@@ -91,9 +96,14 @@ class Words:
 
 def window_hashes(hashes: np.ndarray, first: np.ndarray, length: int) -> np.ndarray:
     """A hash of the ``length`` words from each of the words ``first`` on."""
-    windows = hashes[first]
-    for step in range(1, length):
-        windows ^= windows >> 29
-        windows *= GOLDEN
-        windows += hashes[step:][first]
-    return mixed(windows)
+
+    @in_chunks
+    def hashed(starts: np.ndarray) -> np.ndarray:
+        windows = hashes[starts]
+        for step in range(1, length):
+            windows ^= windows >> 29
+            windows *= GOLDEN
+            windows += hashes[step:][starts]
+        return mixed(windows)
+
+    return hashed(first)

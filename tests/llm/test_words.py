@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 
 from feedlens.llm.arrays import merged_intervals
 from feedlens.llm.corpus import slices
-from feedlens.llm.words import ALPHANUMERIC, AS_WRITTEN, Words
+from feedlens.llm.words import ALPHANUMERIC, AS_WRITTEN, Words, window_hashes
 from tests.llm import brute_force
 
 _TEXTS = st.lists(st.none() | st.text("aaaB1 \t\n\x00,é\xa0中\U0001f30d", max_size=40), max_size=6)
@@ -45,3 +45,11 @@ def test_slices_keep_all_rows_whole():
     texts = ["x" * 30] * 10 + [None, "y" * 1000, ""]
     cut = [batch["text"].to_pylist() for batch in slices([pa.record_batch([texts], ["text"])], 100)]
     assert sum(cut, []) == texts and max(map(len, cut)) <= 3
+
+
+def test_hashes_are_the_same_wherever_a_long_text_is_cut_into_chunks():
+    phrase = "one extraordinarily long-winded phrase, said once more "
+    few, many = (Words.of(pa.array([phrase * n]), AS_WRITTEN).hashes() for n in (2, 10_000))
+    assert (many.reshape(-1, 7) == few[:7]).all()
+    windows = window_hashes(many, np.arange(len(many) - 7), 5)
+    assert (windows.reshape(-1, 7) == window_hashes(few, np.arange(7), 5)).all()
