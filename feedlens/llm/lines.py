@@ -8,6 +8,7 @@ lines are joined on blocks and then verified by edit distance.
 from collections.abc import Sequence
 from fractions import Fraction
 from functools import partial
+from math import inf
 from os.path import commonprefix
 
 import numpy as np
@@ -51,6 +52,7 @@ _LETTER_COUNTS = np.array(
 _FEW_VOTERS = 4
 _LEAST_VARIETY, _CONTEXT_WORDS = 0.4, 4
 _LOOKAHEAD = 32
+_COLUMNS_PER_CHECK = 8
 _HAS_WORD = r"[0-9A-Za-z]|[^\x00-\x7F]"
 
 
@@ -145,8 +147,13 @@ def simhashes(words: Words, hashes: np.ndarray, blocks: int) -> np.ndarray:
     return fingerprints
 
 
-def edit_distance(one: str, other: str) -> int:
-    """The Levenshtein distance, with a column of the table held in two integers (Myers, 1999)."""
+def edit_distance(one: str, other: str, limit: float = inf) -> int:
+    """The Levenshtein distance, with a column of the table held in two integers (Myers, 1999).
+
+    The diagonal that ends in the distance never falls, so its first value seen to exceed ``limit``
+    is returned in place of a distance that must exceed it too.
+    """
+    other, one = sorted((one, other), key=len)
     for _ in range(2):
         same = len(commonprefix([one, other]))
         one, other = one[same:][::-1], other[same:][::-1]
@@ -155,7 +162,12 @@ def edit_distance(one: str, other: str) -> int:
         where[char] |= 1 << position
     rows = (1 << len(one)) - 1
     rises, falls = rows, 0
-    for char in other:
+    for column, char in enumerate(other):
+        if column % _COLUMNS_PER_CHECK == 0:
+            above = rows >> len(other) - column
+            diagonal = column + (rises & above).bit_count() - (falls & above).bit_count()
+            if diagonal > limit:
+                return diagonal
         matches = where[char]
         level = (((matches & rises) + rises) ^ rises) | matches | falls
         grows = (falls | ~(level | rises)) << 1 | 1
@@ -176,8 +188,8 @@ class _LineMatcher:
 
     def linked(self, item: int, other: int) -> bool:
         one, two = self._lines[item], self._lines[other]
-        allowed = max(self._allowed[item], self._allowed[other])
-        return retyping_cost(one, two) <= allowed or edit_distance(one, two) <= allowed
+        allowed = int(max(self._allowed[item], self._allowed[other]))
+        return retyping_cost(one, two) <= allowed or edit_distance(one, two, allowed) <= allowed
 
 
 def retyping_cost(one: str, other: str) -> int:

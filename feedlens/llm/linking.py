@@ -75,6 +75,10 @@ def _scored_links(scorer_of: ScorerOf, rows: list[tuple]) -> Iterator[tuple[int,
                 yield nodes[other], nodes[item], scorer.similarity(item, other)
 
 
+def _rows_of(batch: pa.RecordBatch) -> Iterator[tuple]:
+    return zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns))
+
+
 def _links(
     tiles: DataFrame,
     items: DataFrame,
@@ -85,7 +89,7 @@ def _links(
     schema = StructType.fromDDL(columns)
 
     def per_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in slices(batches) for row in zip(*batch.to_pydict().values()))
+        rows = (row for batch in slices(batches) for row in _rows_of(batch))
         links = (link for _, own in groupby(rows, itemgetter(0, 1, 2)) for link in find(list(own)))
         while some := list(islice(links, _LINKS_PER_BATCH)):
             yield pa.record_batch([pa.array(column) for column in zip(*some)], schema.names)

@@ -56,6 +56,14 @@ def test_edit_distance(one, other):
     assert edit_distance(one, other) <= retyping_cost(one, other)
 
 
+@settings(max_examples=300, deadline=None, derandomize=True, database=None)
+@given(st.text("ab é", max_size=80), st.text("ab é", min_size=9, max_size=80))
+def test_a_limited_edit_distance_is_exact_up_to_its_limit(one, other):
+    exact = brute_force.edit_distance(one, other)
+    assert edit_distance(one, other, exact) == exact
+    assert all(limit < edit_distance(one, other, limit) <= exact for limit in range(exact))
+
+
 def test_blocks_are_the_majorities_of_their_votes():
     voters = np.array([1, 2, 3, 254, 255, 256, 1000, 4])
     votes = np.random.default_rng(1).integers(2**32, size=voters.sum(), dtype=np.uint32) | 1
