@@ -2,7 +2,8 @@
 
 A normalised line has a SimHash (Charikar, 2002) of several 32-bit blocks. By the pigeonhole
 principle, fingerprints that differ in fewer bits than there are blocks agree on a whole block, so
-lines are joined on blocks and then verified by edit distance.
+lines are joined on blocks and then verified by edit distance. Words vote in the blocks of every
+line. Short and unspaced lines have too few, and get further blocks from their character n-grams.
 """
 
 from collections.abc import Sequence
@@ -51,6 +52,13 @@ _LETTER_COUNTS = np.array(
 )
 _FEW_VOTERS = 4
 _LEAST_VARIETY, _CONTEXT_WORDS = 0.4, 4
+# Below so many letters, the words that an edit leaves alone often miss the last quorum.
+_ENOUGH_LETTERS = 3 * _QUORUMS[4]
+_GRAM_BLOCKS_PER_BLOCK = 4
+_FEWEST_SEATS, _MOST_SEATS = 2, 5
+_FIRST_IDEOGRAPH = 0x2E80
+# Longer lines seldom meet by chance, so screening them before the edit distance saves nothing.
+_LONGEST_SCREENED = 120
 _LOOKAHEAD = 32
 _COLUMNS_PER_CHECK = 8
 _HAS_WORD = r"[0-9A-Za-z]|[^\x00-\x7F]"
@@ -147,6 +155,49 @@ def simhashes(words: Words, hashes: np.ndarray, blocks: int) -> np.ndarray:
     return fingerprints
 
 
+def has_few_words(words: Words) -> np.ndarray:
+    """Which lines are short, or stand mostly in stretches too long to be words."""
+    lengths = words.ends - words.starts
+    letters, size = (
+        np.diff(bounds_of(counted)[words.bounds])
+        for counted in (np.minimum(lengths, _MOST_LETTERS_PER_WORD), lengths)
+    )
+    return (letters < _ENOUGH_LETTERS) | (2 * letters < size)
+
+
+def _grams(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and bounds of the padded lines' trigrams. Of ideographs, two say enough."""
+    padded = [f"  {line.decode(errors='replace')}  " for line in lines.to_pylist()]
+    codes = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4").astype(np.uint64)
+    sizes = np.fromiter(map(len, padded), np.int64)
+    at = ranges(bounds_of(sizes)[:-1], sizes - 2)
+    third = codes[at + 2] * (codes[at + 1] < _FIRST_IDEOGRAPH)
+    hashes = mixed(codes[at] << 42 | codes[at + 1] << 21 | third)
+    return hashes.astype(np.uint32), bounds_of(sizes - 2)
+
+
+def gram_simhashes(lines: pa.Array, blocks: int) -> np.ndarray:
+    """A row of 32-bit blocks for each normalised line, from its character n-grams.
+
+    A block has a few seats, and on each votes the n-gram that draws the lowest lot, so an edit
+    changes only the blocks in which it wins or loses a seat. Shorter lines have fewer seats, since
+    an edit takes more of their n-grams. Each block gains its seats at other lengths, so lines of
+    like length have equally many in most blocks.
+    """
+    fingerprints = np.empty((len(lines), blocks), np.uint32)
+    if not len(lines):
+        return fingerprints
+    grams, bounds = _grams(lines)
+    draws = mixed(np.arange(1, blocks * _MOST_SEATS + 1, dtype=np.uint64)).astype(np.uint32) | 1
+    due, places = np.log2(np.diff(bounds)) - 1, np.arange(_MOST_SEATS)
+    for block, multipliers in enumerate(draws.reshape(blocks, -1)):
+        seats = np.clip(due + block / blocks, _FEWEST_SEATS, _MOST_SEATS).astype(np.int64)
+        lots = np.column_stack([np.minimum.reduceat(grams * m, bounds[:-1]) for m in multipliers])
+        votes = mixed(lots[places < seats[:, None]].astype(np.uint64)).astype(np.uint32)
+        fingerprints[:, block] = _block(votes, seats)
+    return fingerprints
+
+
 def edit_distance(one: str, other: str, limit: float = inf) -> int:
     """The Levenshtein distance, with a column of the table held in two integers (Myers, 1999).
 
@@ -181,6 +232,12 @@ class _LineMatcher:
         self._lengths = np.array([len(line) for line in self._lines])
         above, below = similarity.as_integer_ratio()
         self._allowed = self._lengths * (below - above) // below
+        self._trigrams = {}
+
+    def _trigrams_of(self, line: str) -> set[tuple]:
+        if line not in self._trigrams:
+            self._trigrams[line] = set(zip(line, line[1:], line[2:]))
+        return self._trigrams[line]
 
     def plausible(self, item: int, others: np.ndarray) -> np.ndarray:
         allowed = np.maximum(self._allowed[others], self._allowed[item])
@@ -189,6 +246,11 @@ class _LineMatcher:
     def linked(self, item: int, other: int) -> bool:
         one, two = self._lines[item], self._lines[other]
         allowed = int(max(self._allowed[item], self._allowed[other]))
+        if len(one) <= _LONGEST_SCREENED:
+            # An edit takes three trigrams from a line at most.
+            ours, theirs = self._trigrams_of(one), self._trigrams_of(two)
+            if max(len(ours), len(theirs)) - len(ours & theirs) > 3 * allowed:
+                return False
         return retyping_cost(one, two) <= allowed or edit_distance(one, two, allowed) <= allowed
 
 
@@ -215,17 +277,25 @@ def _fingerprinted(blocks: int, batch: pa.RecordBatch) -> list:
     hashes, bounds = words.hashes(), bounds_of(words.counts[worded])
     nodes = np.add.reduceat(combined(hashes, ranges(0, words.counts)), bounds[:-1])
     docs = owners_of(doc_bounds)[worded]
+    is_spelled, gram_blocks = has_few_words(words)[worded], _GRAM_BLOCKS_PER_BLOCK * blocks
+    spelled = np.flatnonzero(is_spelled)
+    fingerprints = np.insert(
+        simhashes(words, hashes, blocks).ravel(),
+        np.repeat(blocks * (spelled + 1), gram_blocks),
+        gram_simhashes(normalised(lines.take(worded[spelled])).joined(), gram_blocks).ravel(),
+    )
     return [
         nodes.astype(np.int64),
         batch["doc_id"].take(docs),
         worded - doc_bounds[docs],
-        as_binaries(simhashes(words, hashes, blocks).ravel(), blocks * np.arange(len(bounds))),
+        as_binaries(fingerprints, bounds_of(blocks + gram_blocks * is_spelled)),
     ]
 
 
 def _block_keys(batch: pa.RecordBatch) -> Occurrences:
     values = np.frombuffer(b"".join(batch["simhash"].to_pylist()), np.uint32)
-    lines, blocks = np.divmod(np.arange(len(values)), len(values) // len(batch))
+    sizes = pc.binary_length(batch["simhash"]).to_numpy() // values.itemsize
+    lines, blocks = owners_of(bounds_of(sizes)), ranges(0, sizes)
     return mixed((blocks << 32 | values).astype(np.uint64)), lines, blocks
 
 
@@ -255,11 +325,12 @@ def _rewritten(texts: pa.Array, first_lines: pa.ListArray) -> list:
 
 
 def _similar_lines(
-    corpus: Corpus, distinct: DataFrame, similarity: Fraction, blocks: int, block_items: int
+    corpus: Corpus, distinct: DataFrame, similarity: Fraction, block_items: int
 ) -> DataFrame:
     """The ``label`` of each distinct line that is linked to another."""
     fingerprints = distinct.select("node", "simhash")
-    shared = ScratchTable(shared_keys(fingerprints, "node", _block_keys, blocks * distinct.count()))
+    all_blocks = (distinct.agg(F.sum(F.bit_length("simhash"))).first()[0] or 0) // 32
+    shared = ScratchTable(shared_keys(fingerprints, "node", _block_keys, all_blocks))
     buckets = settled(map_slices(shared.rows, _buckets, "node long, key long"))
     shared.drop()
     first_holders = buckets.groupBy("key").agg(F.min("node").alias("circle"))
@@ -289,7 +360,8 @@ def remove_repeated_lines(
     linked if their fingerprints agree on one of ``blocks`` blocks and one minus their edit distance
     over the greater length is ``similarity`` or more. A group is what links connect. Its first line
     is that with the smallest ``doc_id`` and, in a tie, the smallest line number. More blocks find
-    more of the heavily edited lines.
+    more of the heavily edited lines. Short and unspaced lines have four more for each of
+    ``blocks``, from their character n-grams.
 
     Per document, the result has the remaining ``text``, ``n_lines`` (those with words) and
     ``n_removed``. Lines without words always stay, so null and empty texts are unchanged. Long
@@ -306,7 +378,7 @@ def remove_repeated_lines(
         .agg(F.min(F.struct("doc_id", "line")).alias("first"), F.first("simhash").alias("simhash"))
     )
     least = Fraction(similarity).limit_denominator(10_000)
-    labels = _similar_lines(corpus, distinct.rows, least, blocks, block_items)
+    labels = _similar_lines(corpus, distinct.rows, least, block_items)
     first_lines = settled(
         distinct.rows.join(labels, "node", "left")
         .groupBy(F.nvl("label", "node"))

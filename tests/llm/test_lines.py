@@ -9,6 +9,8 @@ from hypothesis import strategies as st
 
 from feedlens.llm.lines import (
     edit_distance,
+    gram_simhashes,
+    has_few_words,
     majorities,
     normalised,
     remove_repeated_lines,
@@ -25,18 +27,25 @@ def fingerprints(lines: list[str]) -> np.ndarray:
     return simhashes(words, words.hashes(), 12)
 
 
-def by_comparing_all_lines(texts: dict[int, str | None]) -> list[tuple]:
+def blocks_of(lines: list[str]) -> list[set]:
+    words = normalised(pa.array(lines))
+    rows = np.hstack([fingerprints(lines), gram_simhashes(words.joined(), 48)])
+    sizes = np.where(has_few_words(words), 60, 12)
+    return [set(enumerate(row[:size])) for row, size in zip(rows, sizes)]
+
+
+def by_comparing_all_lines(texts: dict[int, str | None], any_pair: bool = False) -> list[tuple]:
     lines = {
         (doc_id, number): " ".join(brute_force.alphanumeric_words(line.lower()))
         for doc_id, text in texts.items()
         for number, line in enumerate((text or "").split("\n"))
     }
     distinct = sorted(set(lines.values()) - {""})
-    blocks = dict(zip(distinct, fingerprints(distinct)))
+    blocks = dict(zip(distinct, blocks_of(distinct)))
     links = [
         (a, b)
         for a, b in combinations(distinct, 2)
-        if (blocks[a] == blocks[b]).any()
+        if (any_pair or blocks[a] & blocks[b])
         and 5 * brute_force.edit_distance(a, b) <= max(len(a), len(b))
     ]
     groups, first = brute_force.smallest_reachable(distinct, links), {}
@@ -124,6 +133,30 @@ def test_what_counts_as_the_same_line(spark):
     ]
 
 
+def test_short_and_unspaced_lines_are_matched_by_their_characters(spark):
+    # The notices and the deliberately corrupted lines are made up for the test.
+    ideographs = "".join(map(chr, random.Random(1).choices(range(0x4E00, 0x5600), k=600)))
+    pairs = [
+        ("Copyright 2023 Acme", "Copyright 2024 Acme"),
+        ("Login", "Logon"),
+        ("Sign up today", "Signup today"),
+        ("Page 3 of 12 in the mill archive", "Page 7 of 15 in the mill archive"),
+        ("本页面最后修改于星期一上午", "本页面最后修改于星期五上午"),
+        ("このページは月曜日に更新されました", "このページは金曜日に更新されました。"),
+        (ideographs, "某".join(ideographs[at : at + 9] for at in range(0, 600, 10))),
+    ]
+    originals, copies = ("\n".join(lines) for lines in zip(*pairs))
+    unlike = "Copyright 1987 Velmora\nLogout\n本页面还没有任何内容"
+    texts = {1: originals, 2: copies, 3: unlike}
+    for doc_id in range(4, 64):
+        line = " ".join(prose(doc_id, 1 + doc_id % 7))
+        at = doc_id % len(line)
+        texts[doc_id] = f"{line}\n{line[:at]}{'z' * (len(line) // 5)}{line[at + 1 :]}"
+    cut = rows_of(remove_repeated_lines(documents(spark, texts)), "doc_id", "text")
+    assert cut[:3] == [(1, originals), (2, ""), (3, unlike)]
+    assert cut == by_comparing_all_lines(texts, any_pair=True)
+
+
 @pytest.mark.parametrize("texts", [{}, {1: None, 2: "..."}])
 def test_a_table_without_words(spark, texts):
     cut = remove_repeated_lines(documents(spark, texts))
