@@ -9,10 +9,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.llm.arrays import combined, found_in, merged_intervals, owners_of, ranges
+from feedlens.llm.arrays import bounds_of, combined, found_in, merged_intervals, owners_of, ranges
 from feedlens.llm.corpus import annotate, map_slices, settled
 from feedlens.llm.license_templates import TEMPLATES, Template
 from feedlens.llm.words import ALPHANUMERIC, Words
@@ -21,7 +21,7 @@ from feedlens.operators.joins import salted_join
 UNRECOGNISED = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)^((un)?licen[sc]e|copying)(-[\w.-]+|\.(txt|md|rst|lesser))?$"
-# So many words that no template has, such as a holder's name, may interrupt a passage.
+# So many words that no template has, such as a holder's name, may interrupt a run.
 _LONGEST_GAP = 3
 # Fewer words can only mention a licence's name.
 _FEWEST_WORDS = 3
@@ -34,7 +34,7 @@ class _Terms:
         self.templates = templates
         words = Words.of(pa.array([template.text for template in templates]), ALPHANUMERIC)
         self._hashes = np.setdiff1d(self._hashed(words), np.uint64(0))
-        self.size = len(self._hashes)
+        self.size, self.longest = len(self._hashes), words.counts.max()
         self.terms, self.holders, self.counts = self.postings(self.find(words), words.bounds)
         keywords = Words.of(pa.array([template.keywords for template in templates]), ALPHANUMERIC)
         numbers = np.split(self.find(keywords)[0], keywords.bounds[1:-1])
@@ -78,6 +78,7 @@ class _Scorer:
         self._bounds = np.searchsorted(terms.terms, np.arange(terms.size + 1))
         self._is_cue = np.zeros(terms.size + 1, bool)
         self._is_cue[[max(own, key=self._idf.__getitem__) for own in terms.keywords]] = True
+        self._keywords = list(frozenset().union(*terms.keywords))
 
     def _cosines(self, passage: np.ndarray) -> np.ndarray:
         """Terms that no template has count with the mean weight, against every template."""
@@ -89,29 +90,59 @@ class _Scorer:
         products = self._weights[postings] * np.repeat(weights / norm, sizes)
         return np.bincount(self._terms.holders[postings], products)
 
-    def _passages(self, words: Words, terms: np.ndarray) -> set[tuple[int, int]]:
-        """Runs of the templates' word pairs, unbroken or with gaps, that hold a telling word."""
+    @staticmethod
+    def _joined(words: Words, first: np.ndarray, end: np.ndarray, reach: int) -> np.ndarray:
+        """Rows of first and end words, of spans joined where a text has them within ``reach``."""
+        texts = words.texts_of(first) << 32
+        first, end = merged_intervals(texts | first, texts | end + reach)
+        return np.stack([first, end - reach]) & 0xFFFFFFFF
+
+    def _bridges(self, words: Words, terms: np.ndarray, runs: np.ndarray) -> np.ndarray:
+        """The shortest spans of runs that hold all of a template's keywords, however far apart."""
+        at = ranges(runs[0], runs[1] - runs[0])
+        at, bridges = at[np.isin(terms[0, at], self._keywords)], []
+        for keywords in set(self._terms.keywords):
+            last = at[np.isin(terms[0, at], list(keywords))]
+            seen = [np.where(terms[0, last] == keyword, last, -1) for keyword in keywords]
+            first = np.maximum.accumulate(seen, axis=1).min(axis=0)
+            places = np.stack([first, last])[:, words.texts_of(first) == words.texts_of(last)]
+            opening, closing = np.searchsorted(runs[0], places, "right") - 1
+            bridges.append([runs[0, opening], runs[1, closing]])
+        return np.hstack(bridges)
+
+    def _passages(self, words: Words, terms: np.ndarray, whole: np.ndarray) -> set[tuple]:
+        """The first word, end and length of each span that holds a telling word.
+
+        Spans are runs of the templates' word pairs, unbroken or with gaps, headers from their first
+        run to their last, bridges between keywords, and the ``whole`` texts. Only the words in runs
+        add to a length, so a span gains nothing from other text.
+        """
         pairs, cues = np.flatnonzero(terms[1] >= 0), np.flatnonzero(self._is_cue[terms[0]])
-        addresses, passages = words.texts_of(pairs) << 32 | pairs, set()
-        for reach in (0, _LONGEST_GAP + 1):
-            first, end = merged_intervals(addresses, addresses + 2 + reach)
-            first, end = first & 0xFFFFFFFF, (end & 0xFFFFFFFF) - reach
-            has_cue = np.searchsorted(cues, end) > np.searchsorted(cues, first)
-            chosen = has_cue & (end - first >= _FEWEST_WORDS)
-            passages.update(zip(first[chosen].tolist(), end[chosen].tolist()))
-        return passages
-
-    def best_matches(self, threshold: float, texts: pa.Array) -> list[pa.Array]:
+        unbroken = self._joined(words, pairs, pairs + 2, 0)
+        runs = self._joined(words, *unbroken, _LONGEST_GAP + 1)
+        phrases = runs[:, runs[1] - runs[0] >= _FEWEST_WORDS]
+        headers = self._joined(words, *phrases, self._terms.longest)
+        files = [words.bounds[whole], words.bounds[whole + 1]]
+        first, end = np.hstack([unbroken, runs, headers, self._bridges(words, terms, runs), files])
+        in_run = np.zeros(terms.shape[1], bool)
+        in_run[ranges(runs[0], runs[1] - runs[0])] = True
+        passed = bounds_of(in_run)
+        has_cue = np.searchsorted(cues, end) > np.searchsorted(cues, first)
+        chosen = has_cue & (end - first >= _FEWEST_WORDS)
+        return set(zip(*np.stack([first, end, passed[end] - passed[first]])[:, chosen].tolist()))
+
+    def best_matches(self, threshold: float, texts: pa.Array, whole: pa.Array) -> list[pa.Array]:
         words = Words.of(texts, ALPHANUMERIC)
         terms = self._terms.find(words)
         matches = [[] for _ in range(len(texts))]
-        for first, end in self._passages(words, terms):
+        whole = np.flatnonzero(whole.to_numpy(zero_copy_only=False))
+        for first, end, length in self._passages(words, terms, whole):
             passage = np.append(terms[0, first:end], terms[1, first : end - 1])
             cosines, present = self._cosines(passage).round(9), set(passage.tolist())
             for number in np.flatnonzero(cosines >= threshold):
                 if self._terms.keywords[number] <= present:
                     template = self._terms.templates[number]
-                    evidence = cosines[number] * (end - first)
+                    evidence = cosines[number] * length
                     match = template.fallback, -evidence, template.license, cosines[number]
                     matches[words.texts_of(first)].append(match)
         licenses, scores = zip(*(min(own)[2:] if own else (None, None) for own in matches))
@@ -123,11 +154,13 @@ def detect_licenses(
     keep: Sequence[str],
     templates: Sequence[Template] = TEMPLATES,
     threshold: float = 0.6,
+    is_license_file: Column | bool = False,
 ) -> DataFrame:
     """Per row, the ``license`` stated anywhere in its ``text``, with the cosine as ``score``.
 
     Document frequencies are counted over all files and templates. Of the matches that reach the
     ``threshold``, that with the greatest cosine times length wins, and in a tie the first by name.
+    Where ``is_license_file`` holds, the whole text is scored too.
     """
     terms = _Terms(templates)
     counted = map_slices(files.select("text"), terms.document_frequencies, "term long, n long")
@@ -135,7 +168,8 @@ def detect_licenses(
     for term, count in counted.groupBy("term").sum("n").collect():
         file_counts[term] = count
     matches = partial(_Scorer(terms, file_counts).best_matches, threshold)
-    return annotate(files, ["text"], matches, "license string, score double", keep)
+    marked = files.withColumn("_whole", F.lit(is_license_file))
+    return annotate(marked, ["text", "_whole"], matches, "license string, score double", keep)
 
 
 def _governing_files(files: DataFrame) -> DataFrame:
@@ -175,8 +209,9 @@ def scan_licenses(
     folder = F.concat(F.array("repo"), F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0))))
     is_license_file = F.nvl(F.try_element_at(steps, F.lit(-1)).rlike(_LICENSE_FILE), F.lit(False))
     named = files.withColumn("repo", F.col("repo").cast("string"))
+    keep = ["doc_id", "repo", "path"]
     scanned = settled(
-        detect_licenses(named, ["doc_id", "repo", "path"], templates, threshold).withColumns(
+        detect_licenses(named, keep, templates, threshold, is_license_file).withColumns(
             {
                 "folder": F.when(F.col("repo").isNotNull(), folder),
                 "is_license_file": is_license_file,

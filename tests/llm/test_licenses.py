@@ -93,5 +93,24 @@ def test_a_file_inherits_from_the_nearest_folder_with_a_license_file(spark):
     assert rows_of(found, "doc_id", "license", "basis", "license_path") == expected
 
 
+def test_a_long_holder_name_does_not_split_a_license(spark):
+    holder = "the Velmora Mills Institute for Grain Studies, Upper Tarnwick Valley Campus"
+    text = next(template.text for template in TEMPLATES if "endorse" in template.keywords)
+    text = text.replace("the copyright holder", holder)
+    code = " ".join(f"{word} {' '.join(prose(2, 20))} this list of" for word in prose(1, 50))
+    files = [(1, "a", "LICENSE", text), (2, "a", "x.c", ""), (3, "b", "y.c", f"{text}\n{code}")]
+    assert rows_of(scan_licenses(literal_rows(spark, files, FILES)), "doc_id", "license") == [
+        (doc_id, "BSD-3-Clause") for doc_id in (1, 2, 3)
+    ]
+
+
+def test_a_license_file_is_scored_as_a_whole(spark):
+    templates = [Template("A", "use it and copy it as you like but share", "share")]
+    files = [(1, "a", "LICENSE", "Use it and copy it as you like, Tarnwick: share.")]
+    assert rows_of(scan_licenses(literal_rows(spark, files, FILES), templates), "license") == [
+        ("A",)
+    ]
+
+
 def test_an_empty_table(spark):
     assert scan_licenses(literal_rows(spark, [], FILES)).isEmpty()
