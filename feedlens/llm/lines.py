@@ -4,12 +4,14 @@ A normalised line has a SimHash (Charikar, 2002) of several 32-bit blocks. By th
 principle, fingerprints that differ in fewer bits than there are blocks agree on a whole block, so
 lines are joined on blocks and then verified by edit distance. Words vote in the blocks of every
 line. Short and unspaced lines have too few, and get further blocks from their character n-grams.
+Short lines often share those by chance, so they take their text along to each block's bucket, where
+whole arrays of pairs are ruled out at once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
-from functools import partial
-from math import inf
+from functools import cached_property, partial
+from math import ceil, inf
 from os.path import commonprefix
 
 import numpy as np
@@ -29,11 +31,13 @@ from feedlens.llm.arrays import (
     ranges,
     run_bounds,
 )
-from feedlens.llm.corpus import Corpus, ScratchTable, annotate, map_slices, settled
+from feedlens.llm.corpus import Corpus, ScratchTable, annotate, map_slices, settled, slices
 from feedlens.llm.linking import BLOCK_ITEMS, linked_groups
 from feedlens.llm.sharing import Occurrences, Shared, shared_keys
+from feedlens.llm.short_lines import NEIGHBOURS, BigramSketches, allowed_edits, likely_pairs
 from feedlens.llm.words import ALPHANUMERIC, Words, window_hashes
-from feedlens.operators.joins import salted_join, screened
+from feedlens.operators.frames import stacked
+from feedlens.operators.joins import lookup, salted_join, screened
 
 # For each block a word draws a lot from 0 to 7. The words with a lot under 1 vote, or else under 2,
 # 4 or 8, whichever first gives so many letters. With fewer, lines would agree on function words or
@@ -59,6 +63,11 @@ _FEWEST_SEATS, _MOST_SEATS = 2, 5
 _FIRST_IDEOGRAPH = 0x2E80
 # Longer lines seldom meet by chance, so screening them before the edit distance saves nothing.
 _LONGEST_SCREENED = 120
+_LONGEST_SHORT = 128
+# One short line in so many is counted, to find the buckets that are too crowded for one task.
+_CENSUS_STEP = 64
+_KEYED_BYTES, _BUCKET_BYTES = 256 << 10, 4 << 20
+_BYTES_PER_ROW, _LEAST_PASS_BYTES = 32, 256 << 20
 _LOOKAHEAD = 32
 _COLUMNS_PER_CHECK = 8
 _HAS_WORD = r"[0-9A-Za-z]|[^\x00-\x7F]"
@@ -176,25 +185,27 @@ def _grams(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes.astype(np.uint32), bounds_of(sizes - 2)
 
 
-def gram_simhashes(lines: pa.Array, blocks: int) -> np.ndarray:
-    """A row of 32-bit blocks for each normalised line, from its character n-grams.
+def gram_simhashes(lines: pa.Array, blocks: int, chosen: range | None = None) -> np.ndarray:
+    """A row of 32-bit blocks, or the ``chosen`` ones, from each normalised line's n-grams.
 
     A block has a few seats, and on each votes the n-gram that draws the lowest lot, so an edit
     changes only the blocks in which it wins or loses a seat. Shorter lines have fewer seats, since
     an edit takes more of their n-grams. Each block gains its seats at other lengths, so lines of
     like length have equally many in most blocks.
     """
-    fingerprints = np.empty((len(lines), blocks), np.uint32)
+    chosen = chosen or range(blocks)
+    fingerprints = np.empty((len(lines), len(chosen)), np.uint32)
     if not len(lines):
         return fingerprints
     grams, bounds = _grams(lines)
     draws = mixed(np.arange(1, blocks * _MOST_SEATS + 1, dtype=np.uint64)).astype(np.uint32) | 1
     due, places = np.log2(np.diff(bounds)) - 1, np.arange(_MOST_SEATS)
-    for block, multipliers in enumerate(draws.reshape(blocks, -1)):
+    for column, block in enumerate(chosen):
+        multipliers = draws.reshape(blocks, -1)[block]
         seats = np.clip(due + block / blocks, _FEWEST_SEATS, _MOST_SEATS).astype(np.int64)
         lots = np.column_stack([np.minimum.reduceat(grams * m, bounds[:-1]) for m in multipliers])
         votes = mixed(lots[places < seats[:, None]].astype(np.uint64)).astype(np.uint32)
-        fingerprints[:, block] = _block(votes, seats)
+        fingerprints[:, column] = _block(votes, seats)
     return fingerprints
 
 
@@ -230,10 +241,13 @@ class _LineMatcher:
     def __init__(self, similarity: Fraction, payloads: list[bytes]):
         self._lines = [payload.decode(errors="replace") for payload in payloads]
         self._lengths = np.array([len(line) for line in self._lines])
-        above, below = similarity.as_integer_ratio()
-        self._allowed = self._lengths * (below - above) // below
+        self._allowed = allowed_edits(self._lengths, similarity)
         self._trigrams = {}
 
+    @cached_property
+    def _sketches(self) -> BigramSketches:
+        return BigramSketches([line if len(line) <= _LONGEST_SHORT else "" for line in self._lines])
+
     def _trigrams_of(self, line: str) -> set[tuple]:
         if line not in self._trigrams:
             self._trigrams[line] = set(zip(line, line[1:], line[2:]))
@@ -241,7 +255,11 @@ class _LineMatcher:
 
     def plausible(self, item: int, others: np.ndarray) -> np.ndarray:
         allowed = np.maximum(self._allowed[others], self._allowed[item])
-        return np.abs(self._lengths[others] - self._lengths[item]) <= allowed
+        edits = np.abs(self._lengths[others] - self._lengths[item])
+        if len(others) > NEIGHBOURS and self._lengths[item] <= _LONGEST_SHORT:
+            by_bigrams = self._sketches.least_edits(np.array([item]), others)[0]
+            edits = np.maximum(edits, by_bigrams * (self._lengths[others] <= _LONGEST_SHORT))
+        return edits <= allowed
 
     def linked(self, item: int, other: int) -> bool:
         one, two = self._lines[item], self._lines[other]
@@ -251,7 +269,11 @@ class _LineMatcher:
             ours, theirs = self._trigrams_of(one), self._trigrams_of(two)
             if max(len(ours), len(theirs)) - len(ours & theirs) > 3 * allowed:
                 return False
-        return retyping_cost(one, two) <= allowed or edit_distance(one, two, allowed) <= allowed
+        return _is_within(one, two, allowed)
+
+
+def _is_within(one: str, other: str, edits: int) -> bool:
+    return retyping_cost(one, other) <= edits or edit_distance(one, other, edits) <= edits
 
 
 def retyping_cost(one: str, other: str) -> int:
@@ -269,8 +291,12 @@ def retyping_cost(one: str, other: str) -> int:
     return cost + max(sum(map(len, gap)) + len(gap) for gap in (passed, words[at:]))
 
 
-def _fingerprinted(blocks: int, batch: pa.RecordBatch) -> list:
-    """A row per line with words; ``node`` is a hash of the whole normalised line."""
+def _fingerprinted(blocks: int, similarity: Fraction, batch: pa.RecordBatch) -> list:
+    """A row per line with words; ``node`` is a hash of the whole normalised line.
+
+    A short line has its text, from which its n-gram blocks are drawn later. Its ``simhash`` holds
+    them only if it is long enough to resemble a line that isn't short.
+    """
     lines, doc_bounds = _split(batch["text"])
     words = normalised(lines)
     worded = np.flatnonzero(words.counts)
@@ -279,24 +305,116 @@ def _fingerprinted(blocks: int, batch: pa.RecordBatch) -> list:
     docs = owners_of(doc_bounds)[worded]
     is_spelled, gram_blocks = has_few_words(words)[worded], _GRAM_BLOCKS_PER_BLOCK * blocks
     spelled = np.flatnonzero(is_spelled)
+    texts = normalised(lines.take(worded[spelled])).joined()
+    lengths = np.zeros(len(worded), np.int32)
+    lengths[spelled] = [len(text) for text in _decoded(texts)]
+    is_short = is_spelled & (lengths <= _LONGEST_SHORT)
+    is_long = is_spelled & (lengths >= ceil(similarity * (_LONGEST_SHORT + 1)))
     fingerprints = np.insert(
         simhashes(words, hashes, blocks).ravel(),
-        np.repeat(blocks * (spelled + 1), gram_blocks),
-        gram_simhashes(normalised(lines.take(worded[spelled])).joined(), gram_blocks).ravel(),
+        np.repeat(blocks * (np.flatnonzero(is_long) + 1), gram_blocks),
+        gram_simhashes(texts.filter(is_long[spelled]), gram_blocks).ravel(),
     )
     return [
         nodes.astype(np.int64),
         batch["doc_id"].take(docs),
         worded - doc_bounds[docs],
-        as_binaries(fingerprints, bounds_of(blocks + gram_blocks * is_spelled)),
+        as_binaries(fingerprints, bounds_of(blocks + gram_blocks * is_long)),
+        texts.take(pa.array(np.cumsum(is_spelled) - 1, mask=~is_short)),
+        pc.binary_length(lines).take(worded).cast(pa.int64()),
     ]
 
 
+def _decoded(texts: pa.Array) -> list[str]:
+    return [text.decode(errors="replace") for text in texts.to_numpy(zero_copy_only=False)]
+
+
+def _keys(blocks: np.ndarray, values: np.ndarray) -> np.ndarray:
+    return mixed((blocks << 32 | values).astype(np.uint64))
+
+
 def _block_keys(batch: pa.RecordBatch) -> Occurrences:
     values = np.frombuffer(b"".join(batch["simhash"].to_pylist()), np.uint32)
     sizes = pc.binary_length(batch["simhash"]).to_numpy() // values.itemsize
     lines, blocks = owners_of(bounds_of(sizes)), ranges(0, sizes)
-    return mixed((blocks << 32 | values).astype(np.uint64)), lines, blocks
+    return _keys(blocks, values), lines, blocks
+
+
+def _gram_keys(blocks: int, chosen: range, texts: pa.Array) -> list:
+    values = gram_simhashes(texts, _GRAM_BLOCKS_PER_BLOCK * blocks, chosen)
+    keys = _keys(blocks + np.array(chosen), values).astype(np.int64).ravel()
+    return [as_lists(keys, len(chosen) * np.arange(len(texts) + 1))]
+
+
+def _gram_buckets(short: DataFrame, blocks: int, chosen: range) -> DataFrame:
+    """Each short line once for each of the ``chosen`` n-gram blocks, with that block's ``key``."""
+    keys = partial(_gram_keys, blocks, chosen)
+    keyed = annotate(short, ["short"], keys, "keys array<long>", short.columns, _KEYED_BYTES)
+    return keyed.select(F.explode_outer("keys").alias("key"), "node", "short")
+
+
+def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows in order of ``key``, a few at a time, and cut only where the key changes."""
+    waiting, size = [], 0
+    for batch in slices(batches, _BUCKET_BYTES):
+        size += batch.nbytes
+        if size >= _BUCKET_BYTES and (cut := run_bounds(batch["key"].to_numpy())[-2]):
+            yield pa.Table.from_batches([*waiting, batch.slice(0, cut)])
+            waiting, size, batch = [], 0, batch.slice(cut)
+        waiting.append(batch)
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def _bucket_links(
+    similarity: Fraction, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Enough links to connect the similar lines of each bucket, from rows in order of ``key``."""
+    for rows in _whole_buckets(batches):
+        sizes = np.diff(run_bounds(rows["key"].to_numpy()))
+        rows, bounds = rows.filter(np.repeat(sizes > 1, sizes)), bounds_of(sizes[sizes > 1])
+        if not len(rows):
+            continue
+        lines, buckets = _decoded(rows["short"]), owners_of(bounds)
+        order = np.argsort(buckets << 32 | np.fromiter(map(len, lines), np.int64))
+        lines, labels, links = [lines[at] for at in order.tolist()], np.arange(len(rows)), []
+        for one, other in likely_pairs(lines, bounds, similarity, labels):
+            if _is_within(lines[one], lines[other], allowed_edits(len(lines[one]), similarity)):
+                own = labels[bounds[buckets[one]] : bounds[buckets[one] + 1]]
+                own[own == labels[one]] = labels[other]
+                links.append((one, other))
+        if links:
+            ends = rows["node"].to_numpy()[order[np.array(links)]]
+            yield pa.record_batch([ends.min(axis=1), ends.max(axis=1)], ["low", "high"])
+
+
+def _short_links(
+    distinct: DataFrame, similarity: Fraction, blocks: int, block_items: int, passes: int
+) -> tuple[DataFrame, list[DataFrame]]:
+    """The links among short lines that share an n-gram block, and the buckets left for tiles.
+
+    Those are too crowded for one task, and come as rows of ``node`` and ``key``.
+    """
+    short = distinct.where(F.col("short").isNotNull()).select("node", "short")
+    every = range(_GRAM_BLOCKS_PER_BLOCK * blocks)
+    census = _gram_buckets(short.where(F.col("node") % _CENSUS_STEP == 0), blocks, every)
+    tasks = max(distinct.rdd.getNumPartitions(), 1)
+    counts = census.groupBy("key").count()
+    crowded = lookup(counts.where(F.col("count") > block_items).coalesce(tasks))
+    links = [
+        settled(
+            _gram_buckets(short, blocks, every[start::passes])
+            .join(crowded, "key", "anti")
+            .repartition("key")
+            .sortWithinPartitions("key")
+            .mapInArrow(partial(_bucket_links, similarity), "low long, high long")
+            .distinct()
+            .coalesce(tasks)
+        )
+        for start in every[:passes]
+    ]
+    left = _gram_buckets(short, blocks, every).join(crowded, "key", "semi").select("node", "key")
+    return stacked(*links), [] if crowded.isEmpty() else [left]
 
 
 def _buckets(batch: pa.RecordBatch) -> list:
@@ -325,13 +443,19 @@ def _rewritten(texts: pa.Array, first_lines: pa.ListArray) -> list:
 
 
 def _similar_lines(
-    corpus: Corpus, distinct: DataFrame, similarity: Fraction, block_items: int
+    corpus: Corpus, distinct: DataFrame, similarity: Fraction, blocks: int, block_items: int
 ) -> DataFrame:
     """The ``label`` of each distinct line that is linked to another."""
     fingerprints = distinct.select("node", "simhash")
-    all_blocks = (distinct.agg(F.sum(F.bit_length("simhash"))).first()[0] or 0) // 32
-    shared = ScratchTable(shared_keys(fingerprints, "node", _block_keys, all_blocks))
-    buckets = settled(map_slices(shared.rows, _buckets, "node long, key long"))
+    sizes = F.bit_length("simhash"), F.octet_length("short") + _BYTES_PER_ROW, F.col("size")
+    bits, short_bytes, all_bytes = distinct.agg(*(F.zeroifnull(F.sum(s)) for s in sizes)).first()
+    # A pass takes as many blocks as make its shuffle about as large as the text.
+    copied_bytes = _GRAM_BLOCKS_PER_BLOCK * blocks * short_bytes
+    passes = max(ceil(copied_bytes / max(all_bytes, _LEAST_PASS_BYTES)), 1)
+    links, crowded = _short_links(distinct, similarity, blocks, block_items, passes)
+
+    shared = ScratchTable(shared_keys(fingerprints, "node", _block_keys, bits // 32))
+    buckets = settled(stacked(map_slices(shared.rows, _buckets, "node long, key long"), *crowded))
     shared.drop()
     first_holders = buckets.groupBy("key").agg(F.min("node").alias("circle"))
     circles = salted_join(buckets, first_holders, ["key"]).select("circle", "node")
@@ -344,7 +468,7 @@ def _similar_lines(
     # Most documents have no such line, and are ruled out before their text is shuffled.
     holders = screened(corpus.texts, wanted.select("doc_id")).join(wanted, "doc_id")
     texts = settled(map_slices(holders, _wanted_lines, "node long, payload binary"))
-    return linked_groups(circles, texts, partial(_LineMatcher, similarity), block_items)
+    return linked_groups(circles, texts, partial(_LineMatcher, similarity), block_items, links)
 
 
 def remove_repeated_lines(
@@ -371,14 +495,15 @@ def remove_repeated_lines(
     if not 0 < similarity <= 1 or not 1 <= blocks <= 32:
         raise ValueError("similarity must lie in (0, 1], and blocks between 1 and 32")
     corpus = Corpus.of(docs, keep)
-    schema = "node long, doc_id long, line long, simhash binary"
+    least = Fraction(similarity).limit_denominator(10_000)
+    schema = "node long, doc_id long, line long, simhash binary, short binary, size long"
+    alike = [F.first(name).alias(name) for name in ("simhash", "short", "size")]
     distinct = ScratchTable(
-        map_slices(corpus.texts, partial(_fingerprinted, blocks), schema)
+        map_slices(corpus.texts, partial(_fingerprinted, blocks, least), schema)
         .groupBy("node")
-        .agg(F.min(F.struct("doc_id", "line")).alias("first"), F.first("simhash").alias("simhash"))
+        .agg(F.min(F.struct("doc_id", "line")).alias("first"), *alike)
     )
-    least = Fraction(similarity).limit_denominator(10_000)
-    labels = _similar_lines(corpus, distinct.rows, least, block_items)
+    labels = _similar_lines(corpus, distinct.rows, least, blocks, block_items)
     first_lines = settled(
         distinct.rows.join(labels, "node", "left")
         .groupBy(F.nvl("label", "node"))

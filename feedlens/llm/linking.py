@@ -178,16 +178,22 @@ def linked_pairs(
 
 
 def linked_groups(
-    circles: DataFrame, items: DataFrame, matcher_of: MatcherOf, block_items: int = BLOCK_ITEMS
+    circles: DataFrame,
+    items: DataFrame,
+    matcher_of: MatcherOf,
+    block_items: int = BLOCK_ITEMS,
+    known: DataFrame | None = None,
 ) -> DataFrame:
     """A ``label`` per ``node`` with a link, shared by exactly the nodes that links connect.
 
     ``circles`` has rows of ``circle`` and ``node``; only nodes of a common circle can be linked.
     ``items`` is materialized and has each node's binary ``payload``. The groups are those that
     comparing all pairs of each circle would give, yet a task holds two blocks of items at most.
+    ``known`` is materialized too, and adds links found elsewhere, as ``low`` and ``high``.
     """
     members, find = _members(circles, items, block_items), partial(_spanning_links, matcher_of)
     links = _links(_tiles_within_blocks(members), items, find)
+    links = links if known is None else links.union(known)
     labels = connected_components(links)
     split = members.where(F.col("blocks") > 1)
     if split.isEmpty():
