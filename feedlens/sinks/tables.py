@@ -29,8 +29,8 @@ class Table:
     """A folder of Parquet files with a declared schema.
 
     A *partition* is a value of the first of ``partition_by``: a date, number or name, never null.
-    ``clustered`` says that rows already arrive grouped by partition, as a log's do, so that writing
-    them needs no shuffle.
+    ``clustered`` says that rows already arrive grouped by partition, so that writing them needs no
+    shuffle. Each task still sorts all that it has read, so this doesn't suit a whole log.
     """
 
     location: Location
