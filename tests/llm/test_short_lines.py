@@ -5,9 +5,10 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from feedlens.llm.lines import _LineMatcher, edit_distance, remove_repeated_lines
+from feedlens.llm.lines import _bucket_links, _LineMatcher, edit_distance, remove_repeated_lines
 from feedlens.llm.short_lines import likely_pairs
 from tests.llm.corpora import documents
 from tests.support import rows_of
@@ -70,3 +71,12 @@ def test_crowded_buckets_and_lines_of_any_length_lose_no_link(spark):
     assert rows_of(cut.where("text != ''"), "doc_id", "text") == [
         (doc_id, texts[doc_id].split("\n")[0]) for doc_id in (0, 1, 2, 100)
     ]
+
+
+def test_buckets_that_span_batches_lose_no_link(monkeypatch):
+    monkeypatch.setattr("feedlens.llm.lines._BUCKET_BYTES", 300)
+    nodes = np.arange(150)
+    lines = [babble(n // 3, 50) + "x" * (n % 3) if n % 3 else "lone" for n in range(150)]
+    rows = pa.table([nodes // 3, nodes, pa.array(lines, pa.binary())], ["key", "node", "short"])
+    links = pa.Table.from_batches(_bucket_links(FOUR_FIFTHS, rows.to_batches(7)))
+    assert sorted(zip(*links.to_pydict().values())) == [(n, n + 1) for n in range(1, 150, 3)]
