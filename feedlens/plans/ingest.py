@@ -239,7 +239,7 @@ def feed_extract_merge(
     lines = accepted_lines(parsed).where(period.contains("time")).select("*", event_date())
 
     schema = stacked(log, lines.select("extract_id")).schema
-    merged = folder.table("merged_feed", schema, "event_date", clustered=True)
+    merged = folder.table("merged_feed", schema, "event_date")
     summary = folder.table("merged_feed_days", _MERGED_DAYS, "event_date", clustered=True)
     named = merged.named_days(period) | summary.named_days(period)
     inputs = stacked(log, lines)
@@ -250,9 +250,7 @@ def feed_extract_merge(
     if changed:
         span = Period(midnight(min(changed))).contains("time")
         log, lines = (rows.where(span & on_days("event_date", changed)) for rows in (log, lines))
-        # The log is in order of time already, so only the added rows need grouping by day.
-        added = _missing_events(lines, log).hint("rebalance", "event_date")
-        merged.replace_partitions(stacked(log, added))
+        merged.replace_partitions(stacked(log, _missing_events(lines, log)))
         marks = literal_rows(spark, changed.items(), "event_date date, checksum long")
         counts = _merge_counts(merged.read(changed))
         summary.replace_partitions(counts.join(F.broadcast(marks), "event_date"))

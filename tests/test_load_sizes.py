@@ -23,3 +23,10 @@ def test_a_load_does_not_sort_a_whole_input_file_in_one_task(spark, tmp_path, ou
     counts = ingest.feed_log_load(session_with(spark, SMALL_TASKS), data, output=output)
     assert rows_of(counts, "verdict", "row_count", "users") == [("ok", 200, 200)] * 6
     assert len(writing_tasks(f"{output}/feed_actions.parquet")) > 1
+
+
+def test_a_merge_does_not_sort_a_whole_input_file_in_one_task(spark, tmp_path, output):
+    data = write_tables(tmp_path / "data", feed_actions=SIX_DAYS)
+    counts = ingest.feed_extract_merge(session_with(spark, SMALL_TASKS), data, output=output)
+    assert rows_of(counts, "rows_before", "rows_added") == [(200, 0)] * 6
+    assert len(writing_tasks(f"{output}/merged_feed")) > 1
