@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from feedlens.llm.arrays import as_lists, from_lists, ranges
 from feedlens.llm.corpus import annotate, settled
 from feedlens.llm.kd_trees import Cells, KdTree, squared_lengths
+from feedlens.operators.frames import literal_rows
 
 # Equal vectors may project a rounding error apart, relative to their length.
 _ROUNDING = 1e-12
@@ -139,13 +140,15 @@ def _fit_cells(vectors: DataFrame, search: _Search, block_values: int, sample_si
     return Cells(sample, depth=ceil(log2(max(cells, 1))))
 
 
+def _blocks(rows: DataFrame, block_values: int) -> dict[int, int]:
+    """How many blocks each cell fills. The size of the sample bounds the number of cells."""
+    return dict(rows.groupBy("cell").agg(F.ceil(F.sum("dimensions") / block_values)).collect())
+
+
 def _searched(
-    asked: DataFrame, indexed: DataFrame, search: _Search, block_values: int
+    indexed: DataFrame, blocks: dict[int, int], search: _Search, block_values: int, asked: DataFrame
 ) -> DataFrame:
-    """Within each cell, every block of its queries against every block of its vectors."""
-
-    def blocks(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.sum("dimensions") / block_values).alias(name))
+    """Within each cell, every block of its queries against all ``blocks`` of its vectors."""
 
     def own(count: str) -> Column:
         return F.pmod(F.xxhash64("vec_id"), F.col(count))
@@ -159,7 +162,12 @@ def _searched(
         placed = placed.select(*rows.columns, query_block, vector_block).toDF(*rows.columns, *tile)
         return placed.groupBy("cell", "dimensions", *tile)
 
-    layout = settled(blocks(asked, "query_blocks").join(blocks(indexed, "vector_blocks"), "cell"))
+    asking = _blocks(asked, block_values)
+    layout = literal_rows(
+        asked.sparkSession,
+        [(cell, asking[cell], blocks[cell]) for cell in asking.keys() & blocks.keys()],
+        "cell long, query_blocks long, vector_blocks long",
+    )
     queries = tiled(asked, own("query_blocks"), every("vector_blocks"))
     vectors = tiled(indexed, every("query_blocks"), own("vector_blocks"))
     return queries.cogroup(vectors).applyInArrow(
@@ -207,15 +215,19 @@ def nearest_neighbours(
         return settled(annotate(rows, ["embedding"], home, "cell long", rows.columns))
 
     indexed, asked = at_home(vectors), at_home(queries).withColumn("worst", F.lit(float("inf")))
-    nearby = settled(_best(_searched(asked, indexed, search, values_per_block), k))
+    blocks = _blocks(indexed, values_per_block)
+    searched = partial(_searched, indexed, blocks, search, values_per_block)
+    # Tables of a few rows per query get as many tasks and files as the queries themselves.
+    tasks = max(asked.rdd.getNumPartitions(), asked.sparkSession.sparkContext.defaultParallelism)
+    nearby = settled(_best(searched(asked), k).coalesce(tasks))
 
     last = nearby.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), "score")
-    bounded = asked.join(last, "vec_id", "left").withColumn("worst", F.nvl("score", "worst"))
+    scored = asked.join(last, "vec_id", "left").coalesce(tasks)
+    bounded = scored.withColumn("worst", F.nvl("score", "worst"))
     in_reach = partial(search.cells_in_reach, cells)
     routed = annotate(
         bounded, ["embedding", "worst"], in_reach, "cells array<long>", asked.columns, _ROUTED_BYTES
     )
     other_cell = F.explode(F.array_remove("cells", F.col("cell")))
     travelling = settled(routed).withColumn("cell", other_cell).drop("cells")
-    farther = _searched(travelling, indexed, search, values_per_block)
-    return _best(nearby.drop("rank").union(farther), k)
+    return _best(nearby.drop("rank").union(searched(travelling)), k).coalesce(tasks)

@@ -1,12 +1,17 @@
+from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 import pytest
 
+from feedlens.lineage import shared_folder
 from feedlens.llm.kd_trees import Cells, KdTree
 from feedlens.llm.neighbours import chi_square_quantile, nearest_neighbours
 from feedlens.operators.frames import literal_rows
 from tests.llm import brute_force
 from tests.llm.corpora import cluttered
-from tests.support import rows_of
+from tests.support import data_files, rows_of, session_with
 
 
 def table(spark, rows):
@@ -64,6 +69,21 @@ def test_copies_of_one_vector_tie_by_id(spark):
     assert [row[2:] for row in rows_of(found)] == [(n, 0) for n in (0, 6, 9, 0, 3, 6)]
 
 
+def test_a_small_search_writes_few_files_however_wide_the_shuffles(spark):
+    settings = {
+        "spark.sql.shuffle.partitions": "211",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    points = list(enumerate(np.random.default_rng(4).standard_normal((300, 8)).tolist()))
+    folder = Path(urlparse(shared_folder(spark)).path)
+    before, rows = data_files(folder), table(session_with(spark, settings), points)
+    found = nearest_neighbours(rows, rows.where("vec_id = 7"), values_per_block=800)
+    written = Counter(Path(name).parent for name in data_files(folder) - before)
+    assert max(written.values()) <= max(spark.sparkContext.defaultParallelism, 3)
+    exact = [vec_id for _, vec_id in brute_force.nearest(dict(points), 7)]
+    assert [row[2] for row in rows_of(found)] == exact
+
+
 def test_odd_vectors_take_no_part(spark):
     usable = [(1, [3, 0]), (2, [0, 4]), (2, [0, 4]), (2, [-9, 4]), (3, [6, 4]), (4, [1, 1, 1])]
     odd = [None, [], [0, -0.0], [3, None], [3, float("nan")], [3, -np.inf], [np.inf, None]]
