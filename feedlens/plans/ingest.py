@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedlens.functions.times import event_date
-from feedlens.lineage import materialize, materialize_and_measure
+from feedlens.lineage import materialize
 from feedlens.operators.frames import literal_rows, spread, stacked
 from feedlens.operators.joins import lookup, unknown_rows
 from feedlens.operators.kpis import both_logs, named_by_log
@@ -60,7 +60,7 @@ def import_log_dumps(
     Reads ``feed_actions.tsv`` and ``message_actions.tsv``, each a file or a folder. A dump doesn't
     say when its rows arrived, so they count as on time. It is stored as a part of its own, named by
     its content, so it erases nothing and importing it again adds nothing. If it supersedes earlier
-    dumps, name the days on which it does in ``replace``.
+    dumps, name the days on which it does in ``replace``. The files in a folder may be gzipped.
     """
     folder, logs = OutputFolder(spark, output).apart_from(data_dir), []
     for name, schema in (("feed_actions", FEED_EVENT), ("message_actions", MESSAGE_EVENT)):
@@ -68,10 +68,11 @@ def import_log_dumps(
         rows = dump.select("*", F.col("time").alias("ingested_at"), event_date())
         is_complete = F.isnotnull("time") & F.isnotnull("user_id")
         rows = rows.where(F.assert_true(is_complete, f"{name}: no time or user_id").isNull())
-        rows, found = materialize_and_measure(rows, checksum=_checksum(rows))
+        # The dump is read twice, because a checkpoint of its rows would outweigh it.
+        (checksum,) = rows.agg(_checksum(rows)).first()
         columns = StructType([*rows.schema, *StructType.fromDDL("dump long")])
         table = folder.table(f"{name}.parquet", columns, "event_date", "dump")
-        table.replace_part(rows, found["checksum"] % 2**63, alone_on=table.named_days(replace))
+        table.replace_part(rows, checksum % 2**63, alone_on=table.named_days(replace))
         logs.append(table.read())
     days = both_logs(*logs).groupBy("is_message", "event_date")
     return named_by_log(days.agg(F.count("*").alias("row_count")))

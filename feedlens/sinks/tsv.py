@@ -7,11 +7,14 @@ from feedlens.functions.tsv import format_field
 from feedlens.sinks.tables import OutputFolder
 from feedlens.sources.tsv import DIALECT
 
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
-def write_tsv(folder: OutputFolder, name: str, rows: DataFrame) -> str:
+
+def write_tsv(folder: OutputFolder, name: str, rows: DataFrame, gzipped: bool = False) -> str:
     """Replace an export with UTF-8 files that each start with a header; returns their folder."""
     path = folder.claim(name)
     fields = [format_field(F.col(f.name), f.dataType).alias(f.name) for f in rows.schema]
     options = {**DIALECT, "lineSep": "\n", "emptyValue": "", "extension": "tsv"}
+    options |= _GZIP if gzipped else {}
     rows.select(*fields).write.mode("overwrite").options(**options).csv(path)
     return path

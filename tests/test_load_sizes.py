@@ -2,9 +2,14 @@
 
 from datetime import timedelta
 from pathlib import Path
+from urllib.parse import urlparse
 
+from feedlens.lineage import shared_folder
 from feedlens.plans import ingest
-from tests.datasets import YESTERDAY_NOON, view, write_tables
+from feedlens.sinks.tables import OutputFolder
+from feedlens.sinks.tsv import write_tsv
+from feedlens.sources.tables import LOGS, read_table
+from tests.datasets import YESTERDAY_NOON, message, view, write_tables
 from tests.support import data_files, rows_of, session_with
 
 SMALL_TASKS = {
@@ -30,3 +35,17 @@ def test_a_merge_does_not_sort_a_whole_input_file_in_one_task(spark, tmp_path, o
     counts = ingest.feed_extract_merge(session_with(spark, SMALL_TASKS), data, output=output)
     assert rows_of(counts, "rows_before", "rows_added") == [(200, 0)] * 6
     assert len(writing_tasks(f"{output}/merged_feed")) > 1
+
+
+def test_gzipped_dumps_are_imported_without_a_checkpoint(spark, tmp_path, output):
+    data = write_tables(tmp_path / "data", feed_actions=SIX_DAYS, message_actions=[message(1, 2)])
+    dumps, scratch = OutputFolder(spark, tmp_path / "dumps"), urlparse(shared_folder(spark)).path
+    logs = {name: read_table(spark, data, name) for name in LOGS}
+    for name, log in logs.items():
+        write_tsv(dumps, f"{name}.tsv", log.drop("ingested_at"), gzipped=True)
+    assert {Path(name).suffix for name in data_files(dumps.path)} == {".gz"}
+    before = data_files(scratch)
+    ingest.import_log_dumps(spark, dumps.path, output=output)
+    assert data_files(scratch) <= before
+    for name, log in logs.items():
+        assert rows_of(read_table(spark, output, name)) == rows_of(log)
