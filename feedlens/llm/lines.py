@@ -5,7 +5,8 @@ principle, fingerprints that differ in fewer bits than there are blocks agree on
 lines are joined on blocks and then verified by edit distance. Words vote in the blocks of every
 line. Short and unspaced lines have too few, and get further blocks from their character n-grams.
 Short lines often share those by chance, so they take their text along to each block's bucket, where
-whole arrays of pairs are ruled out at once.
+whole arrays of pairs are ruled out at once. For the other blocks, a line's text is fetched only if
+it meets a line of like length.
 """
 
 from collections.abc import Iterator, Sequence
@@ -17,7 +18,7 @@ from os.path import commonprefix
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.llm.arrays import (
@@ -61,8 +62,6 @@ _ENOUGH_LETTERS = 3 * _QUORUMS[4]
 _GRAM_BLOCKS_PER_BLOCK = 4
 _FEWEST_SEATS, _MOST_SEATS = 2, 5
 _FIRST_IDEOGRAPH = 0x2E80
-# Longer lines seldom meet by chance, so screening them before the edit distance saves nothing.
-_LONGEST_SCREENED = 120
 _LONGEST_SHORT = 128
 # One short line in so many is counted, to find the buckets that are too crowded for one task.
 _CENSUS_STEP = 64
@@ -242,17 +241,11 @@ class _LineMatcher:
         self._lines = [payload.decode(errors="replace") for payload in payloads]
         self._lengths = np.array([len(line) for line in self._lines])
         self._allowed = allowed_edits(self._lengths, similarity)
-        self._trigrams = {}
 
     @cached_property
     def _sketches(self) -> BigramSketches:
         return BigramSketches([line if len(line) <= _LONGEST_SHORT else "" for line in self._lines])
 
-    def _trigrams_of(self, line: str) -> set[tuple]:
-        if line not in self._trigrams:
-            self._trigrams[line] = set(zip(line, line[1:], line[2:]))
-        return self._trigrams[line]
-
     def plausible(self, item: int, others: np.ndarray) -> np.ndarray:
         allowed = np.maximum(self._allowed[others], self._allowed[item])
         edits = np.abs(self._lengths[others] - self._lengths[item])
@@ -264,18 +257,30 @@ class _LineMatcher:
     def linked(self, item: int, other: int) -> bool:
         one, two = self._lines[item], self._lines[other]
         allowed = int(max(self._allowed[item], self._allowed[other]))
-        if len(one) <= _LONGEST_SCREENED:
-            # An edit takes three trigrams from a line at most.
-            ours, theirs = self._trigrams_of(one), self._trigrams_of(two)
-            if max(len(ours), len(theirs)) - len(ours & theirs) > 3 * allowed:
-                return False
-        return _is_within(one, two, allowed)
+        return shares_pieces(one, two, allowed) and _is_within(one, two, allowed)
 
 
 def _is_within(one: str, other: str, edits: int) -> bool:
     return retyping_cost(one, other) <= edits or edit_distance(one, other, edits) <= edits
 
 
+def shares_pieces(one: str, other: str, edits: int) -> bool:
+    """A quick test that all lines within ``edits`` of each other pass, and few unrelated ones.
+
+    The longer line is cut into more pieces than there are edits. An edit spoils one at most, and
+    the rest stand in the shorter line, no further off than the edits can move them.
+    """
+    other, one = sorted((one, other), key=len)
+    size, excess = max(len(one) // (edits + 1), 1), len(one) - len(other)
+    back, ahead = (edits + excess) // 2, (edits - excess) // 2 + size
+    needed = len(one) // size - edits
+    for at in range(0, len(one) - size + 1, size):
+        if needed <= 0:
+            break
+        needed -= other.find(one[at : at + size], at - back if at > back else 0, at + ahead) >= 0
+    return needed <= 0
+
+
 def retyping_cost(one: str, other: str) -> int:
     """An upper bound of the edit distance: match words greedily, and retype what lies between."""
     words, at, cost, passed = other.split(" "), 0, 0, []
@@ -291,6 +296,13 @@ def retyping_cost(one: str, other: str) -> int:
     return cost + max(sum(map(len, gap)) + len(gap) for gap in (passed, words[at:]))
 
 
+def _lengths(words: Words) -> np.ndarray:
+    """The code points of each line's words, with one space between."""
+    is_character = (words.data != ord(" ")) & (words.data & 0xC0 != 0x80)
+    characters = np.add.reduceat(is_character, words.text_starts, dtype=np.int32)
+    return characters + np.maximum(words.counts - 1, 0)
+
+
 def _fingerprinted(blocks: int, similarity: Fraction, batch: pa.RecordBatch) -> list:
     """A row per line with words; ``node`` is a hash of the whole normalised line.
 
@@ -306,8 +318,7 @@ def _fingerprinted(blocks: int, similarity: Fraction, batch: pa.RecordBatch) ->
     is_spelled, gram_blocks = has_few_words(words)[worded], _GRAM_BLOCKS_PER_BLOCK * blocks
     spelled = np.flatnonzero(is_spelled)
     texts = normalised(lines.take(worded[spelled])).joined()
-    lengths = np.zeros(len(worded), np.int32)
-    lengths[spelled] = [len(text) for text in _decoded(texts)]
+    lengths = _lengths(words)[worded]
     is_short = is_spelled & (lengths <= _LONGEST_SHORT)
     is_long = is_spelled & (lengths >= ceil(similarity * (_LONGEST_SHORT + 1)))
     fingerprints = np.insert(
@@ -322,6 +333,7 @@ def _fingerprinted(blocks: int, similarity: Fraction, batch: pa.RecordBatch) ->
         as_binaries(fingerprints, bounds_of(blocks + gram_blocks * is_long)),
         texts.take(pa.array(np.cumsum(is_spelled) - 1, mask=~is_short)),
         pc.binary_length(lines).take(worded).cast(pa.int64()),
+        lengths,
     ]
 
 
@@ -422,6 +434,21 @@ def _buckets(batch: pa.RecordBatch) -> list:
     return [batch["node"].take(shared.rows), shared.keys.astype(np.int64)]
 
 
+def _of_like_length(members: DataFrame, similarity: Fraction) -> DataFrame:
+    """The members whose ``length`` lets them resemble another member of their ``circle``."""
+    above, below = similarity.as_integer_ratio()
+    length, in_order = F.col("length"), Window.partitionBy("circle").orderBy("length")
+    has_peer = (
+        (F.col("count") > 1)
+        | (F.lag(length).over(in_order) * below >= length * above)
+        | (length * below >= F.lead(length).over(in_order) * above)
+    )
+    # The window sees each length once, so it stays small however many members a circle has.
+    lengths = members.groupBy("circle", "length").count().withColumn("has_peer", has_peer)
+    peered = lengths.where("has_peer").select("circle", "length")
+    return salted_join(members, peered, ["circle", "length"], "semi")
+
+
 def _wanted_lines(batch: pa.RecordBatch) -> list:
     lines, doc_bounds = _split(batch["text"])
     wanted = batch["wanted"].flatten()
@@ -458,13 +485,13 @@ def _similar_lines(
     buckets = settled(stacked(map_slices(shared.rows, _buckets, "node long, key long"), *crowded))
     shared.drop()
     first_holders = buckets.groupBy("key").agg(F.min("node").alias("circle"))
-    circles = salted_join(buckets, first_holders, ["key"]).select("circle", "node")
+    met = salted_join(buckets, first_holders, ["key"]).select("circle", "node").distinct()
+    members = settled(met.join(distinct.select("node", "first", "length"), "node"))
+    members = settled(_of_like_length(members, similarity))
+    circles = members.select("circle", "node")
 
-    wanted = settled(
-        distinct.join(buckets, "node", "semi")
-        .groupBy("first.doc_id")
-        .agg(F.collect_list(F.struct("node", "first.line")).alias("wanted"))
-    )
+    lines = F.collect_set(F.struct("node", "first.line")).alias("wanted")
+    wanted = settled(members.groupBy("first.doc_id").agg(lines))
     # Most documents have no such line, and are ruled out before their text is shuffled.
     holders = screened(corpus.texts, wanted.select("doc_id")).join(wanted, "doc_id")
     texts = settled(map_slices(holders, _wanted_lines, "node long, payload binary"))
@@ -496,8 +523,10 @@ def remove_repeated_lines(
         raise ValueError("similarity must lie in (0, 1], and blocks between 1 and 32")
     corpus = Corpus.of(docs, keep)
     least = Fraction(similarity).limit_denominator(10_000)
-    schema = "node long, doc_id long, line long, simhash binary, short binary, size long"
-    alike = [F.first(name).alias(name) for name in ("simhash", "short", "size")]
+    schema = (
+        "node long, doc_id long, line long, simhash binary, short binary, size long, length long"
+    )
+    alike = [F.first(name).alias(name) for name in ("simhash", "short", "size", "length")]
     distinct = ScratchTable(
         map_slices(corpus.texts, partial(_fingerprinted, blocks, least), schema)
         .groupBy("node")

@@ -95,12 +95,21 @@ def _near_pairs(partners: np.ndarray) -> Iterator[Pairs]:
         yield ones, ones - ranges(done + 1, counts)
 
 
+def _strips(lines: np.ndarray, labels: np.ndarray) -> Iterator[np.ndarray]:
+    """A few lines at a time. A large group has its own strips, so that it need not meet itself."""
+    _, groups, sizes = np.unique(labels[lines], return_inverse=True, return_counts=True)
+    groups[sizes[groups] < _LINES_PER_STRIP] = -1
+    for group in np.unique(groups):
+        own = lines[groups == group]
+        yield from np.split(own, range(_LINES_PER_STRIP, len(own), _LINES_PER_STRIP))
+
+
 def _far_pairs(
     lines: list[str], partners: np.ndarray, allowed: np.ndarray, labels: np.ndarray
 ) -> Iterator[Pairs]:
     """The other pairs of one bucket, as far as they are unconnected and share enough bigrams."""
     sketches, busy = BigramSketches(lines), np.flatnonzero(partners > NEIGHBOURS)
-    for ones in np.split(busy, range(_LINES_PER_STRIP, len(busy), _LINES_PER_STRIP)):
+    for ones in _strips(busy, labels):
         others = np.arange((ones - partners[ones]).min(), ones[-1] - NEIGHBOURS)
         if (labels[ones] == labels[ones[0]]).all():
             others = others[labels[others] != labels[ones[0]]]

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from feedlens.llm.lines import _bucket_links, _LineMatcher, edit_distance, remove_repeated_lines
-from feedlens.llm.short_lines import likely_pairs
+from feedlens.llm.short_lines import BigramSketches, likely_pairs
 from tests.llm.corpora import documents
 from tests.support import rows_of
 
@@ -62,6 +62,22 @@ def test_near_copies_cost_about_one_comparison_each():
     assert compared == 1999
 
 
+def test_strangers_among_near_copies_do_not_make_all_copies_meet(monkeypatch):
+    copies = [f"page {n} of the mill archive" for n in range(1000, 5000)]
+    lines = [line if n % 50 else babble(n, len(line)) for n, line in enumerate(copies)]
+    labels, bounded, least_edits = np.arange(4000), [], BigramSketches.least_edits
+
+    def counted(sketches, ones, others):
+        bounded.append(len(ones) * len(others))
+        return least_edits(sketches, ones, others)
+
+    monkeypatch.setattr(BigramSketches, "least_edits", counted)
+    for one, other in likely_pairs(lines, np.array([0, 4000]), FOUR_FIFTHS, labels):
+        labels[labels == labels[one]] = labels[other]
+    assert len(set(labels)) == 1 + 80
+    assert sum(bounded) < 2 * 80 * 4000
+
+
 def test_crowded_buckets_and_lines_of_any_length_lose_no_link(spark):
     texts = {n: f"Page {n} of the mill archive" for n in range(100, 900)}
     for doc_id, length in enumerate([128, 129, 160]):
