@@ -1,7 +1,8 @@
 """NumPy helpers for ragged data: one flat array, cut into segments by ``bounds``."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import wraps
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -66,6 +67,20 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_bound)
 
 
+def grids(bounds: np.ndarray, elements: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Non-empty segments of like size side by side, about so many ``elements`` at a time.
+
+    Yields their numbers, a column of indexes for each, and which of those aren't padding, which
+    repeats the last index. Reducing whole rows is far faster than reducing short segments.
+    """
+    order = np.argsort(np.diff(bounds))
+    sizes = np.diff(bounds)[order]
+    for start, end in pairwise(run_bounds(np.cumsum(sizes) // elements, np.frexp(sizes)[1] // 2)):
+        own, last = order[start:end], sizes[start:end] - 1
+        rows = np.arange(sizes[end - 1])[:, None]
+        yield own, bounds[own] + np.minimum(rows, last), rows <= last
+
+
 def merged_intervals(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The unions of overlapping half-open intervals, in order; those that only touch stay apart."""
     order = np.argsort(starts, kind="stable")

@@ -135,13 +135,15 @@ class ScratchTable:
     """An intermediate result as Parquet in a new folder under the shared one.
 
     Unlike a checkpoint, it can be read column by column and dropped as soon as it has served.
+    Rows whose values hardly repeat are written faster without ``dictionaries``.
     """
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, dictionaries: bool = True):
         self._spark = rows.sparkSession
         self._path = f"{shared_folder(self._spark)}/scratch-{uuid4().hex}"
+        options = _SCRATCH_OPTIONS | ({} if dictionaries else {"parquet.enable.dictionary": False})
         with _releasing_shuffles(self._spark):
-            rows.write.options(**_SCRATCH_OPTIONS).parquet(self._path)
+            rows.write.options(**options).parquet(self._path)
         self.rows = self._spark.read.schema(rows.schema).parquet(self._path)
 
     def drop(self) -> None:

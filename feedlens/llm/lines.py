@@ -4,16 +4,16 @@ A normalised line has a SimHash (Charikar, 2002) of several 32-bit blocks. By th
 principle, fingerprints that differ in fewer bits than there are blocks agree on a whole block, so
 lines are joined on blocks and then verified by edit distance. Words vote in the blocks of every
 line. Short and unspaced lines have too few, and get further blocks from their character n-grams.
-Short lines often share those by chance, so they take their text along to each block's bucket, where
-whole arrays of pairs are ruled out at once. For the other blocks, a line's text is fetched only if
-it meets a line of like length.
+Short lines often share those by chance, so they take their text along to the bucket of each block
+that they share, where whole arrays of pairs are ruled out at once. For the other blocks, a line's
+text is fetched only if it meets a line of like length.
 """
 
+from bisect import bisect
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from functools import cached_property, partial
 from math import ceil, inf
-from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,7 @@ from feedlens.llm.arrays import (
     bounds_of,
     combined,
     from_lists,
+    grids,
     mixed,
     owners_of,
     ranges,
@@ -45,22 +46,13 @@ from feedlens.operators.joins import lookup, salted_join, screened
 # on one common phrase alone.
 _QUORUMS = {1: 64, 2: 64, 4: 24}
 _MOST_LETTERS_PER_WORD = 10
-# One integer holds a counter of letters per quorum. This is what a lot and a length add to it.
-_COUNTER_BITS = 21
-_LETTER_COUNTS = np.array(
-    [
-        sum(letters << _COUNTER_BITS * n for n, limit in enumerate(_QUORUMS) if lot < limit)
-        for letters in range(16)
-        for lot in range(8)
-    ],
-    np.uint64,
-)
 _FEW_VOTERS = 4
 _LEAST_VARIETY, _CONTEXT_WORDS = 0.4, 4
 # Below so many letters, the words that an edit leaves alone often miss the last quorum.
 _ENOUGH_LETTERS = 3 * _QUORUMS[4]
 _GRAM_BLOCKS_PER_BLOCK = 4
 _FEWEST_SEATS, _MOST_SEATS = 2, 5
+_WORDS_PER_GRID, _GRAMS_PER_GRID = 1 << 14, 1 << 16
 _FIRST_IDEOGRAPH = 0x2E80
 _LONGEST_SHORT = 128
 # One short line in so many is counted, to find the buckets that are too crowded for one task.
@@ -82,40 +74,68 @@ def normalised(lines: pa.Array) -> Words:
     return Words.of(pc.utf8_lower(lines), ALPHANUMERIC)
 
 
+def _tallies(votes: np.ndarray) -> list[np.ndarray]:
+    """How many rows set each bit, as binary digits, the lowest first.
+
+    One half of the rows is added to the other in place, all 32 bits at once, until one is left.
+    """
+    digits = [votes]
+    while (rows := len(digits[0])) > 1:
+        moved, carry = rows // 2, None
+        for digit in digits:
+            one, other = digit[:moved], digit[-moved:]
+            overflow = one & other
+            one ^= other
+            if carry is not None:
+                overflow |= one & carry
+                one ^= carry
+            carry = overflow
+        if rows % 2:
+            carry = np.concatenate([carry, np.zeros_like(carry[:1])])
+        digits = [*(digit[:-moved] for digit in digits), carry]
+    return [digit[0] for digit in digits]
+
+
 def majorities(votes: np.ndarray, voters: np.ndarray) -> np.ndarray:
-    """Per segment of 32-bit votes, the bits set in over half of them and in at least half."""
-    starts = bounds_of(voters)[:-1]
-    # Four counters share a 32-bit integer, so they are emptied before one can pass 255.
-    pieces = (voters + 254) // 255
-    piece_starts, first_pieces = np.repeat(starts, pieces), bounds_of(pieces)[:-1]
-    piece_starts += 255 * ranges(0, pieces)
-    long = np.flatnonzero(pieces > 1)
-    long_pieces = ranges(first_pieces[long], pieces[long])
-    long_starts = bounds_of(pieces[long])[:-1]
-
-    quorums = np.stack([voters // 2 + 1, (voters + 1) // 2])
-    byte_quorums = np.repeat(quorums.astype(np.uint8), 4, axis=1)
-    reached = np.zeros(quorums.shape, "<u4")
-    for bit in range(8):
-        counters = np.add.reduceat(votes >> bit & 0x01010101, piece_starts, dtype=np.uint32)
-        flags = (counters[first_pieces].view(np.uint8) >= byte_quorums).view("<u4")
-        if len(long):
-            totals = np.add.reduceat(counters[long_pieces, None].view(np.uint8), long_starts)
-            flags[:, long] = (totals >= quorums[:, long, None]).copy().view("<u4")[..., 0]
-        reached |= flags << bit
-    return reached
-
-
-def _block(votes: np.ndarray, voters: np.ndarray) -> np.ndarray:
-    """Ties go to the first voter or, among so few that it would decide alone, to a hash of all."""
-    (over_half, half), starts = majorities(votes, voters), bounds_of(voters)[:-1]
-    lots = mixed(np.bitwise_xor.reduceat(votes, starts).astype(np.uint64)).astype(np.uint32)
-    return over_half | half & np.where(voters > _FEW_VOTERS, votes[starts], lots)
+    """Per segment of 32-bit votes, the bits set in over half of them and in at least half.
+
+    Segments follow each other in a flat array, or run down the first axis of a grid that is padded
+    with zeros. A grid is overwritten.
+    """
+    if votes.ndim == 1:
+        grid = np.zeros((voters.max(initial=1), len(voters)), np.uint32)
+        grid[ranges(0, voters), owners_of(bounds_of(voters))] = votes
+        votes = grid
+    voters = voters.astype(np.uint32)
+    over_half, untied = np.zeros_like(voters), -(voters & 1)
+    for place, digit in enumerate(_tallies(votes), 1):
+        differs = digit ^ -(voters >> place & 1)
+        over_half ^= (over_half ^ digit) & differs
+        untied |= differs
+    return np.stack([over_half, over_half | ~untied])
+
+
+def _blocks(votes: np.ndarray, is_voter: np.ndarray) -> np.ndarray:
+    """A row of blocks per line, from arrays by feature, block and line. Overwrites ``votes``.
+
+    Ties go to the first voter or, among so few that it would decide alone, to a hash of all.
+    """
+    votes *= is_voter
+    countdown = np.arange(len(votes), 0, -1).astype(np.min_scalar_type(len(votes)))
+    flags = is_voter.view(np.uint8)
+    voters = flags.sum(axis=0, dtype=countdown.dtype)
+    first = len(votes) - (flags * countdown[:, None, None]).max(axis=0, keepdims=True)
+    lots = mixed(np.bitwise_xor.reduce(votes).astype(np.uint64)).astype(np.uint32)
+    casting = np.where(voters > _FEW_VOTERS, np.take_along_axis(votes, first, 0)[0], lots)
+    over_half, half = majorities(votes, voters)
+    return (over_half | half & casting).T
 
 
 def _distinct(lines: np.ndarray, hashes: np.ndarray, letters: np.ndarray) -> np.ndarray:
     """Each line's features once, as 32 bits of line, 28 of hash and 4 of length."""
-    features = np.sort((lines << 32 | letters).astype(np.uint64) | hashes >> 36 << 4)
+    features = (lines << 32 | letters).view(np.uint64)
+    features |= hashes >> 36 << 4
+    features.sort()
     return features[run_bounds(features)[:-1]]
 
 
@@ -130,12 +150,25 @@ def _features(words: Words, hashes: np.ndarray) -> np.ndarray:
     features = _distinct(lines, hashes, letters)
     bounds = np.searchsorted(features, np.arange(len(words.bounds), dtype=np.uint64) << 32)
     monotonous = np.flatnonzero(np.diff(bounds) < _LEAST_VARIETY * sizes)
+    if not len(monotonous):
+        return features
     windows = np.maximum(sizes[monotonous] - _CONTEXT_WORDS + 1, 0)
     first = ranges(words.bounds[monotonous], windows)
     phrases = _distinct(lines[first], window_hashes(hashes, first, _CONTEXT_WORDS), letters[first])
     return np.insert(features, np.searchsorted(features, phrases), phrases)
 
 
+def _voters(lots: np.ndarray, letters: np.ndarray) -> np.ndarray:
+    """Which features vote, by feature, block and line. Those without letters are padding."""
+    letters = np.repeat(letters[:, None], lots.shape[1], axis=1)
+    limits = np.full(lots.shape[1:], 8, np.uint8)
+    total = np.min_scalar_type(len(lots) * _MOST_LETTERS_PER_WORD)
+    for limit, quorum in reversed(_QUORUMS.items()):
+        heard = ((lots < limit).view(np.uint8) * letters).sum(axis=0, dtype=total)
+        limits[heard >= quorum] = limit
+    return (lots < limits) & (letters > 0)
+
+
 def simhashes(words: Words, hashes: np.ndarray, blocks: int) -> np.ndarray:
     """A row of 32-bit blocks for each line that has words, from the words' hashes.
 
@@ -146,78 +179,90 @@ def simhashes(words: Words, hashes: np.ndarray, blocks: int) -> np.ndarray:
     """
     features = _features(words, hashes)
     bounds = run_bounds(features >> 32)
-    hashes, letters = features & 0xFFFFFFFF, (features & 0xF).astype(np.uint8) << 3
+    features = features.astype(np.uint32)
     multipliers = mixed(np.arange(1, blocks + 1, dtype=np.uint64)) | 1
     fingerprints = np.empty((len(bounds) - 1, blocks), np.uint32)
-    for block, multiplier in enumerate(multipliers):
-        if block % 8 == 0:
-            hashes = mixed(hashes)
-        lots = hashes.view(np.uint8)[block % 8 :: 8] & 7
-        counters = np.add.reduceat(_LETTER_COUNTS.take(letters | lots), bounds[:-1])
-        limits = np.full(len(counters), 8, np.uint8)
-        for n, (limit, quorum) in reversed(list(enumerate(_QUORUMS.items()))):
-            limits[(counters >> _COUNTER_BITS * n) & (2**_COUNTER_BITS - 1) >= quorum] = limit
-        voting = np.flatnonzero(lots < np.repeat(limits, np.diff(bounds)))
-        votes = (hashes[voting] * multiplier >> 32).astype(np.uint32)
-        fingerprints[:, block] = _block(votes, np.diff(np.searchsorted(voting, bounds)))
+    for lines, cells, is_own in grids(bounds, _WORDS_PER_GRID):
+        hashes = features.take(cells).astype(np.uint64)
+        letters = (hashes.astype(np.uint8) & 0xF) * is_own
+        shape = len(cells), blocks, len(lines)
+        lots, votes = np.empty(shape, np.uint8), np.empty(shape, np.uint32)
+        for block, multiplier in enumerate(multipliers):
+            if block % 8 == 0:
+                hashes = mixed(hashes)
+            lots[:, block] = hashes.view(np.uint8)[:, block % 8 :: 8]
+            votes[:, block] = (hashes * multiplier).view("<u4")[:, 1::2]
+        fingerprints[lines] = _blocks(votes, _voters(lots & 7, letters))
     return fingerprints
 
 
 def has_few_words(words: Words) -> np.ndarray:
     """Which lines are short, or stand mostly in stretches too long to be words."""
-    lengths = words.ends - words.starts
+    lengths = np.append(words.ends - words.starts, 0)
     letters, size = (
-        np.diff(bounds_of(counted)[words.bounds])
+        np.add.reduceat(counted, words.bounds[:-1]) * (words.counts > 0)
         for counted in (np.minimum(lengths, _MOST_LETTERS_PER_WORD), lengths)
     )
     return (letters < _ENOUGH_LETTERS) | (2 * letters < size)
 
 
+def _decoded(lines: pa.Array) -> list[str]:
+    joined = b"\n".join([*lines.to_numpy(zero_copy_only=False).tolist(), b""])
+    return joined.decode(errors="replace").split("\n")[:-1]
+
+
 def _grams(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and bounds of the padded lines' trigrams. Of ideographs, two say enough."""
-    padded = [f"  {line.decode(errors='replace')}  " for line in lines.to_pylist()]
-    codes = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4").astype(np.uint64)
-    sizes = np.fromiter(map(len, padded), np.int64)
-    at = ranges(bounds_of(sizes)[:-1], sizes - 2)
-    third = codes[at + 2] * (codes[at + 1] < _FIRST_IDEOGRAPH)
-    hashes = mixed(codes[at] << 42 | codes[at + 1] << 21 | third)
-    return hashes.astype(np.uint32), bounds_of(sizes - 2)
+    decoded = _decoded(lines)
+    padded = f"  {'    '.join(decoded)}  ".encode("utf-32-le")
+    codes = np.frombuffer(padded, "<u4").astype(np.uint64)
+    sizes = np.fromiter(map(len, decoded), np.int64) + 2
+    grams = codes[:-2] << 42 | codes[1:-1] << 21 | codes[2:] * (codes[1:-1] < _FIRST_IDEOGRAPH)
+    seams = bounds_of(sizes + 2)[1:-1]
+    hashes = mixed(np.delete(grams, np.concatenate([seams - 2, seams - 1])))
+    return hashes.astype(np.uint32), bounds_of(sizes)
 
 
-def gram_simhashes(lines: pa.Array, blocks: int, chosen: range | None = None) -> np.ndarray:
-    """A row of 32-bit blocks, or the ``chosen`` ones, from each normalised line's n-grams.
+def gram_simhashes(lines: pa.Array, blocks: int) -> np.ndarray:
+    """A row of 32-bit blocks from each normalised line's n-grams.
 
     A block has a few seats, and on each votes the n-gram that draws the lowest lot, so an edit
     changes only the blocks in which it wins or loses a seat. Shorter lines have fewer seats, since
     an edit takes more of their n-grams. Each block gains its seats at other lengths, so lines of
     like length have equally many in most blocks.
     """
-    chosen = chosen or range(blocks)
-    fingerprints = np.empty((len(lines), len(chosen)), np.uint32)
+    fingerprints = np.empty((len(lines), blocks), np.uint32)
     if not len(lines):
         return fingerprints
     grams, bounds = _grams(lines)
     draws = mixed(np.arange(1, blocks * _MOST_SEATS + 1, dtype=np.uint64)).astype(np.uint32) | 1
-    due, places = np.log2(np.diff(bounds)) - 1, np.arange(_MOST_SEATS)
-    for column, block in enumerate(chosen):
-        multipliers = draws.reshape(blocks, -1)[block]
-        seats = np.clip(due + block / blocks, _FEWEST_SEATS, _MOST_SEATS).astype(np.int64)
-        lots = np.column_stack([np.minimum.reduceat(grams * m, bounds[:-1]) for m in multipliers])
-        votes = mixed(lots[places < seats[:, None]].astype(np.uint64)).astype(np.uint32)
-        fingerprints[:, column] = _block(votes, seats)
+    draws, leads = draws.reshape(blocks, -1).T, np.arange(blocks)[:, None] / blocks
+    due, places = np.log2(np.diff(bounds)) - 1, np.arange(_MOST_SEATS)[:, None, None]
+    for own, cells, _ in grids(bounds, _GRAMS_PER_GRID):
+        grid, lots = grams.take(cells), np.empty((*draws.shape, len(own)), np.uint32)
+        for seat, multiplier in np.ndenumerate(draws):
+            np.minimum.reduce(grid * multiplier, out=lots[seat])
+        seats = np.clip(due[own] + leads, _FEWEST_SEATS, _MOST_SEATS).astype(np.int64)
+        votes = mixed(lots.ravel().astype(np.uint64)).astype(np.uint32).reshape(lots.shape)
+        fingerprints[own] = _blocks(votes, places < seats)
     return fingerprints
 
 
+def _trimmed(one: str, other: str) -> tuple[str, str]:
+    """Two lines without their common start and end, which leaves their edit distance the same."""
+    sizes = range(1, min(len(one), len(other)) + 1)
+    start = bisect(sizes, False, key=lambda size: one[:size] != other[:size])
+    end = bisect(sizes, False, hi=len(sizes) - start, key=lambda size: one[-size:] != other[-size:])
+    return one[start : len(one) - end], other[start : len(other) - end]
+
+
 def edit_distance(one: str, other: str, limit: float = inf) -> int:
     """The Levenshtein distance, with a column of the table held in two integers (Myers, 1999).
 
     The diagonal that ends in the distance never falls, so its first value seen to exceed ``limit``
     is returned in place of a distance that must exceed it too.
     """
-    other, one = sorted((one, other), key=len)
-    for _ in range(2):
-        same = len(commonprefix([one, other]))
-        one, other = one[same:][::-1], other[same:][::-1]
+    other, one = sorted(_trimmed(one, other), key=len)
     where = dict.fromkeys(one + other, 0)
     for position, char in enumerate(one):
         where[char] |= 1 << position
@@ -231,8 +276,8 @@ def edit_distance(one: str, other: str, limit: float = inf) -> int:
                 return diagonal
         matches = where[char]
         level = (((matches & rises) + rises) ^ rises) | matches | falls
-        grows = (falls | ~(level | rises)) << 1 | 1
-        rises, falls = ((rises & level) << 1 | ~(level | grows)) & rows, grows & level & rows
+        grows = (falls | rows ^ (level | rises)) << 1 | 1
+        rises, falls = ((rises & level) << 1 | rows ^ (level | grows)) & rows, grows & level & rows
     return len(other) + rises.bit_count() - falls.bit_count()
 
 
@@ -255,12 +300,16 @@ class _LineMatcher:
         return edits <= allowed
 
     def linked(self, item: int, other: int) -> bool:
-        one, two = self._lines[item], self._lines[other]
         allowed = int(max(self._allowed[item], self._allowed[other]))
-        return shares_pieces(one, two, allowed) and _is_within(one, two, allowed)
+        return _is_within(self._lines[item], self._lines[other], allowed)
 
 
 def _is_within(one: str, other: str, edits: int) -> bool:
+    one, other = _trimmed(one, other)
+    if max(len(one), len(other)) <= edits:
+        return True
+    if not shares_pieces(one, other, edits):
+        return False
     return retyping_cost(one, other) <= edits or edit_distance(one, other, edits) <= edits
 
 
@@ -284,16 +333,21 @@ def shares_pieces(one: str, other: str, edits: int) -> bool:
 def retyping_cost(one: str, other: str) -> int:
     """An upper bound of the edit distance: match words greedily, and retype what lies between."""
     words, at, cost, passed = other.split(" "), 0, 0, []
+    count = len(words)
     for word in one.split(" "):
-        if not passed and at < len(words) and words[at] == word:
+        if not passed and at < count and words[at] == word:
             at += 1
         elif word in (ahead := words[at : at + min(len(passed), _LOOKAHEAD) + 3]):
             skipped = ahead[: ahead.index(word)]
-            cost += max(sum(map(len, gap)) + len(gap) for gap in (passed, skipped))
+            cost += max(_keystrokes(passed), _keystrokes(skipped))
             at, passed = at + len(skipped) + 1, []
         else:
             passed.append(word)
-    return cost + max(sum(map(len, gap)) + len(gap) for gap in (passed, words[at:]))
+    return cost + max(_keystrokes(passed), _keystrokes(words[at:]))
+
+
+def _keystrokes(words: list[str]) -> int:
+    return len("".join(words)) + len(words)
 
 
 def _lengths(words: Words) -> np.ndarray:
@@ -337,10 +391,6 @@ def _fingerprinted(blocks: int, similarity: Fraction, batch: pa.RecordBatch) ->
     ]
 
 
-def _decoded(texts: pa.Array) -> list[str]:
-    return [text.decode(errors="replace") for text in texts.to_numpy(zero_copy_only=False)]
-
-
 def _keys(blocks: np.ndarray, values: np.ndarray) -> np.ndarray:
     return mixed((blocks << 32 | values).astype(np.uint64))
 
@@ -352,17 +402,31 @@ def _block_keys(batch: pa.RecordBatch) -> Occurrences:
     return _keys(blocks, values), lines, blocks
 
 
-def _gram_keys(blocks: int, chosen: range, texts: pa.Array) -> list:
-    values = gram_simhashes(texts, _GRAM_BLOCKS_PER_BLOCK * blocks, chosen)
-    keys = _keys(blocks + np.array(chosen), values).astype(np.int64).ravel()
-    return [as_lists(keys, len(chosen) * np.arange(len(texts) + 1))]
+def _gram_keys(blocks: int, batch: pa.RecordBatch) -> Occurrences:
+    values = gram_simhashes(batch["short"], _GRAM_BLOCKS_PER_BLOCK * blocks)
+    lines, places = np.indices(values.shape).reshape(2, -1)
+    return _keys(blocks + places, values.ravel()), lines, np.zeros_like(places)
+
+
+def _listed_keys(occurrences: pa.Array) -> list:
+    shared = Shared.of(occurrences)
+    bounds = np.searchsorted(shared.rows, np.arange(len(occurrences) + 1))
+    return [as_lists(shared.keys.astype(np.int64), bounds)]
+
+
+def _with_shared_blocks(short: DataFrame, count: int, blocks: int) -> ScratchTable:
+    """Those of ``count`` short lines that share n-gram blocks, with the ``keys`` of just these."""
+    expected = _GRAM_BLOCKS_PER_BLOCK * blocks * count
+    shared = ScratchTable(shared_keys(short, "node", partial(_gram_keys, blocks), expected))
+    keys = annotate(shared.rows, ["shared"], _listed_keys, "keys array<long>", ["node"])
+    keyed = ScratchTable(keys.join(short, "node"), dictionaries=False)
+    shared.drop()
+    return keyed
 
 
-def _gram_buckets(short: DataFrame, blocks: int, chosen: range) -> DataFrame:
-    """Each short line once for each of the ``chosen`` n-gram blocks, with that block's ``key``."""
-    keys = partial(_gram_keys, blocks, chosen)
-    keyed = annotate(short, ["short"], keys, "keys array<long>", short.columns, _KEYED_BYTES)
-    return keyed.select(F.explode_outer("keys").alias("key"), "node", "short")
+def _gram_buckets(keyed: DataFrame) -> DataFrame:
+    """Each short line once for each ``key`` of its ``keys``."""
+    return keyed.select(F.explode("keys").alias("key"), "node", "short")
 
 
 def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -378,6 +442,15 @@ def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(waiting)
 
 
+def _with_peers(buckets: np.ndarray, lengths: np.ndarray, similarity: Fraction) -> np.ndarray:
+    """The lines whose bucket holds another of like length, in order of bucket and length."""
+    places = buckets << 32 | lengths
+    order = np.argsort(places)
+    is_close = np.zeros(len(order) + 1, bool)
+    is_close[1:-1] = np.diff(places[order]) <= allowed_edits(lengths[order[1:]], similarity)
+    return order[is_close[:-1] | is_close[1:]]
+
+
 def _bucket_links(
     similarity: Fraction, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -388,8 +461,12 @@ def _bucket_links(
         if not len(rows):
             continue
         lines, buckets = _decoded(rows["short"]), owners_of(bounds)
-        order = np.argsort(buckets << 32 | np.fromiter(map(len, lines), np.int64))
-        lines, labels, links = [lines[at] for at in order.tolist()], np.arange(len(rows)), []
+        order = _with_peers(buckets, np.fromiter(map(len, lines), np.int64), similarity)
+        if not len(order):
+            continue
+        bounds = run_bounds(buckets[order])
+        buckets = owners_of(bounds)
+        lines, labels, links = [lines[at] for at in order.tolist()], np.arange(len(order)), []
         for one, other in likely_pairs(lines, bounds, similarity, labels):
             if _is_within(lines[one], lines[other], allowed_edits(len(lines[one]), similarity)):
                 own = labels[bounds[buckets[one]] : bounds[buckets[one] + 1]]
@@ -401,21 +478,24 @@ def _bucket_links(
 
 
 def _short_links(
-    distinct: DataFrame, similarity: Fraction, blocks: int, block_items: int, passes: int
+    keyed: DataFrame, similarity: Fraction, block_items: int, text_bytes: int
 ) -> tuple[DataFrame, list[DataFrame]]:
     """The links among short lines that share an n-gram block, and the buckets left for tiles.
 
     Those are too crowded for one task, and come as rows of ``node`` and ``key``.
     """
-    short = distinct.where(F.col("short").isNotNull()).select("node", "short")
-    every = range(_GRAM_BLOCKS_PER_BLOCK * blocks)
-    census = _gram_buckets(short.where(F.col("node") % _CENSUS_STEP == 0), blocks, every)
-    tasks = max(distinct.rdd.getNumPartitions(), 1)
+    copied = F.size("keys").cast("long") * (F.octet_length("short") + _BYTES_PER_ROW)
+    copied_bytes = keyed.agg(F.zeroifnull(F.sum(copied))).first()[0]
+    # A pass takes as many buckets as make its shuffle about as large as the text.
+    passes = max(ceil(copied_bytes / max(text_bytes, _LEAST_PASS_BYTES)), 1)
+    census = _gram_buckets(keyed.where(F.col("node") % _CENSUS_STEP == 0))
+    tasks = max(keyed.rdd.getNumPartitions(), 1)
     counts = census.groupBy("key").count()
     crowded = lookup(counts.where(F.col("count") > block_items).coalesce(tasks))
     links = [
         settled(
-            _gram_buckets(short, blocks, every[start::passes])
+            _gram_buckets(keyed)
+            .where(F.pmod("key", passes) == turn)
             .join(crowded, "key", "anti")
             .repartition("key")
             .sortWithinPartitions("key")
@@ -423,15 +503,15 @@ def _short_links(
             .distinct()
             .coalesce(tasks)
         )
-        for start in every[:passes]
+        for turn in range(passes)
     ]
-    left = _gram_buckets(short, blocks, every).join(crowded, "key", "semi").select("node", "key")
+    left = _gram_buckets(keyed).join(crowded, "key", "semi").select("node", "key")
     return stacked(*links), [] if crowded.isEmpty() else [left]
 
 
 def _buckets(batch: pa.RecordBatch) -> list:
     shared = Shared.of(batch["shared"])
-    return [batch["node"].take(shared.rows), shared.keys.astype(np.int64)]
+    return [batch["node"].take(shared.rows), shared.keys.astype(np.int64), shared.later]
 
 
 def _of_like_length(members: DataFrame, similarity: Fraction) -> DataFrame:
@@ -474,17 +554,20 @@ def _similar_lines(
 ) -> DataFrame:
     """The ``label`` of each distinct line that is linked to another."""
     fingerprints = distinct.select("node", "simhash")
-    sizes = F.bit_length("simhash"), F.octet_length("short") + _BYTES_PER_ROW, F.col("size")
-    bits, short_bytes, all_bytes = distinct.agg(*(F.zeroifnull(F.sum(s)) for s in sizes)).first()
-    # A pass takes as many blocks as make its shuffle about as large as the text.
-    copied_bytes = _GRAM_BLOCKS_PER_BLOCK * blocks * short_bytes
-    passes = max(ceil(copied_bytes / max(all_bytes, _LEAST_PASS_BYTES)), 1)
-    links, crowded = _short_links(distinct, similarity, blocks, block_items, passes)
+    totals = F.sum(F.bit_length("simhash")), F.sum("size"), F.count("short")
+    bits, text_bytes, short_lines = distinct.agg(*map(F.zeroifnull, totals)).first()
+    short = distinct.where(F.col("short").isNotNull()).select("node", "short")
+    keyed = _with_shared_blocks(short, short_lines, blocks)
+    links, crowded = _short_links(keyed.rows, similarity, block_items, text_bytes)
 
     shared = ScratchTable(shared_keys(fingerprints, "node", _block_keys, bits // 32))
-    buckets = settled(stacked(map_slices(shared.rows, _buckets, "node long, key long"), *crowded))
+    buckets = map_slices(shared.rows, _buckets, "node long, key long, is_later boolean")
+    buckets = settled(stacked(buckets, *crowded))
     shared.drop()
-    first_holders = buckets.groupBy("key").agg(F.min("node").alias("circle"))
+    keyed.drop()
+    # The rows of crowded buckets don't say whether they are later.
+    maybe_first = buckets.where(~F.col("is_later").eqNullSafe(True))
+    first_holders = maybe_first.groupBy("key").agg(F.min("node").alias("circle"))
     met = salted_join(buckets, first_holders, ["key"]).select("circle", "node").distinct()
     members = settled(met.join(distinct.select("node", "first", "length"), "node"))
     members = settled(_of_like_length(members, similarity))
@@ -498,6 +581,16 @@ def _similar_lines(
     return linked_groups(circles, texts, partial(_LineMatcher, similarity), block_items, links)
 
 
+def _first_lines(distinct: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per document, its lines that lead a group. Most lines have no link, and skip the grouping."""
+    # With the same filter under both joins, they share their shuffles.
+    places = distinct.select("node", "first").where(F.col("node").isNotNull())
+    alone = places.join(labels, "node", "anti")
+    leading = places.join(labels, "node").groupBy("label").agg(F.min("first").alias("first"))
+    firsts = stacked(alone.select("first"), leading.select("first"))
+    return firsts.groupBy("first.doc_id").agg(F.collect_list("first.line").alias("_first_lines"))
+
+
 def remove_repeated_lines(
     docs: DataFrame,
     similarity: float = 0.8,
@@ -530,16 +623,11 @@ def remove_repeated_lines(
     distinct = ScratchTable(
         map_slices(corpus.texts, partial(_fingerprinted, blocks, least), schema)
         .groupBy("node")
-        .agg(F.min(F.struct("doc_id", "line")).alias("first"), *alike)
+        .agg(F.min(F.struct("doc_id", "line")).alias("first"), *alike),
+        dictionaries=False,
     )
     labels = _similar_lines(corpus, distinct.rows, least, blocks, block_items)
-    first_lines = settled(
-        distinct.rows.join(labels, "node", "left")
-        .groupBy(F.nvl("label", "node"))
-        .agg(F.min("first").alias("first"))
-        .groupBy("first.doc_id")
-        .agg(F.collect_list("first.line").alias("_first_lines"))
-    )
+    first_lines = settled(_first_lines(distinct.rows, labels))
     distinct.drop()
     return annotate(
         corpus.rows.join(first_lines, "doc_id", "left"),

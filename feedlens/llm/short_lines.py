@@ -8,8 +8,9 @@ from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
-from feedlens.llm.arrays import bounds_of, combined, mixed, owners_of, ranges, run_bounds
+from feedlens.llm.arrays import bounds_of, combined, in_chunks, mixed, owners_of, ranges, run_bounds
 
 NEIGHBOURS = 32
 _HEAD, _ALPHABET, _COLUMNS_PER_CHECK = 64, 32, 8
@@ -49,19 +50,51 @@ class BigramSketches:
         return missing + 1 >> 1
 
 
-class Heads:
-    """The lines' first characters, padded alike and folded into a small alphabet."""
+class Letters:
+    """The lines' characters, folded into a small alphabet."""
 
     def __init__(self, lines: list[str]):
-        codes = np.array(lines, f"<U{_HEAD}").view("<u4").reshape(-1, _HEAD)
-        self._lengths = np.fromiter(map(len, lines), np.int64)
-        letters = codes.astype(np.uint8) & _ALPHABET - 1
-        self._columns = letters.T.copy()
-        self._where = np.zeros((len(lines), _ALPHABET), np.uint64)
+        self.lengths = np.fromiter(map(len, lines), np.int64, len(lines))
+        self._bounds = bounds_of(self.lengths)
+        codes = np.frombuffer("".join([*lines, " " * _HEAD]).encode("utf-32-le"), "<u4")
+        self._letters = codes.astype(np.uint8) & _ALPHABET - 1
+        counter = np.min_scalar_type(self.lengths.max(initial=0))
+        self._counts = np.empty((len(lines), _ALPHABET), counter)
+        for start in range(0, len(lines), _LINES_PER_STEP):
+            own = slice(start, start + _LINES_PER_STEP)
+            counts = self._counts[own].ravel()
+            cells = np.repeat(np.arange(0, len(counts), _ALPHABET), self.lengths[own])
+            cells += self._letters[self._bounds[start] :][: len(cells)]
+            counts[:] = np.bincount(cells, minlength=len(counts))
+
+    def least_edits(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """A bound for each pair: every letter that the other line lacks takes an edit."""
+        common = np.minimum(self._counts.take(ones, axis=0), self._counts.take(others, axis=0))
+        return self.lengths[ones] - np.einsum("ij->i", common)
+
+    def heads(self, lines: np.ndarray) -> np.ndarray:
+        """A row of first letters for each of these lines, padded alike."""
+        heads = sliding_window_view(self._letters, _HEAD)[self._bounds[lines]]
+        return heads * (np.arange(_HEAD) < self.lengths[lines, None])
+
+
+class Heads:
+    """Tables of the lines' first letters, each filled when a pair first needs it."""
+
+    def __init__(self, letters: Letters):
+        self._letters, self._lengths = letters, letters.lengths
+        self._is_filled = np.zeros(len(self._lengths), bool)
+        self._columns = np.empty((_HEAD, len(self._lengths)), np.uint8)
+        self._where = np.empty((len(self._lengths), _ALPHABET), np.uint64)
+
+    def _fill(self, lines: np.ndarray) -> None:
+        lines = np.flatnonzero(np.bincount(lines[~self._is_filled[lines]]))
+        heads, where = self._letters.heads(lines), np.zeros((len(lines), _ALPHABET), np.uint64)
         for start in range(0, len(lines), _LINES_PER_STEP):
             own = slice(start, start + _LINES_PER_STEP)
-            cells = (_ALPHABET * np.arange(len(letters[own]))[:, None] + letters[own]).ravel()
-            np.add.at(self._where[own].ravel(), cells, _POSITION_BITS[: len(cells)])
+            cells = (_ALPHABET * np.arange(len(heads[own]))[:, None] + heads[own]).ravel()
+            np.add.at(where[own].ravel(), cells, _POSITION_BITS[: len(cells)])
+        self._columns[:, lines], self._where[lines], self._is_filled[lines] = heads.T, where, True
 
     def within(self, ones: np.ndarray, others: np.ndarray, allowed: np.ndarray) -> Pairs:
         """The pairs that may lie within ``allowed[ones]`` edits; ``others`` must be no longer.
@@ -69,6 +102,7 @@ class Heads:
         Myers' table is filled for all pairs at once. A pair drops out when the diagonal that ends
         in its distance, which never falls, has passed its limit.
         """
+        self._fill(np.concatenate([ones, others]))
         rises, falls = ~np.zeros(len(ones), np.uint64), np.zeros(len(ones), np.uint64)
         for done in range(_COLUMNS_PER_CHECK, _HEAD + 1, _COLUMNS_PER_CHECK):
             if not len(ones):
@@ -125,10 +159,14 @@ def likely_pairs(
 
     Lines with equal ``labels`` are skipped, and the caller may merge labels as it goes.
     """
-    lengths = np.fromiter(map(len, lines), np.int64)
+    letters = Letters(lines)
+    lengths, heads = letters.lengths, Heads(letters)
     allowed, places = allowed_edits(lengths, similarity), owners_of(bounds) << 32 | lengths
     partners = np.arange(len(lines)) - np.searchsorted(places, places - allowed)
-    heads = Heads(lines)
+
+    def alike(ones: np.ndarray, others: np.ndarray) -> Pairs:
+        kept = np.flatnonzero(in_chunks(letters.least_edits)(ones, others) <= allowed[ones])
+        return ones[kept], others[kept]
 
     def screened(ones: np.ndarray, others: np.ndarray) -> Iterator[tuple[int, int]]:
         cuts = range(_PAIRS_PER_STEP, len(ones), _PAIRS_PER_STEP)
@@ -139,12 +177,12 @@ def likely_pairs(
             yield from ((a, b) for a, b in pairs if labels[a] != labels[b])
 
     for pairs in _near_pairs(partners):
-        yield from screened(*pairs)
+        yield from screened(*alike(*pairs))
     waiting = np.empty((2, 0), np.int64)
     for bucket in np.flatnonzero(np.maximum.reduceat(partners, bounds[:-1]) > NEIGHBOURS):
         own = slice(*bounds[bucket : bucket + 2])
         for pairs in _far_pairs(lines[own], partners[own], allowed[own], labels[own]):
-            waiting = np.hstack([waiting, np.stack(pairs) + own.start])
+            waiting = np.hstack([waiting, alike(*np.stack(pairs) + own.start)])
             if waiting.shape[1] >= _PAIRS_PER_STEP // 2:
                 yield from screened(*waiting)
                 waiting = waiting[:, :0]
