@@ -1,38 +1,71 @@
 """Copying the logs into a database of the session's catalog, and proving the copy complete."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.functions.metrics import total_where
 from feedlens.functions.times import event_date
 from feedlens.lineage import materialize
 from feedlens.operators.frames import by_dimension, stacked
 from feedlens.operators.kpis import both_logs, named_by_log
 from feedlens.sources.tables import CATALOG, LOGS, location_of, qualified, read_logs
 
+_SIDES = ("in_source", "in_copy")
+
 
 class CopyMismatch(ValueError):
     """The copy of the logs has other figures than their source."""
 
 
-def _column_figures(log: DataFrame) -> DataFrame:
-    """Per day and column: its rows, nulls and exact distinct values."""
-    moments = {name: F.unix_micros(name) for name, kind in log.dtypes if kind == "timestamp"}
-    null_rows = F.when(F.col("dimension_value").isNull(), F.col("count")).otherwise(0)
+def _values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per value, with its column's ``position``, and as either a ``number`` or ``text``.
+
+    Numbers make smaller and faster grouping keys than their spellings and the columns' names.
+    """
+    positions = {name: str(n) for n, name in enumerate(columns)}
+    rows = rows.withColumnsRenamed(positions)
+    numbers = {
+        name: F.unix_micros(name) if kind == "timestamp" else F.col(name)
+        for name, kind in rows.select(*positions.values()).dtypes
+        if kind in ("int", "bigint", "timestamp")
+    }
+    rows = rows.withColumns({f"number_{name}": value for name, value in numbers.items()})
+    rows = rows.withColumns(dict.fromkeys(numbers, F.lit(None)))
+    own_number = (F.when(F.col("position") == int(n), F.col(f"number_{n}")) for n in numbers)
     return (
-        by_dimension(log.select("*", event_date()).withColumns(moments), log.columns)
-        .groupBy("event_date", "dimension", "dimension_value")
-        .count()
-        .groupBy("event_date", F.col("dimension").alias("column_name"))
-        .agg(
-            F.sum("count").alias("row_count"),
-            F.sum(null_rows).alias("null_count"),
-            F.count("dimension_value").alias("distinct_count"),
+        by_dimension(rows, list(positions.values()))
+        .withColumn("position", F.col("dimension").cast("int"))
+        .withColumn("number", F.coalesce(*own_number))
+        .withColumnRenamed("dimension_value", "text")
+    )
+
+
+def _column_figures(source: DataFrame, copy: DataFrame) -> DataFrame:
+    """Per day and column: rows, nulls and exact distinct values, ``in_source`` and ``in_copy``."""
+    rows = stacked(*(log.withColumn(side, F.lit(1)) for side, log in zip(_SIDES, (source, copy))))
+    is_null = F.isnull("number") & F.isnull("text")
+
+    def figures(side: str) -> Column:
+        return F.struct(
+            F.sum(side).alias("row_count"),
+            total_where(side, is_null).alias("null_count"),
+            F.count_if(~is_null & (F.col(side) > 0)).alias("distinct_count"),
         )
+
+    return (
+        _values(rows.select("*", event_date()), source.columns)
+        .groupBy("event_date", "position", "number", "text")
+        .agg(*(F.count(side).alias(side) for side in _SIDES))
+        .groupBy("event_date", F.get(F.lit(source.columns), "position").alias("column_name"))
+        .agg(*(figures(side).alias(side) for side in _SIDES))
     )
 
 
-def _figures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(named_by_log(both_logs(*map(_column_figures, read_logs(spark, data_dir)))))
+def _figures(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
+    per_log = map(_column_figures, read_logs(spark, data_dir), read_logs(spark, target))
+    return materialize(named_by_log(both_logs(*per_log)))
 
 
 def copy_logs(spark: SparkSession, data_dir: str, database: str) -> DataFrame:
@@ -54,7 +87,7 @@ def copy_logs(spark: SparkSession, data_dir: str, database: str) -> DataFrame:
         location_of(spark, target, name).claim()
         rows.hint("rebalance", "event_date").write.insertInto(table, overwrite=True)
 
-    original, copied = _figures(spark, data_dir), _figures(spark, target)
-    if differences := stacked(original.exceptAll(copied), copied.exceptAll(original)).take(3):
+    figures = _figures(spark, data_dir, target)
+    if differences := figures.where(F.col("in_source") != F.col("in_copy")).take(3):
         raise CopyMismatch(f"{database} differs from its source, as in {differences}")
-    return copied
+    return figures.select("log", "event_date", "column_name", "in_copy.*")
