op8_substring_dedup: double a copied passage in one document only

Symptom: Removing repeated passages shuffled 9.33 times its input.
Evidence: On 0.51 GB it wrote and read 4,751 MB of shuffle at 508 CPU seconds a GB; over half of that shuffle came from the doubled windows, as copied text survived every length in every copy.
Fix: Whole runs of repeated seed windows are hashed once. Where documents have the same run, only the smallest takes it through the longer windows, and the cuts and longest repeat inside it follow from its length.
Effect: at 0.6 GB of input CPU 581 -> 394 s, shuffle 4.99 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 2.51 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 137 -> 136 MB; at 6 GB of input CPU 3238 -> 2166 s, shuffle 55.12 -> 33.56 GB, spill 0.00 -> 0.00 GB, read 33.98 -> 25.73 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 340 -> 340 MB; with hot keys, at 0.6 GB of input CPU 357 -> 266 s, shuffle 1.31 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.78 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 70 -> 69 MB.

@@ -3,19 +3,33 @@
 A window can only repeat if both its halves do. So all short windows are compared once, and from
 then on only the survivors are paired into windows twice as long. A longer window is named by the
 names of its halves (Karp, Miller and Rosenberg, 1972), so no level but the first reads the text.
+
+Copied text would survive every level. So where several documents have the same *stretch*, a whole
+run of consecutive survivors of the first level, only the smallest of them takes it further. That
+one stands for the others, in which all of the stretch is known to repeat.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import chain, count
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.llm.arrays import as_lists, combined, from_lists, merged_intervals, owners_of, ranges
+from feedlens.llm.arrays import (
+    as_lists,
+    bounds_of,
+    combined,
+    from_lists,
+    merged_intervals,
+    owners_of,
+    ranges,
+    run_bounds,
+)
 from feedlens.llm.corpus import Corpus, ScratchTable, annotate, settled
 from feedlens.llm.sharing import Occurrences, Shared, shared_keys
 from feedlens.llm.words import AS_WRITTEN, Words, window_hashes
@@ -25,6 +39,20 @@ _BYTES_PER_WORD = 6
 # In a large corpus, nearly all windows shorter than this repeat, so they would rule nothing out.
 _SHORTEST_SEED = 5
 
+_STRETCHES = "starts array<int>, sizes array<long>, names array<long>"
+
+
+class Level(NamedTuple):
+    """The ``windows`` of one length that occur in several documents.
+
+    The second level also has the ``copies``: the first and last seed of each stretch that several
+    documents have. From there on, windows inside one count only for the smallest of these.
+    """
+
+    length: int
+    windows: DataFrame
+    copies: DataFrame | None
+
 
 def window_lengths(min_words: int) -> list[int]:
     """Lengths that double up to ``min_words``. The halves of an odd length share one word."""
@@ -41,49 +69,111 @@ def _seed_windows(length: int, batch: pa.RecordBatch) -> Occurrences:
     return window_hashes(words.hashes(), words.bounds[docs] + places, length), docs, places
 
 
-def _extended_windows(step: int, batch: pa.RecordBatch) -> Occurrences:
-    """The windows made of a survivor and another that starts ``step`` words later."""
-    names, docs, places, _ = Shared.of(batch["shared"])
+def _paired(step: int, names: np.ndarray, docs: np.ndarray, places: np.ndarray) -> Occurrences:
     # All windows inside a repeated one repeat, so its second half is ``step`` survivors further on.
     addresses = docs << 32 | places
     first = np.flatnonzero(addresses[step:] - addresses[:-step] == step)
     return combined(names[first], names[first + step]), docs[first], places[first]
 
 
-def repeated_windows(corpus: Corpus, lengths: Iterable[int]) -> Iterator[tuple[int, DataFrame]]:
+def _extended_windows(step: int, batch: pa.RecordBatch) -> Occurrences:
+    """The windows made of a survivor and another that starts ``step`` words later."""
+    names, docs, places, _ = Shared.of(batch["shared"])
+    return _paired(step, names, docs, places)
+
+
+def _stretches(step: int, shared: pa.Array) -> list[pa.ListArray]:
+    """Per document, the starts and sizes of stretches over ``step`` seeds, and the seeds' names."""
+    names, docs, places, _ = Shared.of(shared)
+    runs = run_bounds(docs, places - np.arange(len(places)))
+    long = np.flatnonzero(np.diff(runs) > step)
+    first, sizes = runs[long], np.diff(runs)[long]
+    bounds = np.searchsorted(docs[first], np.arange(len(shared) + 1))
+    return [
+        as_lists(places[first], bounds),
+        as_lists(sizes, bounds),
+        as_lists(names[ranges(first, sizes)].astype(np.int64), bounds_of(sizes)[bounds]),
+    ]
+
+
+def _stretch_ends(step: int, batch: pa.RecordBatch) -> Occurrences:
+    """The first and the last seed of each stretch, both under a hash of the whole of it."""
+    (starts, bounds), (sizes, _), (names, _) = map(from_lists, _stretches(step, batch["shared"]))
+    numbered = combined(names.astype(np.uint64), ranges(0, sizes))
+    keys = np.add.reduceat(numbered, bounds_of(sizes)[:-1])
+    ends = np.column_stack([starts, starts + sizes - 1]).ravel()
+    return keys.repeat(2), owners_of(bounds).repeat(2), ends
+
+
+def _uncopied_windows(step: int, batch: pa.RecordBatch) -> Occurrences:
+    """As :func:`_extended_windows`, outside the stretches that a smaller document has too."""
+    starts, bounds = from_lists(batch["starts"])
+    (sizes, _), (names, _) = from_lists(batch["sizes"]), from_lists(batch["names"])
+    docs, copies = owners_of(bounds), Shared.of(batch["shared"])
+    is_copy = np.isin(docs << 32 | starts, (copies.rows << 32 | copies.places)[copies.later])
+    seeds = names.astype(np.uint64), docs.repeat(sizes), ranges(starts, sizes)
+    keep = ~is_copy.repeat(sizes)
+    return _paired(step, *(column[keep] for column in seeds))
+
+
+def repeated_windows(corpus: Corpus, lengths: Iterable[int]) -> Iterator[Level]:
     """Each length with its windows that occur in several documents, until none survives.
 
     A level is valid until the next is asked for; then its files are dropped.
     """
     level, shorter, candidates = None, 0, corpus.measure_text_bytes() // _BYTES_PER_WORD
-    for length in lengths:
-        if level is None:
+    for number, length in enumerate(lengths):
+        step, copies = length - shorter, None
+        if number == 0:
             rows, windows = corpus.texts, partial(_seed_windows, length)
+        elif number == 1:
+            ends = partial(_stretch_ends, step)
+            copies = settled(shared_keys(level.rows, "doc_id", ends, 2 * candidates // (step + 1)))
+            listed = partial(_stretches, step)
+            stretches = annotate(level.rows, ["shared"], listed, _STRETCHES, ["doc_id"])
+            rows = stretches.where(F.size("starts") > 0).join(copies, "doc_id", "left")
+            windows = partial(_uncopied_windows, step)
         else:
-            rows, windows = level.rows, partial(_extended_windows, length - shorter)
+            rows, windows = level.rows, partial(_extended_windows, step)
         survivors = ScratchTable(shared_keys(rows, "doc_id", windows, candidates))
         if level is not None:
             level.drop()
         level, shorter = survivors, length
-        yield length, level.rows
+        yield Level(length, level.rows, copies)
         candidates = level.rows.agg(F.sum("count")).first()[0]
         if not candidates:
             break
     level.drop()
 
 
+def _word_ranges(addresses: np.ndarray, length: int, docs: int) -> pa.ListArray:
+    """Per document, the word ranges that windows at these addresses cover, as first, end, first…"""
+    edges = np.column_stack(merged_intervals(addresses, addresses + length)).ravel()
+    return as_lists(edges & 0xFFFFFFFF, np.searchsorted(edges >> 32, np.arange(docs + 1)))
+
+
 def _covered_words(length: int, shared: pa.Array) -> list[pa.Array]:
-    """The word ranges covered by windows that a smaller document has too, as first, end, first…"""
+    """The word ranges covered by windows that a smaller document has too."""
     _, docs, places, later = Shared.of(shared)
-    addresses = (docs << 32 | places)[later]
-    edges = np.column_stack(merged_intervals(addresses, addresses + length)).ravel()
-    return [as_lists(edges & 0xFFFFFFFF, np.searchsorted(edges >> 32, np.arange(len(shared) + 1)))]
+    return [_word_ranges((docs << 32 | places)[later], length, len(shared))]
+
+
+def _copied_words(seed: int, length: int, doubling: bool, copies: pa.Array) -> list:
+    """What the levels would find in copies: the covered words, and the last length that fits."""
+    _, docs, places, later = Shared.of(copies)
+    docs, later, (first, last) = docs[::2], later[::2], places.reshape(-1, 2).T
+    words = last - first + seed
+    addresses = ranges((docs << 32 | first)[later], np.maximum(words[later] - length + 1, 0))
+    fits, longest = words >= length, np.zeros(len(copies), np.int64)
+    doublings = np.log2(words[fits] // length).astype(np.int64) if doubling else 0
+    np.maximum.at(longest, docs[fits], length << doublings)
+    return [_word_ranges(addresses, length, len(copies)), longest]
 
 
 def _cut(texts: pa.Array, covered: pa.ListArray, longest_repeat: pa.Array) -> list:
     words = Words.of(texts, AS_WRITTEN)
     edges, bounds = from_lists(covered)
-    first, end = (edges + words.bounds[owners_of(bounds)]).reshape(-1, 2).T
+    first, end = merged_intervals(*(edges + words.bounds[owners_of(bounds)]).reshape(-1, 2).T)
     removed = ranges(first, end - first)
     keep = np.ones(len(words.starts), bool)
     keep[removed] = False
@@ -92,7 +182,7 @@ def _cut(texts: pa.Array, covered: pa.ListArray, longest_repeat: pa.Array) -> li
         words.joined(keep).view(pa.string()),
         words.counts,
         np.diff(np.searchsorted(removed, words.bounds)),
-        as_lists(spans, bounds // 2),
+        as_lists(spans, np.searchsorted(first, words.bounds)),
         longest_repeat.fill_null(0),
     ]
 
@@ -121,7 +211,13 @@ def remove_repeated_passages(
     corpus = Corpus.of(docs, keep)
     beyond = (min_words << doublings for doublings in count(1)) if measure_repeats else ()
     findings = [literal_rows(docs.sparkSession, [], "doc_id long, length long, cuts array<long>")]
-    for length, windows in repeated_windows(corpus, chain(window_lengths(min_words), beyond)):
+    lengths = window_lengths(min_words)
+    for length, windows, copies in repeated_windows(corpus, chain(lengths, beyond)):
+        if copies is not None:
+            copied = partial(_copied_words, lengths[0], min_words, measure_repeats)
+            findings.append(
+                annotate(copies, ["shared"], copied, "cuts array<long>, length long", ["doc_id"])
+            )
         if length == min_words:
             covered = partial(_covered_words, length)
             found = annotate(windows, ["shared"], covered, "cuts array<long>", ["doc_id"])
@@ -132,7 +228,7 @@ def remove_repeated_passages(
     per_document = (
         stacked(*findings)
         .groupBy("doc_id")
-        .agg(F.max("cuts").alias("_cuts"), F.max("length").alias("_length"))
+        .agg(F.flatten(F.collect_list("cuts")).alias("_cuts"), F.max("length").alias("_length"))
     )
     return annotate(
         corpus.rows.join(per_document, "doc_id", "left"),

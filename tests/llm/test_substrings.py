@@ -1,10 +1,12 @@
 import random
+from collections import Counter
 
 import pytest
 
-from feedlens.llm.substrings import remove_repeated_passages, window_lengths
+from feedlens.llm.corpus import Corpus
+from feedlens.llm.substrings import remove_repeated_passages, repeated_windows, window_lengths
 from tests.llm import brute_force
-from tests.llm.corpora import documents, prose, with_odd_rows
+from tests.llm.corpora import documents, edited, prose, with_odd_rows
 from tests.support import rows_of
 
 RESULT = ("doc_id", "n_words", "n_removed", "text")
@@ -48,5 +50,47 @@ def test_spans_and_the_longest_repeat(spark):
     ]
 
 
+def longest_repeats(texts: dict[int, str | None], length: int) -> list[tuple]:
+    longest = dict.fromkeys(texts, 0)
+    words = {doc_id: brute_force.words_of(text) for doc_id, text in texts.items()}
+    while length <= max(map(len, words.values())):
+        windows = {doc_id: set(brute_force.windows(own, length)) for doc_id, own in words.items()}
+        holders = Counter(window for own in windows.values() for window in own)
+        longest |= {n: length for n, own in windows.items() if any(holders[w] > 1 for w in own)}
+        length *= 2
+    return sorted(longest.items())
+
+
+def test_whole_copies_are_not_carried_through_the_levels(spark):
+    passage = prose(1, 120)
+    texts = {n: " ".join([*prose(10 + n, n), *passage, *prose(50 + n, 5)]) for n in range(20)}
+    levels = repeated_windows(Corpus.of(documents(spark, texts)), [7, 13, 26, 52, 104])
+    assert [(length, windows.count()) for length, windows, *_ in levels] == [(7, 20), (13, 0)]
+
+
+@pytest.mark.parametrize("min_words", [4, 13, 25])
+def test_copies_of_parts_of_copies_keep_their_cuts_and_longest_repeats(spark, min_words):
+    dice, twice = random.Random(min_words), prose(9, 30)
+    texts = [prose(n, 60) for n in range(6)]
+    for _ in range(40):
+        one, other = dice.choices(texts, k=2)
+        at = dice.randrange(len(one))
+        texts.append(dice.choice([one, one[at:], edited(one, at), [*one[:at], *other][:70]]))
+    texts += [[*twice, "and", *twice], twice, twice[:27], *[dice.choices("ab", k=55)] * 2]
+    texts += [prose(100 + n, n) for n in (7, 12, 13, 24, 25, 26, 49, 50, 51, 52)] * 2
+    texts = [*map(" ".join, texts), None, None, "", ""]
+    texts = dict(zip(dice.sample(range(-200, 200), len(texts)), texts))
+    cut = remove_repeated_passages(with_odd_rows(spark, texts), min_words)
+    rows = rows_of(cut, *RESULT, "longest_repeat")
+    assert [row[:-1] for row in rows] == brute_force.without_repeated_passages(texts, min_words)
+    assert [(row[0], row[-1]) for row in rows] == longest_repeats(texts, min_words)
+
+
+def test_a_copy_and_a_quotation_that_overlap_make_one_span(spark):
+    texts = {1: "a b c d e f g", 2: "g h i j k l", 3: "g h i j k l", 4: "a b c d e f g h i j x"}
+    cut = remove_repeated_passages(documents(spark, texts), min_words=3).where("doc_id = 4")
+    assert rows_of(cut, "text", "removed_spans") == [("x", [{"start": 0, "end": 19}])]
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_passages(documents(spark, {})).isEmpty()
