stream_feed_kpis: stop shuffling a batch's events and users twice

Symptom: Keeping the daily feed figures shuffled about four times the input.
Evidence: On 0.08 GB it wrote and read 315 MB of shuffle at 634 CPU seconds a GB; 125 MB only regrouped the distinct events by day for storing, and 26 MB found the distinct users a second time.
Fix: Distinct events are stored by the tasks that already hold them, unless that would make tiny files, and their date is derived after the shuffle. The distinct users are computed once.
Effect: at 1 GB of input CPU 729 -> 675 s, shuffle 3.65 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 638 -> 604 MB; at 6 GB of input CPU 3505 -> 2819 s, shuffle 23.85 -> 11.82 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 3.42 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 671 -> 604 MB; with hot keys, at 1 GB of input CPU 753 -> 602 s, shuffle 3.47 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 671 -> 604 MB.

@@ -59,11 +59,14 @@ class Ledger:
         """All rows or, of a ledger kept ``by_day``, those of some days."""
         return self._combined(self._state["parts"], days)
 
-    def add(self, rows: DataFrame, change: int | str, **marks) -> None:
-        """Take in the rows of a named change, one per key, unless that has just been done."""
+    def add(self, rows: DataFrame, change: int | str, *, clustered: bool = False, **marks) -> None:
+        """Take in the rows of a named change, one per key, unless that has just been done.
+
+        ``clustered`` rows aren't shuffled by day: each task writes a file for every day it has.
+        """
         if self.has_taken(change):
             return
-        parts = self._state["parts"] + self._written(rows, self._state["parts"])
+        parts = self._state["parts"] + self._written(rows, self._state["parts"], clustered)
         sizes = [part["bytes"] for part in parts]
         outgrown = [n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])]
         if outgrown and len(newest := parts[outgrown[0] :]) >= _PARTS_PER_COMPACTION:
@@ -80,8 +83,8 @@ class Ledger:
     def _manifest(self, version: int) -> Location:
         return self._location / f"_manifest-{version % 2}.json"
 
-    def _part(self, number: int) -> Table:
-        return Table(self._location / f"part={number}", self._schema, self._partition_by)
+    def _part(self, number: int, clustered: bool = False) -> Table:
+        return Table(self._location / f"part={number}", self._schema, self._partition_by, clustered)
 
     def _combined(self, parts: list[dict], days: Iterable | None = None) -> DataFrame:
         frames = [self._part(part["number"]).read(days) for part in parts]
@@ -89,10 +92,10 @@ class Ledger:
             return self._combine(stacked(*frames)).select(*self._schema.names)
         return frames[0] if frames else self._part(0).read([])
 
-    def _written(self, rows: DataFrame, in_use: list[dict]) -> list[dict]:
+    def _written(self, rows: DataFrame, in_use: list[dict], clustered: bool = False) -> list[dict]:
         """The part that now holds rows, or none if that took no file."""
         number = next(n for n in count() if all(part["number"] != n for part in in_use))
-        table = self._part(number)
+        table = self._part(number, clustered)
         table.overwrite(rows, is_claimed=True)
         size = table.location.size()
         return [{"number": number, "bytes": size}] if size else []

@@ -25,6 +25,9 @@ from feedlens.sources.schemas import EVENT_KEY, FEED_MEASURES, MEASURES
 
 CORRECTION_DAYS = 1
 
+# Smaller files would cost more to make and open than their rows cost to shuffle.
+_FEWEST_ROWS_PER_FILE = 1000
+
 _CONTACT_DAYS = """event_date date, user_id long, contact_id long, views long, likes long,
     feed_rows long, sent long, received long, delivery int"""
 _EVENTS = "time timestamp, user_id long, post_id long, action string"
@@ -40,6 +43,11 @@ def _with_days(rows: DataFrame) -> tuple[DataFrame, list[date]]:
     return rows, sorted(found["days"])
 
 
+def _fills_files(rows: DataFrame, count: int, days: Sequence[date]) -> bool:
+    """Whether the tasks of a checkpoint have enough rows to each write a file for every day."""
+    return count >= _FEWEST_ROWS_PER_FILE * len(days) * rows.rdd.getNumPartitions()
+
+
 class _Seen(Ledger):
     """The keys that each day has shown so far. Counting only new ones makes distinct counts add up.
 
@@ -126,14 +134,16 @@ class FeedFigureStore:
         self._users = _Seen(note("users"), "user_id long")
 
     def merge(self, feed: DataFrame, batch: int) -> None:
-        events, days = _with_days(feed.select(event_date(), *EVENT_KEY).distinct())
+        events, days = _with_days(feed.select(*EVENT_KEY).distinct().select(event_date(), "*"))
         events = self._events.unseen(events, days)
-        users = self._users.unseen(events.select(*USER_DAY).distinct(), days)
+        users = self._users.unseen(materialize(events.select(*USER_DAY).distinct()), days)
         counts = events.groupBy("event_date").agg(F.count("*").alias("events"), *action_counts())
+        counts, new = materialize_and_measure(counts, events=F.zeroifnull(F.sum("events")))
         self._totals.increase(batch, counts, users.withColumn("dau", F.lit(1)))
         self.days.replace_partitions(self._totals.read(days).withColumn("ctr", ctr()))
         self._users.add(users, batch)
-        self._events.add(events, batch)
+        # Dropping copies has spread the events evenly, so they can be written where they lie.
+        self._events.add(events, batch, clustered=_fills_files(events, new["events"], days))
 
 
 class MessageSlotStore:
