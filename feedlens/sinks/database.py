@@ -22,7 +22,8 @@ class CopyMismatch(ValueError):
 def _values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per value, with its column's ``position``, and as either a ``number`` or ``text``.
 
-    Numbers make smaller and faster grouping keys than their spellings and the columns' names.
+    Numbers make smaller and faster grouping keys than their spellings and the columns' names. The
+    unused one of the two is 0 or empty, as Spark's fast aggregation takes no key with a null.
     """
     positions = {name: str(n) for n, name in enumerate(columns)}
     rows = rows.withColumnsRenamed(positions)
@@ -32,12 +33,14 @@ def _values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         if kind in ("int", "bigint", "timestamp")
     }
     rows = rows.withColumns({f"number_{name}": value for name, value in numbers.items()})
-    rows = rows.withColumns(dict.fromkeys(numbers, F.lit(None)))
-    own_number = (F.when(F.col("position") == int(n), F.col(f"number_{n}")) for n in numbers)
+    rows = rows.withColumns(dict.fromkeys(numbers, F.lit("")))
+    number = F.lit(0)
+    for name in numbers:
+        number = F.when(F.col("position") == int(name), F.col(f"number_{name}")).otherwise(number)
     return (
         by_dimension(rows, list(positions.values()))
         .withColumn("position", F.col("dimension").cast("int"))
-        .withColumn("number", F.coalesce(*own_number))
+        .withColumn("number", number)
         .withColumnRenamed("dimension_value", "text")
     )
 
@@ -45,7 +48,7 @@ def _values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def _column_figures(source: DataFrame, copy: DataFrame) -> DataFrame:
     """Per day and column: rows, nulls and exact distinct values, ``in_source`` and ``in_copy``."""
     rows = stacked(*(log.withColumn(side, F.lit(1)) for side, log in zip(_SIDES, (source, copy))))
-    is_null = F.isnull("number") & F.isnull("text")
+    is_null = F.isnull("number") | F.isnull("text")
 
     def figures(side: str) -> Column:
         return F.struct(
